@@ -1,7 +1,8 @@
 """Area, quantity and sales reports over a building-information database, on Spark."""
 
 from floorwise.errors import FloorwiseError
+from floorwise.sinks.editions import current_output
 from floorwise.sources.jdbc import JdbcWarehouse
 from floorwise.sources.warehouse import ParquetWarehouse, Warehouse
 
-__all__ = ["FloorwiseError", "JdbcWarehouse", "ParquetWarehouse", "Warehouse"]
+__all__ = ["FloorwiseError", "JdbcWarehouse", "ParquetWarehouse", "Warehouse", "current_output"]

@@ -61,7 +61,7 @@ def volume_calcs(source: Warehouse) -> Lookup:
 
 
 def _with_versions_and_calcs(source: Warehouse, models: DataFrame, calc_type: str) -> DataFrame:
-    versions = source.table("model_versions").select("model_id", "model_version_id", "version_index")
+    versions = source.table("model_versions").drop("created_at")
     calcs = (
         source.table("calcs")
         .where(f"calc_type = '{calc_type}'")

@@ -38,11 +38,10 @@ def active_models(source: Warehouse) -> DataFrame:
 
 def catalog_chain(source: Warehouse) -> DataFrame:
     """Every model with each of its versions and their calculations; gaps show as nulls."""
-    versions = source.table("model_versions").select("model_id", "model_version_id", "version_index")
     calcs = source.table("calcs").withColumnRenamed("created_at", "calc_created_at")
     return (
         staged_models(source, how="left")
-        .join(versions, "model_id", "left")
+        .join(source.table("model_versions"), "model_id", "left")
         .join(calcs, "model_version_id", "left")
         .select(
             *OBJECT_STAGE,

@@ -1,5 +1,11 @@
 """Problems that a user can put right, as opposed to faults of Spark or of this library."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+
 
 class FloorwiseError(Exception):
     """Base of all errors raised on purpose."""
@@ -23,3 +29,13 @@ class IncompleteCopyError(FloorwiseError):
 
 class NothingPublishedError(FloorwiseError):
     """An output folder holds no finished output."""
+
+
+@contextmanager
+def reading(table: str, location: str) -> Iterator[None]:
+    """Turn Spark's failure to open a table into a `SourceError` that names it."""
+    try:
+        yield
+    except (PySparkException, Py4JJavaError) as error:
+        reason = str(error).splitlines()[0]
+        raise SourceError(f"cannot read {table} from {location}: {reason}") from error

@@ -1,5 +1,7 @@
 """A stored register of every lot that a model has ever had."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from floorwise.functions import named
@@ -15,12 +17,11 @@ from floorwise.sources.warehouse import Warehouse
 VERSION = "struct(version_index, model_version_id)"
 VERSION_TYPE = "struct<version_index bigint, model_version_id string>"
 
-# `model_at` is the newest loaded version of the model, which has one row without a lot to carry it
-# even while it has no lots.
+# Beside its lots a model has one row, with only `loaded`, for each version loaded so far.
 SCHEMA = (
-    "model_id string, sale_group string, premise_no string, first_version bigint, "
-    f"latest struct<version {VERSION_TYPE}, parts_area double, full_area double>, "
-    f"model_at {VERSION_TYPE}, is_removed boolean"
+    f"model_id string, loaded {VERSION_TYPE}, sale_group string, premise_no string, "
+    "first_version bigint, is_removed boolean, "
+    f"latest struct<version {VERSION_TYPE}, parts_area double, full_area double>"
 )
 
 
@@ -48,29 +49,34 @@ class LotRegister:
             )
         )
 
+    def not_yet_loaded(self, snapshots: Lookup) -> Lookup:
+        """Those of the `snapshots` that no finished load has brought."""
+        loaded = self._table.read().where("loaded IS NOT NULL").select("loaded.model_version_id")
+        return replace(snapshots, rows=snapshots.rows.join(loaded, "model_version_id", "left_anti"))
+
     def load(self, source: Warehouse, snapshots: Lookup) -> None:
         """Merge premise `snapshots` in; only their values and their models' rows are touched."""
         models = Lookup(snapshots.rows.select("model_id"), ("model_id",), snapshots.is_small)
         stored = models.restrict(self._table.read(), "premise_no")
-        arrived = snapshots.attach(saleable_lots(PremiseValues.of(source, snapshots), "full_area"))
-        sightings = arrived.select(
-            *MODEL_LOT,
-            *named(
-                first_version="version_index",
-                latest=f"struct({VERSION} AS version, parts_area, full_area)",
-            ),
+        versions = (
+            snapshots.rows.select("model_id", *named(loaded=VERSION))
+            .union(stored.where("loaded IS NOT NULL").select("model_id", "loaded"))
+            .distinct()
         )
+        arrived = _sightings(source, snapshots)
         lots = (
-            sightings.union(stored.select(*sightings.columns))
-            .unionByName(models.rows, allowMissingColumns=True)
+            arrived.union(stored.where("premise_no IS NOT NULL").select(*arrived.columns))
             .groupBy(*MODEL_LOT)
             .agg(*named(first_version="min(first_version)", latest="max(latest)"))
         )
-        newest = (
-            snapshots.rows.select("model_id", *named(model_at=VERSION))
-            .union(stored.where("premise_no IS NULL").select("model_id", "model_at"))
-            .groupBy("model_id")
-            .agg(*named(model_at="max(model_at)"))
-        )
-        merged = Lookup(newest, ("model_id",), snapshots.is_small).attach(lots)
-        self._table.upsert(merged.select("*", *named(is_removed="latest.version < model_at")))
+        newest = versions.groupBy("model_id").agg(*named(newest="max(loaded)"))
+        compared = replace(models, rows=newest).attach(lots)
+        marked = compared.select(*lots.columns, *named(is_removed="latest.version < newest"))
+        self._table.upsert(versions.unionByName(marked, allowMissingColumns=True))
+
+
+def _sightings(source: Warehouse, snapshots: Lookup) -> DataFrame:
+    """Each lot of each snapshot as the register row that it would be on its own."""
+    lots = snapshots.attach(saleable_lots(PremiseValues.of(source, snapshots), "full_area"))
+    latest = f"struct({VERSION} AS version, parts_area, full_area)"
+    return lots.select(*MODEL_LOT, *named(first_version="version_index", latest=latest))

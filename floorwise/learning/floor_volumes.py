@@ -82,7 +82,8 @@ def predict(fitted: DataFrame, floors: DataFrame) -> DataFrame:
 def held_out_errors(estimates: DataFrame) -> Row:
     """The test `rows`, their mean absolute `error`, and that of each type's training mean."""
     means = estimates.where("split = 'train'").groupBy("sk_name").agg(*named(mean="avg(volume)"))
-    tested = Lookup.measured(means, ("sk_name",)).attach(estimates.where("split = 'test'"), how="left")
+    held_out = estimates.where("split = 'test'")
+    tested = Lookup.measured(means, ("sk_name",)).attach(held_out, how="left")
     figures = named(
         rows="count(*)",
         error="avg(abs(predicted_volume - volume))",

@@ -42,4 +42,5 @@ def flat_segments(spark: SparkSession, source: Source, *, segments: int = 5) ->
     source = open_source(spark, source)
     calcs = premise_calcs(source)
     complete = calcs.attach(flats(PremiseValues.of(source, calcs), *TRAITS).dropna())
-    return segment_flats(materialize(complete.select(*OBJECT_STAGE, "premise_no", *TRAITS)), segments)
+    described = materialize(complete.select(*OBJECT_STAGE, "premise_no", *TRAITS))
+    return segment_flats(described, segments)

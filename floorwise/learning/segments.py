@@ -24,7 +24,8 @@ def segment_flats(flats: DataFrame, segments: int) -> DataFrame:
     steps = [
         VectorAssembler(inputCols=list(TRAITS), outputCol="traits"),
         StandardScaler(inputCol="traits", outputCol="features", withMean=True),
-        KMeans(k=segments, seed=SEED, maxIter=MAX_ITERATIONS, tol=TOLERANCE),
+        # The default solver fails when it starts with fewer than k distinct centres.
+        KMeans(k=segments, solver="row", seed=SEED, maxIter=MAX_ITERATIONS, tol=TOLERANCE),
     ]
     clustered = Pipeline(stages=steps).fit(flats).transform(flats)
     means = clustered.groupBy("prediction").agg(F.avg("full_area").alias("area")).collect()

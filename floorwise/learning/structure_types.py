@@ -48,8 +48,9 @@ def fit(elements: DataFrame) -> DataFrame:
     """
     winner = "max(struct(count, sk_name))"
     learned = f"struct(max(count) / (sum(count) + 1) AS confidence, {winner}.sk_name AS label)"
-    votes = CONTEXTS.spread(_with_features(elements), "sk_name").groupBy("context", "sk_name").count()
-    return votes.groupBy("context").agg(*named(learned=learned))
+    votes = CONTEXTS.spread(_with_features(elements), "sk_name")
+    tallies = votes.groupBy("context", "sk_name").count()
+    return tallies.groupBy("context").agg(*named(learned=learned))
 
 
 def predict(fitted: DataFrame, elements: DataFrame) -> DataFrame:

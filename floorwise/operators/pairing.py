@@ -28,7 +28,7 @@ def pair_off(rows: DataFrame, alike: Sequence[str], size: str, *, large_groups:
     else:
         in_side = Window.partitionBy(*side).orderBy("_chunk", "item")
         lined_up = chunked.repartition(*alike).withColumn("_place", F.row_number().over(in_side))
-    partners = named(old="max(item) FILTER (WHERE NOT is_new)", new="max(item) FILTER (WHERE is_new)")
+    partners = named(old="max(if(is_new, NULL, item))", new="max(if(is_new, item, NULL))")
     return lined_up.groupBy(*alike, "_place").agg(*partners).drop("_place")
 
 
@@ -42,4 +42,5 @@ def _places_by_chunk(chunked: DataFrame, side: Sequence[str]) -> DataFrame:
         .select("_side", "_chunk", (up_to - F.col("count")).alias("_earlier"))
     )
     in_chunk = F.row_number().over(Window.partitionBy("_side", "_chunk").orderBy("item"))
-    return keyed.join(offsets, ["_side", "_chunk"]).withColumn("_place", F.col("_earlier") + in_chunk)
+    with_offsets = keyed.join(offsets, ["_side", "_chunk"])
+    return with_offsets.withColumn("_place", F.col("_earlier") + in_chunk)

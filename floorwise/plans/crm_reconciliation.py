@@ -14,7 +14,7 @@ def crm_reconciliation_job(
     spark: SparkSession,
     source: Source,
     *,
-    export: Sheet = None,
+    crm_export: Sheet = None,
     stage: str = DESIGN_STAGE,
     how: str = "outer",
 ) -> DataFrame:
@@ -22,6 +22,6 @@ def crm_reconciliation_job(
 
     `how` is 'inner', 'left' (all sales rows), 'right' (all model lots) or 'outer'.
     """
-    source = with_sheets(open_source(spark, source), crm_export=export)
+    source = with_sheets(open_source(spark, source), crm_export=crm_export)
     model = materialize(model_lots(source, *MATCH_COLUMNS, stage=stage))
     return reconcile(crm_lots(source.table("crm_export")), model, how)

@@ -4,7 +4,6 @@ Each takes the sheets as DataFrames or as CSV or Parquet paths, and otherwise us
 own. Sheet rows with a blank cell are ignored; an unreadable sheet raises `SourceError`.
 """
 
-import logging
 import re
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -22,8 +21,6 @@ from floorwise.volumes import nomenclature
 from floorwise.volumes.extract import EXTRACT_COLUMNS, StructuralExtract
 from floorwise.volumes.standards import PEERS, deviations, floor_sums, standards
 
-log = logging.getLogger(__name__)
-
 
 def volumes_extract_job(
     spark: SparkSession,

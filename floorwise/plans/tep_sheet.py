@@ -44,5 +44,6 @@ def object_tep_sheet(
     version: int = LATEST,
 ) -> DataFrame:
     """One object's technical-economic sheet with a column per section and a total column."""
-    long = tep_sheet_job(spark, source, objects=[construction_object_id], stage=stage, version=version)
-    return tep.object_sheet(materialize(long), construction_object_id, stage)
+    objects = [construction_object_id]
+    sheet = tep_sheet_job(spark, source, objects=objects, stage=stage, version=version)
+    return tep.object_sheet(materialize(sheet), construction_object_id, stage)

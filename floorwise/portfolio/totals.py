@@ -1,6 +1,6 @@
 """Lots and saleable area of the whole portfolio, now and month by month."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from floorwise.catalog.current import premise_calcs
@@ -48,11 +48,12 @@ def month_ends(source: Warehouse) -> DataFrame:
     one row per model and month, without pairing every month with every snapshot.
     """
     last_month = source.table("model_versions").agg(F.expr(utc_month("max(created_at)"))).scalar()
-    later = "PARTITION BY model_id ORDER BY seq DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    newest_first = Window.partitionBy("model_id").orderBy(F.desc("seq"))
+    later_ones = newest_first.rowsBetween(Window.unboundedPreceding, -1)
     ended = utc_month("least(superseded_at, archived_at)")
     spans = (
         snapshots(source, ["premise"])
-        .rows.withColumn("superseded_at", F.expr(f"min(created_at) OVER ({later})"))
+        .rows.withColumn("superseded_at", F.min("created_at").over(later_ones))
         .join(staged_models(source).select("model_id", "stage", "archived_at"), "model_id")
         .withColumns(
             {
@@ -61,7 +62,8 @@ def month_ends(source: Warehouse) -> DataFrame:
             }
         )
     )
-    months = "if(first_month <= last_month, sequence(first_month, last_month, INTERVAL 1 MONTH), NULL)"
+    every_month = "sequence(first_month, last_month, INTERVAL 1 MONTH)"
+    months = f"if(first_month <= last_month, {every_month}, NULL)"
     return (
         spans.join(_lot_totals(PremiseValues.of(source)), "calc_id", "left")
         .selectExpr(f"explode({months}) AS month_start", "stage", "lots", "area")

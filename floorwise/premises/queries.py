@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from floorwise.premises import areas, cells, flats, registers, saleable, tep, windows
+from floorwise.premises import areas, cells, flats, registers, retail, saleable, tep, windows
 from floorwise.premises.parameters import NUMBERS
 from floorwise.premises.parts import PremiseValues
 from floorwise.sources.warehouse import Source, open_source
@@ -166,3 +166,13 @@ def tep_built_in_rooms(spark: SparkSession, source: Source) -> DataFrame:
 def tep_common_rooms(spark: SparkSession, source: Source) -> DataFrame:
     """Sheet measures by section: common, car-park and technical rooms."""
     return tep.section_measures(_values(spark, source), tep.COMMON_ROOMS).drop("label")
+
+
+def tep_by_section(spark: SparkSession, source: Source) -> DataFrame:
+    """All 48 sheet measures side by side, one row per section, for comparing buildings."""
+    return tep.side_by_side(_values(spark, source))
+
+
+def retail_levels(spark: SparkSession, source: Source) -> DataFrame:
+    """Retail units classed by how much of them lies below or above the ground floor."""
+    return retail.retail_levels(_values(spark, source))

@@ -29,6 +29,8 @@ from floorwise.premises.rules import (
     one_of,
 )
 
+SECTION = ("calc_id", "section_no")
+
 # The heading of the sheet's total column.
 OBJECT_TOTAL = "Итого по объекту"
 
@@ -59,6 +61,9 @@ class Chapter:
     parameters: tuple[str, ...]
     measures: tuple[Line, ...]
 
+    def __add__(self, other: "Chapter") -> "Chapter":
+        return Chapter(self.parameters + other.parameters, self.measures + other.measures)
+
 
 def _area(condition: str, area: str = "part_area") -> str:
     return f"sum(if({condition}, coalesce({area}, 0), NULL))"
@@ -169,27 +174,31 @@ COMMON_ROOMS = Chapter(
     ),
 )
 
-WHOLE_SHEET = (FLOORS_AND_AREAS, FLAT_COUNTS, BUILT_IN_ROOMS, COMMON_ROOMS)
+WHOLE_SHEET = FLOORS_AND_AREAS + FLAT_COUNTS + BUILT_IN_ROOMS + COMMON_ROOMS
 
 
-def section_measures(premises: Premises, *chapters: Chapter) -> DataFrame:
-    """One row per calculation, section and measure of the `chapters`, from one pass over the parts.
+def section_measures(premises: Premises, chapter: Chapter) -> DataFrame:
+    """One row per calculation, section and measure of `chapter`, from one pass over the parts.
 
     All lot counts are distinct counts of the same column under different filters, which Spark
     serves from one grouping by lot instead of one per measure.
     """
-    parameters = [name for chapter in chapters for name in chapter.parameters]
-    measures = [measure for chapter in chapters for measure in chapter.measures]
-    parts = premises.parts("section_no", *parameters).where("section_no IS NOT NULL")
     schema = "measure_no int, label string, amount double"
-    return report_lines(parts, ["calc_id", "section_no"], measures, schema)
+    return report_lines(_parts_in_sections(premises, chapter), SECTION, chapter.measures, schema)
+
+
+def side_by_side(premises: Premises) -> DataFrame:
+    """One row per calculation and section with the columns `measure_1` to `measure_48`."""
+    measures = sorted(WHOLE_SHEET.measures, key=lambda measure: measure.number)
+    columns = named(**{f"measure_{one.number}": f"double({one.figures[0]})" for one in measures})
+    return _parts_in_sections(premises, WHOLE_SHEET).groupBy(*SECTION).agg(*columns)
 
 
 def sheet(premises: Premises) -> DataFrame:
     """All 48 measures by section, and under `is_total` their plain sums over the sections."""
     twice = f"stack(2, false, section_no, true, '{OBJECT_TOTAL}') AS (is_total, section_no)"
     return (
-        section_measures(premises, *WHOLE_SHEET)
+        section_measures(premises, WHOLE_SHEET)
         .selectExpr("calc_id", twice, "measure_no", "label", "amount")
         .groupBy("calc_id", "is_total", "section_no", "measure_no", "label")
         .agg(*named(amount=f"if(is_total, {total('amount')}, sum(amount))"))
@@ -213,3 +222,7 @@ def object_sheet(sheets: DataFrame, construction_object_id: str, stage: str) ->
         .orderBy("measure_no")
     )
     return wide.toDF("measure_no", "label", *(heading[1:] for heading in wide.columns[2:]))
+
+
+def _parts_in_sections(premises: Premises, chapter: Chapter) -> DataFrame:
+    return premises.parts("section_no", *chapter.parameters).where("section_no IS NOT NULL")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from floorwise.operators.nulls import null_counts
-from floorwise.quality import audits, parameters
+from floorwise.quality import audits, coverage, parameters, spelling
 from floorwise.sources.warehouse import Source, open_source
 from floorwise.volumes.extract import StructuralExtract
 
@@ -31,3 +31,13 @@ def parameter_profile(spark: SparkSession, source: Source) -> DataFrame:
 def title_search(spark: SparkSession, source: Source, *, word: str = "Своб") -> DataFrame:
     """The parameters in use whose title contains a word."""
     return parameters.search_titles(open_source(spark, source), word)
+
+
+def misspelt_values(spark: SparkSession, source: Source) -> DataFrame:
+    """Values that miss their usual spelling by case, spaces or Latin look-alike letters."""
+    return spelling.misspelt_values(open_source(spark, source))
+
+
+def premise_coverage(spark: SparkSession, source: Source) -> DataFrame:
+    """Which objects and stages the premise reports cover, and why the others are missing."""
+    return coverage.premise_coverage(open_source(spark, source))

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from floorwise.sales import lots
 from floorwise.sales.clusters import lot_clusters
-from floorwise.sales.reconciliation import area_deltas
+from floorwise.sales.reconciliation import area_deltas, reconcile, summarize
+from floorwise.session import materialize
 from floorwise.sources.warehouse import Source, open_source
 
 
@@ -29,3 +30,10 @@ def crm_lot_clusters(spark: SparkSession, source: Source) -> DataFrame:
     """The lots of both systems grouped into cases that have to be resolved together."""
     source = open_source(spark, source)
     return lot_clusters(crm_lots(spark, source), lots.model_lots(source, *lots.MATCH_COLUMNS))
+
+
+def crm_reconciliation_summary(spark: SparkSession, source: Source) -> DataFrame:
+    """How well the two systems agree for each object and kind of lot."""
+    source = open_source(spark, source)
+    model = materialize(lots.model_lots(source, *lots.MATCH_COLUMNS))
+    return summarize(reconcile(crm_lots(spark, source), model))

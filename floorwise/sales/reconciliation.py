@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from floorwise.errors import UsageError
 from floorwise.functions import named
-from floorwise.functions.numbers import difference
-from floorwise.sales.lots import AREAS, PLACE
+from floorwise.functions.numbers import difference, rounded
+from floorwise.sales.lots import PLACE
 
 # The statuses that each kind of join returns; the sales system is the left side.
 JOIN_KINDS = {
@@ -18,7 +18,13 @@ JOIN_KINDS = {
     "outer": ("matched", "crm_only", "model_only"),
 }
 
-DELTAS = ("total_delta", "no_balcony_delta", "balcony_delta", "loggia_delta", "terrace_delta")
+DELTAS = {
+    "total_area": "total_delta",
+    "area_no_balcony": "no_balcony_delta",
+    "balcony_area": "balcony_delta",
+    "loggia_area": "loggia_delta",
+    "terrace_area": "terrace_delta",
+}
 
 
 def same_place() -> Column:
@@ -53,9 +59,23 @@ def reconcile(crm: DataFrame, model: DataFrame, how: str = "outer") -> DataFrame
     return rows.select(*PLACE, "status", "crm_no", "model_no", *areas)
 
 
+def summarize(reconciled: DataFrame) -> DataFrame:
+    """The rows of `reconcile` counted per object and kind of lot, with the net area difference."""
+    is_matched = "status = 'matched'"
+    figures = named(
+        matched=f"count_if({is_matched})",
+        renumbered=f"count_if({is_matched} AND crm_no IS DISTINCT FROM model_no)",
+        resized=f"count_if({is_matched} AND area_delta != 0)",
+        crm_only="count_if(status = 'crm_only')",
+        model_only="count_if(status = 'model_only')",
+        area_delta=rounded("sum(area_delta)"),
+    )
+    return reconciled.groupBy("construction_object_id", "lot_kind").agg(*figures)
+
+
 def area_deltas(crm: DataFrame, model: DataFrame) -> DataFrame:
     """For each matching pair, the sales figure minus the model's for all five areas."""
-    deltas = {delta: difference(f"crm.{area}", f"model.{area}") for delta, area in zip(DELTAS, AREAS)}
+    deltas = {delta: difference(f"crm.{area}", f"model.{area}") for area, delta in DELTAS.items()}
     pairs = crm.alias("crm").join(model.alias("model"), same_place())
     return pairs.select(
         "crm.construction_object_id", "code", "crm_no", "model_no", "crm.lot_kind", *named(**deltas)

@@ -28,8 +28,16 @@ TUNING = {
 STARTUP = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # A job is many short stages, so compiling and describing them is much of its time.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The monitors' state has no end in time, so it must not live on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 CONCURRENT_ACTIONS = 8

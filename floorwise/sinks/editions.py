@@ -57,13 +57,6 @@ class Editions:
                 return Edition(number, folder, json.loads(folder.read_text(FINISHED_MARK)))
         return None
 
-    def require_current(self) -> Edition:
-        """The newest finished edition, which must exist."""
-        edition = self.current()
-        if edition is None:
-            raise NothingPublishedError(f"there is no finished output in {self.root.path}")
-        return edition
-
     @contextmanager
     def publish(self, **notes: Any) -> Iterator[Edition]:
         """A new edition to write into; it becomes current if the block ends without an error."""
@@ -75,6 +68,14 @@ class Editions:
         log.info("published %s", edition.folder.path)
 
 
+def current_output(spark: SparkSession, folder: str) -> str:
+    """The path to read a job's output from, given the `folder` that the job was told to use."""
+    edition = Editions(Folder(spark, folder)).current()
+    if edition is None:
+        raise NothingPublishedError(f"there is no finished output in {folder}")
+    return edition.folder.path
+
+
 def output_editions(spark: SparkSession, folder: str | None, purpose: str) -> Editions:
     """The editions in the caller's output `folder` or, without one, in a new scratch folder."""
     return Editions(Folder(spark, folder or scratch_folder(spark, purpose)))

@@ -15,6 +15,7 @@ DIALECT = {
     "sep": ";",
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "encoding": "UTF-8",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

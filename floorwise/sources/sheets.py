@@ -1,33 +1,79 @@
 """The hand-kept sheets and the sales export, when they lie outside the source."""
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from floorwise.errors import SourceError
-from floorwise.sources.csv import stack_exports
+from floorwise.errors import reading
+from floorwise.functions import named
+from floorwise.sources.csv import read_export
 from floorwise.sources.schemas import conform
 from floorwise.sources.warehouse import Warehouse
 
 Sheet = DataFrame | str | None
 
+# The headings of the spreadsheets as people keep them, and the declared column that each is.
+HEADINGS = {
+    "structure_sheet": {
+        "Имя СК": "sk_name",
+        "Имя параметра": "sum_params",
+        "Параметры для группирования": "group_params",
+    },
+    "object_sheet": {"name": "object_name", "Стадия": "stage"},
+    "crm_export": {
+        "Код": "code",
+        "Наименование": "lot_name",
+        "Вид помещения": "room_kind",
+        "Блок-секция": "section_int",
+        "Этаж": "floor_no",
+        "Номер на площадке": "flat_index",
+        "Количество комнат": "rooms",
+        "Площадь общая": "total_area",
+        "Площадь без балкона": "area_no_balcony",
+        "Площадь балкона": "balcony_area",
+        "Площадь лоджии": "loggia_area",
+        "Площадь террасы": "terrace_area",
+        "Тип квартиры": "sale_type",
+        "(БА) Типология": "flat_type",
+    },
+}
+
 
 def read_sheet(spark: SparkSession, name: str, path: str) -> DataFrame:
-    """The sheet `name` from a Parquet path or, for any other ending, from semicolon CSV."""
-    try:
+    """The sheet `name` from a Parquet path or, for any other ending, from semicolon CSV.
+
+    CSV may be a file or a folder of files saved straight from a spreadsheet, with its `HEADINGS`.
+    Without `row_no`, each file's rows are numbered from 0. A sales export without
+    `construction_object_id` belongs to the object that its file is named after.
+    """
+    with reading(name, path):
         if path.endswith(".parquet"):
             return conform(spark.read.parquet(path), name)
-        return conform(stack_exports(spark, [path], {"row_no": "bigint"}), name)
-    except (PySparkException, Py4JJavaError) as error:
-        reason = str(error).splitlines()[0]
-        raise SourceError(f"cannot read {name} from {path}: {reason}") from error
+        return conform(_completed(read_export(spark, path), name), name)
 
 
 def with_sheets(source: Warehouse, **sheets: Sheet) -> Warehouse:
-    """`source` with the sheets given as DataFrames or paths; None keeps the source's own."""
-    frames = {
-        name: sheet if isinstance(sheet, DataFrame) else read_sheet(source.spark, name, str(sheet))
-        for name, sheet in sheets.items()
-        if sheet is not None
-    }
-    return source.replacing(**frames)
+    """`source` with the sheets given as DataFrames or paths; None stands for the source's own.
+
+    Either way each named sheet is checked now, before a long job starts.
+    """
+    given = {}
+    for name, sheet in sheets.items():
+        if sheet is None:
+            source.verified_table(name)
+        elif isinstance(sheet, DataFrame):
+            given[name] = sheet
+        else:
+            given[name] = read_sheet(source.spark, name, str(sheet))
+    return source.replacing(**given)
+
+
+def _completed(cells: DataFrame, name: str) -> DataFrame:
+    # A file whose cells may hold line breaks is read by one task, so ids rise in its row order.
+    origin = named(_file="_metadata.file_name", _order="monotonically_increasing_id()")
+    sheet = cells.select("*", *origin).withColumnsRenamed(HEADINGS[name])
+    in_file = "row_number() OVER (PARTITION BY _file ORDER BY _order) - 1"
+    row_no = "row_no" if "row_no" in sheet.columns else in_file
+    derived = {"row_no": f"try_cast({row_no} AS bigint)"}
+    if name == "crm_export" and "construction_object_id" not in sheet.columns:
+        derived["construction_object_id"] = "substring_index(_file, '.', 1)"
+    kept = [f"`{column}`" for column in sheet.columns if column not in derived]
+    return sheet.select(*kept, *named(**derived))

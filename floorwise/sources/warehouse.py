@@ -3,10 +3,9 @@
 import copy
 from collections.abc import Mapping
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from floorwise.errors import SourceError
+from floorwise.errors import SourceError, reading
 from floorwise.operators.lookup import fits_broadcast
 from floorwise.session import tune
 from floorwise.sinks.editions import Editions
@@ -77,10 +76,11 @@ class ParquetWarehouse(Warehouse):
         self._folder = Folder(spark, folder)
 
     def verified_table(self, name: str) -> DataFrame:
-        frame = self.table(name)
         if name not in self._given:
-            conform(self.spark.read.parquet(self._location(name).path), name)
-        return frame
+            path = self._location(name).path
+            with reading(name, path):
+                conform(self.spark.read.parquet(path), name)
+        return self.table(name)
 
     def _location(self, name: str) -> Folder:
         plain = self._folder / f"{name}.parquet"
@@ -92,10 +92,7 @@ class ParquetWarehouse(Warehouse):
         return copied.folder
 
     def _read(self, name: str) -> DataFrame:
-        try:
-            return self.spark.read.schema(SCHEMAS[name]).parquet(self._location(name).path)
-        except AnalysisException as error:
-            raise SourceError(f"cannot read {name} in {self._folder.path}: {error}") from error
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self._location(name).path)
 
     def _fits_broadcast(self, name: str) -> bool:
         if name in self._given:

@@ -80,8 +80,8 @@ class CalcDelays(Monitor):
     DEADLINE_SECONDS = SECONDS_PER_DAY
     SALTS = 8
 
-    def start(self, versions: DataFrame, calcs: DataFrame) -> StreamingQuery:
-        uploads = versions.selectExpr(
+    def start(self, model_versions: DataFrame, calcs: DataFrame) -> StreamingQuery:
+        uploads = model_versions.selectExpr(
             "model_version_id",
             "model_id",
             "unix_micros(created_at) AS uploaded",
@@ -103,7 +103,7 @@ class CalcDelays(Monitor):
             )
         )
         # Every upload is also stored without a delay, so that it is reported even if never matched.
-        announced = versions.select("model_version_id", "model_id")
+        announced = model_versions.select("model_version_id", "model_id")
         return self._start_appending(timely.unionByName(announced, allowMissingColumns=True))
 
     def result(self) -> DataFrame:

@@ -24,6 +24,9 @@ class Monitor:
 
     Started again on the same folder, it resumes where it stopped. Without an `interval` such as
     '1 minute', it works off what has arrived and then ends, which suits a scheduler.
+
+    Each monitor has `start`, whose parameters are named after the tables that it streams, plus
+    `source` if it also needs static ones, and `result`, which reads what is stored.
     """
 
     def __init__(self, spark: SparkSession, folder: str, interval: str | None = None):

@@ -55,4 +55,5 @@ class ValueValidation(Monitor):
         return self._written().groupBy("calc_id", "verdict").agg(*named(row_count="count(*)"))
 
     def _written(self) -> DataFrame:
-        return self._appended(f"{SCHEMAS['premise_values'].toDDL()}, verdict string, outcome string")
+        stored = SCHEMAS["premise_values"].toDDL()
+        return self._appended(f"{stored}, verdict string, outcome string")

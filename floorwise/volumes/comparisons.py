@@ -13,9 +13,13 @@ from floorwise.volumes.extract import StructuralExtract
 
 USUAL_RANGE = {"p01": 0.01, "p50": 0.5, "p95": 0.95, "p99": 0.99}
 
-# An estimated quantile is off by at most this fraction's inverse of the group's ranks.
+# An estimated quantile of n values is at most n / SKETCH_ACCURACY ranks from the true one.
 SKETCH_ACCURACY = 2_000
 
+# Thickness is in millimetres, the other quantities in metres.
+EXPECTED_VOLUME = "area * thickness / 1000"
+POWER_OF_TEN = "int(rint(log10(volume) - log10(area) - log10(thickness) + 3))"
+
 
 def stage_quantity_drift(extract: StructuralExtract) -> DataFrame:
     """Elements and volume per type in the design and the working stage of objects with both."""
@@ -75,3 +79,16 @@ def quantity_quantiles(source: Warehouse) -> DataFrame:
         .groupBy("sk_name", "measure")
         .agg(*named(value_count="count(*)", **estimates))
     )
+
+
+def unit_errors(source: Warehouse) -> DataFrame:
+    """The elements whose volume is off from area times thickness by an order of magnitude.
+
+    `power_of_ten` is the nearest power of ten to the ratio; 3 suggests litres for cubic metres.
+    """
+    return (
+        named_elements(source, "thickness", "area", "volume")
+        .where("thickness > 0 AND area > 0 AND volume > 0")
+        .select("*", *named(expected_volume=EXPECTED_VOLUME, power_of_ten=POWER_OF_TEN))
+        .where("power_of_ten != 0")
+    )

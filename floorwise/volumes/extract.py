@@ -79,7 +79,8 @@ class StructuralExtract:
         Unrecognised elements fall away after the pivot, which spares joining the largest table
         to itself.
         """
-        pivot = ElementPivot(tuple(dict.fromkeys(("sk_name", *codes))), tuple(dict.fromkeys(titles)))
+        others = (code for code in codes if code != "sk_name")
+        pivot = ElementPivot(("sk_name", *others), tuple(dict.fromkeys(titles)))
         slotted = pivot.slotted(self.source, self._rows())
         cells = pivot.cells(slotted.where(f"NOT {IS_RECOGNITION} OR code_slot = 1"))
         elements = pivot.typed(cells.where("sk_name.family_rank = 0"))
@@ -91,7 +92,7 @@ class StructuralExtract:
         return elements.withColumns(derived).drop(*texts)
 
     def placed(self, frame: DataFrame, spread_by: str | None = None) -> DataFrame:
-        """Add object, model, morphotype and floor type by `calc_id`, `section` and `floor_title`."""
+        """Add model, section type and floor type by `calc_id`, `section` and `floor_title`."""
         in_models = self.calcs.attach(frame, *MODEL_COLUMNS, spread_by=spread_by)
         return locate(self.source, in_models, spread_by)
 

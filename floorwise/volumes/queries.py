@@ -6,6 +6,7 @@ from floorwise.session import materialize
 from floorwise.sources.warehouse import Source, open_source
 from floorwise.volumes import comparisons, elements, standards
 from floorwise.volumes.extract import StructuralExtract
+from floorwise.volumes.inferred import inferred_extract
 
 
 def _extract(spark: SparkSession, source: Source) -> StructuralExtract:
@@ -72,3 +73,13 @@ def frequent_marks(spark: SparkSession, source: Source, *, min_percent: int = 2)
 def quantity_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """The usual range of each quantity per structure type, against which unit errors stand out."""
     return comparisons.quantity_quantiles(open_source(spark, source))
+
+
+def unit_error_audit(spark: SparkSession, source: Source) -> DataFrame:
+    """Elements whose volume, area and thickness cannot all be in the right unit."""
+    return comparisons.unit_errors(open_source(spark, source))
+
+
+def volumes_extract_inferred(spark: SparkSession, source: Source) -> DataFrame:
+    """The structural extract with a column per title found, its type decided by the data."""
+    return inferred_extract(_extract(spark, source))
