@@ -16,7 +16,7 @@ TOLERANCE = {"rtol": 1e-9, "atol": 1.01e-6}
 
 def run_sql(folder: str | Path, sql: str) -> pa.Table:
     """The result of `sql` over the Parquet tables in `folder`."""
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"threads": "2"}) as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for name in SCHEMAS:
             path = Path(folder) / f"{name}.parquet"
