@@ -35,7 +35,8 @@ def premise_calcs(
     """Per object and stage, the first premise calculation of the wanted version.
 
     The version is sought over all active premise models of the object and stage together.
-    Without `objects` or `stage`, all of them are taken.
+    Without `objects` or `stage`, all of them are taken. Named objects are resolved at once, so that
+    only their values need be read from storage.
     """
     models = staged_models(source).where(IS_ACTIVE_PREMISE_MODEL)
     if objects is not None:
@@ -47,7 +48,8 @@ def premise_calcs(
         candidates = candidates.where(F.col("version_index") == version)
     order = "version_index DESC, calculated_at NULLS LAST, calc_id NULLS LAST"
     chosen = first_per_group(candidates, OBJECT_STAGE, order)
-    return _by_calc(source, chosen.select(*OBJECT_STAGE, *CHOSEN))
+    calcs = _by_calc(source, chosen.select(*OBJECT_STAGE, *CHOSEN))
+    return calcs if objects is None else calcs.pushed_down()
 
 
 def volume_calcs(source: Warehouse) -> Lookup:

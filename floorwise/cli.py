@@ -120,7 +120,8 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--landing", required=True, help="folder with a subfolder per table")
         command.add_argument("--folder", required=True, help="where progress and result are kept")
         command.add_argument("--interval", help="keep running and look this often, e.g. '1 minute'")
-        command.add_argument("--files-per-batch", type=int)
+        command.add_argument("--files-per-batch", type=int, help="default: all that have arrived")
+        command.add_argument("--partitions", type=int, help="of the state; fixed once started")
         if "source" in _inputs_of(monitor):
             _add_source_options(command)
     return parser
@@ -186,7 +187,7 @@ def _watch(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
         return arrivals(spark, name, f"{arguments.landing}/{name}", arguments.files_per_batch)
 
     kind = MONITORS[arguments.command]
-    monitor = kind(spark, arguments.folder, arguments.interval)
+    monitor = kind(spark, arguments.folder, arguments.interval, arguments.partitions)
     monitor.start(*map(supply, _inputs_of(kind))).awaitTermination()
     return monitor.result()
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Row
 
 from floorwise.catalog.current import premise_calcs
+from floorwise.catalog.directory import locate
 from floorwise.catalog.models import OBJECT_STAGE
 from floorwise.functions import named
 from floorwise.functions.numbers import total
@@ -28,17 +29,15 @@ PRIOR_FLOORS = 4
 
 def examples(source: Warehouse) -> DataFrame:
     """Each structure type's `volume` on the floors whose types and `gross_area` are known."""
-    extract = StructuralExtract.of(source)
-    in_calcs = (
-        extract.elements("section", "floor_label", "volume")
-        .groupBy("calc_id", "section", "floor_title", "sk_name")
+    sums = (
+        StructuralExtract.of(source)
+        .elements("section", "floor_label", "volume")
+        .groupBy(*EXAMPLE)
         .agg(*named(volume=total("volume")))
     )
     volumes = (
-        extract.placed(in_calcs)
+        locate(source, sums)
         .where(f"morphotype != '{NOT_FILLED}' AND floor_type != '{NOT_FILLED}'")
-        .groupBy(*EXAMPLE, "morphotype", "floor_type")
-        .agg(*named(volume="sum(volume)"))
         .select("*", *named(floor="try_cast(regexp_substr(floor_title, '-?[0-9]+') AS int)"))
     )
     calcs = premise_calcs(source)

@@ -54,10 +54,10 @@ def fit(elements: DataFrame) -> DataFrame:
 
 
 def predict(fitted: DataFrame, elements: DataFrame) -> DataFrame:
-    """Add `predicted_sk_name` and `confidence` from each element's most confident context."""
+    """Add `predicted_sk_name` and `confidence` from each element's narrowest known context."""
+    narrowest = "try_element_at(array_compact(learned), -1)"
     proposal = named(
-        predicted_sk_name="array_max(learned).label",
-        confidence="coalesce(array_max(learned).confidence, 0)",
+        predicted_sk_name=f"{narrowest}.label", confidence=f"coalesce({narrowest}.confidence, 0)"
     )
     return CONTEXTS.look_up(_with_features(elements), fitted).select(*elements.columns, *proposal)
 

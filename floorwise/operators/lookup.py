@@ -1,8 +1,9 @@
 """Joining many fact rows to a table that describes their keys."""
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from floorwise.session import materialize
@@ -12,6 +13,9 @@ SALTS = 16
 # The most rows that a lookup may have and still be broadcast.
 BROADCAST_ROWS = 400_000
 
+# The most keys that are written out as a filter for storage to apply.
+LISTED_KEYS = 1_000
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -26,6 +30,7 @@ class Lookup:
     rows: DataFrame
     key: tuple[str, ...]
     is_small: bool
+    key_filter: Column | None = None
 
     @classmethod
     def measured(cls, rows: DataFrame, key: tuple[str, ...]) -> "Lookup":
@@ -33,6 +38,22 @@ class Lookup:
         rows = materialize(rows)
         return cls(rows, key, fits_broadcast(rows))
 
+    def materialized(self) -> "Lookup":
+        """The lookup computed once, so that all its uses see the same rows."""
+        return replace(self, rows=materialize(self.rows))
+
+    def pushed_down(self) -> "Lookup":
+        """The lookup computed once and, if it has few keys, with those listed as a `key_filter`.
+
+        A join reads all facts, whereas a filter lets Parquet skip row groups and a database use
+        its index.
+        """
+        fixed, column = self.materialized(), self.key[0]
+        keys = [row[0] for row in fixed.rows.select(column).take(LISTED_KEYS + 1)]
+        if len(keys) > LISTED_KEYS:
+            return fixed
+        return replace(fixed, is_small=True, key_filter=F.col(column).isin(keys))
+
     def attach(
         self, facts: DataFrame, *columns: str, how: str = "inner", spread_by: str | None = None
     ) -> DataFrame:
@@ -42,6 +63,8 @@ class Lookup:
         task that runs again must send each row where it went the first time.
         """
         rows = self.rows.select(*self.key, *columns) if columns else self.rows
+        if self.key_filter is not None and how != "left":
+            facts = facts.where(self.key_filter)
         if self.is_small:
             return facts.join(F.broadcast(rows), list(self.key), how)
         salt = F.pmod(F.xxhash64(*([spread_by] if spread_by else facts.columns)), F.lit(SALTS))
@@ -52,9 +75,17 @@ class Lookup:
         """The facts whose key is in the lookup."""
         return self.attach(facts, how="left_semi", spread_by=spread_by).select(*facts.columns)
 
-    def materialized(self) -> "Lookup":
-        """The lookup computed once, so that all its uses see the same rows."""
-        return replace(self, rows=materialize(self.rows))
+    def narrow(self, facts: DataFrame) -> DataFrame:
+        """`restrict` where that takes no shuffle; otherwise all facts, to be joined later."""
+        return self.restrict(facts) if self.is_small else facts
+
+    def aggregate(self, facts: DataFrame, by_key: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """`by_key` of the facts in the lookup, for an aggregation that keeps the keys apart.
+
+        A large lookup is joined to the result instead of the facts, so raw facts never shuffle.
+        """
+        result = by_key(self.narrow(facts))
+        return result if self.is_small else self.restrict(result)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

@@ -1,11 +1,9 @@
 """Copying the database into Parquet, so that reports don't load it or see it change."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 
 from floorwise.errors import IncompleteCopyError
-from floorwise.functions import named
+from floorwise.quality.audits import table_sizes
 from floorwise.session import run_concurrently, scratch_folder
 from floorwise.sinks.editions import Editions
 from floorwise.sinks.folder import Folder
@@ -25,8 +23,7 @@ def source_snapshot_job(
     source = open_source(spark, source)
     target = Folder(spark, folder or scratch_folder(spark, "snapshot"))
     run_concurrently(spark, lambda name: _copy(source, name, target), reversed(DATABASE_TABLES))
-    copy = ParquetWarehouse(spark, target.path)
-    return reduce(DataFrame.union, (_describe(copy, name) for name in DATABASE_TABLES))
+    return table_sizes(ParquetWarehouse(spark, target.path))
 
 
 def _copy(source: Warehouse, name: str, target: Folder) -> None:
@@ -41,15 +38,3 @@ def _copy(source: Warehouse, name: str, target: Folder) -> None:
         if written != expected:
             raise IncompleteCopyError(f"{name} has {expected} rows but its copy has {written}")
         edition.notes["rows"] = written
-
-
-def _describe(copy: Warehouse, name: str) -> DataFrame:
-    columns = DATABASE_TABLES[name].names
-    return copy.table(name).agg(
-        *named(
-            table_name=f"'{name}'",
-            row_count="count(*)",
-            distinct_keys=f"count(DISTINCT {columns[0]})",
-            null_cells=f"coalesce(sum({' + '.join(f'int({c} IS NULL)' for c in columns)}), 0)",
-        )
-    )

@@ -21,7 +21,7 @@ def material_intensity(source: Warehouse) -> DataFrame:
     """
     extract = StructuralExtract.of(source)
     volumes = (
-        extract.calcs.attach(extract.elements("material", "volume"), spread_by="element_id")
+        extract.elements("material", "volume")
         .groupBy(*OBJECT_STAGE, *named(material=or_not_filled("material")))
         .agg(*named(volume=total("volume")))
     )

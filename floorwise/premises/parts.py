@@ -1,6 +1,6 @@
 """The wide table of parts that all premise reports read."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -13,6 +13,8 @@ from floorwise.operators.pivot import ELEMENT, first_cells, in_slots, slot_of, t
 from floorwise.premises.parameters import TYPES
 from floorwise.sources.warehouse import Warehouse
 
+HAS_VALUE = "param_value IS NOT NULL"
+
 
 class Premises(Protocol):
     """The parts of some premise calculations, from which a report asks for what it needs."""
@@ -33,31 +35,41 @@ class PremiseValues:
     """
 
     source: Warehouse
-    rows: DataFrame
+    stored: DataFrame
+    calcs: Lookup | None = None
 
     @classmethod
     def of(cls, source: Warehouse, calcs: Lookup | None = None) -> "PremiseValues":
         """The values of the chosen `calcs`, or of all calculations."""
-        rows = source.table("premise_values")
-        return cls(source, rows if calcs is None else calcs.restrict(rows, "element_id"))
+        return cls(source, source.table("premise_values"), calcs)
+
+    def aggregate(self, by_calc: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """An aggregation of the value rows that keeps `calc_id`, for the chosen calculations."""
+        if self.calcs is None:
+            return by_calc(self.stored)
+        return self.calcs.aggregate(self.stored, by_calc)
+
+    def rows(self) -> DataFrame:
+        """The value rows of the chosen calculations; prefer `aggregate`, which moves less."""
+        return self.stored if self.calcs is None else self.calcs.restrict(self.stored, "element_id")
 
     def parts(self, *parameters: str) -> DataFrame:
         types = _types_of(parameters)
-        filled = self.rows.where("param_value IS NOT NULL")
-        return _pivot(self._slots(types).attach(filled, spread_by="element_id"), types)
+        return self.aggregate(lambda rows: self._pivot(rows.where(HAS_VALUE), types, "inner"))
 
     def all_parts(self, *parameters: str) -> DataFrame:
         """Every part, even one without any of the `parameters`; by default all parameters."""
         types = _types_of(parameters or tuple(TYPES))
-        slotted = self._slots(types).attach(self.rows, how="left", spread_by="element_id")
-        return _pivot(slotted, types)
+        return self.aggregate(lambda rows: self._pivot(rows, types, "left"))
 
     def calc_ids(self) -> DataFrame:
-        return self.rows.select("calc_id").distinct()
+        return self.aggregate(lambda rows: rows.select("calc_id").distinct())
 
-    def _slots(self, types: dict[str, str]) -> Lookup:
+    def _pivot(self, rows: DataFrame, types: dict[str, str], how: str) -> DataFrame:
         slot = slot_of("code", list(types)).alias("slot")
-        return entries(self.source, "param_id", slot, where="slot > 0")
+        slots = entries(self.source, "param_id", slot, where="slot > 0")
+        slotted = slots.attach(rows, how=how, spread_by="element_id")
+        return typed_cells(first_cells(slotted, in_slots("slot", list(types)), "value_id"), types)
 
 
 @dataclass(frozen=True)
@@ -83,7 +95,3 @@ def _types_of(parameters: Sequence[str]) -> dict[str, str]:
     if unknown:
         raise UsageError(f"unknown parameters {unknown}; choose from {', '.join(TYPES)}")
     return {name: TYPES[name] for name in parameters}
-
-
-def _pivot(slotted: DataFrame, types: dict[str, str]) -> DataFrame:
-    return typed_cells(first_cells(slotted, in_slots("slot", list(types)), "value_id"), types)

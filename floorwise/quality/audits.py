@@ -9,7 +9,7 @@ from floorwise.catalog.snapshots import VALUE_TABLES
 from floorwise.functions import named
 from floorwise.functions.numbers import total
 from floorwise.operators.pivot import ELEMENT
-from floorwise.sources.schemas import SCHEMAS
+from floorwise.sources.schemas import DATABASE_TABLES, SCHEMAS
 from floorwise.sources.warehouse import Warehouse
 
 # Each column that points to another table's id, and that table.
@@ -79,6 +79,34 @@ def element_counts(source: Warehouse) -> DataFrame:
     )
 
 
+def table_sizes(source: Warehouse) -> DataFrame:
+    """Per database table, its rows, its distinct ids and its null cells, all exact."""
+    every_table = source.spark.sql(f"SELECT explode(array{tuple(DATABASE_TABLES)}) AS table_name")
+    return (
+        _stacked(_id_bits(source, table) for table in DATABASE_TABLES)
+        .groupBy("table_name", "text_id", "id_block")
+        .agg(*named(rows="count(*)", ids="bit_count(bit_or(id_bit))", nulls="sum(nulls)"))
+        .unionByName(every_table, allowMissingColumns=True)
+        .groupBy("table_name")
+        .agg(*named(row_count=total("rows"), distinct_keys=total("ids"), null_cells=total("nulls")))
+    )
+
+
+def _id_bits(source: Warehouse, table: str) -> DataFrame:
+    """Each row's number of nulls, and its id as one bit of a block.
+
+    The ids of the value tables are mostly consecutive numbers. Sharing a block, 64 of them cross
+    the shuffle as one row instead of 64.
+    """
+    own_id, *_ = columns = SCHEMAS[table].names
+    if table in VALUE_TABLES.values():
+        bits = named(text_id="NULL", id_block=f"{own_id} >> 6", id_bit=f"1L << int({own_id} & 63)")
+    else:
+        bits = named(text_id=own_id, id_block="NULL", id_bit=f"bigint({own_id} IS NOT NULL)")
+    nulls = " + ".join(f"int({column} IS NULL)" for column in columns)
+    return source.table(table).select(*named(table_name=f"'{table}'", nulls=nulls), *bits)
+
+
 def _uses(source: Warehouse, link: str) -> DataFrame:
     table, column = link.split(".")
     return source.table(table).selectExpr(

@@ -4,10 +4,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from floorwise.catalog.directory import locate
 from floorwise.functions import named
 from floorwise.functions.numbers import total
 from floorwise.volumes.extract import StructuralExtract
 
+MODEL = ("construction_object_id", "model_name", "version_index")
 DETAILS = ("model_name", "version_index", "section", "morphotype", "floor_title")
 
 
@@ -40,13 +42,13 @@ def extract_log(extract: StructuralExtract) -> DataFrame:
     """The rows of all `CHECKS` from one pass; a check without details shows even a count of 0."""
     floors = (
         extract.elements("section", "floor_label")
-        .groupBy("calc_id", "section", "floor_title", *named(lacks_level="floor_label IS NULL"))
+        .groupBy(*MODEL, "section", "floor_title", *named(lacks_level="floor_label IS NULL"))
         .count()
     )
     overall = tuple(check.name for check in CHECKS if not check.by)
     always_shown = extract.source.spark.sql(f"SELECT explode(array{overall}) AS check_name")
     return (
-        extract.placed(floors)
+        locate(extract.source, floors)
         .selectExpr(f"inline(array({', '.join(check.entry() for check in CHECKS)}))", "count")
         .where("check_name IS NOT NULL")
         .unionByName(always_shown, allowMissingColumns=True)

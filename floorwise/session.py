@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -60,6 +61,17 @@ def tune(spark: SparkSession) -> None:
             spark.conf.set(key, value)
 
 
+@contextmanager
+def temporary_setting(spark: SparkSession, key: str, value: int | str | None) -> Iterator[None]:
+    """Give a session setting another value within the block; None leaves it as it is."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, before if value is None else value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`, which every executor can reach."""
     context = spark.sparkContext

@@ -35,23 +35,20 @@ class Edition:
     notes: dict[str, Any]
 
 
-@dataclass(frozen=True)
 class Editions:
     """The editions in one output folder."""
 
-    root: Folder
+    def __init__(self, root: Folder):
+        self._root = root
+        found = (EDITION_NAME.fullmatch(name) for name in root.names())
+        self._highest_seen = max((int(match[1]) for match in found if match), default=0)
 
     def folder_of(self, number: int) -> Folder:
-        return self.root / f"edition-{number:06d}"
-
-    def numbers(self) -> list[int]:
-        """The numbers of all editions, finished or not, newest first."""
-        found = (EDITION_NAME.fullmatch(name) for name in self.root.names())
-        return sorted((int(match[1]) for match in found if match), reverse=True)
+        return self._root / f"edition-{number:06d}"
 
     def current(self) -> Edition | None:
         """The newest finished edition."""
-        for number in self.numbers():
+        for number in range(self._highest(), 0, -1):
             folder = self.folder_of(number)
             if (folder / FINISHED_MARK).exists():
                 return Edition(number, folder, json.loads(folder.read_text(FINISHED_MARK)))
@@ -60,13 +57,19 @@ class Editions:
     @contextmanager
     def publish(self, **notes: Any) -> Iterator[Edition]:
         """A new edition to write into; it becomes current if the block ends without an error."""
-        number = max(self.numbers(), default=0) + 1
+        number = self._highest() + 1
         edition = Edition(number, self.folder_of(number), notes)
         edition.folder.create()
         yield edition
         edition.folder.write_text(FINISHED_MARK, json.dumps(edition.notes, ensure_ascii=False))
         log.info("published %s", edition.folder.path)
 
+    def _highest(self) -> int:
+        """The highest number in use, found without listing a long-running monitor's folder anew."""
+        while self.folder_of(self._highest_seen + 1).exists():
+            self._highest_seen += 1
+        return self._highest_seen
+
 
 def current_output(spark: SparkSession, folder: str) -> str:
     """The path to read a job's output from, given the `folder` that the job was told to use."""

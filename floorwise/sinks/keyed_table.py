@@ -1,6 +1,5 @@
 """A Parquet table that takes upserts at the cost of the changed rows only."""
 
-from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -12,18 +11,21 @@ from floorwise.sinks.folder import Folder
 MAX_LAYERS = 16
 
 
-@dataclass(frozen=True)
 class KeyedTable:
     """Rows stored by a non-null key; an upsert replaces all rows of the keys that it brings.
 
     Each upsert is one edition laid over the earlier ones, so it is atomic, and repeating it
-    changes nothing. When `max_layers` have piled up, the next upsert folds them into one.
+    changes nothing. More than `max_layers` layers are folded together.
     """
 
-    folder: Folder
-    key: tuple[str, ...]
-    schema: str
-    max_layers: int = MAX_LAYERS
+    def __init__(
+        self, folder: Folder, key: tuple[str, ...], schema: str, max_layers: int = MAX_LAYERS
+    ):
+        self._spark = folder.spark
+        self._editions = Editions(folder)
+        self._key = list(key)
+        self._schema = schema
+        self._max_layers = max_layers
 
     def read(self) -> DataFrame:
         """The table as of its last finished upsert; empty before the first."""
@@ -31,33 +33,35 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame) -> None:
         below = self._layers()
-        layers = [*below, self._publish(rows, below)]
-        if len(layers) > self.max_layers:
-            self._publish(self._overlay(layers), below=[])
+        lowest, *upper = layers = [*below, self._publish(rows, below)]
+        if len(layers) > self._max_layers:
+            # The lowest layer is rewritten only once the changes have grown as large as it is.
+            kept = 1 if sum(map(self._size, upper)) < self._size(lowest) else 0
+            self._publish(self._overlay(layers[kept:]), below=layers[:kept])
 
     def _layers(self) -> list[int]:
-        top = Editions(self.folder).current()
+        top = self._editions.current()
         return [*top.notes["below"], top.number] if top else []
 
+    def _size(self, layer: int) -> int:
+        return self._editions.folder_of(layer).size()
+
     def _publish(self, rows: DataFrame, below: list[int]) -> int:
-        with Editions(self.folder).publish(below=below) as edition:
+        with self._editions.publish(below=below) as edition:
             rows.write.parquet(edition.folder.path, mode="append")
         return edition.number
 
     def _overlay(self, numbers: list[int]) -> DataFrame:
-        reader = self.folder.spark.read.schema(self.schema)
-        paths = [Editions(self.folder).folder_of(number).path for number in numbers]
-        if not paths:
-            return self.folder.spark.createDataFrame([], self.schema).limit(0)
-        layers = [
-            reader.parquet(path).withColumn("_layer", F.lit(position))
-            for position, path in enumerate(paths)
-        ]
-        rows = reduce(DataFrame.union, layers)
-        if len(layers) > 1:
-            # Only the upper layers can hide rows. They are small beside the lowest, so Spark can
-            # often broadcast their keys and leave the lowest unshuffled.
-            upper = reduce(DataFrame.union, layers[1:])
-            newest = upper.groupBy(*self.key).agg(F.max("_layer").alias("_newest"))
-            rows = rows.join(newest, list(self.key), "left").where("_layer = coalesce(_newest, 0)")
-        return rows.select(*layers[0].columns).drop("_layer")
+        if not numbers:
+            return self._spark.createDataFrame([], self._schema).limit(0)
+        reader = self._spark.read.schema(self._schema)
+        stored = [reader.parquet(self._editions.folder_of(number).path) for number in numbers]
+        if len(stored) == 1:
+            return stored[0]
+        layers = [layer.withColumn("_layer", F.lit(place)) for place, layer in enumerate(stored)]
+        # Only the upper layers can hide rows. They are small beside the lowest, so Spark can often
+        # broadcast their keys and leave the lowest unshuffled.
+        upper = reduce(DataFrame.union, layers[1:])
+        newest = upper.groupBy(self._key).agg(F.max("_layer").alias("_newest"))
+        rows = layers[0].union(upper).join(newest, self._key, "left")
+        return rows.where("_layer = coalesce(_newest, 0)").select(*stored[0].columns)

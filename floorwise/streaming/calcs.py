@@ -1,5 +1,7 @@
 """Monitors of the calculation service."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -24,11 +26,12 @@ class LatestCalcs(Monitor):
                 "model_version_id", "calc_type", "latest.calc_id", "latest.created_at", "calc_count"
             )
         )
-        return self._start_upserting(latest, self._table())
+        return self._start_upserting(latest, self._table)
 
     def result(self) -> DataFrame:
-        return self._table().read()
+        return self._table.read()
 
+    @cached_property
     def _table(self) -> KeyedTable:
         schema = (
             "model_version_id string, calc_type string, calc_id string, created_at timestamp, "
@@ -52,7 +55,7 @@ class CalcActivity(Monitor):
             .groupBy("calc_type", *key)
             .agg(*named(calc_count="count(*)", unrecognized="count_if(NOT recognized)"))
         )
-        return self._start_upserting(counts, self._table())
+        return self._start_upserting(counts, self._table)
 
     def result(self) -> DataFrame:
         figures = named(
@@ -60,8 +63,9 @@ class CalcActivity(Monitor):
             unrecognized="sum(unrecognized)",
             versions="count(version.model_version_id)",
         )
-        return self._table().read().groupBy("calc_day", "calc_type").agg(*figures)
+        return self._table.read().groupBy("calc_day", "calc_type").agg(*figures)
 
+    @cached_property
     def _table(self) -> KeyedTable:
         schema = (
             "calc_day date, calc_type string, version struct<model_version_id string>, "

@@ -1,5 +1,7 @@
 """Running quantities per calculation and structure type, while parameter rows arrive."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -33,19 +35,18 @@ class ElementTotals(Monitor):
         return self._start(rows.writeStream.foreachBatch(lambda batch, _: self._absorb(batch)))
 
     def result(self) -> DataFrame:
-        return self._table().read().drop("fragments")
+        return self._table.read().drop("fragments")
 
     def _absorb(self, batch: DataFrame) -> None:
-        fragments = Editions(self.folder / "fragments")
         cells = PIVOT.cells(batch)
-        with fragments.publish() as added:
+        with self._fragments.publish() as added:
             cells.write.parquet(added.folder.path, mode="append")
         reader = self.spark.read.schema(cells.schema)
         touched = self._touched_calcs(reader.parquet(added.folder.path), added.number)
         numbers = touched.rows.select(F.explode("fragments")).distinct().collect()
         if not numbers:
             return
-        stored = reader.parquet(*(fragments.folder_of(number).path for (number,) in numbers))
+        stored = reader.parquet(*(self._fragments.folder_of(number).path for (number,) in numbers))
         merged = (
             touched.restrict(stored, "element_id")
             .groupBy(*reversed(ELEMENT))
@@ -56,15 +57,20 @@ class ElementTotals(Monitor):
             .groupBy("calc_id", *named(sk_name=or_not_filled("sk_name")))
             .agg(*named(elements="count(*)", volume=total("volume"), area=total("area")))
         )
-        self._table().upsert(touched.attach(totals))
+        self._table.upsert(touched.attach(totals))
 
     def _touched_calcs(self, fragment: DataFrame, number: int) -> Lookup:
         """The calculations in a new fragment, each with the numbers of all its `fragments`."""
         arrived = fragment.select("calc_id").distinct()
         fragments = f"array_append(coalesce(fragments, array()), {number:d}L) AS fragments"
-        known = arrived.join(self._table().read(), "calc_id", "left")
+        known = arrived.join(self._table.read(), "calc_id", "left")
         return Lookup.measured(known.selectExpr("calc_id", fragments).distinct(), ("calc_id",))
 
+    @cached_property
+    def _fragments(self) -> Editions:
+        return Editions(self.folder / "fragments")
+
+    @cached_property
     def _table(self) -> KeyedTable:
         schema = (
             "calc_id string, sk_name string, elements bigint, volume double, area double, "

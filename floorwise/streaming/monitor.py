@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from floorwise.session import tune
+from floorwise.session import temporary_setting, tune
 from floorwise.sinks.folder import Folder
 from floorwise.sinks.keyed_table import KeyedTable
 from floorwise.sources.schemas import SCHEMAS
@@ -23,21 +23,32 @@ class Monitor:
     """A streaming job whose progress and result live in one folder.
 
     Started again on the same folder, it resumes where it stopped. Without an `interval` such as
-    '1 minute', it works off what has arrived and then ends, which suits a scheduler.
+    '1 minute', it works off what has arrived and then ends, which suits a scheduler. The first
+    start fixes the number of `partitions` of its state, by default the session's for shuffles.
 
     Each monitor has `start`, whose parameters are named after the tables that it streams, plus
     `source` if it also needs static ones, and `result`, which reads what is stored.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, interval: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        interval: str | None = None,
+        partitions: int | None = None,
+    ):
         tune(spark)
         self.spark = spark
         self.folder = Folder(spark, folder)
         self._trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        self._partitions = partitions
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         progress = (self.folder / "progress").path
-        return writer.option("checkpointLocation", progress).trigger(**self._trigger).start()
+        writer = writer.option("checkpointLocation", progress).trigger(**self._trigger)
+        # A query has no option for this; it copies the session's settings when it starts.
+        with temporary_setting(self.spark, "spark.sql.shuffle.partitions", self._partitions):
+            return writer.start()
 
     def _start_upserting(self, aggregate: DataFrame, table: KeyedTable) -> StreamingQuery:
         """Store the groups that each batch changes. A repeated batch stores the same rows again."""

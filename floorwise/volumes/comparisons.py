@@ -36,9 +36,9 @@ def stage_quantity_drift(extract: StructuralExtract) -> DataFrame:
         change_pct=percent_change("working_volume", "design_volume"),
         has_both=f"least(max(design_elements) {in_object}, max(working_elements) {in_object}) > 0",
     )
-    staged = extract.where(f"{in_design} OR {in_working}")
     return (
-        staged.calcs.attach(staged.elements("volume"), spread_by="element_id")
+        extract.where(f"{in_design} OR {in_working}")
+        .elements("volume")
         .groupBy("construction_object_id", "sk_name")
         .agg(*figures)
         .select("*", *compared)

@@ -64,7 +64,7 @@ class StructuralExtract:
         """The elements' parameter rows with their titles, each stored row once."""
         described = entries(self.source, "param_id", "code", "title")
         return (
-            described.attach(self._rows(), how="left", spread_by="element_id")
+            described.attach(self._current(self._rows()), how="left", spread_by="element_id")
             .where(f"NOT {IS_RECOGNITION} OR code = 'sk_name'")
             .select("value_id", *ELEMENT, "param_family", "title", "param_value")
             .distinct()
@@ -73,15 +73,15 @@ class StructuralExtract:
         )
 
     def elements(self, *codes: str, titles: Sequence[str] = ()) -> DataFrame:
-        """One row per element with `sk_name` and the `codes`; `floor_label` brings `floor_title`.
+        """One row per element with the `MODEL_COLUMNS`, `sk_name` and the `codes`.
 
-        With `titles`, the map `by_title` gives the stored text of the parameters so titled.
-        Unrecognised elements fall away after the pivot, which spares joining the largest table
-        to itself.
+        `floor_label` brings `floor_title` along. The map `by_title` gives the stored text of the
+        parameters named in `titles`. Unrecognised elements fall away after the pivot, which spares
+        joining the largest table to itself.
         """
         others = (code for code in codes if code != "sk_name")
         pivot = ElementPivot(("sk_name", *others), tuple(dict.fromkeys(titles)))
-        slotted = pivot.slotted(self.source, self._rows())
+        slotted = pivot.slotted(self.source, self.calcs.narrow(self._rows()))
         cells = pivot.cells(slotted.where(f"NOT {IS_RECOGNITION} OR code_slot = 1"))
         elements = pivot.typed(cells.where("sk_name.family_rank = 0"))
         texts = [pivot.column_of(title) for title in pivot.titles]
@@ -89,16 +89,12 @@ class StructuralExtract:
         derived = {"by_title": by_title.cast("map<string, string>")}
         if "floor_label" in codes:
             derived["floor_title"] = F.expr(floor_title("floor_label"))
-        return elements.withColumns(derived).drop(*texts)
-
-    def placed(self, frame: DataFrame, spread_by: str | None = None) -> DataFrame:
-        """Add model, section type and floor type by `calc_id`, `section` and `floor_title`."""
-        in_models = self.calcs.attach(frame, *MODEL_COLUMNS, spread_by=spread_by)
-        return locate(self.source, in_models, spread_by)
+        complete = elements.withColumns(derived).drop(*texts)
+        return self.calcs.attach(complete, *MODEL_COLUMNS, spread_by="element_id")
 
     def wide(self, titles: Sequence[str] | None = None) -> DataFrame:
         """The `EXTRACT_COLUMNS` of every element, blanks unfilled; with `titles`, `by_title`."""
-        placed = self.placed(self.elements(*TYPES, titles=titles or ()), "element_id")
+        placed = locate(self.source, self.elements(*TYPES, titles=titles or ()), "element_id")
         return placed.select(*EXTRACT_COLUMNS, *([] if titles is None else ["by_title"]))
 
     def warn_if_empty(self) -> None:
@@ -112,14 +108,18 @@ class StructuralExtract:
             )
 
     def _rows(self) -> DataFrame:
+        """The rows of any calculation, less the recognition rows that name no configured type."""
         names_a_type = F.col("param_value").isin(list(self.measures))
-        rows = (
+        return (
             self.source.table("volume_values")
             .where(f"param_family IN {STRUCTURAL_FAMILIES}")
             .where(~F.expr(IS_RECOGNITION) | names_a_type)
         )
+
+    def _current(self, rows: DataFrame) -> DataFrame:
         return self.calcs.restrict(rows, "element_id")
 
     def _naming_rows(self) -> DataFrame:
         naming = entries(self.source, "param_id", "code", where="code = 'sk_name'")
-        return naming.restrict(self._rows().where(IS_RECOGNITION), "element_id").select(*ELEMENT)
+        rows = naming.restrict(self._rows().where(IS_RECOGNITION), "element_id")
+        return self._current(rows.select(*ELEMENT))

@@ -17,8 +17,7 @@ def inferred_extract(extract: StructuralExtract) -> DataFrame:
     """Each element's model and floor, and a column per title in use, numeric if all values are."""
     structural = extract.source.table("dict_entries").where(f"kind IN {STRUCTURAL_FAMILIES}")
     titles = sorted({row.title for row in structural.select("title").collect()})
-    elements = extract.elements("section", "floor_label", titles=titles)
-    elements = materialize(extract.placed(elements, "element_id").select(*CONTEXT, "by_title"))
+    elements = materialize(extract.wide(titles).select(*CONTEXT, "by_title"))
     types = infer_types(elements.selectExpr("explode(by_title) AS (title, param_value)").dropna())
     texts = [F.col("by_title")[title].alias(f"text_{place}") for place, title in enumerate(types)]
     typed = [read_as(f"text_{place}", kind) for place, kind in enumerate(types.values())]

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from floorwise.catalog.directory import locate
 from floorwise.catalog.models import object_names
 from floorwise.catalog.sheets import COUNT_TITLE
 from floorwise.functions import named
@@ -34,14 +35,14 @@ def floor_sums(extract: StructuralExtract) -> DataFrame:
     types, titles = list(extract.measures), list(extract.measures.values())
     measure_of = F.map_from_arrays(F.lit(types), F.lit(titles)).cast("map<string, string>")
     amount = f"if(measure = '{COUNT_TITLE}', 1, {as_double('by_title[measure]')})"
-    in_calcs = (
+    as_named = (
         extract.elements("section", "floor_label", titles=titles)
         .withColumn("measure", measure_of[F.col("sk_name")])
-        .groupBy("calc_id", "sk_name", "measure", "section", "floor_title")
+        .groupBy("sk_name", "measure", *FLOOR)
         .agg(*named(total=total(amount)))
     )
     return (
-        fill_blanks(extract.placed(in_calcs))
+        fill_blanks(locate(extract.source, as_named))
         .groupBy(*FLOOR_SUM_KEY, "measure")
         .agg(*named(total="sum(total)"))
     )

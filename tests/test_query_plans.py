@@ -10,9 +10,9 @@ from floorwise.cli import COMMANDS
 
 @pytest.fixture
 def plan_of(spark, messy, capsys):
-    def explained(name: str, *, broadcast: bool = True) -> str:
+    def explained(name: str, *, broadcast: bool = True, **options) -> str:
         source = ParquetWarehouse(spark, messy, broadcast=broadcast)
-        COMMANDS[name](spark, source).explain("formatted")
+        COMMANDS[name](spark, source, **options).explain("formatted")
         return capsys.readouterr().out
 
     return explained
@@ -51,3 +51,17 @@ def test_large_lookups_are_not_broadcast_and_no_task_gets_a_whole_calculation(pl
     plan = plan_of(name, broadcast=False)
     assert "Broadcast" not in plan
     assert not re.search(r"hashpartitioning\((calc_id|param_id)#\d+, \d+\)", plan)
+
+
+@pytest.mark.usefixtures("no_automatic_broadcast")
+@pytest.mark.parametrize("name", ["tep_sheet_job", "floor_sums"])
+def test_value_rows_never_shuffle_even_when_the_catalogue_is_large(plan_of, name, monkeypatch):
+    monkeypatch.setattr(ParquetWarehouse, "is_small", lambda _, table: table == "dict_entries")
+    shuffled = re.findall(r"\d\) Exchange\nInput .*", plan_of(name))
+    assert any("_salt" in columns for columns in shuffled)
+    assert not any("param_value" in columns for columns in shuffled)
+
+
+def test_the_calculations_of_named_objects_are_pushed_into_the_scan(plan_of):
+    plan = plan_of("premise_lookup_job", objects=["o1", "o2", "o3"])
+    assert re.search(r"PushedFilters: .*(In|EqualTo)\(calc_id", plan)

@@ -129,3 +129,14 @@ def test_upserts_replace_all_rows_of_a_key_also_across_folding(spark, tmp_path):
         table.upsert(spark.sql(f"SELECT * FROM VALUES {load} AS rows(key, n)"))
         assert rows_of(table.read()) == expected
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 1
+
+
+def test_small_upserts_are_folded_without_rewriting_a_large_table(spark, tmp_path):
+    table = KeyedTable(Folder(spark, str(tmp_path)), ("id",), "id bigint, n int", max_layers=2)
+    table.upsert(spark.range(50_000).selectExpr("id", "0 AS n"))
+    lowest = set(table.read().inputFiles())
+    for n in (1, 2):
+        table.upsert(spark.range(n, n + 2).selectExpr("id", f"{n} AS n"))
+    assert rows_of(table.read().where("id < 5")) == [(0, 0), (1, 1), (2, 2), (3, 2), (4, 0)]
+    assert len({Path(file).parent for file in set(table.read().inputFiles()) - lowest}) == 1
+    assert lowest < set(table.read().inputFiles())
