@@ -10,9 +10,6 @@ from floorwise.sources.warehouse import Warehouse
 DESIGN_STAGE = "Стадия П"
 WORKING_STAGE = "Стадия РД"
 
-# The families of structural parameters, in the order in which their values take precedence.
-STRUCTURAL_FAMILIES = ("recognition", "standard", "calculation", "location")
-
 
 def entries(source: Warehouse, key: str, *columns: Column | str, where: str = "true") -> Lookup:
     """The dictionary as a lookup of `columns`, with its id named `key`."""

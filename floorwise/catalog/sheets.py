@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from floorwise.catalog.dictionary import STRUCTURAL_FAMILIES
 from floorwise.catalog.models import IS_ACTIVE_VOLUME_MODEL, OBJECT_STAGE, staged_models
 from floorwise.errors import SourceError
 from floorwise.functions import named
 from floorwise.functions.text import trimmed_pieces
 from floorwise.operators.lookup import Lookup
+from floorwise.sources.schemas import STRUCTURAL_FAMILIES
 from floorwise.sources.warehouse import Warehouse
 
 # Titles that the structure sheet may use for figures that are derived instead of stored.

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 
 from floorwise.operators.lookup import Lookup
 from floorwise.operators.picks import first_per_group
+from floorwise.sources.schemas import VALUE_TABLES
 from floorwise.sources.warehouse import Warehouse
 
-VALUE_TABLES = {"premise": "premise_values", "volumes": "volume_values"}
-
 SNAPSHOT_COLUMNS = (
     "model_id",
     "seq",

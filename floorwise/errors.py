@@ -37,5 +37,5 @@ def reading(table: str, location: str) -> Iterator[None]:
     try:
         yield
     except (PySparkException, Py4JJavaError) as error:
-        reason = str(error).splitlines()[0]
+        reason = str(getattr(error, "java_exception", error)).splitlines()[0]
         raise SourceError(f"cannot read {table} from {location}: {reason}") from error

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from floorwise.functions import named
-from floorwise.operators.lookup import BROADCAST_ROWS, Lookup
+from floorwise.operators.lookup import Lookup, fits_broadcast
 from floorwise.session import materialize
 
 # Keeps a value that lies on the limit but for rounding, such as any of a group of equal values.
@@ -35,13 +35,13 @@ def clipped_means(
     groups = materialize(
         frame.groupBy(*group).agg(*named(value_count="count(*)", passes="0", **summary))
     )
+    is_small = fits_broadcast(groups)
     for passes in range(1, max_passes + 1):
         unsettled = groups.where("_has_outliers")
-        remaining = unsettled.count()
-        if remaining == 0:
+        if unsettled.isEmpty():
             break
         narrowed = (
-            Lookup(unsettled, tuple(group), is_small=remaining <= BROADCAST_ROWS)
+            Lookup(unsettled, tuple(group), is_small)
             .attach(frame.select(*group, value), "value_count", "_low", "_high")
             .where(f"{value} BETWEEN _low AND _high")
             .groupBy(*group, "value_count")

@@ -4,15 +4,16 @@ Each takes the sheets as DataFrames or as CSV or Parquet paths, and otherwise us
 own. Sheet rows with a blank cell are ignored; an unreadable sheet raises `SourceError`.
 """
 
+import logging
 import re
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from floorwise.errors import UsageError
 from floorwise.operators.nulls import fill_blanks, null_counts
 from floorwise.quality.extract_log import DETAILS, extract_log
-from floorwise.session import materialize, run_concurrently
-from floorwise.sinks.csv import write_csv
+from floorwise.session import materialize
+from floorwise.sinks.csv import publish_csv
 from floorwise.sinks.editions import output_editions
 from floorwise.sources.csv import read_own_csv
 from floorwise.sources.sheets import Sheet, with_sheets
@@ -21,6 +22,13 @@ from floorwise.volumes import nomenclature
 from floorwise.volumes.extract import EXTRACT_COLUMNS, StructuralExtract
 from floorwise.volumes.standards import PEERS, deviations, floor_sums, standards
 
+log = logging.getLogger(__name__)
+
+NOTHING_FOUND = (
+    "no structure type of the structure sheet was found in the current models of the objects in "
+    "the object sheet; structure_sheet_check and object_sheet_check show which rows are at fault"
+)
+
 
 def volumes_extract_job(
     spark: SparkSession,
@@ -33,7 +41,10 @@ def volumes_extract_job(
 
     Missing numbers are 0 and missing texts are marked as not filled.
     """
-    return fill_blanks(_extract(spark, source, object_sheet, structure_sheet).wide())
+    extract = _extract(spark, source, object_sheet, structure_sheet)
+    if extract.is_empty():
+        log.warning(NOTHING_FOUND)
+    return fill_blanks(extract.wide())
 
 
 def nomenclature_export_job(
@@ -52,15 +63,12 @@ def nomenclature_export_job(
     extract = _extract(spark, source, object_sheet, structure_sheet)
     rules = nomenclature.usable_rules(extract.source)
     elements = materialize(extract.wide(nomenclature.stored_titles(rules)))
+    if elements.isEmpty():
+        log.warning(NOTHING_FOUND)
     bill = materialize(nomenclature.bill_of_quantities(extract.source, elements, rules))
-    with output_editions(spark, folder, "nomenclature").publish() as edition:
-
-        def write_table(rule: Row) -> None:
-            write_csv(nomenclature.table_of(bill, rule), (edition.folder / rule.table_name).path)
-
-        run_concurrently(spark, write_table, rules)
-        gaps = null_counts(elements.select(*EXTRACT_COLUMNS))
-        write_csv(gaps, (edition.folder / "null_counts").path)
+    tables = {"null_counts": null_counts(elements.select(*EXTRACT_COLUMNS))}
+    tables |= {rule.table_name: nomenclature.table_of(bill, rule) for rule in rules}
+    publish_csv(output_editions(spark, folder, "nomenclature"), tables)
     return nomenclature.as_long_rows(bill)
 
 
@@ -78,19 +86,13 @@ def standards_export_job(
     """
     extract = _extract(spark, source, object_sheet, structure_sheet)
     sums = materialize(floor_sums(extract))
+    if sums.isEmpty():
+        log.warning(NOTHING_FOUND)
     compared = deviations(extract.source, sums)
-    outputs = {
-        "standards": (standards(sums), ["sk_name"]),
-        "deviations": (compared, ["sk_name"]),
-        "charts": (sums.select(*PEERS, "measure", "total"), ["sk_name", "morphotype"]),
-    }
-    with output_editions(spark, folder, "standards").publish() as edition:
-
-        def write_output(name: str) -> None:
-            frame, split_by = outputs[name]
-            write_csv(frame, (edition.folder / name).path, split_by)
-
-        run_concurrently(spark, write_output, outputs)
+    points = sums.select(*PEERS, "measure", "total")
+    tables = {"standards": standards(sums), "deviations": compared, "charts": points}
+    split_by = dict.fromkeys(tables, ["sk_name"]) | {"charts": ["sk_name", "morphotype"]}
+    publish_csv(output_editions(spark, folder, "standards"), tables, split_by)
     return compared
 
 
@@ -107,16 +109,16 @@ def qa_log_job(
     if not re.fullmatch(r"[^\W_][\w .-]*", name):
         raise UsageError(f"the log name {name!r} cannot be used as a folder name")
     entries = extract_log(_extract(spark, source, object_sheet, structure_sheet))
-    with output_editions(spark, folder and f"{folder}/{name}", name).publish() as edition:
-        path = (edition.folder / "log").path
-        write_csv(entries.orderBy("check_name", *DETAILS), path)
-    return read_own_csv(spark, path, entries.schema)
+    editions = output_editions(spark, folder and f"{folder}/{name}", name)
+    published = publish_csv(editions, {"log": entries.orderBy("check_name", *DETAILS)})
+    written = read_own_csv(spark, (published / "log").path, entries.schema)
+    if written.where("elements > 0").isEmpty():
+        log.warning(NOTHING_FOUND)
+    return written
 
 
 def _extract(
     spark: SparkSession, source: Source, object_sheet: Sheet, structure_sheet: Sheet
 ) -> StructuralExtract:
     sheets = {"object_sheet": object_sheet, "structure_sheet": structure_sheet}
-    extract = StructuralExtract.of(with_sheets(open_source(spark, source), **sheets))
-    extract.warn_if_empty()
-    return extract
+    return StructuralExtract.of(with_sheets(open_source(spark, source), **sheets))

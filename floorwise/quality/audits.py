@@ -5,11 +5,10 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from floorwise.catalog.snapshots import VALUE_TABLES
 from floorwise.functions import named
 from floorwise.functions.numbers import total
 from floorwise.operators.pivot import ELEMENT
-from floorwise.sources.schemas import DATABASE_TABLES, SCHEMAS
+from floorwise.sources.schemas import DATABASE_TABLES, SCHEMAS, VALUE_TABLES
 from floorwise.sources.warehouse import Warehouse
 
 # Each column that points to another table's id, and that table.

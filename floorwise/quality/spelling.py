@@ -5,10 +5,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from floorwise.catalog.dictionary import entries
-from floorwise.catalog.snapshots import VALUE_TABLES
 from floorwise.functions import named
 from floorwise.operators.picks import first_per_group
 from floorwise.session import materialize
+from floorwise.sources.schemas import VALUE_TABLES
 from floorwise.sources.warehouse import Warehouse
 
 # The parameters whose values reports filter or group by.

@@ -1,11 +1,14 @@
 """Writing semicolon CSV."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floorwise.functions.text import folder_name
+from floorwise.session import run_concurrently
+from floorwise.sinks.editions import Editions
+from floorwise.sinks.folder import Folder
 from floorwise.sources.csv import DIALECT
 
 # Cells may hold line breaks, so a reader cannot split a file; this bounds what one task reads.
@@ -23,3 +26,18 @@ def write_csv(frame: DataFrame, path: str, split_by: Sequence[str] = ()) -> None
         frame = frame.withColumns(folders).hint("rebalance", *folders)
     writer = frame.write.options(**DIALECT, maxRecordsPerFile=ROWS_PER_FILE)
     writer.partitionBy(*folders).csv(path, lineSep="\n")
+
+
+def publish_csv(
+    editions: Editions,
+    tables: Mapping[str, DataFrame],
+    split_by: Mapping[str, Sequence[str]] | None = None,
+) -> Folder:
+    """Write the `tables` side by side as one new edition, and return its folder."""
+    with editions.publish() as edition:
+
+        def write(name: str) -> None:
+            write_csv(tables[name], (edition.folder / name).path, (split_by or {}).get(name, ()))
+
+        run_concurrently(edition.folder.spark, write, tables)
+    return edition.folder

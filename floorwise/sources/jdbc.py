@@ -1,22 +1,26 @@
 """Reading the tables straight from the building-information database."""
 
 from collections.abc import Mapping
+from itertools import pairwise
+from uuid import UUID
 
 from pyspark.sql import DataFrame, SparkSession
 
+from floorwise.errors import reading
+from floorwise.sources.normalized import ELEMENT_ID, assemble
 from floorwise.sources.schemas import conform
 from floorwise.sources.warehouse import Warehouse
 
-VALUE_TABLES = ("premise_values", "volume_values")
-
 
 class JdbcWarehouse(Warehouse):
     """Tables of a database reached through JDBC.
 
-    `options` go to Spark's JDBC reader and carry the caller's credentials. `relations` maps a
-    table name to the database's own table, view or parenthesised query where the two differ.
-    The value tables are read over `connections` ranges of `value_id` at once; Spark pushes
-    filters and column lists into the database.
+    `options` go to Spark's JDBC reader and carry the caller's credentials. A `normalized` database
+    has the layout of `sources.normalized` instead of the source tables themselves. `relations` maps
+    an expected table name to the database's own table, view or parenthesised query.
+
+    Tables of values are read over many `connections` at once, and Spark pushes filters and column
+    lists into the database.
     """
 
     def __init__(
@@ -25,31 +29,53 @@ class JdbcWarehouse(Warehouse):
         url: str,
         options: Mapping[str, str] | None = None,
         *,
+        normalized: bool = False,
         relations: Mapping[str, str] | None = None,
         connections: int = 32,
     ):
         super().__init__(spark)
-        self._options = {"url": url, "fetchsize": "10000", **(options or {})}
+        self._url = url
+        self._options = {"fetchsize": "10000", **(options or {})}
+        self._normalized = normalized
         self._relations = dict(relations or {})
         self._connections = connections
 
     def _read(self, name: str) -> DataFrame:
+        if self._normalized:
+            return assemble(name, self._relation)
+        return conform(self._relation(name), name)
+
+    def _relation(self, name: str) -> DataFrame:
         relation = self._relations.get(name, name)
-        aliased = f"{relation} {name}" if relation.startswith("(") else relation
-        ranges = self._value_ranges(aliased) if name in VALUE_TABLES else {}
-        return conform(self._load(dbtable=aliased, **ranges), name)
-
-    def _value_ranges(self, relation: str) -> dict[str, str]:
-        query = f"SELECT min(value_id) AS lowest, max(value_id) AS highest FROM {relation}"
-        lowest, highest = self._load(query=query).first()
-        if lowest is None:
-            return {}
-        return {
-            "partitionColumn": "value_id",
-            "lowerBound": str(lowest),
-            "upperBound": str(highest),
-            "numPartitions": str(self._connections),
-        }
-
-    def _load(self, **options: str) -> DataFrame:
-        return self.spark.read.format("jdbc").options(**self._options | options).load()
+        relation = f"{relation} relation" if relation.startswith("(") else relation
+        with reading(name, "the database"):
+            whole = self._load(relation)
+            if "value_id" in whole.columns:
+                return self._load(relation, _ranges("value_id", self._id_borders(relation)))
+            if ELEMENT_ID in whole.columns:
+                return self._load(relation, _ranges(ELEMENT_ID, self._uuid_borders()))
+            return whole
+
+    def _id_borders(self, relation: str) -> list[str]:
+        span = f"(SELECT min(value_id) AS lowest, max(value_id) AS highest FROM {relation}) span"
+        lowest, highest = self._load(span).first()
+        return [] if lowest is None else [str(cut) for cut in self._cuts(lowest, highest)]
+
+    def _uuid_borders(self) -> list[str]:
+        return [f"'{UUID(int=cut)}'" for cut in self._cuts(0, 2**128)]
+
+    def _cuts(self, lowest: int, highest: int) -> list[int]:
+        parts = self._connections
+        return [lowest + (highest - lowest) * part // parts for part in range(1, parts)]
+
+    def _load(self, relation: str, predicates: list[str] | None = None) -> DataFrame:
+        reader = self.spark.read
+        return reader.jdbc(self._url, relation, predicates=predicates, properties=self._options)
+
+
+def _ranges(column: str, borders: list[str]) -> list[str] | None:
+    """Conditions that between them select every row exactly once."""
+    if not borders:
+        return None
+    inner = [f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(borders)]
+    return [f"{column} < {borders[0]} OR {column} IS NULL", *inner, f"{column} >= {borders[-1]}"]

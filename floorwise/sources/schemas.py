@@ -89,6 +89,12 @@ SHEETS = {
 
 SCHEMAS = DATABASE_TABLES | SHEETS
 
+# The table that holds the values of each type of model and calculation.
+VALUE_TABLES = {"premise": "premise_values", "volumes": "volume_values"}
+
+# The families of structural parameters, in the order in which their values take precedence.
+STRUCTURAL_FAMILIES = ("recognition", "standard", "calculation", "location")
+
 
 def conform(frame: DataFrame, table: str) -> DataFrame:
     """The declared columns of `table` out of `frame`; missing or mistyped ones are refused."""

@@ -1,17 +1,14 @@
 """From structural parameter rows to one typed row per element."""
 
-from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from floorwise.catalog.dictionary import STRUCTURAL_FAMILIES, entries
+from floorwise.catalog.dictionary import entries
 from floorwise.functions import named
 from floorwise.functions.text import floor_title
 from floorwise.operators.pivot import first_cells, in_slots, slot_of, typed_cells
-from floorwise.sources.schemas import conform
+from floorwise.sources.schemas import STRUCTURAL_FAMILIES
 from floorwise.sources.warehouse import Warehouse
 
 QUANTITIES = ("volume", "area", "length", "mass")
@@ -97,12 +94,3 @@ def floor_labels(source: Warehouse) -> DataFrame:
             )
         )
     )
-
-
-def stack_families(families: Mapping[str, DataFrame]) -> DataFrame:
-    """`volume_values` for a database that keeps each parameter family in a table of its own."""
-    labelled = (
-        conform(rows.withColumn("param_family", F.lit(family)), "volume_values")
-        for family, rows in families.items()
-    )
-    return reduce(DataFrame.union, labelled)

@@ -1,6 +1,5 @@
 """The structural extract: the elements that the two sheets ask for, placed in their buildings."""
 
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -8,17 +7,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floorwise.catalog.current import volume_calcs
-from floorwise.catalog.dictionary import STRUCTURAL_FAMILIES, entries
+from floorwise.catalog.dictionary import entries
 from floorwise.catalog.directory import locate
 from floorwise.catalog.sheets import structure_measures
 from floorwise.functions.text import floor_title
 from floorwise.operators.lookup import Lookup
 from floorwise.operators.pivot import ELEMENT
+from floorwise.sources.schemas import STRUCTURAL_FAMILIES
 from floorwise.sources.warehouse import Warehouse
 from floorwise.volumes.elements import QUANTITIES, TYPES, ElementPivot
 
-log = logging.getLogger(__name__)
-
 MODEL_COLUMNS = ("construction_object_id", "object_name", "stage", "model_name", "version_index")
 
 EXTRACT_COLUMNS = (
@@ -62,14 +60,14 @@ class StructuralExtract:
 
     def values(self) -> DataFrame:
         """The elements' parameter rows with their titles, each stored row once."""
+        recognized = self.calcs.restrict(self._naming_rows().select(*ELEMENT))
+        rows = self.calcs.narrow(self._rows()).join(recognized, list(ELEMENT), "left_semi")
         described = entries(self.source, "param_id", "code", "title")
         return (
-            described.attach(self._current(self._rows()), how="left", spread_by="element_id")
+            described.attach(rows, how="left", spread_by="element_id")
             .where(f"NOT {IS_RECOGNITION} OR code = 'sk_name'")
             .select("value_id", *ELEMENT, "param_family", "title", "param_value")
             .distinct()
-            .join(self._naming_rows(), list(ELEMENT), "left_semi")
-            .select("value_id", *ELEMENT, "param_family", "title", "param_value")
         )
 
     def elements(self, *codes: str, titles: Sequence[str] = ()) -> DataFrame:
@@ -97,15 +95,10 @@ class StructuralExtract:
         placed = locate(self.source, self.elements(*TYPES, titles=titles or ()), "element_id")
         return placed.select(*EXTRACT_COLUMNS, *([] if titles is None else ["by_title"]))
 
-    def warn_if_empty(self) -> None:
-        """Log a warning when the sheets lead to no element at all."""
-        if self._naming_rows().isEmpty():
-            log.warning(
-                "none of the %d structure types in the structure sheet was found in the current "
-                "models of the objects in the object sheet; structure_sheet_check and "
-                "object_sheet_check show which rows are at fault",
-                len(self.measures),
-            )
+    def is_empty(self) -> bool:
+        """Whether the sheets lead to no element at all, found out without pivoting."""
+        naming = self._naming_rows().select("calc_id")
+        return self.calcs.restrict(naming if self.calcs.is_small else naming.distinct()).isEmpty()
 
     def _rows(self) -> DataFrame:
         """The rows of any calculation, less the recognition rows that name no configured type."""
@@ -116,10 +109,6 @@ class StructuralExtract:
             .where(~F.expr(IS_RECOGNITION) | names_a_type)
         )
 
-    def _current(self, rows: DataFrame) -> DataFrame:
-        return self.calcs.restrict(rows, "element_id")
-
     def _naming_rows(self) -> DataFrame:
         naming = entries(self.source, "param_id", "code", where="code = 'sk_name'")
-        rows = naming.restrict(self._rows().where(IS_RECOGNITION), "element_id")
-        return self._current(rows.select(*ELEMENT))
+        return naming.restrict(self._rows().where(IS_RECOGNITION), "element_id")

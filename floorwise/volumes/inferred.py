@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from floorwise.catalog.dictionary import STRUCTURAL_FAMILIES
 from floorwise.functions.numbers import read_as
 from floorwise.operators.inference import infer_types
 from floorwise.operators.pivot import ELEMENT
 from floorwise.session import materialize
+from floorwise.sources.schemas import STRUCTURAL_FAMILIES
 from floorwise.volumes.extract import MODEL_COLUMNS, StructuralExtract
 
 CONTEXT = (*ELEMENT, *MODEL_COLUMNS, "floor_title", "morphotype", "floor_type")

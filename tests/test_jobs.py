@@ -143,11 +143,19 @@ def test_the_log_is_written_under_its_name_even_if_nothing_is_found(spark, house
     written = csv_rows(Path(current_output(spark, f"{folder}/Сваи")))
     counts = [(row["check_name"], row["elements"]) for row in written]
     assert counts == [("no_floor", "0"), ("no_section", "0")]
-    assert "none of the 1 structure types" in caplog.text
+    assert structural.NOTHING_FOUND in caplog.text
     with pytest.raises(UsageError):
         structural.qa_log_job(spark, source, name="../elsewhere", folder=folder)
 
 
+def test_an_empty_extract_is_announced(spark, house, caplog):
+    assert not structural.volumes_extract_job(spark, house.write()).isEmpty()
+    assert structural.NOTHING_FOUND not in caplog.text
+    house.rows["object_sheet"].clear()
+    assert structural.volumes_extract_job(spark, house.write()).isEmpty()
+    assert structural.NOTHING_FOUND in caplog.text
+
+
 def test_a_snapshot_continues_after_a_stop_and_serves_as_a_source(spark, messy, folder):
     with stopped_before_finishing("/calcs/"):
         source_snapshot_job(spark, messy, folder=folder)

@@ -14,6 +14,7 @@ from floorwise.operators.lookup import Lookup
 from floorwise.operators.nulls import fill_blanks, null_counts
 from floorwise.operators.pairing import pair_off
 from floorwise.operators.quantiles import exact_quantiles
+from floorwise.session import materialize, temporary_setting
 from tests.tables import rows_of
 
 
@@ -37,6 +38,17 @@ def test_lookups_agree_whether_broadcast_or_salted(spark, is_small):
     assert rows_of(lookup.restrict(facts, "number")) == rows[:50]
 
 
+def test_a_large_lookup_spreads_a_hot_key_over_the_tasks(spark):
+    facts = spark.range(4_000).selectExpr("'hot' AS key", "id")
+    lookup = Lookup(frame_of(spark, [("hot", "a")], "key label"), ("key",), is_small=False)
+    with (
+        temporary_setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1),
+        temporary_setting(spark, "spark.sql.adaptive.enabled", "false"),
+    ):
+        sizes = lookup.attach(materialize(facts)).groupBy(F.spark_partition_id()).count().collect()
+    assert max(size for _, size in sizes) < 1_500
+
+
 @pytest.mark.parametrize("accuracy", [20, 10_000])
 def test_quantiles_are_exact_however_coarse_the_sketch(spark, accuracy):
     random = np.random.default_rng(1)
