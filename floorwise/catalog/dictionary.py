@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from floorwise.errors import UsageError
 from floorwise.operators.lookup import Lookup
 from floorwise.sources.warehouse import Warehouse
 
@@ -22,3 +23,11 @@ def with_title(
 ) -> DataFrame:
     """`frame` with the dictionary title of its column `key`; an inner join drops unknown ids."""
     return entries(source, key, F.expr(f"title AS {title}")).attach(frame, how=how)
+
+
+def require_stage(source: Warehouse, stage: str) -> None:
+    """Refuse a stage title that the dictionary lacks, which would just give an empty report."""
+    stages = source.table("dict_entries").where("kind = 'stage'")
+    titles = sorted(row.title for row in stages.select("title").collect())
+    if stage not in titles:
+        raise UsageError(f"unknown stage {stage!r}; choose from {', '.join(titles)}")

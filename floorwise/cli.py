@@ -12,6 +12,7 @@ from types import ModuleType
 from pyspark.sql import DataFrame, SparkSession
 
 from floorwise.catalog import queries as catalog
+from floorwise.catalog.dictionary import require_stage
 from floorwise.errors import FloorwiseError
 from floorwise.history import queries as history
 from floorwise.learning import queries as learning
@@ -108,6 +109,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--master", help="Spark master, unless spark-submit sets it")
         command.add_argument("--output", help="publish the result here instead of showing it")
         command.add_argument("--format", choices=("csv", "parquet"), default="csv")
+        command.add_argument("--show", type=int, default=50, help="rows to show; default: 50")
         return command
 
     for name, function in COMMANDS.items():
@@ -129,7 +131,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def _add_source_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--source", required=True, help="Parquet folder or jdbc: URL")
-    command.add_argument("--connection", type=Path, help="JSON file of JDBC options and relations")
+    command.add_argument("--connection", type=_json_file, default={}, help="JDBC settings as JSON")
     for sheet in SHEETS:
         command.add_argument(_flag(sheet), help="CSV or Parquet to use instead of the source's")
 
@@ -160,14 +162,20 @@ def _add_option(command: argparse.ArgumentParser, option: inspect.Parameter) ->
     )
 
 
+def _json_file(path: str) -> dict:
+    try:
+        return json.loads(Path(path).read_text(encoding="utf-8"))
+    except (OSError, ValueError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
 def _flag(name: str) -> str:
     return f"--{name.replace('_', '-')}"
 
 
 def _source(spark: SparkSession, arguments: argparse.Namespace) -> Warehouse:
     if arguments.source.startswith("jdbc:"):
-        connection = json.loads(arguments.connection.read_text()) if arguments.connection else {}
-        source = JdbcWarehouse(spark, arguments.source, **connection)
+        source = JdbcWarehouse(spark, arguments.source, **arguments.connection)
     else:
         source = ParquetWarehouse(spark, arguments.source)
     sheets = {name: path for name in SHEETS if (path := getattr(arguments, name))}
@@ -177,7 +185,10 @@ def _source(spark: SparkSession, arguments: argparse.Namespace) -> Warehouse:
 def _compute(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     function = COMMANDS[arguments.command]
     options = {option.name: getattr(arguments, option.name) for option in _options_of(function)}
-    return function(spark, _source(spark, arguments), **options)
+    source = _source(spark, arguments)
+    if options.get("stage") is not None:
+        require_stage(source, options["stage"])
+    return function(spark, source, **options)
 
 
 def _watch(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
@@ -194,7 +205,7 @@ def _watch(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
 def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
     if arguments.output is None:
-        result.show(truncate=40)
+        result.show(arguments.show, truncate=45)
         return
     with Editions(Folder(result.sparkSession, arguments.output)).publish() as edition:
         path = (edition.folder / arguments.command).path

@@ -5,9 +5,12 @@ NUMBER_PATTERN = r"\A *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?
 
 EXACT_TYPE = "decimal(38, 15)"
 
-# Differences are reported to this many decimals, which hides the noise of binary sums.
+# Differences and percentages are reported, and areas compared, to this many decimals.
 DECIMALS = 6
 
+# Finer than any measurement, but coarser than the noise that adding binary fractions leaves.
+NOISELESS_DECIMALS = 9
+
 
 def as_double(text: str) -> str:
     """The text as a finite number; null for decimal commas, units, 'NaN' and empty text."""

@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floorwise.catalog.current import premise_calcs
 from floorwise.catalog.dictionary import DESIGN_STAGE
+from floorwise.errors import UsageError
 from floorwise.premises.parts import PremiseValues
 from floorwise.sources.warehouse import Source, open_source
 
@@ -23,10 +25,19 @@ def premise_lookup_job(
 ) -> DataFrame:
     """Show `parameters` of the parts whose room number holds a match of the regex `pattern`.
 
-    A parameter that parts don't have is refused before any data is read.
+    An unknown parameter or a malformed pattern is refused before any values are read.
     """
+    _check_pattern(spark, pattern)
     source = open_source(spark, source)
     calcs = premise_calcs(source, objects, stage, version)
     parts = PremiseValues.of(source, calcs).parts("room_no", *parameters)
     found = calcs.attach(parts.where(F.col("room_no").rlike(pattern)), spread_by="element_id")
     return found.select("construction_object_id", *parts.columns)
+
+
+def _check_pattern(spark: SparkSession, pattern: str) -> None:
+    """Let Spark try the pattern, since its dialect is Java's and not Python's."""
+    try:
+        spark.sql("VALUES ('')").select(F.col("col1").rlike(pattern)).first()
+    except PySparkException as error:
+        raise UsageError(f"{pattern!r} is not a valid regular expression") from error

@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from floorwise.functions.numbers import NOISELESS_DECIMALS
 from floorwise.functions.text import folder_name
 from floorwise.session import run_concurrently
 from floorwise.sinks.editions import Editions
@@ -33,11 +34,22 @@ def publish_csv(
     tables: Mapping[str, DataFrame],
     split_by: Mapping[str, Sequence[str]] | None = None,
 ) -> Folder:
-    """Write the `tables` side by side as one new edition, and return its folder."""
+    """Write `tables` that people will read as one new edition, and return its folder."""
     with editions.publish() as edition:
 
         def write(name: str) -> None:
-            write_csv(tables[name], (edition.folder / name).path, (split_by or {}).get(name, ()))
+            path = (edition.folder / name).path
+            write_csv(_without_noise(tables[name]), path, (split_by or {}).get(name, ()))
 
         run_concurrently(edition.folder.spark, write, tables)
     return edition.folder
+
+
+def _without_noise(table: DataFrame) -> DataFrame:
+    """Show 5.86 instead of 5.859999999999999. Columns go by position, as titles may hold dots."""
+    cells = (
+        f"round(c{place}, {NOISELESS_DECIMALS})" if kind == "double" else f"c{place}"
+        for place, (_, kind) in enumerate(table.dtypes)
+    )
+    numbered = table.toDF(*(f"c{place}" for place in range(len(table.columns))))
+    return numbered.selectExpr(*cells).toDF(*table.columns)

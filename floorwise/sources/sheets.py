@@ -41,8 +41,9 @@ def read_sheet(spark: SparkSession, name: str, path: str) -> DataFrame:
     """The sheet `name` from a Parquet path or, for any other ending, from semicolon CSV.
 
     CSV may be a file or a folder of files saved straight from a spreadsheet, with its `HEADINGS`.
-    Without `row_no`, each file's rows are numbered from 0. A sales export without
-    `construction_object_id` belongs to the object that its file is named after.
+    Without `row_no`, rows are numbered as the spreadsheet shows them, except that a sales export
+    counts from its title row, 0. One without `construction_object_id` belongs to the object that
+    its file is named after.
     """
     with reading(name, path):
         if path.endswith(".parquet"):
@@ -70,7 +71,8 @@ def _completed(cells: DataFrame, name: str) -> DataFrame:
     # A file whose cells may hold line breaks is read by one task, so ids rise in its row order.
     origin = named(_file="_metadata.file_name", _order="monotonically_increasing_id()")
     sheet = cells.select("*", *origin).withColumnsRenamed(HEADINGS[name])
-    in_file = "row_number() OVER (PARTITION BY _file ORDER BY _order) - 1"
+    first = 0 if name == "crm_export" else 2
+    in_file = f"row_number() OVER (PARTITION BY _file ORDER BY _order) - 1 + {first}"
     row_no = "row_no" if "row_no" in sheet.columns else in_file
     derived = {"row_no": f"try_cast({row_no} AS bigint)"}
     if name == "crm_export" and "construction_object_id" not in sheet.columns:

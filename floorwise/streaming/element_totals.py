@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from floorwise.functions import named
-from floorwise.functions.numbers import total
+from floorwise.functions.numbers import NOISELESS_DECIMALS, as_double, total
 from floorwise.functions.text import or_not_filled
 from floorwise.operators.lookup import Lookup
 from floorwise.operators.pivot import ELEMENT
@@ -17,16 +17,18 @@ from floorwise.sources.warehouse import Warehouse
 from floorwise.streaming.monitor import Monitor
 from floorwise.volumes.elements import ElementPivot
 
-PIVOT = ElementPivot(("sk_name", "volume", "area"))
+SUMMED = ("volume", "area")
+PIVOT = ElementPivot(("sk_name", *SUMMED))
 
 
 class ElementTotals(Monitor):
     """Elements, volume and area per calculation and structure type.
 
-    A late row can rename an element or displace its volume, so totals cannot simply be added to.
-    Each batch is stored as a *fragment*, one row per element with its best cells so far. The
-    calculations that the batch touches are then totalled afresh, from just the fragments that
-    they appear in. Cells merge by `min`, so rows or batches seen twice change nothing.
+    A late row can rename an element or displace its volume, so rows cannot simply be added up.
+    Each batch is stored as a *fragment*, one row per element with its best cells. What the batch's
+    elements counted for before is then taken out of the totals, and what they count for now is put
+    in. The totals list the fragments that they include, so only those of the batch's calculations
+    are read, and a batch seen twice changes nothing.
     """
 
     def start(self, volume_values: DataFrame, source: Warehouse) -> StreamingQuery:
@@ -42,29 +44,17 @@ class ElementTotals(Monitor):
         with self._fragments.publish() as added:
             cells.write.parquet(added.folder.path, mode="append")
         reader = self.spark.read.schema(cells.schema)
-        touched = self._touched_calcs(reader.parquet(added.folder.path), added.number)
+        arrived, stored = reader.parquet(added.folder.path), self._table.read()
+
+        known = arrived.select("calc_id").distinct().join(stored, "calc_id", "left")
+        touched = Lookup.measured(known.select("calc_id", "fragments").distinct(), ("calc_id",))
         numbers = touched.rows.select(F.explode("fragments")).distinct().collect()
-        if not numbers:
-            return
-        stored = reader.parquet(*(self._fragments.folder_of(number).path for (number,) in numbers))
-        merged = (
-            touched.restrict(stored, "element_id")
-            .groupBy(*reversed(ELEMENT))
-            .agg(*named(**{code: f"min({code})" for code in PIVOT.codes}))
-        )
-        totals = (
-            PIVOT.typed(merged)
-            .groupBy("calc_id", *named(sk_name=or_not_filled("sk_name")))
-            .agg(*named(elements="count(*)", volume=total("volume"), area=total("area")))
-        )
-        self._table.upsert(touched.attach(totals))
+        paths = [self._fragments.folder_of(number).path for (number,) in numbers]
+        earlier = reader.parquet(*paths) if paths else arrived.limit(0)
 
-    def _touched_calcs(self, fragment: DataFrame, number: int) -> Lookup:
-        """The calculations in a new fragment, each with the numbers of all its `fragments`."""
-        arrived = fragment.select("calc_id").distinct()
-        fragments = f"array_append(coalesce(fragments, array()), {number:d}L) AS fragments"
-        known = arrived.join(self._table.read(), "calc_id", "left")
-        return Lookup.measured(known.selectExpr("calc_id", fragments).distinct(), ("calc_id",))
+        totals = _added_up(touched.restrict(stored).drop("fragments"), _changes(arrived, earlier))
+        listed = F.expr(f"array_append(coalesce(fragments, array()), {added.number:d}L)")
+        self._table.upsert(touched.attach(totals).withColumn("fragments", listed))
 
     @cached_property
     def _fragments(self) -> Editions:
@@ -77,3 +67,35 @@ class ElementTotals(Monitor):
             "fragments array<bigint>"
         )
         return KeyedTable(self.folder / "table", ("calc_id",), schema)
+
+
+def _changes(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Each arrived element as it is now and, negated, as it was in the `earlier` fragments."""
+    reopened = earlier.join(arrived, list(ELEMENT), "left_semi").withColumn("is_old", F.lit(True))
+    now, before = (
+        f"struct({', '.join(f'min({code}) FILTER (WHERE {seen}) {code}' for code in PIVOT.codes)})"
+        for seen in ("true", "is_old")
+    )
+    signed = {name: f"sign * {as_double(f'cells.{name}.param_value')}" for name in SUMMED}
+    return (
+        arrived.unionByName(reopened, allowMissingColumns=True)
+        .groupBy(*reversed(ELEMENT))
+        .agg(*named(now=now, before=f"if(bool_or(is_old), {before}, NULL)"))
+        .selectExpr("calc_id", "stack(2, 1, now, -1, before) AS (sign, cells)")
+        .where("cells IS NOT NULL")
+        .select(
+            "calc_id",
+            *named(sk_name=or_not_filled("cells.sk_name.param_value"), elements="sign", **signed),
+        )
+    )
+
+
+def _added_up(totals: DataFrame, changes: DataFrame) -> DataFrame:
+    """The new totals, rounded so that a value put in and taken out again leaves nothing behind."""
+    sums = {name: f"round({total(name)}, {NOISELESS_DECIMALS})" for name in SUMMED}
+    return (
+        totals.unionByName(changes)
+        .groupBy("calc_id", "sk_name")
+        .agg(*named(elements="sum(elements)", **sums))
+        .where("elements > 0")
+    )

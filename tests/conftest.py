@@ -15,7 +15,9 @@ SETTINGS = {
     # Far from UTC, so that a result that depends on the session's time zone shows it.
     "spark.sql.session.timeZone": "Asia/Vladivostok",
     "spark.driver.memory": "6g",
-    # Hundreds of tiny jobs finish sooner without the JVM's optimising compiler and parallel GC.
+    # Jobs on a handful of rows finish sooner without generated code or an optimising JVM.
+    "spark.sql.codegen.wholeStage": "false",
+    "spark.sql.codegen.factoryMode": "NO_CODEGEN",
     "spark.driver.extraJavaOptions": (
         "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC -Xmn512m"
     ),
@@ -29,6 +31,15 @@ def spark():
     return session
 
 
+@pytest.fixture(scope="session")
+def compiling_spark(spark):
+    """A session that generates code, as one in production does."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.codegen.wholeStage", "true")
+    session.conf.set("spark.sql.codegen.factoryMode", "FALLBACK")
+    return session
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder that holds the sample portfolios of three sizes."""

@@ -37,3 +37,5 @@ def test_a_monitor_works_off_its_landing_folder(spark, tables, tmp_path, capsys)
 def test_a_users_mistake_is_one_line_and_a_failing_status(spark, messy, capsys):
     assert main(["active_models", "--source", messy, "--object-sheet", "/no/such/sheet.csv"]) == 1
     assert capsys.readouterr().err.startswith("floorwise: cannot read object_sheet from")
+    assert main(["tep_sheet_job", "--source", messy, "--stage", "стадия п"]) == 1
+    assert "choose from Стадия П, Стадия РД" in capsys.readouterr().err

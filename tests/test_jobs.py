@@ -75,6 +75,8 @@ def test_a_lookup_shows_the_wanted_parameters_and_refuses_unknown_ones(spark, ho
     assert rows_of(found, "room_no", "floor") == [("Ж1.1.1", 5)]
     with pytest.raises(UsageError, match="flor"):
         premise_lookup_job(spark, source, parameters=["flor"])
+    with pytest.raises(UsageError, match="regular expression"):
+        premise_lookup_job(spark, source, pattern="(Ж")
 
 
 def test_one_objects_sheet_has_a_column_per_section_and_a_total(spark, house):
@@ -122,8 +124,8 @@ def test_nomenclature_has_a_table_per_sound_row_and_a_rerun_replaces_them(
     assert csv_rows(table) == [fixed | {"Марка": "Не заполнено", "Объем": "0.0"}]
     gaps = {row["column_name"]: row["null_count"] for row in csv_rows(output / "null_counts")}
     assert (gaps["volume"], gaps["area"]) == ("2", "0")
-    assert "row 0: a cell is blank" in caplog.text
-    assert "row 1: unknown title 'Уклон'" in caplog.text
+    assert "row 2: a cell is blank" in caplog.text
+    assert "row 3: unknown title 'Уклон'" in caplog.text
 
 
 def test_standards_are_written_by_type_under_valid_paths(spark, house, folder):
