@@ -16,6 +16,7 @@ from floorwise.catalog.models import (
     active_models,
     staged_models,
 )
+from floorwise.functions import quoted
 from floorwise.operators.lookup import Lookup
 from floorwise.operators.picks import first_per_group
 from floorwise.sources.warehouse import Warehouse
@@ -62,6 +63,11 @@ def volume_calcs(source: Warehouse) -> Lookup:
     return _by_calc(source, chosen.select(*described, *CHOSEN))
 
 
+def with_owners(calcs: Lookup, report: DataFrame) -> DataFrame:
+    """The rows that a report has for the chosen `calcs`, led by their object and stage."""
+    return calcs.attach(report, *OBJECT_STAGE).select(*OBJECT_STAGE, *map(quoted, report.columns))
+
+
 def _with_versions_and_calcs(source: Warehouse, models: DataFrame, calc_type: str) -> DataFrame:
     versions = source.table("model_versions").drop("created_at")
     calcs = (

@@ -5,9 +5,8 @@ import inspect
 import json
 import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from pathlib import Path
-from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +19,7 @@ from floorwise.plans import structural
 from floorwise.plans.crm_reconciliation import crm_reconciliation_job
 from floorwise.plans.premise_extract import premise_extract_job, special_flats_job
 from floorwise.plans.premise_lookup import premise_lookup_job
+from floorwise.plans.premise_report import premise_report_job
 from floorwise.plans.report_pack import premise_report_pack
 from floorwise.plans.source_snapshot import source_snapshot_job
 from floorwise.plans.stores import refresh_standards, update_lot_register
@@ -27,6 +27,7 @@ from floorwise.plans.tep_sheet import object_tep_sheet, tep_sheet_job
 from floorwise.portfolio import queries as portfolio
 from floorwise.premises import queries as premises
 from floorwise.quality import queries as quality
+from floorwise.reports import Report, reports_in
 from floorwise.sales import queries as sales
 from floorwise.session import build_session
 from floorwise.sinks.csv import write_csv
@@ -43,18 +44,6 @@ from floorwise.streaming.monitor import Monitor, arrivals
 from floorwise.streaming.validation import ValueValidation
 from floorwise.volumes import queries as volumes
 
-Command = Callable[..., DataFrame]
-
-
-def _reports_in(*modules: ModuleType) -> list[Command]:
-    return [
-        member
-        for module in modules
-        for name, member in vars(module).items()
-        if getattr(member, "__module__", None) == module.__name__ and not name.startswith("_")
-    ]
-
-
 JOBS = (
     source_snapshot_job,
     premise_extract_job,
@@ -62,6 +51,7 @@ JOBS = (
     premise_lookup_job,
     tep_sheet_job,
     object_tep_sheet,
+    premise_report_job,
     premise_report_pack,
     crm_reconciliation_job,
     structural.volumes_extract_job,
@@ -71,8 +61,8 @@ JOBS = (
     update_lot_register,
     refresh_standards,
 )
-REPORTS = _reports_in(catalog, premises, volumes, sales, history, portfolio, quality, learning)
-COMMANDS: dict[str, Command] = {command.__name__: command for command in (*JOBS, *REPORTS)}
+REPORTS = reports_in(catalog, premises, volumes, sales, history, portfolio, quality, learning)
+COMMANDS = {job.__name__: job for job in JOBS} | REPORTS
 
 MONITORS: dict[str, type[Monitor]] = {
     "watch_latest_calcs": LatestCalcs,
@@ -136,7 +126,7 @@ def _add_source_options(command: argparse.ArgumentParser) -> None:
         command.add_argument(_flag(sheet), help="CSV or Parquet to use instead of the source's")
 
 
-def _options_of(function: Command) -> list[inspect.Parameter]:
+def _options_of(function: Report) -> list[inspect.Parameter]:
     """A command's keyword options, except the sheets, which every command takes."""
     parameters = inspect.signature(function).parameters.values()
     return [one for one in parameters if one.kind is one.KEYWORD_ONLY and one.name not in SHEETS]

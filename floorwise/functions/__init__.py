@@ -11,4 +11,9 @@ from pyspark.sql import functions as F
 
 def named(**expressions: str) -> list[Column]:
     """Columns for `select` or `agg`, one per keyword."""
-    return [F.expr(f"{sql} AS `{name}`") for name, sql in expressions.items()]
+    return [F.expr(f"{sql} AS {quoted(name)}") for name, sql in expressions.items()]
+
+
+def quoted(name: str) -> str:
+    """A column name that may hold dots or other signs, such as a title, made safe to refer to."""
+    return f"`{name.replace('`', '``')}`"

@@ -4,8 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from floorwise.catalog.current import premise_calcs, volume_calcs
-from floorwise.catalog.models import OBJECT_STAGE
+from floorwise.catalog.current import premise_calcs, volume_calcs, with_owners
 from floorwise.learning import floor_volumes, structure_types
 from floorwise.learning.segments import TRAITS, segment_flats
 from floorwise.premises.flats import flats
@@ -43,6 +42,5 @@ def flat_segments(spark: SparkSession, source: Source, *, segments: int = 5) ->
     """The current flats with complete figures, each in one of a few product segments."""
     source = open_source(spark, source)
     calcs = premise_calcs(source)
-    complete = calcs.attach(flats(PremiseValues.of(source, calcs), *TRAITS).dropna())
-    described = materialize(complete.select(*OBJECT_STAGE, "premise_no", *TRAITS))
-    return segment_flats(described, segments)
+    complete = flats(PremiseValues.of(source, calcs), *TRAITS).dropna()
+    return segment_flats(materialize(with_owners(calcs, complete).drop("calc_id")), segments)

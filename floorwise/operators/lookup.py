@@ -6,10 +6,15 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from floorwise.functions import quoted
 from floorwise.session import materialize
 
+# A power of two, as the salt is the low bits of a hash.
 SALTS = 16
 
+# Spark's optimizer can take time exponential in the number of columns that a join key is made of.
+SALTED_COLUMNS = 3
+
 # The most rows that a lookup may have and still be broadcast.
 BROADCAST_ROWS = 400_000
 
@@ -59,15 +64,17 @@ class Lookup:
     ) -> DataFrame:
         """`facts` with the lookup's `columns` (all by default); `how` is 'inner' or 'left'.
 
-        The salt is a hash of the column `spread_by`, or of the whole row, and never random: a
-        task that runs again must send each row where it went the first time.
+        The salt is a hash of the column `spread_by`, or of the leading columns, and never random:
+        a task that runs again must send each row where it went the first time.
         """
         rows = self.rows.select(*self.key, *columns) if columns else self.rows
         if self.key_filter is not None and how != "left":
             facts = facts.where(self.key_filter)
         if self.is_small:
             return facts.join(F.broadcast(rows), list(self.key), how)
-        salt = F.pmod(F.xxhash64(*([spread_by] if spread_by else facts.columns)), F.lit(SALTS))
+        leading = [quoted(name) for name in facts.columns if name not in self.key][:SALTED_COLUMNS]
+        hashed = [spread_by] if spread_by else leading or self.key
+        salt = F.xxhash64(*hashed).bitwiseAND(SALTS - 1)
         copies = rows.withColumn("_salt", F.expr(f"explode(sequence(0L, {SALTS - 1}L))"))
         return facts.withColumn("_salt", salt).join(copies, [*self.key, "_salt"], how).drop("_salt")
 

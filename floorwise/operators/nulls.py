@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from floorwise.functions import named, quoted
 from floorwise.functions.text import NOT_FILLED
 
 
 def null_counts(frame: DataFrame) -> DataFrame:
     """One row per column of `frame` with its number of nulls and the number of rows."""
-    nulls = [F.expr(f"count(*) - count(`{name}`) AS `{name}`") for name in frame.columns]
+    nulls = named(**{name: f"count(*) - count({quoted(name)})" for name in frame.columns})
     return (
         frame.agg(F.count("*").alias("_rows"), *nulls)
         .unpivot("_rows", None, "column_name", "null_count")

@@ -5,9 +5,8 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from floorwise.catalog.current import LATEST, premise_calcs
+from floorwise.catalog.current import LATEST, premise_calcs, with_owners
 from floorwise.catalog.dictionary import entries
-from floorwise.catalog.models import OBJECT_STAGE
 from floorwise.operators.lookup import Lookup
 from floorwise.premises.cells import check_repeated_cells
 from floorwise.premises.flats import special_flats
@@ -116,5 +115,4 @@ def special_flats_job(
     extract = saved_extract(spark, source, folder, objects, stage, version)
     values = PremiseValues(source, extract.values())
     check_repeated_cells(values, strict=strict)
-    flats = extract.calcs().attach(special_flats(values, sale_rooms))
-    return flats.select(*OBJECT_STAGE, "premise_no", "feature_sum", "features")
+    return with_owners(extract.calcs(), special_flats(values, sale_rooms)).drop("calc_id")

@@ -5,13 +5,13 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from floorwise.catalog.current import LATEST, premise_calcs
+from floorwise.catalog.current import LATEST, premise_calcs, with_owners
 from floorwise.catalog.models import OBJECT_STAGE
 from floorwise.functions import named
 from floorwise.premises import areas, flats, registers, saleable, windows
 from floorwise.premises.parts import PartsTable, Premises, PremiseValues
 from floorwise.premises.rules import SALE_PARAMETERS
-from floorwise.session import materialize, run_concurrently
+from floorwise.session import as_table, run_concurrently
 from floorwise.sinks.editions import output_editions
 from floorwise.sources.warehouse import Source, open_source
 
@@ -53,16 +53,13 @@ def premise_report_pack(
     """
     source = open_source(spark, source)
     calcs = premise_calcs(source, objects, stage, version).materialized()
-    parts = PartsTable(materialize(PremiseValues.of(source, calcs).all_parts(*PARAMETERS)))
+    parts = PartsTable(as_table(PremiseValues.of(source, calcs).all_parts(*PARAMETERS)))
     owner = (*OBJECT_STAGE, "calc_id")
     with output_editions(spark, folder, "report-pack").publish() as edition:
 
         def write_and_read_back(name: str) -> DataFrame:
-            report = REPORTS[name](parts)
-            table = calcs.attach(report, *OBJECT_STAGE).select(*OBJECT_STAGE, *report.columns)
-            path = (edition.folder / name).path
-            table.write.parquet(path)
-            written = spark.read.schema(table.schema).parquet(path)
+            table = with_owners(calcs, REPORTS[name](parts))
+            written = as_table(table, (edition.folder / name).path)
             return written.selectExpr(*owner, f"'{name}' AS report", "1 AS is_row")
 
         rows = run_concurrently(spark, write_and_read_back, REPORTS)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from floorwise.errors import UsageError
 from floorwise.operators.nulls import fill_blanks, null_counts
 from floorwise.quality.extract_log import DETAILS, extract_log
-from floorwise.session import materialize
+from floorwise.session import as_table, materialize
 from floorwise.sinks.csv import publish_csv
 from floorwise.sinks.editions import output_editions
 from floorwise.sources.csv import read_own_csv
@@ -62,7 +62,7 @@ def nomenclature_export_job(
     """
     extract = _extract(spark, source, object_sheet, structure_sheet)
     rules = nomenclature.usable_rules(extract.source)
-    elements = materialize(extract.wide(nomenclature.stored_titles(rules)))
+    elements = as_table(extract.wide(nomenclature.stored_titles(rules)))
     if elements.isEmpty():
         log.warning(NOTHING_FOUND)
     bill = materialize(nomenclature.bill_of_quantities(extract.source, elements, rules))

@@ -4,9 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from floorwise.catalog.current import LATEST, premise_calcs
+from floorwise.catalog.current import LATEST, premise_calcs, with_owners
 from floorwise.catalog.dictionary import DESIGN_STAGE
-from floorwise.catalog.models import OBJECT_STAGE
 from floorwise.premises import tep
 from floorwise.premises.cells import check_repeated_cells
 from floorwise.premises.parts import PremiseValues
@@ -31,8 +30,7 @@ def tep_sheet_job(
     calcs = premise_calcs(source, objects, stage, version).materialized()
     values = PremiseValues.of(source, calcs)
     check_repeated_cells(values, strict=strict)
-    sheets = calcs.attach(tep.sheet(values))
-    return sheets.select(*OBJECT_STAGE, "is_total", "section_no", "measure_no", "label", "amount")
+    return with_owners(calcs, tep.sheet(values)).drop("calc_id")
 
 
 def object_tep_sheet(

@@ -7,7 +7,7 @@ from floorwise.catalog.dictionary import DESIGN_STAGE
 from floorwise.functions import named
 from floorwise.functions.numbers import as_double, as_int
 from floorwise.operators.picks import first_per_group
-from floorwise.premises.parts import PremiseValues
+from floorwise.premises.parts import Premises, PremiseValues
 from floorwise.premises.rules import (
     FLATS,
     IS_PARKING_SPACE,
@@ -67,21 +67,26 @@ def crm_lots(export: DataFrame) -> DataFrame:
     )
 
 
-def model_lots(source: Warehouse, *columns: str, stage: str = DESIGN_STAGE) -> DataFrame:
-    """The lots of each object's current model with `model_no` and `columns` (by default all).
+def lots_by_calc(premises: Premises, *columns: str) -> DataFrame:
+    """Each calculation's lots with `model_no` and some of the `MODEL_COLUMNS` (by default all).
 
     A lot is represented by the one of its parts that states the largest area for it.
     """
     wanted = {name: MODEL_COLUMNS[name] for name in columns or MODEL_COLUMNS}
     parameters = [parameter for _, reads in wanted.values() for parameter in reads]
-    calcs = premise_calcs(source, stage=stage)
-    parts = (
-        PremiseValues.of(source, calcs)
-        .parts(*SALE_PARAMETERS, "room_no", "full_area", *parameters)
-        .where(f"{IS_SALEABLE} AND room_no IS NOT NULL")
-    )
-    lots = first_per_group(parts, ["calc_id", "room_no"], "full_area DESC NULLS LAST, element_id")
-    return calcs.attach(lots, "construction_object_id", spread_by="room_no").select(
-        "construction_object_id",
-        *named(model_no="room_no", **{name: sql for name, (sql, _) in wanted.items()}),
+    parts = premises.parts(*SALE_PARAMETERS, "room_no", "full_area", *parameters)
+    lots = first_per_group(
+        parts.where(f"{IS_SALEABLE} AND room_no IS NOT NULL"),
+        ["calc_id", "room_no"],
+        "full_area DESC NULLS LAST, element_id",
     )
+    described = {name: sql for name, (sql, _) in wanted.items()}
+    return lots.select("calc_id", *named(model_no="room_no", **described))
+
+
+def model_lots(source: Warehouse, *columns: str, stage: str = DESIGN_STAGE) -> DataFrame:
+    """The `lots_by_calc` of each object's current model, by object instead of calculation."""
+    calcs = premise_calcs(source, stage=stage)
+    lots = lots_by_calc(PremiseValues.of(source, calcs), *columns)
+    owned = calcs.attach(lots, "construction_object_id", spread_by="model_no")
+    return owned.select("construction_object_id", *lots.drop("calc_id").columns)

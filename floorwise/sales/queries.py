@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from floorwise.sales import lots
 from floorwise.sales.clusters import lot_clusters
+from floorwise.sales.outdated import outdated_areas
 from floorwise.sales.reconciliation import area_deltas, reconcile, summarize
 from floorwise.session import materialize
 from floorwise.sources.warehouse import Source, open_source
@@ -37,3 +38,8 @@ def crm_reconciliation_summary(spark: SparkSession, source: Source) -> DataFrame
     source = open_source(spark, source)
     model = materialize(lots.model_lots(source, *lots.MATCH_COLUMNS))
     return summarize(reconcile(crm_lots(spark, source), model))
+
+
+def crm_outdated_areas(spark: SparkSession, source: Source) -> DataFrame:
+    """Which differing sales areas are those of an earlier model version, and of which one."""
+    return outdated_areas(open_source(spark, source))

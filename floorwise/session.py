@@ -29,6 +29,7 @@ TUNING = {
 STARTUP = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A job is many short stages, so compiling and describing them is much of its time.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
@@ -95,6 +96,16 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def as_table(frame: DataFrame, path: str | None = None) -> DataFrame:
+    """Write `frame` as Parquet, by default into the shared folder, and read it back.
+
+    For a wide frame this beats `materialize`, because each later use reads only its own columns.
+    """
+    path = path or scratch_folder(frame.sparkSession, "table")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def run_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from floorwise.functions import quoted
 from floorwise.functions.numbers import NOISELESS_DECIMALS
 from floorwise.functions.text import folder_name
 from floorwise.session import run_concurrently
@@ -46,10 +47,6 @@ def publish_csv(
 
 
 def _without_noise(table: DataFrame) -> DataFrame:
-    """Show 5.86 instead of 5.859999999999999. Columns go by position, as titles may hold dots."""
-    cells = (
-        f"round(c{place}, {NOISELESS_DECIMALS})" if kind == "double" else f"c{place}"
-        for place, (_, kind) in enumerate(table.dtypes)
-    )
-    numbered = table.toDF(*(f"c{place}" for place in range(len(table.columns))))
-    return numbered.selectExpr(*cells).toDF(*table.columns)
+    """Show 5.86 instead of 5.859999999999999."""
+    doubles = [name for name, kind in table.dtypes if kind == "double"]
+    return table.withColumns({name: F.round(quoted(name), NOISELESS_DECIMALS) for name in doubles})

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from floorwise.errors import UsageError
+from floorwise.functions import quoted
 
 # Quotes are doubled as spreadsheets expect, and white space is data.
 DIALECT = {
@@ -52,5 +53,5 @@ def stack_exports(
     )
     present = {name: kind for name, kind in (types or {}).items() if name in stacked.columns}
     return stacked.withColumns(
-        {name: F.col(f"`{name}`").try_cast(kind) for name, kind in present.items()}
+        {name: F.col(quoted(name)).try_cast(kind) for name, kind in present.items()}
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from floorwise.errors import reading
-from floorwise.functions import named
+from floorwise.functions import named, quoted
 from floorwise.sources.csv import read_export
 from floorwise.sources.schemas import conform
 from floorwise.sources.warehouse import Warehouse
@@ -77,5 +77,5 @@ def _completed(cells: DataFrame, name: str) -> DataFrame:
     derived = {"row_no": f"try_cast({row_no} AS bigint)"}
     if name == "crm_export" and "construction_object_id" not in sheet.columns:
         derived["construction_object_id"] = "substring_index(_file, '.', 1)"
-    kept = [f"`{column}`" for column in sheet.columns if column not in derived]
+    kept = [quoted(column) for column in sheet.columns if column not in derived]
     return sheet.select(*kept, *named(**derived))

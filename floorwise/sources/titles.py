@@ -1,6 +1,7 @@
 """The titles that modellers give parameters, and the code that reports know each by.
 
-They are needed only for a database whose dictionaries have no codes of their own.
+They are needed only for a database whose dictionaries have no codes of their own. Where it
+titles a parameter differently, rename that in the query given for its dictionary in `relations`.
 """
 
 PREMISE_CODES = {
@@ -14,7 +15,6 @@ PREMISE_CODES = {
     "Номер секции": "section_no",
     "Тип квартиры": "flat_type",
     "Тип квартиры для продаж": "sale_type",
-    "BRU_Тип квартиры": "sale_type",
     "Номер помещения From": "room_no_from",
     "Номер помещения To": "room_no_to",
     "Номер части помещения From": "part_no_from",

@@ -60,6 +60,11 @@ def worst_deviations(spark: SparkSession, source: Source, *, limit: int = 10) ->
     return standards.worst_deviations(compared, limit)
 
 
+def missing_structures(spark: SparkSession, source: Source, *, min_percent: int = 75) -> DataFrame:
+    """Floors that lack a structure type which most comparable floors have."""
+    return standards.missing_structures(materialize(floor_sums(spark, source)), min_percent)
+
+
 def stage_quantity_drift(spark: SparkSession, source: Source) -> DataFrame:
     """How each structure type's volume moved between the design and the working stage."""
     return comparisons.stage_quantity_drift(_extract(spark, source))

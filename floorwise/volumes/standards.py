@@ -23,6 +23,8 @@ PEERS = ("sk_name", "morphotype", "floor_type")
 FLOOR = ("construction_object_id", "section", "floor_title")
 FLOOR_SUM_KEY = ("sk_name", *FLOOR, "morphotype", "floor_type")
 
+IS_PLACED = f"'{NOT_FILLED}' NOT IN (morphotype, floor_type)"
+
 FIVE_NUMBERS = {"min_total": 0, "q1": 0.25, "median": 0.5, "q3": 0.75, "max_total": 1}
 
 
@@ -79,7 +81,7 @@ def deviations(source: Warehouse, sums: DataFrame) -> DataFrame:
 
 def worst_deviations(compared: DataFrame, limit: int) -> DataFrame:
     """Per structure type, the `limit` largest `deviations` among floors of known type."""
-    placed = compared.where(f"'{NOT_FILLED}' NOT IN (morphotype, floor_type)")
+    placed = compared.where(IS_PLACED)
     order = f"deviation_pct DESC, {', '.join(FLOOR)}"
     ranked = top_per_group(placed.where("deviation_pct IS NOT NULL"), ["sk_name"], order, limit)
     return ranked.select(
@@ -95,6 +97,29 @@ def worst_deviations(compared: DataFrame, limit: int) -> DataFrame:
     )
 
 
+def missing_structures(sums: DataFrame, min_percent: int) -> DataFrame:
+    """The floors without a structure type that at least `min_percent` of comparable floors have.
+
+    Such a floor has no row in the `floor_sums`, so no deviation would ever point at it. `standard`
+    estimates the quantity that is missing. `sums` is read several times.
+    """
+    kind = ("morphotype", "floor_type")
+    placed = sums.where(IS_PLACED)
+    floors = placed.select(*FLOOR, *kind).distinct()
+    usual = (
+        standards(placed)
+        .join(floors.groupBy(*kind).agg(*named(peer_floors="count(*)")), list(kind))
+        .where(f"floors * 100 >= peer_floors * {min_percent:d}")
+    )
+    share = named(peer_share="floors / peer_floors")
+    return (
+        Lookup.measured(usual, kind)
+        .attach(floors)
+        .join(placed, list(FLOOR_SUM_KEY), "left_anti")
+        .select(*FLOOR_SUM_KEY, "measure", "standard", *share)
+    )
+
+
 def floor_distribution(sums: DataFrame) -> DataFrame:
     """The exact five-number summary of the `floor_sums` of comparable floors, for box plots."""
     summary = exact_quantiles(sums, PEERS, "total", FIVE_NUMBERS)

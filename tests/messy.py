@@ -100,6 +100,7 @@ def messy_tables(folder: Path, seed: int) -> Tables:
     _add_catalogue(tables, dice)
     _add_values(tables, dice)
     _add_sales(tables, dice)
+    _add_regular_tower(tables)
     for name in ("volume_values", "crm_export", "object_sheet", "object_meta"):
         tables.rows[name] += dice.sample(tables.rows[name], len(tables.rows[name]) // 4)
     for rows in tables.rows.values():
@@ -183,6 +184,16 @@ def _add_values(tables: Tables, dice: Dice) -> None:
             add(calc, "blank", unknown_parameter="1", **dict.fromkeys(list(texts)[:1]))
 
 
+def _add_regular_tower(tables: Tables) -> None:
+    """Enough floors that agree for the one without a wall to stand out."""
+    tables.current("tower", "volumes", "regular")
+    tables.building("regular", floors=40)
+    for floor in range(1, 41):
+        name = "Стена" if floor > 1 else "Стяжка/пол"
+        place = {"section": "Секция 1", "floor_label": f"Этаж {floor}"}
+        tables.element("tower", sk_name=name, volume=20 + floor % 3, **place)
+
+
 def _add_sales(tables: Tables, dice: Dice) -> None:
     texts = {
         "lot_name": (*(f"ЖК-{number}" for number in LOT_NUMBERS), "ЖК", "А-Б-Ж1.1.1", "-a\nb"),

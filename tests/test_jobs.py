@@ -12,6 +12,7 @@ from floorwise.errors import RepeatedCellsError, SourceError, UsageError
 from floorwise.plans import structural
 from floorwise.plans.premise_extract import premise_extract_job, special_flats_job
 from floorwise.plans.premise_lookup import premise_lookup_job
+from floorwise.plans.premise_report import premise_report_job
 from floorwise.plans.report_pack import REPORTS, premise_report_pack
 from floorwise.plans.source_snapshot import source_snapshot_job
 from floorwise.plans.tep_sheet import object_tep_sheet, tep_sheet_job
@@ -88,6 +89,16 @@ def test_one_objects_sheet_has_a_column_per_section_and_a_total(spark, house):
     assert [row[1:] for row in rows[:2]] == [("Footprint", None, None, 0), ("Storeys", 5, 3, 8)]
 
 
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_any_premise_report_runs_for_the_current_models_only(spark, house, broadcast):
+    house.flat("Ж9", "not current", part_area=1)
+    source = ParquetWarehouse(spark, house.write(), broadcast=broadcast)
+    found = premise_report_job(spark, source, report="sfa_gfa")
+    assert rows_of(found) == [("o1", "Стадия П", "c1", 0, 0, 0, 0)]
+    with pytest.raises(UsageError, match="choose from"):
+        premise_report_job(spark, source, report="floor_sums")
+
+
 def test_a_strict_sheet_refuses_repeated_cells(spark, messy):
     with pytest.raises(RepeatedCellsError):
         tep_sheet_job(spark, messy, strict=True)

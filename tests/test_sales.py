@@ -59,3 +59,12 @@ def test_shifted_numbers_chain_lots_into_one_case(spark, house):
         *((f"Ж1.2.{index}", "Ж1.2.1", 3, 3) for index in (1, 2, 3)),
         ("Ж1.2.4", "Ж1.2.4", 0, 1),
     ]
+
+
+def test_a_sales_area_from_an_earlier_version_is_recognised_as_outdated(spark, house):
+    house.upload("c2", "model-c1", 2)
+    for index, sold in enumerate((50, 51, 52), 1):
+        house.flat(f"Ж1.2.{index}", "c2", section_int=1, flat_index=index, full_area=52)
+        sell(house, f"lot {index}", None, index, total_area=sold)
+    found = queries.crm_outdated_areas(spark, house.write())
+    assert rows_of(found, "crm_area", "matching_version") == [(50, 1), (51, None)]
