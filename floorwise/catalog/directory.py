@@ -36,7 +36,7 @@ def floors(source: Warehouse) -> DataFrame:
 
 def floor_directory(source: Warehouse) -> DataFrame:
     """The sections of the objects in the object sheet, each with its floors if it has any."""
-    listed = source.table("object_sheet").dropna()
+    listed = source.table("object_sheet").dropna().select("construction_object_id").distinct()
     wanted = sections(source).join(listed, "construction_object_id", "left_semi")
     storeys = floors(source)
     return wanted.join(storeys, "section_id", "left").select(*wanted.columns, *storeys.columns[1:])

@@ -13,6 +13,8 @@ from floorwise.sinks.folder import Folder
 from floorwise.sinks.keyed_table import KeyedTable
 from floorwise.sources.warehouse import Warehouse
 
+MODEL = ("model_id",)
+
 # Versions are ordered by these two instead of by `seq`, which shifts when one arrives late.
 VERSION = "struct(version_index, model_version_id)"
 VERSION_TYPE = "struct<version_index bigint, model_version_id string>"
@@ -32,7 +34,7 @@ class LotRegister:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = KeyedTable(Folder(spark, folder), ("model_id",), SCHEMA)
+        self._table = KeyedTable(Folder(spark, folder), MODEL, SCHEMA, spread_by="premise_no")
 
     def lots(self) -> DataFrame:
         """The register as of the last finished load."""
@@ -56,7 +58,7 @@ class LotRegister:
 
     def load(self, source: Warehouse, snapshots: Lookup) -> None:
         """Merge premise `snapshots` in; only their values and their models' rows are touched."""
-        models = Lookup(snapshots.rows.select("model_id"), ("model_id",), snapshots.is_small)
+        models = Lookup(snapshots.rows.select("model_id"), MODEL, snapshots.is_small)
         stored = models.restrict(self._table.read(), "premise_no")
         versions = (
             snapshots.rows.select("model_id", *named(loaded=VERSION))

@@ -15,8 +15,9 @@ SALTS = 16
 # Spark's optimizer can take time exponential in the number of columns that a join key is made of.
 SALTED_COLUMNS = 3
 
-# The most rows that a lookup may have and still be broadcast.
+# A lookup is broadcast if it has at most this many rows, or is drawn from files of this size.
 BROADCAST_ROWS = 400_000
+BROADCAST_BYTES = 16 * 1024 * 1024
 
 # The most keys that are written out as a filter for storage to apply.
 LISTED_KEYS = 1_000

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from floorwise.catalog.current import LATEST, premise_calcs, with_owners
 from floorwise.catalog.dictionary import entries
-from floorwise.operators.lookup import Lookup
+from floorwise.operators.lookup import BROADCAST_BYTES, Lookup
 from floorwise.premises.cells import check_repeated_cells
 from floorwise.premises.flats import special_flats
 from floorwise.premises.parts import PremiseValues
@@ -15,7 +15,7 @@ from floorwise.sinks.csv import write_csv
 from floorwise.sinks.editions import output_editions
 from floorwise.sinks.folder import Folder
 from floorwise.sources.csv import read_own_csv
-from floorwise.sources.warehouse import SMALL_TABLE_BYTES, Source, Warehouse, open_source
+from floorwise.sources.warehouse import Source, Warehouse, open_source
 
 CALC_COLUMNS = {
     "construction_object_id": "string",
@@ -40,7 +40,7 @@ class PremiseExtract:
     folder: Folder
 
     def calcs(self) -> Lookup:
-        is_small = (self.folder / "calcs").size() <= SMALL_TABLE_BYTES
+        is_small = (self.folder / "calcs").size() <= BROADCAST_BYTES
         return Lookup(self._read("calcs", CALC_COLUMNS), ("calc_id",), is_small)
 
     def values(self) -> DataFrame:

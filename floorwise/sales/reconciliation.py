@@ -44,8 +44,8 @@ def reconcile(crm: DataFrame, model: DataFrame, how: str = "outer") -> DataFrame
     model = model.selectExpr(*PLACE, "model_no", "total_area AS model_area").alias("model")
     by_status = {
         "matched": crm.join(model, same_place()).select("crm.*", "model_no", "model_area"),
-        "crm_only": crm.join(model, same_place(), "left_anti"),
-        "model_only": model.join(crm, same_place(), "left_anti"),
+        "crm_only": crm.join(model.select(*PLACE).distinct(), same_place(), "left_anti"),
+        "model_only": model.join(crm.select(*PLACE).distinct(), same_place(), "left_anti"),
     }
     rows = reduce(
         lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True),

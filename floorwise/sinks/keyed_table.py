@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from floorwise.operators.lookup import BROADCAST_BYTES, Lookup
 from floorwise.sinks.editions import Editions
 from floorwise.sinks.folder import Folder
 
@@ -15,15 +16,23 @@ class KeyedTable:
     """Rows stored by a non-null key; an upsert replaces all rows of the keys that it brings.
 
     Each upsert is one edition laid over the earlier ones, so it is atomic, and repeating it
-    changes nothing. More than `max_layers` layers are folded together.
+    changes nothing. More than `max_layers` layers are folded together. Where one key can hold
+    very many rows, `spread_by` names a column that tells them apart.
     """
 
     def __init__(
-        self, folder: Folder, key: tuple[str, ...], schema: str, max_layers: int = MAX_LAYERS
+        self,
+        folder: Folder,
+        key: tuple[str, ...],
+        schema: str,
+        *,
+        spread_by: str | None = None,
+        max_layers: int = MAX_LAYERS,
     ):
         self._spark = folder.spark
         self._editions = Editions(folder)
-        self._key = list(key)
+        self._key = key
+        self._spread_by = spread_by
         self._schema = schema
         self._max_layers = max_layers
 
@@ -59,9 +68,14 @@ class KeyedTable:
         if len(stored) == 1:
             return stored[0]
         layers = [layer.withColumn("_layer", F.lit(place)) for place, layer in enumerate(stored)]
-        # Only the upper layers can hide rows. They are small beside the lowest, so Spark can often
-        # broadcast their keys and leave the lowest unshuffled.
+        # Only the upper layers can hide rows. They are small beside the lowest, so their keys can
+        # often be broadcast, which leaves the lowest unshuffled.
         upper = reduce(DataFrame.union, layers[1:])
-        newest = upper.groupBy(self._key).agg(F.max("_layer").alias("_newest"))
-        rows = layers[0].union(upper).join(newest, self._key, "left")
+        newest = upper.groupBy(*self._key).agg(F.max("_layer").alias("_newest"))
+        rows = layers[0].union(upper)
+        if self._spread_by is None:
+            rows = rows.join(newest, list(self._key), "left")
+        else:
+            by_key = Lookup(newest, self._key, sum(map(self._size, numbers[1:])) <= BROADCAST_BYTES)
+            rows = by_key.attach(rows, how="left", spread_by=self._spread_by)
         return rows.where("_layer = coalesce(_newest, 0)").select(*stored[0].columns)

@@ -6,15 +6,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from floorwise.errors import SourceError, reading
-from floorwise.operators.lookup import fits_broadcast
+from floorwise.operators.lookup import BROADCAST_BYTES, fits_broadcast
 from floorwise.session import tune
 from floorwise.sinks.editions import Editions
 from floorwise.sinks.folder import Folder
 from floorwise.sources.schemas import SCHEMAS, conform
 
-# A Parquet table is small enough to broadcast up to this size; other tables are counted.
-SMALL_TABLE_BYTES = 16 * 1024 * 1024
-
 
 class Warehouse:
     """Source tables by name, given as DataFrames; subclasses read them from storage.
@@ -97,7 +94,7 @@ class ParquetWarehouse(Warehouse):
     def _fits_broadcast(self, name: str) -> bool:
         if name in self._given:
             return super()._fits_broadcast(name)
-        return self._location(name).size() <= SMALL_TABLE_BYTES
+        return self._location(name).size() <= BROADCAST_BYTES
 
 
 Source = Warehouse | str

@@ -59,15 +59,20 @@ class StructuralExtract:
         return replace(self, calcs=replace(self.calcs, rows=self.calcs.rows.where(condition)))
 
     def values(self) -> DataFrame:
-        """The elements' parameter rows with their titles, each stored row once."""
-        recognized = self.calcs.restrict(self._naming_rows().select(*ELEMENT))
-        rows = self.calcs.narrow(self._rows()).join(recognized, list(ELEMENT), "left_semi")
-        described = entries(self.source, "param_id", "code", "title")
+        """The elements' parameter rows with their titles, each stored row once.
+
+        Copies are dropped before the join, where those of one row would all meet in one task.
+        """
+        recognized = self.calcs.aggregate(
+            self._naming_rows(), lambda naming: naming.select(*ELEMENT).distinct()
+        )
+        stored_once = self.calcs.narrow(self._rows()).distinct()
+        rows = stored_once.join(recognized, list(ELEMENT), "left_semi")
         return (
-            described.attach(rows, how="left", spread_by="element_id")
+            entries(self.source, "param_id", "code", "title")
+            .attach(rows, how="left", spread_by="element_id")
             .where(f"NOT {IS_RECOGNITION} OR code = 'sk_name'")
             .select("value_id", *ELEMENT, "param_family", "title", "param_value")
-            .distinct()
         )
 
     def elements(self, *codes: str, titles: Sequence[str] = ()) -> DataFrame:

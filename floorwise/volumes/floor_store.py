@@ -31,7 +31,7 @@ class FloorSumStore:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = KeyedTable(Folder(spark, folder), (OBJECT,), SCHEMA)
+        self._table = KeyedTable(Folder(spark, folder), (OBJECT,), SCHEMA, spread_by="section")
 
     def sums(self) -> DataFrame:
         """The floor sums as of now; later refreshes don't alter the returned frame."""

@@ -67,7 +67,7 @@ def test_a_missing_table_is_named_in_the_error(spark, tmp_path):
 
 
 def test_a_table_is_small_only_within_the_size_limit(spark, messy, monkeypatch):
-    monkeypatch.setattr("floorwise.sources.warehouse.SMALL_TABLE_BYTES", 20_000)
+    monkeypatch.setattr("floorwise.sources.warehouse.BROADCAST_BYTES", 20_000)
     monkeypatch.setattr("floorwise.operators.lookup.BROADCAST_ROWS", 5)
     source = ParquetWarehouse(spark, messy)
     assert source.is_small("calcs")
@@ -89,8 +89,10 @@ def test_a_stopped_run_leaves_the_previous_output_current(spark, tmp_path):
     assert (third.number, current_output(spark, str(tmp_path))) == (3, third.folder.path)
 
 
-def test_upserts_replace_all_rows_of_a_key_also_across_folding(spark, tmp_path):
-    table = KeyedTable(Folder(spark, str(tmp_path)), ("key",), "key string, n int", max_layers=2)
+def test_upserts_replace_all_rows_of_a_key_also_across_folding(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("floorwise.sinks.keyed_table.BROADCAST_BYTES", 0)
+    folder = Folder(spark, str(tmp_path))
+    table = KeyedTable(folder, ("key",), "key string, n int", spread_by="n", max_layers=2)
     assert table.read().isEmpty()
     loads = {
         "('a', 1), ('a', 2), ('b', 3)": [("a", 1), ("a", 2), ("b", 3)],

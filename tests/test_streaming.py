@@ -31,7 +31,7 @@ class Feed:
     """Delivers a source's tables to a monitor in halves."""
 
     def __init__(self, spark, kind: type[Monitor], source: str, folder: Path):
-        self.monitor = kind(spark, str(folder / "monitor"))
+        self.monitor = kind(spark, str(folder / "monitor"), partitions=2)
         self._inputs = list(inspect.signature(self.monitor.start).parameters)
         self._spark, self._source, self._folder = spark, source, folder
 
