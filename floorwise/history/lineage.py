@@ -17,14 +17,36 @@ SIZE = ("thickness", *QUANTITIES)
 PLACE = ("section", "floor_title")
 TRAITS = (*PRODUCT, *SIZE, *PLACE)
 
-# What an old and a new element must share to be taken for the same one, most certain first. An
-# element may change its size, its product or its place in one step, but only one of the three.
-LIKENESSES = (TRAITS, (*PRODUCT, *PLACE), (*SIZE, *PLACE), (*PRODUCT, *SIZE))
+# A redesigned element is taken to grow or shrink by at most this factor.
+MAX_GROWTH = 1.5
 
 # Up to this many elements in a snapshot, any group of look-alikes fits into one task.
 LARGE_SNAPSHOT = 1_000_000
 
 
+def _size(element: str) -> str:
+    return f"abs(coalesce({', '.join(f'{element}.{name}' for name in QUANTITIES)}))"
+
+
+# Steps of about two percent, so that resized look-alikes pair small with small.
+SIZE_CLASS = f"floor(50 * log1p({_size('item')}))"
+
+BOTH_EXIST = "old IS NOT NULL AND new IS NOT NULL"
+SIMILAR_IN_SIZE = (
+    f"{_size('new')} BETWEEN {_size('old')} / {MAX_GROWTH} AND {_size('old')} * {MAX_GROWTH}"
+)
+
+# What an old and a new element must share, and what must then hold, for them to be taken for the
+# same one. The most certain likeness comes first, and each works on what the earlier ones left.
+LIKENESSES = {
+    "untouched": (TRAITS, BOTH_EXIST),
+    "resized": ((*PRODUCT, *PLACE), BOTH_EXIST),
+    "respecified": ((*SIZE, *PLACE), SIMILAR_IN_SIZE),
+    "moved": ((*PRODUCT, *SIZE), SIMILAR_IN_SIZE),
+    "resized under a new mark": (("sk_name", "material", *PLACE), SIMILAR_IN_SIZE),
+}
+
+
 def element_lineage(
     snapshots: Lookup, elements: DataFrame, large_snapshot: int = LARGE_SNAPSHOT
 ) -> DataFrame:
@@ -40,31 +62,23 @@ def element_lineage(
 
     waiting = on_both_sides(snapshots, items, "item.element_id").where("seq > 1")
     traced = []
-    for traits in LIKENESSES:
-        alike = waiting.select(*STEP, "is_new", "item", *named(likeness=_likeness(traits)))
-        pairs = pair_off(alike, [*STEP, "likeness"], _size_class(), large_groups=large)
-        pairs = materialize(pairs.drop("likeness"))
-        traced.append(pairs.where("old IS NOT NULL AND new IS NOT NULL"))
-        single = pairs.where("old IS NULL OR new IS NULL")
-        waiting = single.select(*STEP, *named(is_new="old IS NULL", item="coalesce(old, new)"))
-    return _described(reduce(DataFrame.union, traced, single))
-
-
-def _main_quantity() -> str:
-    return f"coalesce({', '.join(f'item.{name}' for name in QUANTITIES)})"
-
-
-def _size_class() -> str:
-    """Size in steps of about two percent, so that resized look-alikes pair small with small."""
-    return f"floor(50 * log1p(abs({_main_quantity()})))"
-
-
-def _likeness(traits: tuple[str, ...]) -> str:
-    shared = [f"item.{trait}" for trait in traits]
-    if not {*PRODUCT, *PLACE} <= set(traits):
-        # Equal size is the evidence here, and having no quantities is not having equal ones.
-        shared.append(f"if({_main_quantity()} IS NULL, is_new, NULL) AS without_size")
-    return f"struct({', '.join(shared)})"
+    for traits, condition in LIKENESSES.values():
+        pairs = materialize(_paired(waiting, traits, large))
+        traced.append(pairs.where(condition))
+        waiting = (
+            pairs.where(f"({condition}) IS NOT TRUE")
+            .selectExpr(*STEP, "stack(2, false, old, true, new) AS (is_new, item)")
+            .where("item IS NOT NULL")
+        )
+    sides = named(old="if(is_new, NULL, item)", new="if(is_new, item, NULL)")
+    return _described(reduce(DataFrame.union, traced, waiting.select(*STEP, *sides)))
+
+
+def _paired(waiting: DataFrame, traits: tuple[str, ...], large_groups: bool) -> DataFrame:
+    likeness = f"struct({', '.join(f'item.{trait}' for trait in traits)})"
+    alike = waiting.select(*STEP, "is_new", "item", *named(likeness=likeness))
+    pairs = pair_off(alike, [*STEP, "likeness"], SIZE_CLASS, large_groups=large_groups)
+    return pairs.drop("likeness")
 
 
 def _described(pairs: DataFrame) -> DataFrame:

@@ -87,8 +87,10 @@ def test_lineage_tells_modified_elements_from_added_and_removed_ones(spark, tabl
         "large resized": ({"volume": 20}, {"volume": 18}),
         "remarked": ({"mark": "A", "volume": 5}, {"mark": "B", "volume": 5}),
         "moved": ({"mark": "C", "volume": 6}, {"mark": "C", "volume": 6, "section": "Секция 2"}),
+        "redesigned": ({"mark": "F", "volume": 8}, {"mark": "G", "volume": 9}),
         "removed": ({"mark": "D"}, None),
         "added": (None, {"mark": "E"}),
+        "too different": ({"mark": "H", "volume": 30}, {"mark": "I", "volume": 90}),
     }
     for name, sides in fates.items():
         for calc, traits in zip(("old", "new"), sides):
@@ -97,12 +99,15 @@ def test_lineage_tells_modified_elements_from_added_and_removed_ones(spark, tabl
     found = queries.element_lineage(spark, tables.write())
     assert rows_of(found, "old_element_id", "new_element_id", "change", "changed_traits") == [
         (None, "added, new", "added", None),
+        (None, "too different, new", "added", None),
         ("large resized, old", "large resized, new", "modified", "volume"),
         ("moved, old", "moved, new", "modified", "section"),
+        ("redesigned, old", "redesigned, new", "modified", "mark,volume"),
         ("remarked, old", "remarked, new", "modified", "mark"),
         ("removed, old", None, "removed", None),
         ("same, old", "same, new", "unchanged", None),
         ("small resized, old", "small resized, new", "modified", "volume"),
+        ("too different, old", None, "removed", None),
     ]
 
 
