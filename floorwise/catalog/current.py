@@ -1,8 +1,8 @@
 """Choosing the calculations that describe the portfolio now.
 
-Both choices are lookups by `calc_id` with at most one row per model, so the size of the model
-table decides whether they are broadcast. If the chosen version has no calculation, an older
-version never stands in: a missing report is better than a silently outdated one.
+A choice is made once, before any values are read, so that the values of other calculations never
+reach a pivot. If the chosen version has no calculation, an older version never stands in: a missing
+report is better than a silently outdated one.
 """
 
 from collections.abc import Sequence
@@ -33,11 +33,25 @@ def premise_calcs(
     stage: str | None = None,
     version: int = LATEST,
 ) -> Lookup:
+    """`premise_choice` as a lookup by `calc_id`."""
+    return source.choice(premise_choice(source, objects, stage, version))
+
+
+def volume_calcs(source: Warehouse) -> Lookup:
+    """`volume_choice` as a lookup by `calc_id`."""
+    return source.choice(volume_choice(source))
+
+
+def premise_choice(
+    source: Warehouse,
+    objects: Sequence[str] | None = None,
+    stage: str | None = None,
+    version: int = LATEST,
+) -> DataFrame:
     """Per object and stage, the first premise calculation of the wanted version.
 
     The version is sought over all active premise models of the object and stage together.
-    Without `objects` or `stage`, all of them are taken. Named objects are resolved at once, so that
-    only their values need be read from storage.
+    Without `objects` or `stage`, all of them are taken.
     """
     models = staged_models(source).where(IS_ACTIVE_PREMISE_MODEL)
     if objects is not None:
@@ -49,18 +63,17 @@ def premise_calcs(
         candidates = candidates.where(F.col("version_index") == version)
     order = "version_index DESC, calculated_at NULLS LAST, calc_id NULLS LAST"
     chosen = first_per_group(candidates, OBJECT_STAGE, order)
-    calcs = _by_calc(source, chosen.select(*OBJECT_STAGE, *CHOSEN))
-    return calcs if objects is None else calcs.pushed_down()
+    return chosen.select(*OBJECT_STAGE, *CHOSEN).where("calc_id IS NOT NULL")
 
 
-def volume_calcs(source: Warehouse) -> Lookup:
+def volume_choice(source: Warehouse) -> DataFrame:
     """Per name of a configured volume model, the latest calculation of its highest version."""
     models = active_models(source).where("model_type = 'volumes'")
     candidates = _with_versions_and_calcs(source, models, "volumes")
     order = "version_index DESC, model_version_id, calculated_at DESC NULLS LAST, calc_id"
     chosen = first_per_group(candidates, ["model_name"], order)
     described = ("model_name", "construction_object_id", "object_name", "stage")
-    return _by_calc(source, chosen.select(*described, *CHOSEN))
+    return chosen.select(*described, *CHOSEN).where("calc_id IS NOT NULL")
 
 
 def with_owners(calcs: Lookup, report: DataFrame) -> DataFrame:
@@ -76,7 +89,3 @@ def _with_versions_and_calcs(source: Warehouse, models: DataFrame, calc_type: st
         .selectExpr("model_version_id", "calc_id", "created_at AS calculated_at")
     )
     return models.join(versions, "model_id").join(calcs, "model_version_id", "left")
-
-
-def _by_calc(source: Warehouse, chosen: DataFrame) -> Lookup:
-    return Lookup(chosen.where("calc_id IS NOT NULL"), ("calc_id",), source.is_small("bim_models"))

@@ -21,12 +21,12 @@ def current_premise_calcs(
     spark: SparkSession, source: Source, *, version: int = current.LATEST
 ) -> DataFrame:
     """The premise calculation that reports read for each object and stage."""
-    return current.premise_calcs(open_source(spark, source), version=version).rows
+    return current.premise_choice(open_source(spark, source), version=version)
 
 
 def current_volume_calcs(spark: SparkSession, source: Source) -> DataFrame:
     """The calculation that reports read for each configured volume model."""
-    return current.volume_calcs(open_source(spark, source)).rows
+    return current.volume_choice(open_source(spark, source))
 
 
 def version_snapshots(spark: SparkSession, source: Source) -> DataFrame:

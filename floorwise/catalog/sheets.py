@@ -1,10 +1,9 @@
 """The two hand-kept sheets that say what to report, and checks of what people typed into them."""
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from floorwise.catalog.models import IS_ACTIVE_VOLUME_MODEL, OBJECT_STAGE, staged_models
-from floorwise.errors import SourceError
 from floorwise.functions import named
 from floorwise.functions.text import trimmed_pieces
 from floorwise.operators.lookup import Lookup
@@ -16,8 +15,6 @@ COUNT_TITLE = "Количество"
 MORPHOTYPE_TITLE = "Морфотип секции"
 FLOOR_TYPE_TITLE = "Тип этажа"
 
-MAX_STRUCTURE_ROWS = 10_000
-
 
 def structure_rows(source: Warehouse) -> DataFrame:
     """The structure sheet with its lists split into `sum_titles` and `group_titles`."""
@@ -32,20 +29,11 @@ def structure_rows(source: Warehouse) -> DataFrame:
     )
 
 
-def as_settings(rows: DataFrame) -> list[Row]:
-    """Rows of the structure sheet in sheet order, fetched because they shape the plans."""
-    fetched = rows.take(MAX_STRUCTURE_ROWS + 1)
-    if len(fetched) > MAX_STRUCTURE_ROWS:
-        raise SourceError(f"the structure sheet has more than {MAX_STRUCTURE_ROWS} rows")
-    return sorted(fetched, key=lambda row: row.row_no)
-
-
-def structure_measures(source: Warehouse) -> dict[str, str]:
-    """The configured structure types, each with the first title that its first row sums."""
-    measures: dict[str, str] = {}
-    for row in as_settings(structure_rows(source).where("is_complete")):
-        measures.setdefault(row.sk_name, row.sum_titles[0])
-    return measures
+def structure_measures(source: Warehouse) -> Lookup:
+    """By `sk_name`, the configured types, each with the first title that its first row sums."""
+    first = named(measure="min_by(sum_titles[0], row_no)")
+    rows = structure_rows(source).where("is_complete").groupBy("sk_name").agg(*first)
+    return Lookup(rows, ("sk_name",), source.is_small("structure_sheet"))
 
 
 def checked_structure_rows(source: Warehouse) -> DataFrame:

@@ -1,7 +1,5 @@
 """A stored register of every lot that a model has ever had."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
 from floorwise.functions import named
@@ -54,10 +52,11 @@ class LotRegister:
     def not_yet_loaded(self, snapshots: Lookup) -> Lookup:
         """Those of the `snapshots` that no finished load has brought."""
         loaded = self._table.read().where("loaded IS NOT NULL").select("loaded.model_version_id")
-        return replace(snapshots, rows=snapshots.rows.join(loaded, "model_version_id", "left_anti"))
+        return snapshots.with_rows(snapshots.rows.join(loaded, "model_version_id", "left_anti"))
 
     def load(self, source: Warehouse, snapshots: Lookup) -> None:
         """Merge premise `snapshots` in; only their values and their models' rows are touched."""
+        snapshots = source.choice(snapshots.rows)
         models = Lookup(snapshots.rows.select("model_id"), MODEL, snapshots.is_small)
         stored = models.restrict(self._table.read(), "premise_no")
         versions = (
@@ -72,7 +71,7 @@ class LotRegister:
             .agg(*named(first_version="min(first_version)", latest="max(latest)"))
         )
         newest = versions.groupBy("model_id").agg(*named(newest="max(loaded)"))
-        compared = replace(models, rows=newest).attach(lots)
+        compared = models.with_rows(newest).attach(lots)
         marked = compared.select(*lots.columns, *named(is_removed="latest.version < newest"))
         self._table.upsert(versions.unionByName(marked, allowMissingColumns=True))
 

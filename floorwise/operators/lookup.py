@@ -1,23 +1,26 @@
 """Joining many fact rows to a table that describes their keys."""
 
-from collections.abc import Callable
+import logging
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floorwise.functions import quoted
 from floorwise.session import materialize
 
-# A power of two, as the salt is the low bits of a hash.
-SALTS = 16
+log = logging.getLogger(__name__)
+
+MIN_SALTS = 16
 
 # Spark's optimizer can take time exponential in the number of columns that a join key is made of.
 SALTED_COLUMNS = 3
 
-# A lookup is broadcast if it has at most this many rows, or is drawn from files of this size.
-BROADCAST_ROWS = 400_000
+# A lookup is broadcast if it is drawn from files of at most `BROADCAST_BYTES`, or if it was
+# measured to have at most so many rows and so many bytes when written out as text.
 BROADCAST_BYTES = 16 * 1024 * 1024
+BROADCAST_ROWS = 400_000
+BROADCAST_TEXT_BYTES = 128 * 1024 * 1024
 
 # The most keys that are written out as a filter for storage to apply.
 LISTED_KEYS = 1_000
@@ -28,7 +31,7 @@ class Lookup:
     """Rows to look up by `key`, and whether a size check allows broadcasting them.
 
     A small lookup is broadcast and the facts don't move. Otherwise both sides are shuffled on the
-    key and a salt, which spreads a hot key over `SALTS` tasks. The salt also keeps later steps
+    key and a salt, which spreads a hot key over many tasks. The salt also keeps later steps
     from inheriting a partitioning by the bare key, which would put a whole calculation into one
     task and stop adaptive execution from splitting the join further.
     """
@@ -48,17 +51,23 @@ class Lookup:
         """The lookup computed once, so that all its uses see the same rows."""
         return replace(self, rows=materialize(self.rows))
 
-    def pushed_down(self) -> "Lookup":
-        """The lookup computed once and, if it has few keys, with those listed as a `key_filter`.
+    def with_rows(self, rows: DataFrame) -> "Lookup":
+        """The lookup with other rows, which must be no more than it has."""
+        return Lookup(rows, self.key, self.is_small)
+
+    @classmethod
+    def pushed_down(cls, rows: DataFrame, key: str) -> "Lookup":
+        """A `measured` lookup of narrow rows which, if it has few keys, lists them as `key_filter`.
 
-        A join reads all facts, whereas a filter lets Parquet skip row groups and a database use
-        its index.
+        A filter lets Parquet skip row groups and a database use its index. With more keys the facts
+        are read whole, and `restrict` drops the unwanted ones by a join straight after the scan.
         """
-        fixed, column = self.materialized(), self.key[0]
-        keys = [row[0] for row in fixed.rows.select(column).take(LISTED_KEYS + 1)]
-        if len(keys) > LISTED_KEYS:
-            return fixed
-        return replace(fixed, is_small=True, key_filter=F.col(column).isin(keys))
+        rows = materialize(rows)
+        keys = [row[0] for row in rows.select(key).coalesce(1).take(LISTED_KEYS + 1)]
+        if len(keys) <= LISTED_KEYS:
+            return cls(rows, (key,), True, F.col(key).isin(keys))
+        log.info("more than %d values of %s are wanted, too many to ask storage for", LISTED_KEYS, key)
+        return cls(rows, (key,), fits_broadcast(rows))
 
     def attach(
         self, facts: DataFrame, *columns: str, how: str = "inner", spread_by: str | None = None
@@ -75,27 +84,25 @@ class Lookup:
             return facts.join(F.broadcast(rows), list(self.key), how)
         leading = [quoted(name) for name in facts.columns if name not in self.key][:SALTED_COLUMNS]
         hashed = [spread_by] if spread_by else leading or self.key
-        salt = F.xxhash64(*hashed).bitwiseAND(SALTS - 1)
-        copies = rows.withColumn("_salt", F.expr(f"explode(sequence(0L, {SALTS - 1}L))"))
+        last_salt = salt_count(facts.sparkSession) - 1
+        salt = F.xxhash64(*hashed).bitwiseAND(last_salt)
+        copies = rows.withColumn("_salt", F.expr(f"explode(sequence(0L, {last_salt}L))"))
         return facts.withColumn("_salt", salt).join(copies, [*self.key, "_salt"], how).drop("_salt")
 
     def restrict(self, facts: DataFrame, spread_by: str | None = None) -> DataFrame:
         """The facts whose key is in the lookup."""
+        if self.key_filter is not None:
+            return facts.where(self.key_filter)
         return self.attach(facts, how="left_semi", spread_by=spread_by).select(*facts.columns)
 
-    def narrow(self, facts: DataFrame) -> DataFrame:
-        """`restrict` where that takes no shuffle; otherwise all facts, to be joined later."""
-        return self.restrict(facts) if self.is_small else facts
 
-    def aggregate(self, facts: DataFrame, by_key: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """`by_key` of the facts in the lookup, for an aggregation that keeps the keys apart.
-
-        A large lookup is joined to the result instead of the facts, so raw facts never shuffle.
-        """
-        result = by_key(self.narrow(facts))
-        return result if self.is_small else self.restrict(result)
+def salt_count(spark: SparkSession) -> int:
+    """A power of two so large that a key with a third of all rows overloads no core."""
+    cores = spark.sparkContext.defaultParallelism
+    return max(MIN_SALTS, 1 << (cores // 3).bit_length())
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether there are at most `BROADCAST_ROWS` rows."""
-    return rows.count() <= BROADCAST_ROWS
+    """Whether the rows are within `BROADCAST_ROWS` and `BROADCAST_TEXT_BYTES`."""
+    count, size = rows.selectExpr("count(*)", "sum(octet_length(to_json(struct(*))))").first()
+    return count <= BROADCAST_ROWS and (size or 0) <= BROADCAST_TEXT_BYTES

@@ -1,7 +1,7 @@
 """The premise extract: chosen calculations saved as CSV, to work on without the database."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,8 +48,7 @@ class PremiseExtract:
 
     def write(self, source: Warehouse, calcs: Lookup) -> None:
         write_csv(calcs.rows.select(*CALC_COLUMNS), (self.folder / "calcs").path)
-        saved = replace(calcs, rows=self._read("calcs", CALC_COLUMNS))
-        chosen = saved.attach(source.table("premise_values"), spread_by="element_id")
+        chosen = calcs.attach(source.table("premise_values"), spread_by="element_id")
         titles = entries(source, "param_id", "title")
         titled = titles.attach(chosen, how="left", spread_by="element_id")
         write_csv(titled.select(*VALUE_COLUMNS), (self.folder / "values").path)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from floorwise.catalog.current import LATEST, premise_calcs, with_owners
 from floorwise.errors import UsageError
 from floorwise.premises import queries
+from floorwise.premises.parts import PremiseValues
 from floorwise.reports import reports_in
 from floorwise.sources.warehouse import Source, open_source
 
@@ -27,5 +28,5 @@ def premise_report_job(
         raise UsageError(f"unknown report {report!r}; choose from {', '.join(PREMISE_REPORTS)}")
     source = open_source(spark, source)
     calcs = premise_calcs(source, objects, stage, version)
-    narrowed = source.replacing(premise_values=calcs.narrow(source.table("premise_values")))
+    narrowed = source.replacing(premise_values=PremiseValues.of(source, calcs).rows())
     return with_owners(calcs, PREMISE_REPORTS[report](spark, narrowed))

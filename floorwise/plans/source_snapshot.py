@@ -7,7 +7,7 @@ from floorwise.quality.audits import table_sizes
 from floorwise.session import run_concurrently, scratch_folder
 from floorwise.sinks.editions import Editions
 from floorwise.sinks.folder import Folder
-from floorwise.sources.schemas import DATABASE_TABLES
+from floorwise.sources.schemas import DATABASE_TABLES, VALUE_TABLES
 from floorwise.sources.warehouse import ParquetWarehouse, Source, Warehouse, open_source
 
 
@@ -32,9 +32,18 @@ def _copy(source: Warehouse, name: str, target: Folder) -> None:
         return
     table = source.verified_table(name)
     with editions.publish() as edition:
-        table.write.parquet(edition.folder.path, mode="append")
+        _clustered(table, name).write.parquet(edition.folder.path, mode="append")
         written = source.spark.read.schema(table.schema).parquet(edition.folder.path).count()
         expected = table.count()
         if written != expected:
             raise IncompleteCopyError(f"{name} has {expected} rows but its copy has {written}")
         edition.notes["rows"] = written
+
+
+def _clustered(table: DataFrame, name: str) -> DataFrame:
+    """Values sorted by calculation within each file, so that a report skips the pages of others.
+
+    Every task sorts what it has read, so nothing is shuffled and no task gets a whole calculation.
+    """
+    is_values = name in VALUE_TABLES.values()
+    return table.sortWithinPartitions("calc_id", "element_id") if is_values else table

@@ -1,6 +1,6 @@
 """The wide table of parts that all premise reports read."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -43,32 +43,28 @@ class PremiseValues:
         """The values of the chosen `calcs`, or of all calculations."""
         return cls(source, source.table("premise_values"), calcs)
 
-    def aggregate(self, by_calc: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """An aggregation of the value rows that keeps `calc_id`, for the chosen calculations."""
-        if self.calcs is None:
-            return by_calc(self.stored)
-        return self.calcs.aggregate(self.stored, by_calc)
-
     def rows(self) -> DataFrame:
-        """The value rows of the chosen calculations; prefer `aggregate`, which moves less."""
-        return self.stored if self.calcs is None else self.calcs.restrict(self.stored, "element_id")
+        """The value rows of the chosen calculations."""
+        return self._chosen(self.stored)
 
     def parts(self, *parameters: str) -> DataFrame:
-        types = _types_of(parameters)
-        return self.aggregate(lambda rows: self._pivot(rows.where(HAS_VALUE), types, "inner"))
+        return self._pivot(self.stored.where(HAS_VALUE), _types_of(parameters), "inner")
 
     def all_parts(self, *parameters: str) -> DataFrame:
         """Every part, even one without any of the `parameters`; by default all parameters."""
-        types = _types_of(parameters or tuple(TYPES))
-        return self.aggregate(lambda rows: self._pivot(rows, types, "left"))
+        return self._pivot(self.stored, _types_of(parameters or tuple(TYPES)), "left")
 
     def calc_ids(self) -> DataFrame:
-        return self.aggregate(lambda rows: rows.select("calc_id").distinct())
+        stored = self.stored.select("calc_id").distinct()
+        return stored if self.calcs is None else self.calcs.restrict(stored)
+
+    def _chosen(self, rows: DataFrame) -> DataFrame:
+        return rows if self.calcs is None else self.calcs.restrict(rows, "element_id")
 
     def _pivot(self, rows: DataFrame, types: dict[str, str], how: str) -> DataFrame:
         slot = slot_of("code", list(types)).alias("slot")
         slots = entries(self.source, "param_id", slot, where="slot > 0")
-        slotted = slots.attach(rows, how=how, spread_by="element_id")
+        slotted = self._chosen(slots.attach(rows, how=how, spread_by="element_id"))
         return typed_cells(first_cells(slotted, in_slots("slot", list(types)), "value_id"), types)
 
 

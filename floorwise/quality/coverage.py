@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from floorwise.catalog.current import premise_calcs
+from floorwise.catalog.current import premise_choice
 from floorwise.catalog.models import IS_ACTIVE_PREMISE_MODEL, OBJECT_STAGE, staged_models
 from floorwise.catalog.snapshots import snapshots
 from floorwise.functions import named
@@ -25,7 +25,7 @@ def premise_coverage(source: Warehouse) -> DataFrame:
         latest_version="max(version_index)",
         last_stored_version="max(version_index) FILTER (WHERE is_stored)",
     )
-    chosen = premise_calcs(source).rows.select(*OBJECT_STAGE, "calc_id")
+    chosen = premise_choice(source).select(*OBJECT_STAGE, "calc_id")
     filled = source.table("premise_values").selectExpr("calc_id", "true AS has_values").distinct()
     return (
         staged_models(source)

@@ -15,7 +15,7 @@ from floorwise.errors import UsageError
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# Settings that change speed and never results.
+# Settings that change speed and never results. Only `build_session` and `tune` apply them.
 TUNING = {
     # A parameter row compresses to about five bytes. With Spark's default split sizes one task
     # would sort tens of millions of rows, and a table of a million rows would not be split at all.

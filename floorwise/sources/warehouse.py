@@ -2,12 +2,12 @@
 
 import copy
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from floorwise.errors import SourceError, reading
-from floorwise.operators.lookup import BROADCAST_BYTES, fits_broadcast
-from floorwise.session import tune
+from floorwise.operators.lookup import BROADCAST_BYTES, Lookup, fits_broadcast
 from floorwise.sinks.editions import Editions
 from floorwise.sinks.folder import Folder
 from floorwise.sources.schemas import SCHEMAS, conform
@@ -26,7 +26,6 @@ class Warehouse:
         *,
         broadcast: bool = True,
     ):
-        tune(spark)
         self.spark = spark
         self._broadcast = broadcast
         self._given = {name: conform(frame, name) for name, frame in (tables or {}).items()}
@@ -51,6 +50,11 @@ class Warehouse:
             self._small[name] = self._broadcast and self._fits_broadcast(name)
         return self._small[name]
 
+    def choice(self, calcs: DataFrame) -> Lookup:
+        """Rows about chosen calculations, fixed and measured so that only their values are read."""
+        chosen = Lookup.pushed_down(calcs, "calc_id")
+        return chosen if self._broadcast else replace(chosen, is_small=False)
+
     def replacing(self, **tables: DataFrame) -> "Warehouse":
         """The same source with some tables, such as the sheets, supplied by the caller."""
         other = copy.copy(self)

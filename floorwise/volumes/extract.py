@@ -48,26 +48,23 @@ class StructuralExtract:
 
     source: Warehouse
     calcs: Lookup
-    measures: dict[str, str]
+    measures: Lookup
 
     @classmethod
     def of(cls, source: Warehouse) -> "StructuralExtract":
-        return cls(source, volume_calcs(source).materialized(), structure_measures(source))
+        return cls(source, volume_calcs(source), structure_measures(source))
 
     def where(self, condition: str) -> "StructuralExtract":
         """The extract of those calculations whose `MODEL_COLUMNS` meet an SQL condition."""
-        return replace(self, calcs=replace(self.calcs, rows=self.calcs.rows.where(condition)))
+        return replace(self, calcs=self.source.choice(self.calcs.rows.where(condition)))
 
     def values(self) -> DataFrame:
         """The elements' parameter rows with their titles, each stored row once.
 
         Copies are dropped before the join, where those of one row would all meet in one task.
         """
-        recognized = self.calcs.aggregate(
-            self._naming_rows(), lambda naming: naming.select(*ELEMENT).distinct()
-        )
-        stored_once = self.calcs.narrow(self._rows()).distinct()
-        rows = stored_once.join(recognized, list(ELEMENT), "left_semi")
+        recognized = self._naming_rows().select(*ELEMENT).distinct()
+        rows = self._rows().distinct().join(recognized, list(ELEMENT), "left_semi")
         return (
             entries(self.source, "param_id", "code", "title")
             .attach(rows, how="left", spread_by="element_id")
@@ -84,7 +81,7 @@ class StructuralExtract:
         """
         others = (code for code in codes if code != "sk_name")
         pivot = ElementPivot(("sk_name", *others), tuple(dict.fromkeys(titles)))
-        slotted = pivot.slotted(self.source, self.calcs.narrow(self._rows()))
+        slotted = pivot.slotted(self.source, self._rows())
         cells = pivot.cells(slotted.where(f"NOT {IS_RECOGNITION} OR code_slot = 1"))
         elements = pivot.typed(cells.where("sk_name.family_rank = 0"))
         texts = [pivot.column_of(title) for title in pivot.titles]
@@ -102,16 +99,17 @@ class StructuralExtract:
 
     def is_empty(self) -> bool:
         """Whether the sheets lead to no element at all, found out without pivoting."""
-        naming = self._naming_rows().select("calc_id")
-        return self.calcs.restrict(naming if self.calcs.is_small else naming.distinct()).isEmpty()
+        return self._naming_rows().isEmpty()
 
     def _rows(self) -> DataFrame:
-        """The rows of any calculation, less the recognition rows that name no configured type."""
-        names_a_type = F.col("param_value").isin(list(self.measures))
+        """The chosen calculations' rows, less the recognition rows that name no configured type."""
+        stored = self.source.table("volume_values").where(f"param_family IN {STRUCTURAL_FAMILIES}")
+        named_type = F.expr(f"if({IS_RECOGNITION}, param_value, NULL)")
+        rows = self.calcs.restrict(stored, "element_id").withColumn("sk_name", named_type)
         return (
-            self.source.table("volume_values")
-            .where(f"param_family IN {STRUCTURAL_FAMILIES}")
-            .where(~F.expr(IS_RECOGNITION) | names_a_type)
+            self.measures.attach(rows, how="left", spread_by="element_id")
+            .where(f"NOT {IS_RECOGNITION} OR measure IS NOT NULL")
+            .select(*stored.columns)
         )
 
     def _naming_rows(self) -> DataFrame:

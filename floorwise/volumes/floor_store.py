@@ -47,7 +47,7 @@ class FloorSumStore:
         changed = Lookup.measured(on_one_side.select(OBJECT).distinct(), (OBJECT,))
         if changed.rows.isEmpty():
             return False
-        calcs = replace(extract.calcs, rows=changed.restrict(extract.calcs.rows))
+        calcs = source.choice(changed.restrict(extract.calcs.rows))
         origins = changed.rows.join(current, OBJECT, "left")
         sums = floor_sums(replace(extract, calcs=calcs))
         self._table.upsert(origins.unionByName(sums, allowMissingColumns=True))

@@ -11,7 +11,6 @@ from floorwise.catalog.sheets import (
     COUNT_TITLE,
     FLOOR_TYPE_TITLE,
     MORPHOTYPE_TITLE,
-    as_settings,
     checked_structure_rows,
     structure_rows,
 )
@@ -35,9 +34,13 @@ BILL_KEY = ("row_no", "sk_name", "object_name", "stage")
 
 
 def usable_rules(source: Warehouse) -> list[Row]:
-    """The sound rows of the structure sheet, each with a `table_name`; the others are logged."""
+    """The sound rows of the structure sheet, each with a `table_name`; the others are logged.
+
+    They are fetched because each one decides the columns of a table of its own.
+    """
     table_name = f"concat({folder_name('sk_name')}, '-row', row_no)"
-    rules = as_settings(checked_structure_rows(source).withColumn("table_name", F.expr(table_name)))
+    checked = checked_structure_rows(source).withColumn("table_name", F.expr(table_name))
+    rules = sorted(checked.collect(), key=lambda rule: rule.row_no)
     for rule in rules:
         if rule.status == "incomplete":
             log.warning("skipping structure sheet row %d: a cell is blank", rule.row_no)

@@ -34,12 +34,13 @@ def floor_sums(extract: StructuralExtract) -> DataFrame:
     Elements without a known section or floor form groups of their own instead of being lost. They
     are summed before the directories are joined, so the joins see floors and not elements.
     """
-    types, titles = list(extract.measures), list(extract.measures.values())
-    measure_of = F.map_from_arrays(F.lit(types), F.lit(titles)).cast("map<string, string>")
+    used = extract.measures.rows.selectExpr("measure AS title")
+    stored = extract.source.table("dict_entries").join(used, "title", "left_semi")
+    titles = sorted({row.title for row in stored.select("title").collect()})
+    elements = extract.elements("section", "floor_label", titles=titles)
     amount = f"if(measure = '{COUNT_TITLE}', 1, {as_double('by_title[measure]')})"
     as_named = (
-        extract.elements("section", "floor_label", titles=titles)
-        .withColumn("measure", measure_of[F.col("sk_name")])
+        extract.measures.attach(elements, spread_by="element_id")
         .groupBy("sk_name", "measure", *FLOOR)
         .agg(*named(total=total(amount)))
     )

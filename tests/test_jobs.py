@@ -177,6 +177,9 @@ def test_a_snapshot_continues_after_a_stop_and_serves_as_a_source(spark, messy,
     copy = ParquetWarehouse(spark, folder)
     for name in DATABASE_TABLES:
         assert_matches_sql(copy.verified_table(name), messy, f"SELECT * FROM {name}")
+    for file in Path(current_output(spark, f"{folder}/volume_values")).glob("*.parquet"):
+        calcs = pq.read_table(file)["calc_id"].to_pylist()
+        assert calcs == sorted(calcs)
 
 
 def test_a_snapshot_refuses_missing_and_mistyped_columns(spark, tables):

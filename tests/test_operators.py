@@ -2,6 +2,7 @@
 
 from collections import Counter
 from random import Random
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from floorwise.operators.clipping import clipped_means
 from floorwise.operators.components import component_roots
-from floorwise.operators.lookup import Lookup
+from floorwise.operators.lookup import Lookup, fits_broadcast, salt_count
 from floorwise.operators.nulls import fill_blanks, null_counts
 from floorwise.operators.pairing import pair_off
 from floorwise.operators.quantiles import exact_quantiles
@@ -38,6 +39,17 @@ def test_lookups_agree_whether_broadcast_or_salted(spark, is_small):
     assert rows_of(lookup.restrict(facts, "number")) == rows[:50]
 
 
+@pytest.mark.parametrize(("cores", "salts"), [(8, 16), (400, 256), (8000, 4096)])
+def test_salts_grow_with_the_cluster(cores, salts):
+    assert salt_count(Mock(sparkContext=Mock(defaultParallelism=cores))) == salts
+
+
+def test_a_few_very_wide_rows_are_not_broadcast(spark):
+    rows = spark.range(200).selectExpr("id", "repeat('x', 1000000) AS remark")
+    assert not fits_broadcast(rows)
+    assert fits_broadcast(rows.select("id"))
+
+
 def test_a_large_lookup_spreads_a_hot_key_over_the_tasks(spark):
     facts = spark.range(4_000).selectExpr("'hot' AS key", "id")
     lookup = Lookup(frame_of(spark, [("hot", "a")], "key label"), ("key",), is_small=False)

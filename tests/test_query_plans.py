@@ -6,6 +6,9 @@ import pytest
 
 from floorwise import ParquetWarehouse
 from floorwise.cli import COMMANDS
+from floorwise.operators import lookup
+from tests.comparison import assert_same_rows
+from tests.plans import plan_text, recorded_plans, value_scans
 
 
 @pytest.fixture
@@ -53,15 +56,55 @@ def test_large_lookups_are_not_broadcast_and_no_task_gets_a_whole_calculation(pl
     assert not re.search(r"hashpartitioning\((calc_id|param_id)#\d+, \d+\)", plan)
 
 
-@pytest.mark.usefixtures("no_automatic_broadcast")
-@pytest.mark.parametrize("name", ["tep_sheet_job", "floor_sums"])
-def test_value_rows_never_shuffle_even_when_the_catalogue_is_large(plan_of, name, monkeypatch):
-    monkeypatch.setattr(ParquetWarehouse, "is_small", lambda _, table: table == "dict_entries")
-    shuffled = re.findall(r"\d\) Exchange\nInput .*", plan_of(name))
-    assert any("_salt" in columns for columns in shuffled)
-    assert not any("param_value" in columns for columns in shuffled)
+@pytest.fixture
+def large_catalogue(monkeypatch):
+    catalogue = ("bim_models", "model_versions", "calcs")
+    monkeypatch.setattr(ParquetWarehouse, "is_small", lambda _, table: table not in catalogue)
+
+
+@pytest.mark.usefixtures("no_automatic_broadcast", "large_catalogue")
+@pytest.mark.parametrize("name", ["model_lots", "floor_sums"])
+def test_value_rows_never_shuffle_even_when_the_catalogue_is_large(plan_of, name):
+    plan = plan_of(name)
+    assert re.search(r"PushedFilters: .*In\(calc_id", plan)
+    assert not any("param_value" in found for found in re.findall(r"\d\) Exchange\nInput .*", plan))
+
+
+@pytest.mark.usefixtures("no_automatic_broadcast", "large_catalogue")
+@pytest.mark.parametrize("broadcast_rows", [0, 1000])
+@pytest.mark.parametrize("name", ["model_lots", "floor_sums", "recognized_values"])
+def test_calculations_too_many_to_list_are_chosen_before_any_grouping(
+    spark, messy, monkeypatch, name, broadcast_rows
+):
+    expected = COMMANDS[name](spark, messy)
+    monkeypatch.setattr(lookup, "LISTED_KEYS", 1)
+    monkeypatch.setattr(lookup, "BROADCAST_ROWS", broadcast_rows)
+    found = COMMANDS[name](spark, messy)
+    above_first_scan = re.split(r"FileScan.*param_value", plan_text(found))[0]
+    below_grouping = re.split(r"Aggregate\(keys?=\[\w", above_first_scan)[-1]
+    assert re.search(r"Join \[calc_id.*LeftSemi", below_grouping)
+    assert_same_rows(found, expected)
 
 
 def test_the_calculations_of_named_objects_are_pushed_into_the_scan(plan_of):
     plan = plan_of("premise_lookup_job", objects=["o1", "o2", "o3"])
     assert re.search(r"PushedFilters: .*(In|EqualTo)\(calc_id", plan)
+
+
+@pytest.mark.usefixtures("large_catalogue")
+@pytest.mark.parametrize(
+    ("job", "kind"), [("update_lot_register", "premise"), ("refresh_standards", "volumes")]
+)
+def test_a_store_reads_only_the_values_of_a_new_upload(spark, tables, tmp_path, job, kind):
+    def upload(calc: str) -> str:
+        tables.current(calc, kind, owner=f"owner of {calc}")
+        tables.flat("Ж1", calc, part_area=1)
+        tables.element(calc, sk_name="Стена", volume=1)
+        return tables.write()
+
+    tables.add("structure_sheet", 1, "Стена", "Объем", "Этаж")
+    COMMANDS[job](spark, upload("first"), folder=str(tmp_path / "store"))
+    with recorded_plans() as plans:
+        COMMANDS[job](spark, upload("second"), folder=str(tmp_path / "store"))
+    scans = value_scans(plans)
+    assert scans and all("EqualTo(calc_id,second)" in scan for scan in scans)

@@ -56,6 +56,17 @@ def test_every_floor_weighs_the_same_and_unplaced_elements_stay_visible(spark, s
     ]
 
 
+def test_a_structure_sheet_may_be_of_any_length(spark, site):
+    for row_no in range(2, 10_002):
+        site.add("structure_sheet", row_no, f"Тип {row_no}", "Площадь; Объем", "Материал")
+    site.add("structure_sheet", 10_002, "Стена", "Площадь", "Материал")
+    wall(site, "o1", 3)
+    site.element("o1", sk_name="Тип 10001", area=7, volume=1)
+    found = queries.floor_sums(spark, site.write())
+    expected = [("Стена", "Объем", 3), ("Тип 10001", "Площадь", 7)]
+    assert rows_of(found, "sk_name", "measure", "total") == expected
+
+
 def test_the_inferred_extract_has_undeclared_parameters_too(spark, site):
     site.element("o1", "a", sk_name="Стена", volume=2, thickness=200, note="текст")
     site.element("o1", "b", sk_name="Стена", volume="NaN", thickness="200 мм")
