@@ -25,9 +25,13 @@ def with_title(
     return entries(source, key, F.expr(f"title AS {title}")).attach(frame, how=how)
 
 
+def titles_of(source: Warehouse, *kinds: str) -> list[str]:
+    """The distinct titles of the dictionary entries of some kinds, sorted."""
+    return sorted({entry.title for entry in source.dictionary() if entry.kind in kinds})
+
+
 def require_stage(source: Warehouse, stage: str) -> None:
     """Refuse a stage title that the dictionary lacks, which would just give an empty report."""
-    stages = source.table("dict_entries").where("kind = 'stage'")
-    titles = sorted(row.title for row in stages.select("title").collect())
+    titles = titles_of(source, "stage")
     if stage not in titles:
         raise UsageError(f"unknown stage {stage!r}; choose from {', '.join(titles)}")

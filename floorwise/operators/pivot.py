@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from floorwise.functions import named
+from floorwise.functions import named, quoted
 from floorwise.functions.numbers import read_as
 
 ELEMENT = ("calc_id", "element_id")
@@ -24,11 +24,12 @@ def in_slots(slot: str, names: Sequence[str]) -> dict[str, str]:
     return {name: f"{slot} = {position}" for position, name in enumerate(names, 1)}
 
 
-def first_cells(rows: DataFrame, cells: Mapping[str, str], order: str) -> DataFrame:
+def first_cells(rows: DataFrame, cells: Mapping[str, str], order: str, **figures: str) -> DataFrame:
     """Per element, the first non-null `param_value` among the rows that meet each condition.
 
     A cell is a struct of the `order` columns and the value. The smallest struct wins, so each task
     sends one row per element however often its values repeat, and results merge with `min`.
+    `figures` are further aggregates over the element's rows.
     """
     candidate = f"if(param_value IS NULL, NULL, struct({order}, param_value))"
     winners = {name: f"min(_cell) FILTER (WHERE {wanted})" for name, wanted in cells.items()}
@@ -36,11 +37,11 @@ def first_cells(rows: DataFrame, cells: Mapping[str, str], order: str) -> DataFr
     return (
         rows.withColumn("_cell", F.expr(candidate))
         .groupBy(*reversed(ELEMENT))
-        .agg(*named(**winners))
+        .agg(*named(**winners, **figures))
     )
 
 
-def typed_cells(elements: DataFrame, types: Mapping[str, str]) -> DataFrame:
+def typed_cells(elements: DataFrame, types: Mapping[str, str], *kept: str) -> DataFrame:
     """The values of `first_cells`, each read as its type; unreadable numbers are null."""
-    typed = (f"{read_as(f'{name}.param_value', kind)} AS {name}" for name, kind in types.items())
-    return elements.selectExpr(*ELEMENT, *typed)
+    typed = {name: read_as(f"{quoted(name)}.param_value", kind) for name, kind in types.items()}
+    return elements.select(*ELEMENT, *named(**typed), *kept)

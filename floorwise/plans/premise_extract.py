@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from floorwise.catalog.current import LATEST, premise_calcs, with_owners
 from floorwise.catalog.dictionary import entries
+from floorwise.errors import UsageError
 from floorwise.operators.lookup import BROADCAST_BYTES, Lookup
-from floorwise.premises.cells import check_repeated_cells
-from floorwise.premises.flats import special_flats
+from floorwise.premises.cells import checked_parts
+from floorwise.premises.flats import SPECIAL_FEATURES, SPECIAL_FLAT_PARAMETERS, special_flats
+from floorwise.premises.parameters import FLAGS
 from floorwise.premises.parts import PremiseValues
 from floorwise.sinks.csv import write_csv
 from floorwise.sinks.editions import output_editions
@@ -103,15 +105,18 @@ def special_flats_job(
     version: int = LATEST,
     folder: str | None = None,
     sale_rooms: int = 1,
+    features: Sequence[str] = SPECIAL_FEATURES,
     strict: bool = False,
 ) -> DataFrame:
-    """Find the flats with a terrace, a second level or another special feature.
+    """Find the flats with a terrace, a second level or another of the flags in `features`.
 
     It works from the premise extract in `folder`, saving it first if need be. Cells stored more
     than once are logged, or refused if `strict`.
     """
+    if not features or not set(features) <= set(FLAGS):
+        raise UsageError(f"choose one or more features from {', '.join(FLAGS)}")
     source = open_source(spark, source)
     extract = saved_extract(spark, source, folder, objects, stage, version)
     values = PremiseValues(source, extract.values())
-    check_repeated_cells(values, strict=strict)
-    return with_owners(extract.calcs(), special_flats(values, sale_rooms)).drop("calc_id")
+    parts = checked_parts(values, *SPECIAL_FLAT_PARAMETERS, *features, strict=strict)
+    return with_owners(extract.calcs(), special_flats(parts, sale_rooms, features)).drop("calc_id")

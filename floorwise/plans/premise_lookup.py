@@ -25,7 +25,8 @@ def premise_lookup_job(
 ) -> DataFrame:
     """Show `parameters` of the parts whose room number holds a match of the regex `pattern`.
 
-    An unknown parameter or a malformed pattern is refused before any values are read.
+    Any premise parameter in the dictionary can be shown by its code, undeclared ones as text. An
+    unknown parameter or a malformed pattern is refused before any values are read.
     """
     _check_pattern(spark, pattern)
     source = open_source(spark, source)

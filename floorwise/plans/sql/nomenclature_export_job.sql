@@ -17,7 +17,9 @@ WITH members AS (
     LEFT JOIN first_by_title USING (calc_id, element_id, title)
     GROUP BY row_no, calc_id, element_id
 )
-SELECT row_no, sk_name, object_name, stage, array_to_string(group_list, '|') AS group_values,
+SELECT row_no, sk_name, object_name, stage,
+       array_to_string([replace(replace(one, '\', '\\'), '|', '\|') FOR one IN group_list], '|')
+           AS group_values,
        title AS measure,
        sum(CASE WHEN title = 'Количество' THEN 1
                 WHEN title IN ('Этаж', 'Морфотип секции', 'Тип этажа') THEN 0

@@ -10,7 +10,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from floorwise.errors import UsageError
-from floorwise.operators.nulls import fill_blanks, null_counts
+from floorwise.operators.nulls import fill_blanks
 from floorwise.quality.extract_log import DETAILS, extract_log
 from floorwise.session import as_table, materialize
 from floorwise.sinks.csv import publish_csv
@@ -19,8 +19,8 @@ from floorwise.sources.csv import read_own_csv
 from floorwise.sources.sheets import Sheet, with_sheets
 from floorwise.sources.warehouse import Source, open_source
 from floorwise.volumes import nomenclature
-from floorwise.volumes.extract import EXTRACT_COLUMNS, StructuralExtract
-from floorwise.volumes.standards import PEERS, deviations, floor_sums, standards
+from floorwise.volumes.extract import StructuralExtract
+from floorwise.volumes.standards import PEERS, deviations, floor_sums, standards_by_peers
 
 log = logging.getLogger(__name__)
 
@@ -62,11 +62,12 @@ def nomenclature_export_job(
     """
     extract = _extract(spark, source, object_sheet, structure_sheet)
     rules = nomenclature.usable_rules(extract.source)
-    elements = as_table(extract.wide(nomenclature.stored_titles(rules)))
-    if elements.isEmpty():
+    elements = extract.wide(nomenclature.stored_titles(rules))
+    bill = nomenclature.bill_of_quantities(extract.source, elements, rules)
+    bill = as_table(bill, split_by=["row_no"])
+    if bill.isEmpty():
         log.warning(NOTHING_FOUND)
-    bill = materialize(nomenclature.bill_of_quantities(extract.source, elements, rules))
-    tables = {"null_counts": null_counts(elements.select(*EXTRACT_COLUMNS))}
+    tables = {"null_counts": nomenclature.extract_null_counts(bill)}
     tables |= {rule.table_name: nomenclature.table_of(bill, rule) for rule in rules}
     publish_csv(output_editions(spark, folder, "nomenclature"), tables)
     return nomenclature.as_long_rows(bill)
@@ -88,9 +89,10 @@ def standards_export_job(
     sums = materialize(floor_sums(extract))
     if sums.isEmpty():
         log.warning(NOTHING_FOUND)
-    compared = deviations(extract.source, sums)
+    by_peers = standards_by_peers(sums)
+    compared = deviations(extract.source, sums, by_peers)
     points = sums.select(*PEERS, "measure", "total")
-    tables = {"standards": standards(sums), "deviations": compared, "charts": points}
+    tables = {"standards": by_peers.rows, "deviations": compared, "charts": points}
     split_by = dict.fromkeys(tables, ["sk_name"]) | {"charts": ["sk_name", "morphotype"]}
     publish_csv(output_editions(spark, folder, "standards"), tables, split_by)
     return compared

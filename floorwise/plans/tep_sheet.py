@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from floorwise.catalog.current import LATEST, premise_calcs, with_owners
 from floorwise.catalog.dictionary import DESIGN_STAGE
 from floorwise.premises import tep
-from floorwise.premises.cells import check_repeated_cells
+from floorwise.premises.cells import checked_parts
 from floorwise.premises.parts import PremiseValues
 from floorwise.session import materialize
 from floorwise.sources.warehouse import Source, open_source
@@ -29,8 +29,8 @@ def tep_sheet_job(
     source = open_source(spark, source)
     calcs = premise_calcs(source, objects, stage, version)
     values = PremiseValues.of(source, calcs)
-    check_repeated_cells(values, strict=strict)
-    return with_owners(calcs, tep.sheet(values)).drop("calc_id")
+    parts = checked_parts(values, "section_no", *tep.WHOLE_SHEET.parameters, strict=strict)
+    return with_owners(calcs, tep.sheet(parts)).drop("calc_id")
 
 
 def object_tep_sheet(

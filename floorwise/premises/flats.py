@@ -20,6 +20,9 @@ FLAT = ("calc_id", "premise_no")
 # The features that let a flat be marketed as out of the ordinary.
 SPECIAL_FEATURES = ("has_roof_terrace", "has_ground_terrace", *LAYOUT_FLAGS)
 
+# What `special_flats` reads beside the features.
+SPECIAL_FLAT_PARAMETERS = ("destination", "sale_type", "premise_no", "sale_rooms")
+
 
 def flat_parts(premises: Premises, *parameters: str) -> DataFrame:
     """The parts of flats, with at least the wanted `parameters`."""

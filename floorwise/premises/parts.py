@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from floorwise.catalog.dictionary import entries
 from floorwise.errors import UsageError
+from floorwise.functions import quoted
 from floorwise.operators.lookup import Lookup
 from floorwise.operators.pivot import ELEMENT, first_cells, in_slots, slot_of, typed_cells
 from floorwise.premises.parameters import TYPES
@@ -48,11 +49,11 @@ class PremiseValues:
         return self._chosen(self.stored)
 
     def parts(self, *parameters: str) -> DataFrame:
-        return self._pivot(self.stored.where(HAS_VALUE), _types_of(parameters), "inner")
+        return self._pivot(self.stored.where(HAS_VALUE), parameters, "inner")
 
     def all_parts(self, *parameters: str) -> DataFrame:
         """Every part, even one without any of the `parameters`; by default all parameters."""
-        return self._pivot(self.stored, _types_of(parameters or tuple(TYPES)), "left")
+        return self._pivot(self.stored, parameters or tuple(TYPES), "left")
 
     def calc_ids(self) -> DataFrame:
         stored = self.stored.select("calc_id").distinct()
@@ -61,7 +62,8 @@ class PremiseValues:
     def _chosen(self, rows: DataFrame) -> DataFrame:
         return rows if self.calcs is None else self.calcs.restrict(rows, "element_id")
 
-    def _pivot(self, rows: DataFrame, types: dict[str, str], how: str) -> DataFrame:
+    def _pivot(self, rows: DataFrame, parameters: Sequence[str], how: str) -> DataFrame:
+        types = parameter_types(self.source, parameters)
         slot = slot_of("code", list(types)).alias("slot")
         slots = entries(self.source, "param_id", slot, where="slot > 0")
         slotted = self._chosen(slots.attach(rows, how=how, spread_by="element_id"))
@@ -75,7 +77,7 @@ class PartsTable:
     rows: DataFrame
 
     def parts(self, *parameters: str) -> DataFrame:
-        return self.rows.select(*ELEMENT, *_types_of(parameters))
+        return self.rows.select(*ELEMENT, *map(quoted, dict.fromkeys(parameters)))
 
     def calc_ids(self) -> DataFrame:
         return self.rows.select("calc_id").distinct()
@@ -86,8 +88,12 @@ def parts_of_every_calc(premises: Premises, *parameters: str) -> DataFrame:
     return premises.parts(*parameters).unionByName(premises.calc_ids(), allowMissingColumns=True)
 
 
-def _types_of(parameters: Sequence[str]) -> dict[str, str]:
-    unknown = [name for name in parameters if name not in TYPES]
+def parameter_types(source: Warehouse, parameters: Sequence[str]) -> dict[str, str]:
+    """The type of each parameter: the declared one, or text for any other in the dictionary."""
+    stored = (entry.code for entry in source.dictionary() if entry.kind == "premise")
+    known = dict.fromkeys(stored, "string") | TYPES
+    unknown = [name for name in parameters if name not in known]
     if unknown:
-        raise UsageError(f"unknown parameters {unknown}; choose from {', '.join(TYPES)}")
-    return {name: TYPES[name] for name in parameters}
+        raise UsageError(f"unknown parameters {unknown}; choose from {', '.join(sorted(known))}")
+    source.expect_codes(parameters)
+    return {name: known[name] for name in parameters}

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
@@ -96,13 +96,14 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def as_table(frame: DataFrame, path: str | None = None) -> DataFrame:
+def as_table(frame: DataFrame, path: str | None = None, split_by: Sequence[str] = ()) -> DataFrame:
     """Write `frame` as Parquet, by default into the shared folder, and read it back.
 
-    For a wide frame this beats `materialize`, because each later use reads only its own columns.
+    For a wide frame this beats `materialize`, because each later use reads only its own columns,
+    and only the folders of the `split_by` values that it asks for.
     """
     path = path or scratch_folder(frame.sparkSession, "table")
-    frame.write.parquet(path)
+    frame.write.partitionBy(*split_by).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

@@ -1,10 +1,11 @@
 """The set of source tables that every report reads from."""
 
 import copy
-from collections.abc import Mapping
+import logging
+from collections.abc import Iterable, Mapping
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from floorwise.errors import SourceError, reading
 from floorwise.operators.lookup import BROADCAST_BYTES, Lookup, fits_broadcast
@@ -12,6 +13,8 @@ from floorwise.sinks.editions import Editions
 from floorwise.sinks.folder import Folder
 from floorwise.sources.schemas import SCHEMAS, conform
 
+log = logging.getLogger(__name__)
+
 
 class Warehouse:
     """Source tables by name, given as DataFrames; subclasses read them from storage.
@@ -31,6 +34,7 @@ class Warehouse:
         self._given = {name: conform(frame, name) for name, frame in (tables or {}).items()}
         self._stored: dict[str, DataFrame] = {}
         self._small: dict[str, bool] = {}
+        self._dictionary: list[Row] | None = None
 
     def table(self, name: str) -> DataFrame:
         """The table with its declared columns."""
@@ -44,6 +48,22 @@ class Warehouse:
         """The table, after checking that storage really has its declared columns and types."""
         return self.table(name)
 
+    def dictionary(self) -> list[Row]:
+        """`kind`, `code` and `title` of the dictionary's entries, whose number is fixed."""
+        if self._dictionary is None:
+            self._dictionary = self.table("dict_entries").select("kind", "code", "title").collect()
+        return self._dictionary
+
+    def expect_codes(self, codes: Iterable[str]) -> None:
+        """Warn of parameters that a report reads but that no dictionary entry stands for."""
+        missing = sorted(set(codes) - {entry.code for entry in self.dictionary()})
+        if missing:
+            log.warning(
+                "the dictionary has no parameter coded %s, so it is null everywhere; if the "
+                "database titles it differently, name that title in the connection's `titles`",
+                ", ".join(missing),
+            )
+
     def is_small(self, name: str) -> bool:
         """Whether a lookup with at most one row per row of this table may be broadcast."""
         if name not in self._small:
@@ -60,6 +80,7 @@ class Warehouse:
         other = copy.copy(self)
         other._given = self._given | {name: conform(frame, name) for name, frame in tables.items()}
         other._small = {name: small for name, small in self._small.items() if name not in tables}
+        other._dictionary = None if "dict_entries" in tables else self._dictionary
         return other
 
     def _read(self, name: str) -> DataFrame:

@@ -47,6 +47,7 @@ class ElementPivot:
 
         With `every_element`, the rows of other known parameters stay to keep their elements.
         """
+        source.expect_codes(self.codes)
         code_slot = slot_of("code", self.codes).alias("code_slot")
         title_slot = slot_of("title", self.titles).alias("title_slot")
         wanted = "true" if every_element else "code_slot + title_slot > 0"

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from floorwise.catalog.dictionary import titles_of
 from floorwise.functions.numbers import read_as
 from floorwise.operators.inference import infer_types
 from floorwise.operators.pivot import ELEMENT
@@ -15,8 +16,7 @@ CONTEXT = (*ELEMENT, *MODEL_COLUMNS, "floor_title", "morphotype", "floor_type")
 
 def inferred_extract(extract: StructuralExtract) -> DataFrame:
     """Each element's model and floor, and a column per title in use, numeric if all values are."""
-    structural = extract.source.table("dict_entries").where(f"kind IN {STRUCTURAL_FAMILIES}")
-    titles = sorted({row.title for row in structural.select("title").collect()})
+    titles = titles_of(extract.source, *STRUCTURAL_FAMILIES)
     elements = materialize(extract.wide(titles).select(*CONTEXT, "by_title"))
     types = infer_types(elements.selectExpr("explode(by_title) AS (title, param_value)").dropna())
     texts = [F.col("by_title")[title].alias(f"text_{place}") for place, title in enumerate(types)]

@@ -19,6 +19,7 @@ from floorwise.functions.numbers import as_double, total
 from floorwise.functions.text import folder_name, or_not_filled
 from floorwise.operators.lookup import Lookup
 from floorwise.sources.warehouse import Warehouse
+from floorwise.volumes.extract import EXTRACT_COLUMNS
 
 log = logging.getLogger(__name__)
 
@@ -60,7 +61,9 @@ def bill_of_quantities(source: Warehouse, elements: DataFrame, rules: Sequence[R
     """One row per rule and group, with arrays of `group_values`, `measures` and their `totals`.
 
     `elements` is the wide extract with the `stored_titles` of the rules. The rules are joined to
-    it as data, so one aggregation serves them all however different their columns are.
+    it as data, so one aggregation serves them all however different their columns are. Each group
+    also counts its `elements` and their `nulls` by column. Types without a rule have groups with a
+    null `row_no` for that purpose alone.
     """
     wanted = structure_rows(source).where(F.col("row_no").isin([rule.row_no for rule in rules]))
     by_type = Lookup(
@@ -72,20 +75,47 @@ def bill_of_quantities(source: Warehouse, elements: DataFrame, rules: Sequence[R
     group_values = f"transform(group_titles, title -> {or_not_filled('by_title[title]')})"
     width = max((len(set(rule.sum_titles)) for rule in rules), default=1)
     totals = (total(as_double(f"by_title[get(measures, {place})]")) for place in range(width))
+    figures = named(
+        totals=f"slice(array({', '.join(totals)}), 1, size(measures))",
+        elements="count(*)",
+        nulls=f"array({', '.join(f'count(*) - count({name})' for name in EXTRACT_COLUMNS)})",
+    )
     with_derived = elements.withColumn("by_title", F.expr(f"map_concat(by_title, map({derived}))"))
     summed = (
-        by_type.attach(with_derived, spread_by="element_id")
+        by_type.attach(with_derived, how="left", spread_by="element_id")
         .groupBy(*BILL_KEY, "measures", *named(group_values=group_values))
-        .agg(*named(totals=f"slice(array({', '.join(totals)}), 1, size(measures))"))
+        .agg(*figures)
     )
     return releases_by_name(source).attach(summed, how="left")
 
 
+def extract_null_counts(bill: DataFrame) -> DataFrame:
+    """Per column of the extract behind the bill, its number of nulls and the number of rows."""
+    gaps = {name: f"nulls[{place}]" for place, name in enumerate(EXTRACT_COLUMNS)}
+    counts = {"row_count": "elements"} | gaps
+    # Every rule of a type has seen all its elements, so any one of them stands for the type.
+    by_type = (
+        bill.groupBy("sk_name", "row_no")
+        .agg(*named(**{name: f"sum({count})" for name, count in counts.items()}))
+        .drop("row_no")
+        .distinct()
+    )
+    return (
+        by_type.agg(*named(**{name: total(name) for name in counts}))
+        .unpivot("row_count", None, "column_name", "null_count")
+        .select("column_name", "null_count", "row_count")
+    )
+
+
 def as_long_rows(bill: DataFrame) -> DataFrame:
-    """The bill with one row per group and measure, the same columns for all rules."""
+    """The bill with one row per group and measure, the same columns for all rules.
+
+    A group's values are joined by `|`; a `|` or backslash within one gets a backslash before it.
+    """
+    escaped = r"transform(group_values, value -> regexp_replace(value, r'[|\\]', r'\\$0'))"
     return bill.selectExpr(
         *BILL_KEY,
-        "array_join(group_values, '|') AS group_values",
+        f"array_join({escaped}, '|') AS group_values",
         "inline(arrays_zip(measures, totals)) AS (measure, total)",
         "release_name",
     )

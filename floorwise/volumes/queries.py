@@ -56,7 +56,8 @@ def robust_standards(spark: SparkSession, source: Source) -> DataFrame:
 def worst_deviations(spark: SparkSession, source: Source, *, limit: int = 10) -> DataFrame:
     """For each structure type, the floors that are furthest from their standard."""
     source = open_source(spark, source)
-    compared = standards.deviations(source, materialize(floor_sums(spark, source)))
+    sums = materialize(floor_sums(spark, source))
+    compared = standards.deviations(source, sums, standards.standards_by_peers(sums))
     return standards.worst_deviations(compared, limit)
 
 

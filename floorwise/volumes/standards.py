@@ -56,15 +56,20 @@ def standards(sums: DataFrame) -> DataFrame:
     return sums.groupBy(*PEERS, "measure").agg(*named(floors="count(*)", standard="avg(total)"))
 
 
-def deviations(source: Warehouse, sums: DataFrame) -> DataFrame:
+def standards_by_peers(sums: DataFrame) -> Lookup:
+    """The `standards`, computed once, as a lookup."""
+    return Lookup.measured(standards(sums), PEERS)
+
+
+def deviations(source: Warehouse, sums: DataFrame, by_peers: Lookup) -> DataFrame:
     """The `floor_sums` with their standard, their distance from it in percent, and object name.
 
     The standard is aggregated and joined back, because a window would sort all typical floors of
-    the commonest type in one task. `sums` is read twice.
+    the commonest type in one task.
     """
     key = "construction_object_id"
     names = Lookup(object_names(source, key), (key,), source.is_small("object_sheet"))
-    compared = Lookup.measured(standards(sums), PEERS).attach(sums, "standard")
+    compared = by_peers.attach(sums, "standard")
     return names.attach(compared, how="left").select(
         "sk_name",
         key,

@@ -80,6 +80,21 @@ def test_a_lookup_shows_the_wanted_parameters_and_refuses_unknown_ones(spark, ho
         premise_lookup_job(spark, source, pattern="(Ж")
 
 
+def test_a_lookup_shows_any_stored_parameter_as_text(spark, house):
+    house.add("dict_entries", "height", "premise", "Высота, м.", "Высота, м.")
+    house.flat("Ж7", height="2.70")
+    options = {"version": 1, "pattern": "Ж7", "parameters": ["Высота, м."]}
+    assert premise_lookup_job(spark, house.write(), **options).first()["Высота, м."] == "2.70"
+
+
+def test_special_flats_by_the_callers_features(spark, house):
+    house.flat("Ж1.1.2", sale_rooms=1, has_balcony=1, has_three_sides=1)
+    found = special_flats_job(spark, house.write(), features=["has_three_sides", "has_balcony"])
+    assert rows_of(found, "premise_no", "features") == [("Ж1.1.2", "has_three_sides,has_balcony")]
+    with pytest.raises(UsageError, match="has_duplex"):
+        special_flats_job(spark, house.write(), features=["name"])
+
+
 def test_one_objects_sheet_has_a_column_per_section_and_a_total(spark, house):
     house.flat("Ж2.1.1", section_no="Секция 2.1", floor=3)
     sheet = object_tep_sheet(spark, house.write(), construction_object_id="o1")
@@ -139,6 +154,19 @@ def test_nomenclature_has_a_table_per_sound_row_and_a_rerun_replaces_them(
     assert "row 3: unknown title 'Уклон'" in caplog.text
 
 
+def test_nomenclature_keeps_groups_apart_and_counts_each_elements_gaps_once(spark, house, folder):
+    house.add("structure_sheet", 2, "Стена", "Количество", "Материал, Марка")
+    house.add("structure_sheet", 3, "Стена", "Объем", "Этаж")
+    house.add("structure_sheet", 4, "Свая", "Глубина", "Этаж")
+    house.element(sk_name="Стена", material="a|b", mark="c")
+    house.element(sk_name="Стена", material="a\\", mark="b|c")
+    house.element(sk_name="Свая")
+    found = structural.nomenclature_export_job(spark, house.write(), folder=folder)
+    assert rows_of(found.where("row_no = 2"), "group_values") == [(r"a\\|b\|c",), (r"a\|b|c",)]
+    gaps = csv_rows(Path(current_output(spark, folder)) / "null_counts")
+    assert {"column_name": "mark", "null_count": "3", "row_count": "5"} in gaps
+
+
 def test_standards_are_written_by_type_under_valid_paths(spark, house, folder):
     structural.standards_export_job(spark, house.write(), folder=folder)
     output = Path(current_output(spark, folder))

@@ -28,13 +28,29 @@ def no_automatic_broadcast(spark):
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
-@pytest.mark.parametrize("name", ["tep_sheet_job", "volumes_extract_job", "portfolio_month_end"])
-def test_values_are_scanned_once_without_python_or_all_pairs(plan_of, name):
+@pytest.mark.parametrize("name", ["volumes_extract_job", "portfolio_month_end"])
+def test_the_result_scans_values_once_without_python_or_all_pairs(plan_of, name):
     plan = plan_of(name)
-    assert len(re.findall(r"ReadSchema: .*param_value", plan)) == 1
+    assert len(value_scans([plan])) == 1
     assert not re.search("Python|Pandas|CartesianProduct|NestedLoop", plan)
 
 
+@pytest.mark.parametrize("name", ["tep_sheet_job", "nomenclature_export_job", "standards_export_job"])
+def test_a_whole_job_scans_values_once_without_python_or_all_pairs(spark, messy, name):
+    with recorded_plans() as plans:
+        COMMANDS[name](spark, messy).collect()
+    assert len(value_scans(plans)) == 1
+    assert not re.search("Python|Pandas|CartesianProduct|NestedLoop", "".join(plans))
+
+
+def test_each_nomenclature_table_reads_only_its_part_of_the_bill(spark, messy):
+    with recorded_plans() as plans:
+        rules = COMMANDS["nomenclature_export_job"](spark, messy).select("row_no").distinct()
+    parts_read = re.findall(r"PartitionFilters: .*row_no#\d+L = (\d+)", "".join(plans))
+    assert {str(row.row_no) for row in rules.collect()} <= set(parts_read)
+    assert len(parts_read) == len(set(parts_read)) > 1
+
+
 def test_a_report_on_parts_shuffles_elements_once_and_filters_in_the_scan(plan_of):
     plan = plan_of("saleable_parts")
     assert len(re.findall("hashpartitioning", plan)) == 1
