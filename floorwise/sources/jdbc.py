@@ -7,20 +7,24 @@ from uuid import UUID
 from pyspark.sql import DataFrame, SparkSession
 
 from floorwise.errors import reading
-from floorwise.sources.normalized import ELEMENT_ID, assemble
+from floorwise.sources.normalized import ELEMENT_ID, SECTION_ID, assemble
 from floorwise.sources.schemas import conform
 from floorwise.sources.warehouse import Warehouse
 
+# A table without a `value_id` is read in ranges of the first of these UUID columns that it has.
+SPLIT_BY = (ELEMENT_ID, "calc_id", "model_version_id", "model_id", "section_id", SECTION_ID)
+
 
 class JdbcWarehouse(Warehouse):
     """Tables of a database reached through JDBC.
 
     `options` go to Spark's JDBC reader and carry the caller's credentials. A `normalized` database
     has the layout of `sources.normalized` instead of the source tables themselves. `relations` maps
-    an expected table name to the database's own table, view or parenthesised query.
+    an expected table name to the database's own table, view or parenthesised query, and `titles`
+    maps its parameter titles to codes where they differ from those in `sources.titles`.
 
-    Tables of values are read over many `connections` at once, and Spark pushes filters and column
-    lists into the database.
+    Tables of values, catalogue and directories are read over many `connections` at once, and Spark
+    pushes filters and column lists into the database.
     """
 
     def __init__(
@@ -31,6 +35,7 @@ class JdbcWarehouse(Warehouse):
         *,
         normalized: bool = False,
         relations: Mapping[str, str] | None = None,
+        titles: Mapping[str, str] | None = None,
         connections: int = 32,
     ):
         super().__init__(spark)
@@ -38,11 +43,12 @@ class JdbcWarehouse(Warehouse):
         self._options = {"fetchsize": "10000", **(options or {})}
         self._normalized = normalized
         self._relations = dict(relations or {})
+        self._titles = dict(titles or {})
         self._connections = connections
 
     def _read(self, name: str) -> DataFrame:
         if self._normalized:
-            return assemble(name, self._relation)
+            return assemble(name, self._relation, self._titles)
         return conform(self._relation(name), name)
 
     def _relation(self, name: str) -> DataFrame:
@@ -52,8 +58,9 @@ class JdbcWarehouse(Warehouse):
             whole = self._load(relation)
             if "value_id" in whole.columns:
                 return self._load(relation, _ranges("value_id", self._id_borders(relation)))
-            if ELEMENT_ID in whole.columns:
-                return self._load(relation, _ranges(ELEMENT_ID, self._uuid_borders()))
+            for column in SPLIT_BY:
+                if column in whole.columns:
+                    return self._load(relation, _ranges(column, self._uuid_borders()))
             return whole
 
     def _id_borders(self, relation: str) -> list[str]:

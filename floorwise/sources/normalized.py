@@ -7,7 +7,8 @@ calculations are kept apart, and a model reaches its object and stage through a
 from collections.abc import Callable, Iterator, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from floorwise.errors import SourceError
 from floorwise.sources.schemas import SCHEMAS, STRUCTURAL_FAMILIES
@@ -19,14 +20,16 @@ ELEMENT_ID = "model_version_element_id"
 SECTION_ID = "construction_object_section_id"
 
 
-def assemble(table: str, read: Read) -> DataFrame:
+def assemble(table: str, read: Read, titles: Mapping[str, str]) -> DataFrame:
     """The source table `table`, from the database tables that `read` opens by name.
 
-    Declared columns that the database lacks are null.
+    Declared columns that the database lacks are null. `titles` gives the code of parameters whose
+    title is not the usual one.
     """
     if table not in PIECES:
         raise SourceError(f"the database has no {table}; supply it as a sheet")
-    return reduce(DataFrame.union, (piece.to(SCHEMAS[table]) for piece in PIECES[table](read)))
+    rows = reduce(DataFrame.union, (piece.to(SCHEMAS[table]) for piece in PIECES[table](read)))
+    return rows.withColumn("code", _code(titles, "code")) if table == "dict_entries" else rows
 
 
 def _dictionaries(read: Read) -> Iterator[DataFrame]:
@@ -44,10 +47,17 @@ def _entries(
     rows: DataFrame, kind: str, own_id: str, codes: Mapping[str, str] | None = None
 ) -> DataFrame:
     """One dictionary's entries; a title without a known code is its own code."""
-    known = " ".join(f"WHEN '{title}' THEN '{code}'" for title, code in (codes or {}).items())
-    code = f"CASE title {known} ELSE title END" if known else "title"
-    described = (f"{own_id} AS entry_id", f"'{kind}' AS kind", f"{code} AS code", "title")
-    return rows.selectExpr(*described, *(["is_parking"] if "is_parking" in rows.columns else []))
+    return rows.select(
+        F.col(own_id).alias("entry_id"),
+        F.lit(kind).alias("kind"),
+        _code(codes or {}, "title").alias("code"),
+        *(name for name in ("title", "is_parking") if name in rows.columns),
+    )
+
+
+def _code(codes: Mapping[str, str], otherwise: str) -> Column:
+    by_title = F.map_from_arrays(F.lit(list(codes)), F.lit(list(codes.values())))
+    return F.coalesce(by_title.cast("map<string, string>")[F.col("title")], otherwise)
 
 
 def _models(read: Read) -> Iterator[DataFrame]:
@@ -61,19 +71,24 @@ def _calcs(read: Read) -> Iterator[DataFrame]:
 
 
 def _premise_values(read: Read) -> Iterator[DataFrame]:
-    yield _values(read("calcp.calcs_j_param"), "param_id")
+    yield _values(read("calcp.calcs_j_param"), "param_id", "calcs_j_param_id")
 
 
 def _volume_values(read: Read) -> Iterator[DataFrame]:
     for family in STRUCTURAL_FAMILIES:
-        rows = _values(read(f"calc.calcs_j_param_{family}"), f"{family}_id")
+        table = f"calcs_j_param_{family}"
+        rows = _values(read(f"calc.{table}"), f"{family}_id", f"{table}_id")
         yield rows.selectExpr("*", f"'{family}' AS param_family")
 
 
-def _values(rows: DataFrame, parameter: str) -> DataFrame:
-    """Such a database records no order of values, so a hash decides among a cell's repeats."""
+def _values(rows: DataFrame, parameter: str, own_id: str) -> DataFrame:
+    """Such a database records no order of values, so a hash decides among a cell's repeats.
+
+    It is a hash of the row's own id. Only in a table without one are equal rows taken for copies.
+    """
+    identity = own_id if own_id in rows.columns else f"calc_id, {ELEMENT_ID}, value"
     return rows.selectExpr(
-        f"xxhash64(calc_id, {ELEMENT_ID}, {parameter}, value) AS value_id",
+        f"xxhash64({parameter}, {identity}) AS value_id",
         "calc_id",
         f"{ELEMENT_ID} AS element_id",
         f"{parameter} AS param_id",

@@ -1,7 +1,7 @@
 """The titles that modellers give parameters, and the code that reports know each by.
 
 They are needed only for a database whose dictionaries have no codes of their own. Where it
-titles a parameter differently, rename that in the query given for its dictionary in `relations`.
+titles a parameter differently, give that title and its code in the warehouse's `titles`.
 """
 
 PREMISE_CODES = {

@@ -4,10 +4,12 @@ from functools import reduce
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from floorwise import JdbcWarehouse, ParquetWarehouse
 from floorwise.errors import SourceError
 from floorwise.premises.parameters import TYPES as PREMISE_TYPES
+from floorwise.premises.parts import PremiseValues
 from floorwise.sources.schemas import DATABASE_TABLES, STRUCTURAL_FAMILIES
 from floorwise.volumes.elements import TYPES as STRUCTURAL_TYPES
 from tests.comparison import assert_same_rows
@@ -17,9 +19,9 @@ def dictionary(kind: str, columns: str) -> str:
     return f"(SELECT entry_id AS {columns} FROM dict_entries WHERE kind = '{kind}')"
 
 
-def values(parameter: str, rows: str) -> str:
-    element = "element_id AS model_version_element_id"
-    return f"(SELECT calc_id, {element}, param_id AS {parameter}, param_value AS value FROM {rows})"
+def values(parameter: str, rows: str, *more: str) -> str:
+    ids = ", ".join(["calc_id", "element_id AS model_version_element_id", *more])
+    return f"(SELECT {ids}, param_id AS {parameter}, param_value AS value FROM {rows})"
 
 
 LINK = "construction_object_id || stage_id AS model_stage_id"
@@ -50,7 +52,7 @@ NORMAL_FORM = {
     "bim.model_versions": "model_versions",
     "calcp.calcs": "(SELECT * EXCEPT (calc_type) FROM calcs WHERE calc_type = 'premise')",
     "calc.calcs": "(SELECT * EXCEPT (calc_type) FROM calcs WHERE calc_type = 'volumes')",
-    "calcp.calcs_j_param": values("param_id", "premise_values"),
+    "calcp.calcs_j_param": values("param_id", "premise_values", "value_id AS calcs_j_param_id"),
     **{
         f"calc.calcs_j_param_{family}": values(
             f"{family}_id", f"volume_values WHERE param_family = '{family}'"
@@ -75,10 +77,11 @@ def stored(spark, data_dir, monkeypatch):
     return source
 
 
-def test_values_read_over_several_connections_arrive_exactly_once(spark, stored):
-    read = JdbcWarehouse(spark, "jdbc:none", connections=3).table("volume_values")
+@pytest.mark.parametrize("table", ["volume_values", "calcs", "model_versions", "section_floors"])
+def test_rows_read_over_several_connections_arrive_exactly_once(spark, stored, table):
+    read = JdbcWarehouse(spark, "jdbc:none", connections=3).table(table)
     assert read.selectExpr("spark_partition_id()").distinct().count() == 3
-    assert_same_rows(read, stored.table("volume_values"))
+    assert_same_rows(read, stored.table(table))
 
 
 def test_the_tables_are_reassembled_from_normal_form(spark, stored):
@@ -93,6 +96,30 @@ def test_the_tables_are_reassembled_from_normal_form(spark, stored):
         source.table("object_sheet")
 
 
+def test_a_cell_stored_twice_with_one_value_keeps_two_ids(spark, stored):
+    once = stored.table("premise_values").limit(1)
+    twice = once.withColumn("value_id", F.explode(F.lit([1, 2])))
+    twice.createOrReplaceTempView("premise_values")
+    layout = {"normalized": True, "relations": NORMAL_FORM, "connections": 1}
+    read = JdbcWarehouse(spark, "jdbc:none", **layout).table("premise_values")
+    assert read.select("value_id").distinct().count() == 2
+
+
+def test_an_unusual_title_is_reported_until_the_caller_names_it(spark, stored, caplog):
+    retitled = "param_id, if(code = 'sale_type', 'Тип для \"продаж\"', title) AS title"
+    relations = NORMAL_FORM | {"prem.params": dictionary("premise", retitled)}
+
+    def sale_types(**options) -> int:
+        layout = {"normalized": True, "relations": relations, "connections": 1}
+        source = JdbcWarehouse(spark, "jdbc:none", **layout, **options)
+        return PremiseValues.of(source).parts("sale_type").count()
+
+    assert sale_types(titles={'Тип для "продаж"': "sale_type"}) > 0
+    assert "sale_type" not in caplog.text
+    assert sale_types() == 0
+    assert "no parameter coded sale_type" in caplog.text
+
+
 def test_an_unreachable_database_is_reported_plainly(spark):
     with pytest.raises(SourceError, match="cannot read calcs from the database"):
         JdbcWarehouse(spark, "jdbc:none").table("calcs")
