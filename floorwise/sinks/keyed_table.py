@@ -1,6 +1,7 @@
 """A Parquet table that takes upserts at the cost of the changed rows only."""
 
 from functools import reduce
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,13 +41,19 @@ class KeyedTable:
         """The table as of its last finished upsert; empty before the first."""
         return self._overlay(self._layers())
 
-    def upsert(self, rows: DataFrame) -> None:
+    def notes(self) -> dict[str, Any]:
+        """What the last finished upsert noted; nothing before the first."""
+        top = self._editions.current()
+        return top.notes if top else {}
+
+    def upsert(self, rows: DataFrame, **notes: Any) -> None:
+        """Store `rows`, and with them in the same atomic step the caller's `notes`."""
         below = self._layers()
-        lowest, *upper = layers = [*below, self._publish(rows, below)]
+        lowest, *upper = layers = [*below, self._publish(rows, below, notes)]
         if len(layers) > self._max_layers:
             # The lowest layer is rewritten only once the changes have grown as large as it is.
             kept = 1 if sum(map(self._size, upper)) < self._size(lowest) else 0
-            self._publish(self._overlay(layers[kept:]), below=layers[:kept])
+            self._publish(self._overlay(layers[kept:]), layers[:kept], notes)
 
     def _layers(self) -> list[int]:
         top = self._editions.current()
@@ -55,8 +62,8 @@ class KeyedTable:
     def _size(self, layer: int) -> int:
         return self._editions.folder_of(layer).size()
 
-    def _publish(self, rows: DataFrame, below: list[int]) -> int:
-        with self._editions.publish(below=below) as edition:
+    def _publish(self, rows: DataFrame, below: list[int], notes: dict[str, Any]) -> int:
+        with self._editions.publish(below=below, **notes) as edition:
             rows.write.parquet(edition.folder.path, mode="append")
         return edition.number
 

@@ -5,6 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from floorwise.functions import named
 from floorwise.functions.numbers import NOISELESS_DECIMALS, as_double, total
@@ -20,6 +21,13 @@ from floorwise.volumes.elements import ElementPivot
 SUMMED = ("volume", "area")
 PIVOT = ElementPivot(("sk_name", *SUMMED))
 
+# Beyond this many fragments, the newest ones are merged.
+MAX_FRAGMENTS = 8
+
+# A figure of a group is the sum of `units` times two to the power of `scale` over its rows.
+TERM = ("calc_id", "sk_name", "figure", "scale")
+SCHEMA = "calc_id string, sk_name string, figure string, scale int, units decimal(38, 0)"
+
 
 class ElementTotals(Monitor):
     """Elements, volume and area per calculation and structure type.
@@ -27,8 +35,8 @@ class ElementTotals(Monitor):
     A late row can rename an element or displace its volume, so rows cannot simply be added up.
     Each batch is stored as a *fragment*, one row per element with its best cells. What the batch's
     elements counted for before is then taken out of the totals, and what they count for now is put
-    in. The totals list the fragments that they include, so only those of the batch's calculations
-    are read, and a batch seen twice changes nothing.
+    in. The sums are exact, so a value that is taken out leaves no trace however large it was. The
+    totals note the fragments that they include, so a batch seen twice changes nothing.
     """
 
     def start(self, volume_values: DataFrame, source: Warehouse) -> StreamingQuery:
@@ -37,24 +45,50 @@ class ElementTotals(Monitor):
         return self._start(rows.writeStream.foreachBatch(lambda batch, _: self._absorb(batch)))
 
     def result(self) -> DataFrame:
-        return self._table.read().drop("fragments")
+        term = "double(units) * pow(2, scale)"
+        figures = named(
+            elements="bigint(sum(units) FILTER (WHERE figure = 'elements'))",
+            **{name: total(term, f"figure = '{name}'") for name in SUMMED},
+        )
+        totals = self._table.read().groupBy("calc_id", "sk_name").agg(*figures)
+        return totals.withColumns({name: F.round(name, NOISELESS_DECIMALS) for name in SUMMED})
 
     def _absorb(self, batch: DataFrame) -> None:
         cells = PIVOT.cells(batch)
-        with self._fragments.publish() as added:
-            cells.write.parquet(added.folder.path, mode="append")
-        reader = self.spark.read.schema(cells.schema)
-        arrived, stored = reader.parquet(added.folder.path), self._table.read()
-
-        known = arrived.select("calc_id").distinct().join(stored, "calc_id", "left")
-        touched = Lookup.measured(known.select("calc_id", "fragments").distinct(), ("calc_id",))
-        numbers = touched.rows.select(F.explode("fragments")).distinct().collect()
-        paths = [self._fragments.folder_of(number).path for (number,) in numbers]
-        earlier = reader.parquet(*paths) if paths else arrived.limit(0)
-
-        totals = _added_up(touched.restrict(stored).drop("fragments"), _changes(arrived, earlier))
-        listed = F.expr(f"array_append(coalesce(fragments, array()), {added.number:d}L)")
-        self._table.upsert(touched.attach(totals).withColumn("fragments", listed))
+        included = self._table.notes().get("fragments", [])
+        added = self._store(cells)
+        arrived = self._read([added], cells.schema)
+        touched = Lookup.pushed_down(arrived.select("calc_id").distinct(), "calc_id")
+        stored = self._read(included, cells.schema) if included else arrived.limit(0)
+        changes = _changes(arrived, touched.restrict(stored, "element_id"))
+        totals = _added_up(touched.restrict(self._table.read()), changes)
+        self._table.upsert(totals, fragments=self._compacted([*included, added], cells.schema))
+
+    def _compacted(self, numbers: list[int], schema: StructType) -> list[int]:
+        """The fragments, with the newest merged as far back as they are of comparable size.
+
+        A large fragment is rewritten only when half as much has arrived since, so the number of
+        fragments and of rewrites of a row both grow with the logarithm of the data at most.
+        """
+        if len(numbers) <= MAX_FRAGMENTS:
+            return numbers
+        sizes = [self._fragments.folder_of(number).size() for number in numbers]
+        for kept, size in enumerate(sizes):
+            if size <= 2 * sum(sizes[kept + 1 :]):
+                best = named(**{code: f"min({code})" for code in PIVOT.codes})
+                merged = self._read(numbers[kept:], schema).groupBy(*reversed(ELEMENT)).agg(*best)
+                return [*numbers[:kept], self._store(merged)]
+        return numbers
+
+    def _store(self, cells: DataFrame) -> int:
+        """Write a fragment, sorted so that a batch can skip the calculations it doesn't touch."""
+        with self._fragments.publish() as fragment:
+            cells.sortWithinPartitions("calc_id").write.parquet(fragment.folder.path, mode="append")
+        return fragment.number
+
+    def _read(self, numbers: list[int], schema: StructType) -> DataFrame:
+        paths = (self._fragments.folder_of(number).path for number in numbers)
+        return self.spark.read.schema(schema).parquet(*paths)
 
     @cached_property
     def _fragments(self) -> Editions:
@@ -62,11 +96,7 @@ class ElementTotals(Monitor):
 
     @cached_property
     def _table(self) -> KeyedTable:
-        schema = (
-            "calc_id string, sk_name string, elements bigint, volume double, area double, "
-            "fragments array<bigint>"
-        )
-        return KeyedTable(self.folder / "table", ("calc_id",), schema)
+        return KeyedTable(self.folder / "table", ("calc_id",), SCHEMA)
 
 
 def _changes(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
@@ -91,11 +121,18 @@ def _changes(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
 
 
 def _added_up(totals: DataFrame, changes: DataFrame) -> DataFrame:
-    """The new totals, rounded so that a value put in and taken out again leaves nothing behind."""
-    sums = {name: f"round({total(name)}, {NOISELESS_DECIMALS})" for name in SUMMED}
-    return (
-        totals.unionByName(changes)
-        .groupBy("calc_id", "sk_name")
-        .agg(*named(elements="sum(elements)", **sums))
-        .where("elements > 0")
+    """The new totals, without any rounding.
+
+    A double is a whole number of 53 bits times a power of two. Values of about the same magnitude
+    share one such `scale`, and their whole numbers, of 62 bits at most, are added as decimals.
+    """
+    figures = ", ".join(f"'{name}', double({name})" for name in ("elements", *SUMMED))
+    scale = "int(greatest(8 * floor(log2(abs(amount)) / 8) - 53, -1074))"
+    terms = (
+        changes.selectExpr("calc_id", "sk_name", f"explode(map({figures})) AS (figure, amount)")
+        .where("amount != 0")
+        .withColumn("scale", F.expr(scale))
+        .selectExpr(*TERM, "cast(bigint(amount / pow(2, scale)) AS decimal(38, 0)) AS units")
     )
+    added = totals.unionByName(terms).groupBy(*TERM).agg(*named(units="sum(units)"))
+    return added.where("units != 0")

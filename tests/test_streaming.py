@@ -2,6 +2,7 @@
 
 import inspect
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,12 +11,12 @@ from floorwise import ParquetWarehouse
 from floorwise.statements import statement
 from floorwise.streaming.calcs import CalcActivity, CalcDelays, LatestCalcs
 from floorwise.streaming.crm_check import CrmCheck
-from floorwise.streaming.element_totals import ElementTotals
+from floorwise.streaming.element_totals import MAX_FRAGMENTS, ElementTotals
 from floorwise.streaming.monitor import Monitor, arrivals
 from floorwise.streaming.validation import ValueValidation
 from tests.comparison import assert_matches_sql
 from tests.interruptions import stopped_before_finishing
-from tests.tables import rows_of
+from tests.tables import rows_of, write_rows
 
 STATEMENTS = {
     LatestCalcs: "latest_calcs",
@@ -85,6 +86,31 @@ def test_a_late_name_moves_an_element_out_of_the_unnamed_group(spark, tables, tm
     assert rows_of(feed.monitor.result()) == [untouched, ("v1", "Стена", 1, 2, 0)]
 
 
+@pytest.mark.parametrize("displaced", ["1e18", "-1.7e308", "5e-324"])
+def test_a_displaced_value_leaves_no_trace_in_the_totals(spark, tables, tmp_path, displaced):
+    tables.element("v1", "first", sk_name="Стена", area=0.1, volume=2.5)
+    tables.element("v1", "second", sk_name="Стена", volume=3.25)
+    tables.element("v1", "first", volume=displaced)
+    feed = Feed(spark, ElementTotals, tables.write(), tmp_path)
+    for half in (1, 0):
+        feed.deliver(half)
+        feed.run()
+    assert rows_of(feed.monitor.result()) == [("v1", "Стена", 2, 5.75, 0.1)]
+
+
+def test_a_long_running_total_reads_a_bounded_number_of_fragments(spark, tables, tmp_path):
+    for number in range(30):
+        tables.element("v1", f"wall {number % 10}", volume=number)
+    for number, row in enumerate(reversed(tables.rows["volume_values"])):
+        write_rows("volume_values", [row], tmp_path / "landing" / f"{number:02d}.parquet")
+    monitor = ElementTotals(spark, str(tmp_path / "monitor"), partitions=1)
+    stream = arrivals(spark, "volume_values", str(tmp_path / "landing"), files_per_batch=1)
+    with patch.object(monitor, "_read", wraps=monitor._read) as read:
+        monitor.start(stream, ParquetWarehouse(spark, tables.write())).awaitTermination()
+    assert max(len(call.args[0]) for call in read.call_args_list) == MAX_FRAGMENTS + 1
+    assert rows_of(monitor.result()) == [("v1", "Не заполнено", 10, 45, 0)]
+
+
 def test_rows_reach_either_table_unchanged(spark, tables, tmp_path):
     tables.calc("c1", None, "premise")
     tables.part("c1", floor="2.5", part_area=" 2.5 ", name="", unknown_parameter=None)
