@@ -1,41 +1,65 @@
 """Explaining area differences: has the sales system simply missed a redesign?"""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from floorwise.catalog.current import premise_calcs
 from floorwise.catalog.dictionary import DESIGN_STAGE
 from floorwise.catalog.snapshots import snapshots
 from floorwise.functions import named
-from floorwise.functions.numbers import rounded
+from floorwise.functions.numbers import difference, rounded
 from floorwise.operators.lookup import Lookup
 from floorwise.premises.parts import PremiseValues
-from floorwise.sales.lots import MATCH_COLUMNS, crm_lots, lots_by_calc, model_lots
-from floorwise.sales.reconciliation import reconcile
+from floorwise.sales.lots import MATCH_COLUMNS, PLACE, crm_lots, lots_by_calc
+from floorwise.sales.nearest import AREA, NearestAreas
+from floorwise.session import materialize
 from floorwise.sources.warehouse import Warehouse
 
 OBJECT = "construction_object_id"
 
 
 def outdated_areas(source: Warehouse) -> DataFrame:
-    """The matched lots whose areas differ, with the last model version that had the sales area.
+    """The sales rows whose area differs from their lot's, with the last version that had it.
 
-    Where there is such a `matching_version`, the sales figure is merely outdated. Where it is null,
-    the figure is in no stored version of the model and someone has to look into it.
+    A row's lot is the one in its place that has its number, or else the one of nearest area. Where
+    an earlier version is the `matching_version`, the sales figure is merely outdated. Where that is
+    null, the figure is in no stored version of the model and someone has to look into it.
     """
-    crm = crm_lots(source.table("crm_export"))
-    pairs = reconcile(crm, model_lots(source, *MATCH_COLUMNS), "inner")
     current = premise_calcs(source, stage=DESIGN_STAGE)
-    differing = (
-        Lookup(current.rows, (OBJECT,), current.is_small)
-        .attach(pairs.where("area_delta != 0"), "model_id", "version_index")
-        .select("*", *named(area=rounded("crm_area")))
-    )
+    models = current.rows.selectExpr(OBJECT, "model_id", "version_index AS current_index")
+    stored = snapshots(source, ["premise"]).rows.join(models, "model_id")
+    history = source.choice(stored.select("calc_id", OBJECT, "version_index", "current_index"))
+    lots = lots_by_calc(PremiseValues.of(source, history), *MATCH_COLUMNS)
+    lots = materialize(history.attach(lots, spread_by="model_no"))
     past = (
-        snapshots(source, ["premise"])
-        .attach(lots_by_calc(PremiseValues.of(source), "total_area"))
-        .groupBy("model_id", "model_no", *named(area=rounded("total_area")))
+        lots.where("version_index < current_index")
+        .groupBy(OBJECT, "model_no", *named(area=rounded("total_area")))
         .agg(*named(matching_version="max(version_index)"))
     )
-    return differing.join(past, ["model_id", "model_no", "area"], "left").select(
+    differing = (
+        _with_own_lots(crm_lots(source.table("crm_export")), current.restrict(lots, "model_no"))
+        .where(f"{difference('crm_area', 'model_area')} != 0")
+        .withColumn("area", F.expr(rounded("crm_area")))
+    )
+    by_object = Lookup(current.rows, (OBJECT,), current.is_small)
+    return by_object.attach(differing.join(past, [OBJECT, "model_no", "area"], "left")).select(
         OBJECT, "crm_no", "model_no", "crm_area", "model_area", "version_index", "matching_version"
     )
+
+
+def _with_own_lots(crm: DataFrame, model: DataFrame) -> DataFrame:
+    """Each sales row that has model lots in its place, beside the one that it is taken to mean."""
+    same_number = model.select(
+        F.struct(*PLACE).alias("place"), *named(crm_no="model_no", numbered_area=AREA)
+    )
+    placed = NearestAreas.of(model).attach(crm).where("matches > 0")
+    chosen = named(
+        model_no="if(numbered_area IS NULL, model_no, crm_no)",
+        crm_area=AREA,
+        model_area="coalesce(numbered_area, model_area)",
+    )
+    return (
+        Lookup.measured(same_number, ("place", "crm_no"))
+        .attach(placed.withColumn("place", F.struct(*PLACE)), how="left", spread_by="row_no")
+        .select(OBJECT, "crm_no", *chosen)
+    )

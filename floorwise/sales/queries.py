@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from floorwise.sales import lots
 from floorwise.sales.clusters import lot_clusters
 from floorwise.sales.outdated import outdated_areas
-from floorwise.sales.reconciliation import area_deltas, reconcile, summarize
-from floorwise.session import materialize
+from floorwise.sales.reconciliation import area_deltas, summarize
 from floorwise.sources.warehouse import Source, open_source
 
 
@@ -36,8 +35,7 @@ def crm_lot_clusters(spark: SparkSession, source: Source) -> DataFrame:
 def crm_reconciliation_summary(spark: SparkSession, source: Source) -> DataFrame:
     """How well the two systems agree for each object and kind of lot."""
     source = open_source(spark, source)
-    model = materialize(lots.model_lots(source, *lots.MATCH_COLUMNS))
-    return summarize(reconcile(crm_lots(spark, source), model))
+    return summarize(crm_lots(spark, source), lots.model_lots(source, *lots.MATCH_COLUMNS))
 
 
 def crm_outdated_areas(spark: SparkSession, source: Source) -> DataFrame:

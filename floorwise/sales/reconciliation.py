@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from floorwise.errors import UsageError
 from floorwise.functions import named
-from floorwise.functions.numbers import difference, rounded
+from floorwise.functions.numbers import difference, rounded, total
 from floorwise.sales.lots import PLACE
 
 # The statuses that each kind of join returns; the sales system is the left side.
@@ -59,18 +59,42 @@ def reconcile(crm: DataFrame, model: DataFrame, how: str = "outer") -> DataFrame
     return rows.select(*PLACE, "status", "crm_no", "model_no", *areas)
 
 
-def summarize(reconciled: DataFrame) -> DataFrame:
-    """The rows of `reconcile` counted per object and kind of lot, with the net area difference."""
-    is_matched = "status = 'matched'"
+def summarize(crm: DataFrame, model: DataFrame) -> DataFrame:
+    """Per object and kind of lot, how many lots agree, and the sales area less the models'.
+
+    Every lot counts once. Where a place has several lots, as many are `matched` as both sides
+    have. Of those, `renumbered` and `resized` are as many as find no equal number or area there.
+    """
+    area = "coalesce(total_area, 0)"
+    lots = crm.selectExpr(*PLACE, "crm_no AS number", f"{area} AS area", "true AS is_sold").union(
+        model.selectExpr(*PLACE, "model_no", area, "false")
+    )
+    traits = f"stack(3, 'place', '', 'number', number, 'area', string({rounded('area')}))"
+    sides = named(
+        sold="count_if(is_sold)",
+        modelled="count_if(NOT is_sold)",
+        surplus="sum(if(is_sold, area, -area))",
+    )
+
+    def summed(figure: str, trait: str = "place") -> str:
+        return total(figure, f"trait = '{trait}'")
+
+    shared = "least(sold, modelled)"
     figures = named(
-        matched=f"count_if({is_matched})",
-        renumbered=f"count_if({is_matched} AND crm_no IS DISTINCT FROM model_no)",
-        resized=f"count_if({is_matched} AND area_delta != 0)",
-        crm_only="count_if(status = 'crm_only')",
-        model_only="count_if(status = 'model_only')",
-        area_delta=rounded("sum(area_delta)"),
+        matched=summed(shared),
+        renumbered=f"{summed(shared)} - {summed(shared, 'number')}",
+        resized=f"{summed(shared)} - {summed(shared, 'area')}",
+        crm_only=summed(f"sold - {shared}"),
+        model_only=summed(f"modelled - {shared}"),
+        area_delta=rounded(summed("surplus")),
+    )
+    return (
+        lots.selectExpr("*", f"{traits} AS (trait, value)")
+        .groupBy(*PLACE, "trait", "value")
+        .agg(*sides)
+        .groupBy("construction_object_id", "lot_kind")
+        .agg(*figures)
     )
-    return reconciled.groupBy("construction_object_id", "lot_kind").agg(*figures)
 
 
 def area_deltas(crm: DataFrame, model: DataFrame) -> DataFrame:
@@ -80,41 +104,3 @@ def area_deltas(crm: DataFrame, model: DataFrame) -> DataFrame:
     return pairs.select(
         "crm.construction_object_id", "code", "crm_no", "model_no", "crm.lot_kind", *named(**deltas)
     )
-
-
-def area_ranges(model: DataFrame) -> DataFrame:
-    """Per place and distinct `model_area`, the range of areas to which it is the nearest.
-
-    The ranges of a place cover all numbers once. So a sales row finds its closest model lot in a
-    join that returns one row, with no pairs to aggregate, which a stream could not do.
-    """
-    place = f"PARTITION BY {', '.join(PLACE)}"
-    below, above = (
-        f"model_area / 2 + {neighbour}(model_area) OVER ({place} ORDER BY model_area) / 2"
-        for neighbour in ("lag", "lead")
-    )
-    ranges = named(matches=f"sum(count) OVER ({place})", range_from=below, range_to=above)
-    counted = model.groupBy(*PLACE, *named(model_area="coalesce(total_area, 0)")).count()
-    return counted.select(*PLACE, "model_area", *ranges)
-
-
-def verdicts(crm: DataFrame, ranges: DataFrame) -> DataFrame:
-    """For each sales row, which may come from a stream, how its place and area fit the models."""
-    area = "coalesce(total_area, 0)"
-    in_range = F.expr(f"({area} < range_from OR {area} >= range_to) IS NOT TRUE")
-    gap = f"if(matches IS NULL, NULL, abs({difference('total_area', 'model_area')}))"
-    verdict = """CASE WHEN matches = 0 THEN 'not_in_model'
-                      WHEN area_gap = 0 THEN 'ok'
-                      ELSE 'area_differs' END"""
-    return (
-        crm.alias("crm")
-        .join(ranges.alias("model"), same_place() & in_range, "left")
-        .select(
-            "crm.construction_object_id",
-            "row_no",
-            "code",
-            "crm_no",
-            *named(matches="coalesce(matches, 0)", area_gap=gap),
-        )
-        .withColumn("verdict", F.expr(verdict))
-    )

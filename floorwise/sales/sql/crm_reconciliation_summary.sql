@@ -1,10 +1,28 @@
--- uses: crm_reconciliation_job
+-- uses: placed_crm_lots, placed_model_lots
+WITH sold AS (
+    SELECT construction_object_id, lot_kind, place, crm_no AS number, coalesce(total_area, 0) AS area
+    FROM placed_crm_lots
+), modelled AS (
+    SELECT construction_object_id, lot_kind, place, model_no AS number, coalesce(total_area, 0) AS area
+    FROM placed_model_lots
+), facts AS (
+    SELECT 'sold' AS fact, * FROM sold
+    UNION ALL BY NAME SELECT 'modelled' AS fact, * REPLACE (-area AS area) FROM modelled
+    UNION ALL BY NAME SELECT 'same place' AS fact, * FROM (
+        SELECT * EXCLUDE (number, area) FROM sold
+        INTERSECT ALL SELECT * EXCLUDE (number, area) FROM modelled)
+    UNION ALL BY NAME SELECT 'same number' AS fact, * FROM (
+        SELECT * EXCLUDE (area) FROM sold INTERSECT ALL SELECT * EXCLUDE (area) FROM modelled)
+    UNION ALL BY NAME SELECT 'same area' AS fact, * EXCLUDE (size) FROM (
+        SELECT * EXCLUDE (number, area), round(area, 6) AS size FROM sold
+        INTERSECT ALL SELECT * EXCLUDE (number, area), round(area, 6) FROM modelled)
+)
 SELECT construction_object_id, lot_kind,
-       count(*) FILTER (status = 'matched') AS matched,
-       count(*) FILTER (status = 'matched' AND (crm_no IS NULL OR crm_no <> model_no)) AS renumbered,
-       count(*) FILTER (status = 'matched' AND area_delta <> 0) AS resized,
-       count(*) FILTER (status = 'crm_only') AS crm_only,
-       count(*) FILTER (status = 'model_only') AS model_only,
-       round(sum(area_delta), 6) AS area_delta
-FROM crm_reconciliation_job
+       count(*) FILTER (fact = 'same place') AS matched,
+       matched - count(*) FILTER (fact = 'same number') AS renumbered,
+       matched - count(*) FILTER (fact = 'same area') AS resized,
+       count(*) FILTER (fact = 'sold') - matched AS crm_only,
+       count(*) FILTER (fact = 'modelled') - matched AS model_only,
+       round(sum(area), 6) AS area_delta
+FROM facts
 GROUP BY construction_object_id, lot_kind

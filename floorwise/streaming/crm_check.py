@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from floorwise.sales.lots import MATCH_COLUMNS, crm_lots, model_lots
-from floorwise.sales.reconciliation import area_ranges, verdicts
-from floorwise.session import materialize
+from floorwise.sales.nearest import NearestAreas, verdicts
 from floorwise.sources.warehouse import Warehouse
 from floorwise.streaming.monitor import Monitor
 
@@ -15,8 +14,8 @@ class CrmCheck(Monitor):
 
     def start(self, crm_export: DataFrame, source: Warehouse) -> StreamingQuery:
         """`source` supplies the models, which are read once, as they are at the start."""
-        ranges = materialize(area_ranges(model_lots(source, *MATCH_COLUMNS)))
-        return self._start_appending(verdicts(crm_lots(crm_export).dropDuplicates(), ranges))
+        nearest = NearestAreas.of(model_lots(source, *MATCH_COLUMNS))
+        return self._start_appending(verdicts(crm_lots(crm_export).dropDuplicates(), nearest))
 
     def result(self) -> DataFrame:
         return self._appended(

@@ -1,10 +1,17 @@
 """The sales system compared with the models."""
 
+from collections import Counter, defaultdict
+
 import pytest
+from pyspark.sql import functions as F
 
 from floorwise.errors import UsageError
+from floorwise.operators import lookup
 from floorwise.plans.crm_reconciliation import crm_reconciliation_job
 from floorwise.sales import queries
+from floorwise.sales.lots import PLACE
+from floorwise.sales.nearest import NearestAreas
+from floorwise.session import temporary_setting
 from tests.tables import rows_of
 
 
@@ -68,3 +75,65 @@ def test_a_sales_area_from_an_earlier_version_is_recognised_as_outdated(spark, h
         sell(house, f"lot {index}", None, index, total_area=sold)
     found = queries.crm_outdated_areas(spark, house.write())
     assert rows_of(found, "crm_area", "matching_version") == [(50, 1), (51, None)]
+
+
+def test_agreeing_lots_that_share_a_place_count_once_and_need_no_explaining(spark, tables):
+    tables.current("c1", "premise")
+    for index in (1, 2, 3):
+        tables.flat(f"Ж1.2.{index}", section_int=1, full_area=10 * index)
+        sell(tables, f"lot {index}", f"Ж1.2.{index}", None, total_area=10 * index)
+    source = tables.write()
+    summary = queries.crm_reconciliation_summary(spark, source)
+    assert rows_of(summary) == [("o1", "Квартира", 3, 0, 0, 0, 0, 0)]
+    assert queries.crm_outdated_areas(spark, source).isEmpty()
+
+
+def test_the_summary_accounts_for_every_lot_and_area_once(spark, house):
+    sell(house, "entered twice", "Ж1.2.1", 1, total_area=50)
+    sell(house, "entered twice", "Ж1.2.1", 1, total_area=50)
+    sell(house, "renumbered", "Ж9", 2, total_area=50)
+    sell(house, "no number or area", None, 3)
+    (summary,) = queries.crm_reconciliation_summary(spark, house.write()).collect()
+    counts = {"matched": 3, "renumbered": 2, "resized": 1, "crm_only": 1, "model_only": 1}
+    assert summary.asDict().items() >= (counts | {"area_delta": 150 - 200}).items()
+
+
+def test_a_sales_row_is_held_against_the_lot_of_its_number_or_else_the_nearest(spark, tables):
+    tables.current("c1", "premise")
+    for index in (1, 2, 3):
+        tables.flat(f"Ж1.2.{index}", section_int=1, full_area=10 * index)
+    sell(tables, "numbered", "Ж1.2.1", None, total_area=30)
+    sell(tables, "halfway", None, None, total_area=25)
+    found = queries.crm_outdated_areas(spark, tables.write())
+    expected = [(25, "Ж1.2.3", None), (30, "Ж1.2.1", None)]
+    assert rows_of(found, "crm_area", "model_no", "matching_version") == expected
+
+
+def test_a_place_with_a_third_of_all_lots_is_spread_and_gives_the_nearest_areas(spark, monkeypatch):
+    def lots(area: str):
+        return spark.range(3000).selectExpr(
+            "'o1' AS construction_object_id",
+            "'Квартира' AS lot_kind",
+            *(f"int(if(id < 1000, NULL, id DIV 2)) AS {name}" for name in PLACE[2:]),
+            "id AS row_no",
+            f"double({area}) AS total_area",
+        )
+
+    model = lots("if(id % 2 = 0, 20 + id % 300 / 7, 200 + id % 90)").withColumn("model_no", F.lit(""))
+    areas = defaultdict(list)
+    for row in model.collect():
+        areas[row.flat_index].append(row.total_area)
+    monkeypatch.setattr(lookup, "BROADCAST_ROWS", 0)
+    with (
+        temporary_setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1),
+        temporary_setting(spark, "spark.sql.adaptive.enabled", "false"),
+    ):
+        nearest = NearestAreas.of(model)
+        sold = lots("if(id % 9 = 0, NULL, pow(id % 977, 2) / 200 - 5)")
+        found = nearest.attach(sold).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row.row_no for row in found) == list(range(3000))
+    for row in found:
+        gaps = [abs(area - (row.total_area or 0)) for area in areas[row.flat_index]]
+        assert (row.matches, abs(row.model_area - (row.total_area or 0))) == (len(gaps), min(gaps))
+    assert max(Counter(row.task for row in found).values()) < 1.3 * 3000 / 8
+    assert nearest.ranges.rows.groupBy("place", "band").count().agg(F.max("count")).first()[0] < 10
