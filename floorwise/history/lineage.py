@@ -1,6 +1,7 @@
 """Structural elements traced from snapshot to snapshot, although every version has new ids."""
 
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -35,16 +36,44 @@ BOTH_EXIST = "old IS NOT NULL AND new IS NOT NULL"
 SIMILAR_IN_SIZE = (
     f"{_size('new')} BETWEEN {_size('old')} / {MAX_GROWTH} AND {_size('old')} * {MAX_GROWTH}"
 )
+NOT_DISSIMILAR = f"{BOTH_EXIST} AND ({SIMILAR_IN_SIZE}) IS NOT FALSE"
 
-# What an old and a new element must share, and what must then hold, for them to be taken for the
-# same one. The most certain likeness comes first, and each works on what the earlier ones left.
-LIKENESSES = {
-    "untouched": (TRAITS, BOTH_EXIST),
-    "resized": ((*PRODUCT, *PLACE), BOTH_EXIST),
-    "respecified": ((*SIZE, *PLACE), SIMILAR_IN_SIZE),
-    "moved": ((*PRODUCT, *SIZE), SIMILAR_IN_SIZE),
-    "resized under a new mark": (("sk_name", "material", *PLACE), SIMILAR_IN_SIZE),
-}
+
+def _size_band(ratio: float, shift: float) -> str:
+    """Which band, `ratio` times as large at its top as at its bottom, an item's size falls in."""
+    return f"floor(log({ratio}, {_size('item')}) + {shift})"
+
+
+# Bands widen from pass to pass, so the nearest sizes pair first and one removed element cannot
+# shift the pairs of all larger ones. Their borders are shifted against each other; any two sizes
+# within `MAX_GROWTH` share a band in one of the last two passes.
+SIZE_BANDS = (
+    _size_band(1.04, 0),
+    _size_band(1.12, 0.5),
+    _size_band(1.4, 0.25),
+    _size_band(MAX_GROWTH**2, 0),
+    _size_band(MAX_GROWTH**2, 0.5),
+)
+
+
+class Likeness(NamedTuple):
+    """What an old and a new element must share, and what must then hold, to be the same one."""
+
+    traits: tuple[str, ...]
+    condition: str
+    band: str = "0"
+
+
+# The most certain likeness comes first, and each works on what the earlier ones left: untouched,
+# resized, given or deprived of a size, respecified, moved, and resized under a new mark.
+LIKENESSES = (
+    Likeness(TRAITS, BOTH_EXIST),
+    *(Likeness((*PRODUCT, *PLACE), SIMILAR_IN_SIZE, band) for band in SIZE_BANDS),
+    Likeness((*PRODUCT, *PLACE), NOT_DISSIMILAR),
+    Likeness((*SIZE, *PLACE), SIMILAR_IN_SIZE),
+    Likeness((*PRODUCT, *SIZE), SIMILAR_IN_SIZE),
+    *(Likeness(("sk_name", "material", *PLACE), SIMILAR_IN_SIZE, band) for band in SIZE_BANDS[2:]),
+)
 
 
 def element_lineage(
@@ -62,8 +91,8 @@ def element_lineage(
 
     waiting = on_both_sides(snapshots, items, "item.element_id").where("seq > 1")
     traced = []
-    for traits, condition in LIKENESSES.values():
-        pairs = materialize(_paired(waiting, traits, large))
+    for traits, condition, band in LIKENESSES:
+        pairs = materialize(_paired(waiting, traits, band, large))
         traced.append(pairs.where(condition))
         waiting = (
             pairs.where(f"({condition}) IS NOT TRUE")
@@ -74,8 +103,8 @@ def element_lineage(
     return _described(reduce(DataFrame.union, traced, waiting.select(*STEP, *sides)))
 
 
-def _paired(waiting: DataFrame, traits: tuple[str, ...], large_groups: bool) -> DataFrame:
-    likeness = f"struct({', '.join(f'item.{trait}' for trait in traits)})"
+def _paired(waiting: DataFrame, traits: tuple[str, ...], band: str, large_groups: bool) -> DataFrame:
+    likeness = f"struct({', '.join(f'item.{trait}' for trait in traits)}, {band} AS band)"
     alike = waiting.select(*STEP, "is_new", "item", *named(likeness=likeness))
     pairs = pair_off(alike, [*STEP, "likeness"], SIZE_CLASS, large_groups=large_groups)
     return pairs.drop("likeness")

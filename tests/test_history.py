@@ -3,6 +3,8 @@
 from dataclasses import replace
 from datetime import date
 
+import pytest
+
 from floorwise import ParquetWarehouse, current_output
 from floorwise.catalog.snapshots import snapshots
 from floorwise.history import lineage, queries
@@ -124,3 +126,29 @@ def test_lineage_of_large_snapshots_accounts_for_every_element_once(spark, messy
         JOIN e ON e.calc_id = s.calc_id
         WHERE step.seq > 1 AND step.model_type = 'volumes'"""
     assert_matches_sql(traced.selectExpr("model_id", "seq", sides).dropna(), messy, every_element)
+
+
+@pytest.mark.parametrize("large_snapshot", [1, 1000])
+def test_a_removal_or_insertion_among_look_alikes_shifts_no_pair(spark, tables, large_snapshot):
+    tables.model("m", "volumes")
+    sizes = {"Стена": ([2, 20], [20.5]), "Свая": ([10, 12, 14], [8.5, 10.1, 12.1, 14.1])}
+    sizes |= {"Балка": ([None], [3]), "Плита": ([1], [50])}
+    for index, calc in enumerate(("old", "new")):
+        tables.upload(calc, "m", index + 1)
+        for name, sides in sizes.items():
+            for volume in sides[index]:
+                tables.element(calc, sk_name=name, volume=volume)
+    source = ParquetWarehouse(spark, tables.write())
+    elements = all_elements(source, source.table("volume_values"))
+    traced = lineage.element_lineage(snapshots(source, ["volumes"]), elements, large_snapshot)
+    assert rows_of(traced, "change", "old_volume", "new_volume") == [
+        ("added", None, 8.5),
+        ("added", None, 50),
+        ("modified", None, 3),
+        ("modified", 10, 10.1),
+        ("modified", 12, 12.1),
+        ("modified", 14, 14.1),
+        ("modified", 20, 20.5),
+        ("removed", 1, None),
+        ("removed", 2, None),
+    ]
