@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from floorwise.catalog.current import premise_calcs
 from floorwise.catalog.dictionary import DESIGN_STAGE
 from floorwise.functions import named
-from floorwise.functions.numbers import as_double, as_int
+from floorwise.functions.numbers import as_int, read_as
 from floorwise.operators.picks import first_per_group
 from floorwise.premises.parts import Premises, PremiseValues
 from floorwise.premises.rules import (
@@ -17,13 +17,12 @@ from floorwise.premises.rules import (
     SALE_PARAMETERS,
     STORAGE,
 )
+from floorwise.sources.schemas import NUMERIC_CELLS
 from floorwise.sources.warehouse import Warehouse
 
 # Lots get renumbered, so the two systems are matched by where a lot is.
 PLACE = ("construction_object_id", "lot_kind", "section_int", "floor_no", "flat_index")
 
-AREAS = ("total_area", "area_no_balcony", "balcony_area", "loggia_area", "terrace_area")
-
 # What the sales system calls the lots of each destination.
 LOT_KINDS = {FLATS: "Квартира", STORAGE: "Кладовая", PARKING: "Паркинг", RETAIL: "Офис"}
 
@@ -53,15 +52,13 @@ MATCH_COLUMNS = (*PLACE[1:], "total_area")
 
 def crm_lots(export: DataFrame) -> DataFrame:
     """The export, which may be a stream, as typed lots; title and footer rows are dropped."""
-    whole_numbers = ("section_int", "floor_no", "flat_index", "rooms")
     return export.where("row_no != 0 AND code IS NOT NULL").selectExpr(
         "construction_object_id",
         "row_no",
         "code",
         "nullif(regexp_extract(lot_name, '(?s)-(.*)'), '') AS crm_no",
         "room_kind AS lot_kind",
-        *(f"{as_int(name)} AS {name}" for name in whole_numbers),
-        *(f"{as_double(name)} AS {name}" for name in AREAS),
+        *(f"{read_as(name, kind)} AS {name}" for name, kind in NUMERIC_CELLS["crm_export"].items()),
         "sale_type",
         "flat_type",
     )

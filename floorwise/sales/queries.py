@@ -6,6 +6,7 @@ from floorwise.sales import lots
 from floorwise.sales.clusters import lot_clusters
 from floorwise.sales.outdated import outdated_areas
 from floorwise.sales.reconciliation import area_deltas, summarize
+from floorwise.sources.schemas import LOT_AREAS
 from floorwise.sources.warehouse import Source, open_source
 
 
@@ -22,7 +23,7 @@ def model_lots(spark: SparkSession, source: Source) -> DataFrame:
 def crm_area_deltas(spark: SparkSession, source: Source) -> DataFrame:
     """All five area differences of the lots that both systems have."""
     source = open_source(spark, source)
-    model = lots.model_lots(source, *lots.MATCH_COLUMNS, *lots.AREAS)
+    model = lots.model_lots(source, *lots.MATCH_COLUMNS, *LOT_AREAS)
     return area_deltas(crm_lots(spark, source), model)
 
 

@@ -4,7 +4,7 @@ import uuid
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -33,9 +33,31 @@ def read_own_csv(spark: SparkSession, path: str, schema: StructType | str) -> Da
     )
 
 
-def read_export(spark: SparkSession, path: str) -> DataFrame:
-    """One export (a file, or a folder of files with one header) as text; empty cells are null."""
-    return spark.read.options(**DIALECT).csv(path, multiLine=True, enforceSchema=False)
+def read_export(spark: SparkSession, path: str, encoding: str = "utf-8") -> DataFrame:
+    """One export (a file, or a folder of files with one header) as text; empty cells are null.
+
+    `encoding` is UTF-8 or one with a byte for each character, such as Windows-1251. Spark knows
+    few of those, so the bytes are read as Latin-1 and translated.
+    """
+    reader = spark.read.options(**DIALECT, multiLine=True, enforceSchema=False)
+    if encoding.lower() in ("utf-8", "utf8"):
+        return reader.csv(path)
+    read, meant = upper_half("latin-1"), upper_half(encoding)
+    cells = reader.csv(path, encoding="ISO-8859-1")
+    recoded = (F.translate(quoted(name), read, meant) for name in cells.columns)
+    headings = (name.translate(str.maketrans(read, meant)) for name in cells.columns)
+    return cells.select(*map(Column.alias, recoded, headings))
+
+
+def upper_half(encoding: str) -> str:
+    """The characters that the bytes from 128 up stand for in a one-byte extension of ASCII."""
+    try:
+        characters = bytes(range(256)).decode(encoding, errors="replace")
+    except LookupError as error:
+        raise UsageError(f"unknown encoding {encoding!r}") from error
+    if len(characters) != 256 or characters[:128].encode() != bytes(range(128)):
+        raise UsageError(f"{encoding} is not supported; save the file as UTF-8")
+    return characters[128:]
 
 
 def stack_exports(

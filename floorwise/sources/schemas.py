@@ -87,6 +87,18 @@ SHEETS = {
     ),
 }
 
+LOT_AREAS = ("total_area", "area_no_balcony", "balcony_area", "loggia_area", "terrace_area")
+
+# The text cells of each sheet that hold numbers, and the type that they are read as.
+NUMERIC_CELLS = {
+    "structure_sheet": {},
+    "object_sheet": {},
+    "crm_export": {
+        **dict.fromkeys(("section_int", "floor_no", "flat_index", "rooms"), "int"),
+        **dict.fromkeys(LOT_AREAS, "double"),
+    },
+}
+
 SCHEMAS = DATABASE_TABLES | SHEETS
 
 # The table that holds the values of each type of model and calculation.

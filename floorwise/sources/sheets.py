@@ -1,11 +1,14 @@
 """The hand-kept sheets and the sales export, when they lie outside the source."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from floorwise.errors import reading
+from floorwise.errors import UsageError, reading
 from floorwise.functions import named, quoted
 from floorwise.sources.csv import read_export
-from floorwise.sources.schemas import conform
+from floorwise.sources.schemas import NUMERIC_CELLS, conform
 from floorwise.sources.warehouse import Warehouse
 
 Sheet = DataFrame | str | None
@@ -37,7 +40,23 @@ HEADINGS = {
 }
 
 
-def read_sheet(spark: SparkSession, name: str, path: str) -> DataFrame:
+@dataclass(frozen=True)
+class Locale:
+    """How a spreadsheet saved its CSV. A Russian one uses `Locale("windows-1251", ",")`."""
+
+    encoding: str = "utf-8"
+    decimal: str = "."
+
+    def __post_init__(self):
+        if self.decimal not in (".", ","):
+            raise UsageError(f"the decimal mark is a point or a comma, not {self.decimal!r}")
+
+    def with_point(self, text: str) -> str:
+        """The numeric cell `text` with a point for its decimal mark."""
+        return f"replace({text}, '{self.decimal}', '.')"
+
+
+def read_sheet(spark: SparkSession, name: str, path: str, encoding: str = "utf-8") -> DataFrame:
     """The sheet `name` from a Parquet path or, for any other ending, from semicolon CSV.
 
     CSV may be a file or a folder of files saved straight from a spreadsheet, with its `HEADINGS`.
@@ -48,13 +67,13 @@ def read_sheet(spark: SparkSession, name: str, path: str) -> DataFrame:
     with reading(name, path):
         if path.endswith(".parquet"):
             return conform(spark.read.parquet(path), name)
-        return conform(_completed(read_export(spark, path), name), name)
+        return conform(_completed(read_export(spark, path, encoding), name), name)
 
 
-def with_sheets(source: Warehouse, **sheets: Sheet) -> Warehouse:
+def with_sheets(source: Warehouse, locale: Locale = Locale(), **sheets: Sheet) -> Warehouse:
     """`source` with the sheets given as DataFrames or paths; None stands for the source's own.
 
-    Either way each named sheet is checked now, before a long job starts.
+    Either way each named sheet is checked now, before a long job starts. `locale` applies to paths.
     """
     given = {}
     for name, sheet in sheets.items():
@@ -63,7 +82,9 @@ def with_sheets(source: Warehouse, **sheets: Sheet) -> Warehouse:
         elif isinstance(sheet, DataFrame):
             given[name] = sheet
         else:
-            given[name] = read_sheet(source.spark, name, str(sheet))
+            cells = read_sheet(source.spark, name, str(sheet), locale.encoding)
+            numbers = {cell: F.expr(locale.with_point(cell)) for cell in NUMERIC_CELLS[name]}
+            given[name] = cells.withColumns(numbers)
     return source.replacing(**given)
 
 
