@@ -6,6 +6,7 @@ from floorwise.catalog.snapshots import snapshots
 from floorwise.history import lineage
 from floorwise.history.lots import area_periods, lot_changes
 from floorwise.history.quantities import quantity_trend
+from floorwise.history.rooms import change_log
 from floorwise.premises.parts import PremiseValues
 from floorwise.sources.warehouse import Source, open_source
 from floorwise.volumes.elements import all_elements, named_elements
@@ -23,6 +24,13 @@ def lot_area_history(spark: SparkSession, source: Source) -> DataFrame:
     return area_periods(snapshots(source, ["premise"]), PremiseValues.of(source))
 
 
+def premise_change_log(spark: SparkSession, source: Source) -> DataFrame:
+    """Room by room, every stored parameter that a version set, cleared or changed."""
+    source = open_source(spark, source)
+    stored = source.choice(snapshots(source, ["premise"]).rows)
+    return change_log(stored, PremiseValues.of(source, stored))
+
+
 def quantity_version_trend(spark: SparkSession, source: Source) -> DataFrame:
     """Elements and volume of each structure type in each stored version of a volume model."""
     source = open_source(spark, source)

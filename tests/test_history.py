@@ -152,3 +152,36 @@ def test_a_removal_or_insertion_among_look_alikes_shifts_no_pair(spark, tables,
         ("removed", 1, None),
         ("removed", 2, None),
     ]
+
+
+def test_the_change_log_compares_stored_text_room_by_room(spark, tables):
+    add_versions(tables, {"gone": 1}, {"new": 1})
+    tables.add("dict_entries", "height", "premise", "height", "Высота")
+    tables.part("c1", room_no="Ж1", floor="3", rooms=2, name="Холл", stranger=1)
+    tables.part("c2", room_no="Ж1", floor="3.0", rooms=None, name="Холл", stranger=2)
+    tables.part("c2", room_no="Ж1", name="stored later", height=2.7)
+    found = queries.premise_change_log(spark, tables.write())
+    assert rows_of(found, "room_no", "title", "change", "old_value", "new_value") == [
+        ("gone", None, "room_removed", None, None),
+        ("new", None, "room_added", None, None),
+        ("Ж1", "Title of floor", "changed", "3", "3.0"),
+        ("Ж1", "Title of rooms", "cleared", "2", None),
+        ("Ж1", "Высота", "set", None, "2.7"),
+    ]
+
+
+def test_the_quantity_trend_shows_a_vanished_type_once(spark, tables):
+    tables.model("m", "volumes")
+    for index, walls in enumerate(([2, 3], [4.5, None], []), 1):
+        tables.upload(f"v{index}", "m", index)
+        tables.element(f"v{index}", sk_name="Свая" if index == 1 else None, volume=7)
+        for volume in walls:
+            tables.element(f"v{index}", sk_name="Стена", volume=volume)
+    found = queries.quantity_version_trend(spark, tables.write())
+    assert rows_of(found, "sk_name", "seq", "elements", "volume", "volume_change") == [
+        ("Свая", 1, 1, 7, None),
+        ("Свая", 2, 0, 0, -7),
+        ("Стена", 1, 2, 5, None),
+        ("Стена", 2, 2, 4.5, -0.5),
+        ("Стена", 3, 0, 0, -4.5),
+    ]
