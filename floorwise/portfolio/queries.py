@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from floorwise.portfolio import intensity, totals
+from floorwise.portfolio.analogues import analogues
 from floorwise.sources.warehouse import Source, open_source
 
 
@@ -19,3 +20,8 @@ def portfolio_month_end(spark: SparkSession, source: Source) -> DataFrame:
 def material_intensity(spark: SparkSession, source: Source) -> DataFrame:
     """Structural volume by material per square metre of each object."""
     return intensity.material_intensity(open_source(spark, source))
+
+
+def analogue_objects(spark: SparkSession, source: Source, *, limit: int = 5) -> DataFrame:
+    """For each object, the others of its stage with the most similar area programme."""
+    return analogues(open_source(spark, source), limit)

@@ -89,6 +89,10 @@ BUDGET_LINES = (
     Line(16, "Area per parking space", _rounded_area_per_lot(IS_PARKING_SPACE)),
 )
 
+# The budget lines that make up an area programme: flats, retail, storage, common and technical
+# rooms, and parking spaces.
+PROGRAMME_LINES = (2, 3, 4, 9, 10, 14)
+
 LINE_PARAMETERS = (*SALE_PARAMETERS, "premise_no", "name", "floor", "part_area")
 
 
@@ -106,6 +110,13 @@ def cost_calculator(premises: Premises) -> DataFrame:
     return report_lines(parts, ["calc_id"], BUDGET_LINES, schema)
 
 
+def area_programmes(premises: Premises) -> DataFrame:
+    """Per calculation, the amounts of the `PROGRAMME_LINES` as the array `programme`."""
+    amounts = [line.figures[0] for line in BUDGET_LINES if line.number in PROGRAMME_LINES]
+    parts = parts_of_every_calc(premises, *SALE_PARAMETERS, "part_area")
+    return parts.groupBy("calc_id").agg(*named(programme=f"array({', '.join(amounts)})"))
+
+
 def sfa_gfa(premises: Premises) -> DataFrame:
     """Saleable (SFA) and gross (GFA) floor area of the house and of the car park.
 

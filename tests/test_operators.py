@@ -1,6 +1,6 @@
 """The general operators, against brute force."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from random import Random
 from unittest.mock import Mock
 
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from floorwise.operators.clipping import clipped_means
 from floorwise.operators.components import component_roots
 from floorwise.operators.lookup import Lookup, fits_broadcast, salt_count
+from floorwise.operators.neighbours import nearest_neighbours
 from floorwise.operators.nulls import fill_blanks, null_counts
 from floorwise.operators.pairing import pair_off
 from floorwise.operators.quantiles import exact_quantiles
@@ -152,3 +153,25 @@ def test_blanks_are_counted_and_filled_by_type(spark):
     rows = frame_of(spark, [("", 1.5, True), (None, None, None)], "text number flag")
     assert rows_of(fill_blanks(rows)) == [("", 1.5, True), ("Не заполнено", 0, None)]
     assert rows_of(null_counts(rows)) == [("flag", 1, 2), ("number", 1, 2), ("text", 1, 2)]
+
+
+def test_nearest_neighbours_match_a_comparison_of_all_pairs(spark):
+    random = np.random.default_rng(1)
+    groups = {
+        "spread": np.r_[random.lognormal(0, 2, (400, 3)), np.zeros((200, 3))],
+        "grid": random.integers(0, 4, (150, 3)).astype(float),
+        "few": random.normal(size=(3, 3)),
+        "alone": np.ones((1, 3)),
+    }
+    rows = [(name, str(n), list(point)) for name in groups for n, point in enumerate(groups[name])]
+    found = defaultdict(list)
+    neighbours = nearest_neighbours(frame_of(spark, rows, "group id point"), 5, cell_size=8)
+    for row in neighbours.orderBy("rank_no").collect():
+        found[row.group, int(row.id)].append((int(row.neighbour), row.distance))
+    for name, points in groups.items():
+        for number, point in enumerate(points):
+            apart = np.linalg.norm(points - point, axis=1)
+            chosen = dict(found[name, number])
+            assert number not in chosen
+            assert list(chosen.values()) == pytest.approx(sorted(apart)[1:6])
+            assert list(chosen.values()) == pytest.approx(apart[list(chosen)])
