@@ -43,7 +43,7 @@ def floor_directory(source: Warehouse) -> DataFrame:
 
 
 def locate(source: Warehouse, frame: DataFrame, spread_by: str | None = None) -> DataFrame:
-    """Add section and floor types to rows with an object, a `section` and a `floor_title`.
+    """Add section and floor ids and types to rows with an object, a `section` and a `floor_title`.
 
     Where a directory repeats a title the smallest id wins, so rows never multiply. Rows that the
     directories don't know stay, with nulls.
@@ -55,7 +55,7 @@ def locate(source: Warehouse, frame: DataFrame, spread_by: str | None = None) ->
     for directory, key, own_id, table in steps:
         by_title = Lookup(first_per_group(directory, key, own_id), key, source.is_small(table))
         frame = by_title.attach(frame, how="left", spread_by=spread_by)
-    return frame.drop("section_id", "floor_id")
+    return frame
 
 
 def releases_by_object(source: Warehouse) -> Lookup:

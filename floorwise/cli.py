@@ -5,7 +5,7 @@ import inspect
 import json
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +21,7 @@ from floorwise.plans.premise_extract import premise_extract_job, special_flats_j
 from floorwise.plans.premise_lookup import premise_lookup_job
 from floorwise.plans.premise_report import premise_report_job
 from floorwise.plans.report_pack import premise_report_pack
+from floorwise.plans.sheet_import import import_sheets
 from floorwise.plans.source_snapshot import source_snapshot_job
 from floorwise.plans.stores import refresh_standards, update_lot_register
 from floorwise.plans.tep_sheet import object_tep_sheet, tep_sheet_job
@@ -35,7 +36,7 @@ from floorwise.sinks.editions import Editions
 from floorwise.sinks.folder import Folder
 from floorwise.sources.jdbc import JdbcWarehouse
 from floorwise.sources.schemas import SHEETS
-from floorwise.sources.sheets import with_sheets
+from floorwise.sources.sheets import Locale, with_sheets
 from floorwise.sources.warehouse import ParquetWarehouse, Warehouse
 from floorwise.streaming.calcs import CalcActivity, CalcDelays, LatestCalcs
 from floorwise.streaming.crm_check import CrmCheck
@@ -57,6 +58,8 @@ JOBS = (
     structural.volumes_extract_job,
     structural.nomenclature_export_job,
     structural.standards_export_job,
+    structural.standard_estimate_job,
+    structural.element_placement_job,
     structural.qa_log_job,
     update_lot_register,
     refresh_standards,
@@ -81,8 +84,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("floorwise").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(arguments.master)
     try:
-        run = _watch if arguments.command in MONITORS else _compute
-        _deliver(run(spark, arguments), arguments)
+        _deliver(arguments.run(spark, arguments), arguments)
     except FloorwiseError as error:
         print(f"floorwise: {error}", file=sys.stderr)
         return 1
@@ -93,9 +95,10 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="floorwise", description="Reports on building models.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
-    def add_command(name: str, documented: object) -> argparse.ArgumentParser:
+    def add_command(name: str, documented: object, run: Callable) -> argparse.ArgumentParser:
         text = inspect.getdoc(documented)
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
+        command.set_defaults(run=run)
         command.add_argument("--master", help="Spark master, unless spark-submit sets it")
         command.add_argument("--output", help="publish the result here instead of showing it")
         command.add_argument("--format", choices=("csv", "parquet"), default="csv")
@@ -103,12 +106,12 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     for name, function in COMMANDS.items():
-        command = add_command(name, function)
+        command = add_command(name, function, _compute)
         _add_source_options(command)
         for option in _options_of(function):
             _add_option(command, option)
     for name, monitor in MONITORS.items():
-        command = add_command(name, monitor)
+        command = add_command(name, monitor, _watch)
         command.add_argument("--landing", required=True, help="folder with a subfolder per table")
         command.add_argument("--folder", required=True, help="where progress and result are kept")
         command.add_argument("--interval", help="keep running and look this often, e.g. '1 minute'")
@@ -116,14 +119,23 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--partitions", type=int, help="of the state; fixed once started")
         if "source" in _inputs_of(monitor):
             _add_source_options(command)
+    command = add_command("import_sheets", import_sheets, _import)
+    command.add_argument("--folder", required=True, help="where the typed tables are published")
+    _add_sheet_options(command)
     return parser
 
 
 def _add_source_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--source", required=True, help="Parquet folder or jdbc: URL")
     command.add_argument("--connection", type=_json_file, default={}, help="JDBC settings as JSON")
+    _add_sheet_options(command)
+
+
+def _add_sheet_options(command: argparse.ArgumentParser) -> None:
     for sheet in SHEETS:
-        command.add_argument(_flag(sheet), help="CSV or Parquet to use instead of the source's")
+        command.add_argument(_flag(sheet), help="path of this sheet as CSV or Parquet")
+    command.add_argument("--encoding", default="utf-8", help="of CSV sheets, e.g. windows-1251")
+    command.add_argument("--decimal", default=".", help="their decimal mark; default: a point")
 
 
 def _options_of(function: Report) -> list[inspect.Parameter]:
@@ -168,8 +180,16 @@ def _source(spark: SparkSession, arguments: argparse.Namespace) -> Warehouse:
         source = JdbcWarehouse(spark, arguments.source, **arguments.connection)
     else:
         source = ParquetWarehouse(spark, arguments.source)
-    sheets = {name: path for name in SHEETS if (path := getattr(arguments, name))}
-    return with_sheets(source, **sheets)
+    return with_sheets(source, Locale(arguments.encoding, arguments.decimal), **_sheets(arguments))
+
+
+def _sheets(arguments: argparse.Namespace) -> dict[str, str]:
+    return {name: path for name in SHEETS if (path := getattr(arguments, name))}
+
+
+def _import(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    options = {name: getattr(arguments, name) for name in ("encoding", "decimal", "folder")}
+    return import_sheets(spark, _sheets(arguments), **options)
 
 
 def _compute(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:

@@ -19,7 +19,9 @@ from floorwise.sources.csv import read_own_csv
 from floorwise.sources.sheets import Sheet, with_sheets
 from floorwise.sources.warehouse import Source, open_source
 from floorwise.volumes import nomenclature
+from floorwise.volumes.estimates import standard_estimates
 from floorwise.volumes.extract import StructuralExtract
+from floorwise.volumes.placement import placements
 from floorwise.volumes.standards import PEERS, deviations, floor_sums, standards_by_peers
 
 log = logging.getLogger(__name__)
@@ -98,6 +100,33 @@ def standards_export_job(
     return compared
 
 
+def standard_estimate_job(
+    spark: SparkSession,
+    source: Source,
+    *,
+    object_sheet: Sheet = None,
+    structure_sheet: Sheet = None,
+    parameter: str = "Объем",
+) -> DataFrame:
+    """Estimate each object's quantities from its floor directory and the floor standards.
+
+    `parameter` is the title of the stored parameter to estimate. An object needs no model for
+    this; where it has one, the modelled quantity and its ratio to the estimate are shown.
+    """
+    return standard_estimates(_extract(spark, source, object_sheet, structure_sheet), parameter)
+
+
+def element_placement_job(
+    spark: SparkSession,
+    source: Source,
+    *,
+    object_sheet: Sheet = None,
+    structure_sheet: Sheet = None,
+) -> DataFrame:
+    """Find the section and floor of elements that are unplaced because of their spelling."""
+    return placements(_extract(spark, source, object_sheet, structure_sheet))
+
+
 def qa_log_job(
     spark: SparkSession,
     source: Source,

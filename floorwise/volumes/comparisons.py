@@ -18,7 +18,7 @@ SKETCH_ACCURACY = 2_000
 
 # Thickness is in millimetres, the other quantities in metres.
 EXPECTED_VOLUME = "area * thickness / 1000"
-POWER_OF_TEN = "int(rint(log10(volume) - log10(area) - log10(thickness) + 3))"
+LOG_RATIO = "log10(volume) - log10(area) - log10(thickness) + 3"
 
 
 def stage_quantity_drift(extract: StructuralExtract) -> DataFrame:
@@ -81,14 +81,15 @@ def quantity_quantiles(source: Warehouse) -> DataFrame:
     )
 
 
-def unit_errors(source: Warehouse) -> DataFrame:
-    """The elements whose volume is off from area times thickness by an order of magnitude.
+def unit_errors(source: Warehouse, min_factor: int) -> DataFrame:
+    """The elements whose volume is off from area times thickness by `min_factor` or more.
 
+    Stored sizes are rounded, so the factor is too: 9.97 counts as a slipped decimal point.
     `power_of_ten` is the nearest power of ten to the ratio; 3 suggests litres for cubic metres.
     """
     return (
         named_elements(source, "thickness", "area", "volume")
         .where("thickness > 0 AND area > 0 AND volume > 0")
-        .select("*", *named(expected_volume=EXPECTED_VOLUME, power_of_ten=POWER_OF_TEN))
-        .where("power_of_ten != 0")
+        .select("*", *named(expected_volume=EXPECTED_VOLUME, power_of_ten=f"int(rint({LOG_RATIO}))"))
+        .where(f"rint(pow(10, abs({LOG_RATIO}))) >= {min_factor:d}")
     )

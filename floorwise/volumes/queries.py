@@ -33,9 +33,9 @@ def recognized_values(spark: SparkSession, source: Source) -> DataFrame:
     return _extract(spark, source).values()
 
 
-def floor_sums(spark: SparkSession, source: Source) -> DataFrame:
-    """Each structure type's main quantity, summed per floor."""
-    return standards.floor_sums(_extract(spark, source))
+def floor_sums(spark: SparkSession, source: Source, *, parameter: str | None = None) -> DataFrame:
+    """Each structure type's main quantity, or the `parameter` of that title, summed per floor."""
+    return standards.floor_sums(_extract(spark, source), parameter)
 
 
 def volume_standards(spark: SparkSession, source: Source) -> DataFrame:
@@ -81,9 +81,9 @@ def quantity_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     return comparisons.quantity_quantiles(open_source(spark, source))
 
 
-def unit_error_audit(spark: SparkSession, source: Source) -> DataFrame:
-    """Elements whose volume, area and thickness cannot all be in the right unit."""
-    return comparisons.unit_errors(open_source(spark, source))
+def unit_error_audit(spark: SparkSession, source: Source, *, min_factor: int = 10) -> DataFrame:
+    """Elements whose volume is `min_factor` times area times thickness or more, or as far below."""
+    return comparisons.unit_errors(open_source(spark, source), min_factor)
 
 
 def volumes_extract_inferred(spark: SparkSession, source: Source) -> DataFrame:

@@ -7,4 +7,4 @@ SELECT * FROM (
     FROM volume_elements
     WHERE sk_name IS NOT NULL
 )
-WHERE power_of_ten <> 0
+WHERE power_of_ten <> 0 AND greatest(volume / expected_volume, expected_volume / volume) >= 9.5

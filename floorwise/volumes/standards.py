@@ -1,11 +1,15 @@
 """Floor standards: how much of a structure type a floor usually takes, and who departs from it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from floorwise.catalog.dictionary import titles_of
 from floorwise.catalog.directory import locate
 from floorwise.catalog.models import object_names
 from floorwise.catalog.sheets import COUNT_TITLE
+from floorwise.errors import UsageError
 from floorwise.functions import named
 from floorwise.functions.numbers import as_double, percent_change, total
 from floorwise.functions.text import NOT_FILLED
@@ -14,6 +18,7 @@ from floorwise.operators.lookup import Lookup
 from floorwise.operators.nulls import fill_blanks
 from floorwise.operators.picks import top_per_group
 from floorwise.operators.quantiles import exact_quantiles
+from floorwise.sources.schemas import STRUCTURAL_FAMILIES
 from floorwise.sources.warehouse import Warehouse
 from floorwise.volumes.extract import StructuralExtract
 
@@ -28,29 +33,42 @@ IS_PLACED = f"'{NOT_FILLED}' NOT IN (morphotype, floor_type)"
 FIVE_NUMBERS = {"min_total": 0, "q1": 0.25, "median": 0.5, "q3": 0.75, "max_total": 1}
 
 
-def floor_sums(extract: StructuralExtract) -> DataFrame:
-    """The `total` of each structure type's `measure` on each floor.
+def floor_sums(
+    extract: StructuralExtract, measure: str | None = None, by: Sequence[str] = ()
+) -> DataFrame:
+    """The `total` of each structure type's `measure` on each floor, apart `by` some model columns.
 
+    The measure is the title of a stored parameter; by default each type's first in the sheet.
     Elements without a known section or floor form groups of their own instead of being lost. They
     are summed before the directories are joined, so the joins see floors and not elements.
     """
-    used = extract.measures.rows.selectExpr("measure AS title")
-    stored = extract.source.table("dict_entries").join(used, "title", "left_semi")
-    titles = sorted({row.title for row in stored.select("title").collect()})
-    elements = extract.elements("section", "floor_label", titles=titles)
     amount = f"if(measure = '{COUNT_TITLE}', 1, {as_double('by_title[measure]')})"
     as_named = (
-        extract.measures.attach(elements, spread_by="element_id")
-        .groupBy("sk_name", "measure", *FLOOR)
+        _measured_elements(extract, measure)
+        .groupBy("sk_name", "measure", *FLOOR, *by)
         .agg(*named(total=total(amount)))
     )
     return (
         fill_blanks(locate(extract.source, as_named))
-        .groupBy(*FLOOR_SUM_KEY, "measure")
+        .groupBy(*FLOOR_SUM_KEY, *by, "measure")
         .agg(*named(total="sum(total)"))
     )
 
 
+def _measured_elements(extract: StructuralExtract, measure: str | None) -> DataFrame:
+    """The elements with their place, their `measure`, and its stored text in `by_title`."""
+    known = [*titles_of(extract.source, *STRUCTURAL_FAMILIES), COUNT_TITLE]
+    if measure is None:
+        used = extract.measures.rows.where(F.col("measure").isin(known)).select("measure")
+        titles = sorted(row.measure for row in used.distinct().collect())
+        elements = extract.elements("section", "floor_label", titles=titles)
+        return extract.measures.attach(elements, spread_by="element_id")
+    if measure not in known:
+        raise UsageError(f"unknown parameter title {measure!r}; choose from {', '.join(known)}")
+    elements = extract.elements("section", "floor_label", titles=[measure])
+    return elements.withColumn("measure", F.lit(measure))
+
+
 def standards(sums: DataFrame) -> DataFrame:
     """The mean of the `floor_sums` of comparable floors, every floor weighing the same."""
     return sums.groupBy(*PEERS, "measure").agg(*named(floors="count(*)", standard="avg(total)"))

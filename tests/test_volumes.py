@@ -6,7 +6,9 @@ from random import Random
 import pytest
 
 from floorwise import ParquetWarehouse, current_output
+from floorwise.errors import UsageError
 from floorwise.plans.stores import refresh_standards
+from floorwise.plans.structural import element_placement_job, standard_estimate_job
 from floorwise.volumes import queries
 from floorwise.volumes.comparisons import USUAL_RANGE
 from floorwise.volumes.floor_store import FloorSumStore
@@ -121,3 +123,90 @@ def test_a_refresh_recomputes_only_changed_objects_and_survives_a_stop(spark, si
     rewritten = spark.read.parquet(current_output(spark, folder))
     assert set(rows_of(rewritten, "construction_object_id")) == {("o2",), ("o3",)}
     assert not store.refresh(source)
+
+
+def test_recognised_values_keep_nulls_and_drop_guesses_and_copies(spark, site):
+    site.element("o1", "wall", sk_name="Стена", sk_candidate="Стена", mark=None, stranger=1)
+    site.element("o1", "pile", sk_name="Свая", volume=1)
+    site.element("outdated", "wall", sk_name="Стена")
+    site.rows["volume_values"] *= 2
+    found = rows_of(queries.recognized_values(spark, site.write()), "title", "param_value")
+    assert found == [(None, "1"), ("Имя СК", "Стена"), ("Марка", None)]
+
+
+def test_deviations_are_ranked_with_ties_by_object_and_gaps_are_found(spark, site):
+    site.add("structure_sheet", 2, "Плита", "Количество", "Материал")
+    for calc, floor, volume in (("o2", 1, 5), ("o1", 2, 15), ("o1", 1, 10)):
+        wall(site, calc, volume, floor)
+    wall(site, "o1", 1000, floor=99)
+    site.element("o2", sk_name="Плита", section="Секция 1", floor_label="Этаж 3")
+    source = site.write()
+    worst = queries.worst_deviations(spark, source, limit=2).where("sk_name = 'Стена'")
+    shown = ("rank_no", "construction_object_id", "total", "standard", "deviation_pct")
+    assert rows_of(worst, *shown) == [(1, "o1", 15, 10, 50), (2, "o2", 5, 10, 50)]
+    shown = ("sk_name", "construction_object_id", "floor_title", "standard", "peer_share")
+    missing = queries.missing_structures(spark, source)
+    assert rows_of(missing, *shown) == [("Стена", "o2", "Этаж 3", 10, 0.75)]
+
+
+def test_drift_needs_both_stages_and_a_design_volume(spark, site):
+    site.add("structure_sheet", 2, "Свая", "Объем", "Материал")
+    site.current("working", "volumes", "o1", "working")
+    for calc, volume in (("o1", 8), ("working", 4), ("working", 2), ("o2", 1)):
+        wall(site, calc, volume)
+    site.element("working", sk_name="Свая", volume=3)
+    assert rows_of(queries.stage_quantity_drift(spark, site.write())) == [
+        ("o1", "Свая", 0, 1, 0, 3, None),
+        ("o1", "Стена", 1, 2, 8, 6, -25),
+    ]
+
+
+def test_a_mark_is_frequent_from_two_percent_of_the_marked_elements(spark, site):
+    for mark in ["A"] * 97 + ["B"] * 2 + ["b"] + [None] * 50:
+        site.element("o1", sk_name="Стена", mark=mark)
+    found = queries.frequent_marks(spark, site.write())
+    assert rows_of(found) == [("Стена", "A", 100, 97), ("Стена", "B", 100, 2)]
+
+
+def test_a_unit_error_is_at_least_tenfold_unless_asked_otherwise(spark, tables):
+    for volume in (2, 6.4, 19.9, 2000, 0.2, 0, None):
+        tables.element(sk_name="Стена", thickness=200, area=10, volume=volume)
+    source = tables.write()
+    found = queries.unit_error_audit(spark, source)
+    assert rows_of(found, "volume", "power_of_ten") == [(0.2, -1), (19.9, 1), (2000, 3)]
+    assert queries.unit_error_audit(spark, source, min_factor=3).count() == 4
+
+
+def test_estimates_reach_objects_without_a_model_and_average_stages(spark, site):
+    site.current("working", "volumes", "o1", "working")
+    site.add("section_floors", "entrance", "section-o2", "Этаж 0", "ground")
+    site.add("section_floors", "twin of a floor", "section-o2", "Этаж 1", "ground")
+    for calc, area in (("o1", 10), ("working", 30)):
+        site.element(calc, sk_name="Стена", area=area, section="Секция 1", floor_label="Этаж 1")
+    site.element("o1", sk_name="Стена", area=500)
+    source = site.write()
+    assert rows_of(standard_estimate_job(spark, source, parameter="Площадь")) == [
+        ("o1", "Стена", 3, 3, 60, 20, 1 / 3),
+        ("o2", "Стена", 4, 3, 60, None, None),
+    ]
+    sums = queries.floor_sums(spark, source, parameter="Площадь")
+    assert rows_of(sums, "measure", "total") == [("Площадь", 40), ("Площадь", 500)]
+    with pytest.raises(UsageError, match="Уклон"):
+        standard_estimate_job(spark, source, parameter="Уклон")
+
+
+def test_other_spellings_of_section_and_level_are_placed(spark, site):
+    site.add("section_floors", "cellar", "section-o1", "Этаж -01", None)
+    site.add("section_floors", "ground", "section-o1", "Этаж 00", None)
+    spellings = {
+        ("С1", "ЭТАЖ\u00a002 (отм. +3.000)"): ("o1-2", "placed"),
+        ("секция\u00a01 ", "этаж -1"): ("cellar", "placed"),
+        ("Секция 1", "Этаж -0"): ("ground", "placed"),
+        ("Секция 1", "Этаж 10"): (None, "no_floor"),
+        ("Секция 1", None): (None, "no_floor"),
+        (None, "Этаж 1"): (None, "no_section"),
+    }
+    for section, label in [*spellings, ("Секция 1", "Этаж -01")]:
+        site.element("o1", sk_name="Стена", section=section, floor_label=label)
+    found = element_placement_job(spark, site.write()).collect()
+    assert {(row.section, row.floor_label): (row.floor_id, row.outcome) for row in found} == spellings
