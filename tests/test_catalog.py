@@ -68,3 +68,49 @@ def test_structure_sheet_faults_are_told_apart(spark, tables):
         (2, "Стена", "ok", None, False),
         (3, "Стена", "unknown_title", "|Уклон", True),
     ]
+
+
+def test_the_chain_shows_gaps_and_hides_orphans(spark, tables):
+    tables.model("bare", "premise", stage="unknown")
+    tables.model("m", "volumes")
+    tables.upload("calculated", "m", 1)
+    tables.version("waiting", "m", 2)
+    tables.calc("orphan", None, "volumes")
+    found = queries.catalog_chain(spark, tables.write())
+    assert rows_of(found, "model_id", "stage", "version_index", "calc_id") == [
+        ("bare", None, None, None),
+        ("m", "Стадия П", 1, "calculated"),
+        ("m", "Стадия П", 2, None),
+    ]
+
+
+def test_object_sheet_rows_get_the_first_fault_that_applies(spark, tables):
+    tables.current("v1", "volumes", "a")
+    tables.current("c1", "premise", "b")
+    for row in [("c", "C", "Стадия П"), ("d", "D", "Стадия П "), *[("e", None, "?")] * 2]:
+        tables.add("object_sheet", *row)
+    found = queries.object_sheet_check(spark, tables.write())
+    assert rows_of(found, "construction_object_id", "copies", "status") == [
+        ("a", 1, "ok"),
+        ("b", 1, "no_active_volume_model"),
+        ("c", 1, "no_models"),
+        ("d", 1, "unknown_stage"),
+        ("e", 2, "incomplete"),
+    ]
+
+
+def test_directories_of_the_listed_objects(spark, tables):
+    for row in [("o1", "Дом", "Стадия П"), ("o2", "Дом", None), ("o3", "Парк", "Стадия П")]:
+        tables.add("object_sheet", *row)
+    for row in [("o1", "release_2"), ("o2", "release_1"), ("o3", "unknown")]:
+        tables.add("object_meta", *row)
+    tables.building("o1", floors=1)
+    tables.building("o2")
+    tables.add("object_sections", "empty", "o3", "Паркинг", None)
+    source = tables.write()
+    shown = ("section", "morphotype", "floor_title", "floor_type")
+    assert rows_of(queries.floor_directory(spark, source), *shown) == [
+        ("Паркинг", None, None, None),
+        ("Секция 1", "Башня >13", "Этаж 1", "Типовой"),
+    ]
+    assert rows_of(queries.object_releases(spark, source)) == [("Дом", "Выпуск 1"), ("Парк", None)]

@@ -39,3 +39,34 @@ def test_audits_of_empty_tables_show_zeros(spark, tables):
     source = tables.write()
     assert [row[1:] for row in rows_of(queries.dangling_id_audit(spark, source))] == [(0,) * 4] * 11
     assert [row[1:] for row in rows_of(queries.null_profile(spark, source))] == [(0, 0)] * 21
+
+
+def test_stored_elements_are_counted_against_the_declared_number(spark, tables):
+    for calc, declared in (("complete", 2), ("short", 5), ("surplus", 1), ("unknown", None)):
+        if declared:
+            tables.version(calc, "m", 1, elements_count=declared)
+        tables.calc(calc, calc, "premise")
+        tables.part(calc, "in both tables", name=None, floor=1)
+        tables.element(calc, "in both tables", volume=1)
+        tables.element(calc, volume=1)
+    assert rows_of(queries.element_count_audit(spark, tables.write()).drop("calc_id")) == [
+        (None, 2, None, "unknown"),
+        (1, 2, -1, "surplus"),
+        (2, 2, 0, "complete"),
+        (5, 2, 3, "short"),
+    ]
+
+
+def test_coverage_tells_why_an_object_has_no_report(spark, tables):
+    for owner in ("empty", "fine", "waiting"):
+        tables.current(owner, "premise", owner)
+    for calc in ("fine", "waiting"):
+        tables.part(calc, name="Кухня")
+    tables.version("not yet calculated", "model-waiting", 2)
+    tables.model("bare", "premise", "bare")
+    assert rows_of(queries.premise_coverage(spark, tables.write()).drop("stage")) == [
+        ("bare", None, None, None, "no_versions"),
+        ("empty", 1, None, "empty", "no_values"),
+        ("fine", 1, 1, "fine", "ok"),
+        ("waiting", 2, 1, None, "not_calculated"),
+    ]
