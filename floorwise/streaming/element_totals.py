@@ -45,13 +45,13 @@ class ElementTotals(Monitor):
         return self._start(rows.writeStream.foreachBatch(lambda batch, _: self._absorb(batch)))
 
     def result(self) -> DataFrame:
-        term = "double(units) * pow(2, scale)"
-        figures = named(
-            elements="bigint(sum(units) FILTER (WHERE figure = 'elements'))",
-            **{name: total(term, f"figure = '{name}'") for name in SUMMED},
-        )
-        totals = self._table.read().groupBy("calc_id", "sk_name").agg(*figures)
-        return totals.withColumns({name: F.round(name, NOISELESS_DECIMALS) for name in SUMMED})
+        def summed(figure: str) -> str:
+            amount = total("double(units) * pow(2, scale)", f"figure = '{figure}'")
+            return f"round({amount}, {NOISELESS_DECIMALS})"
+
+        figures = {"elements": f"bigint({summed('elements')})"}
+        figures |= {name: summed(name) for name in SUMMED}
+        return self._table.read().groupBy("calc_id", "sk_name").agg(*named(**figures))
 
     def _absorb(self, batch: DataFrame) -> None:
         cells = PIVOT.cells(batch)
