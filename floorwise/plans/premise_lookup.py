@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from floorwise.catalog.current import premise_calcs
 from floorwise.catalog.dictionary import DESIGN_STAGE
 from floorwise.errors import UsageError
+from floorwise.functions import quoted
 from floorwise.premises.parts import PremiseValues
 from floorwise.sources.warehouse import Source, open_source
 
@@ -33,7 +34,7 @@ def premise_lookup_job(
     calcs = premise_calcs(source, objects, stage, version)
     parts = PremiseValues.of(source, calcs).parts("room_no", *parameters)
     found = calcs.attach(parts.where(F.col("room_no").rlike(pattern)), spread_by="element_id")
-    return found.select("construction_object_id", *parts.columns)
+    return found.select("construction_object_id", *map(quoted, parts.columns))
 
 
 def _check_pattern(spark: SparkSession, pattern: str) -> None:

@@ -12,7 +12,15 @@ from floorwise.sources.schemas import conform
 from floorwise.sources.warehouse import Warehouse
 
 # A table without a `value_id` is read in ranges of the first of these UUID columns that it has.
-SPLIT_BY = (ELEMENT_ID, "calc_id", "model_version_id", "model_id", "section_id", SECTION_ID)
+SPLIT_BY = (
+    ELEMENT_ID,
+    "calc_id",
+    "model_version_id",
+    "model_id",
+    "floor_id",
+    "section_id",
+    SECTION_ID,
+)
 
 
 class JdbcWarehouse(Warehouse):

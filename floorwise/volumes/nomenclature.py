@@ -95,7 +95,7 @@ def extract_null_counts(bill: DataFrame) -> DataFrame:
     counts = {"row_count": "elements"} | gaps
     # Every rule of a type has seen all its elements, so any one of them stands for the type.
     by_type = (
-        bill.groupBy("sk_name", "row_no")
+        bill.groupBy(*named(structure_type="sk_name"), "row_no")
         .agg(*named(**{name: f"sum({count})" for name, count in counts.items()}))
         .drop("row_no")
         .distinct()
