@@ -73,6 +73,22 @@ class Spans(NamedTuple):
     start: np.ndarray
     end: np.ndarray
 
+    @classmethod
+    def from_arrow(cls, spans: pa.ListArray) -> "Spans":
+        """From each text's list of (start, end); a null list is an empty one."""
+        columns = (spans.value_parent_indices(), *spans.flatten().flatten())
+        return cls(*(column.to_numpy() for column in columns))
+
+    def without(self, others: "Spans", lengths: np.ndarray) -> "Spans":
+        """The positions that `others` lack, as maximal intervals; `lengths` are the texts'."""
+        offsets = offsets_of(lengths + 1)
+        inside = np.zeros(offsets[-1], bool)
+        for (owner, start, end), value in ((self, True), (others, False)):
+            inside[ranges(offsets[owner] + start, end - start)] = value
+        starts, ends = true_runs(inside)
+        owner = np.searchsorted(offsets, starts, "right") - 1
+        return Spans(owner, starts - offsets[owner], ends - offsets[owner])
+
     def merged(self) -> "Spans":
         """The same positions as sorted intervals that neither overlap nor touch."""
         base = self.owner.astype(np.int64) << 32

@@ -21,7 +21,7 @@ ONE_BYTE = ("LITERAL", "NOT_LITERAL", "IN", "ANY")
 
 @dataclass(frozen=True)
 class Automaton:
-    """`transitions[state, byte]` is the next state; `accepts[state, n]` if pattern n has matched."""
+    """`transitions[state, byte]` is the next state; `accepts[state, n]` if pattern n matched."""
 
     transitions: np.ndarray
     accepts: np.ndarray
@@ -119,7 +119,8 @@ class _Graph:
                 _, switched_on, switched_off, inner = value
                 node = self._sequence(inner, (flags | switched_on) & ~switched_off, node)
             elif kind.name == "BRANCH":
-                node = self._node(*(self._sequence(way, flags, self._node(node)) for way in value[1]))
+                ends = [self._sequence(way, flags, self._node(node)) for way in value[1]]
+                node = self._node(*ends)
             elif kind.name == "MAX_REPEAT":
                 node = self._repeat(*value, flags, node)
             else:

@@ -103,8 +103,8 @@ def format_conversations(
 
 def parse_turns(text: Column | str, template: ChatTemplate = ChatTemplate()) -> Column:
     """The `role` and `text` of each turn of a formatted text, with escapes undone."""
-    start, role_end, end = map(re.escape, (template.turn_start, template.role_end, template.turn_end))
-    turn = F.lit(f"(?s){start}(.*?){role_end}(.*?){end}{re.escape(template.separator)}")
+    markers = (template.turn_start, template.role_end, template.turn_end + template.separator)
+    turn = F.lit("(?s)" + "(.*?)".join(map(re.escape, markers)))
     return F.zip_with(
         F.regexp_extract_all(text, turn, 1),
         F.regexp_extract_all(text, turn, 2),
@@ -118,7 +118,7 @@ def parse_turns(text: Column | str, template: ChatTemplate = ChatTemplate()) ->
 def loss_text(segments: Column | str, template: ChatTemplate = ChatTemplate()) -> Column:
     """All the text that is flagged for the loss, in order and with escapes undone."""
     flagged = F.filter(segments, lambda segment: segment["loss"])
-    plain = F.transform(flagged, lambda segment: _unescaped(segment["text"], template.text_controls))
+    plain = F.transform(flagged["text"], lambda text: _unescaped(text, template.text_controls))
     return F.array_join(plain, "")
 
 

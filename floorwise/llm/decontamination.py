@@ -79,7 +79,7 @@ def cut_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10) -
 
 @dataclass(frozen=True)
 class _Phrases:
-    """The distinct windows of a block of items, as rows of symbols, and the items that have each."""
+    """The distinct windows of a block of items, as rows of symbols, and the items of each."""
 
     vocabulary: pa.Array
     symbols: np.ndarray
@@ -140,9 +140,8 @@ def _search(phrases: _Phrases, texts: Texts, earlier: pa.StructArray | None = No
     found = pa.table({"owner": owner, "item_id": phrases.item_ids.take(item)})
 
     if earlier is not None:
-        old_spans, old_ids = earlier.field("spans"), earlier.field("item_ids")
-        old = (old_spans.value_parent_indices(), *old_spans.flatten().flatten())
-        spans = Spans(*(np.r_[new, column.to_numpy()] for new, column in zip(spans, old)))
+        old_spans, old_ids = Spans.from_arrow(earlier.field("spans")), earlier.field("item_ids")
+        spans = Spans(*map(np.concatenate, zip(spans, old_spans)))
         listed = [old_ids.value_parent_indices(), old_ids.flatten()]
         found = pa.concat_tables([found, pa.table(listed, schema=found.schema)])
     spans = spans.merged()
@@ -158,8 +157,7 @@ def _search(phrases: _Phrases, texts: Texts, earlier: pa.StructArray | None = No
 
 def _cut(texts: Texts, spans: pa.ListArray) -> pa.Array:
     words = _words(texts)
-    owner = spans.value_parent_indices().to_numpy()
-    start, end = (words.offsets[owner] + field.to_numpy() for field in spans.flatten().flatten())
-    begin = texts.offsets[owner]
-    cuts = Spans(owner, words.start[start] - begin, words.end[end - 1] - begin)
+    owner, start, end = Spans.from_arrow(spans)
+    first, begin = words.offsets[owner], texts.offsets[owner]
+    cuts = Spans(owner, words.start[first + start] - begin, words.end[first + end - 1] - begin)
     return texts.without(cuts).view(pa.string())

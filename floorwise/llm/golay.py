@@ -63,7 +63,7 @@ class Keys(NamedTuple):
 
 
 def fuzzy_keys(fingerprints: np.ndarray) -> Keys:
-    """Up to 48 keys each. Of two fingerprints within three bits, each has a home key of the other."""
+    """Up to 48 keys each, among them a home key of any fingerprint within three bits."""
     bits = fingerprints.view(np.uint64)
     found = []
     for _ in range(64 // QUARTER):

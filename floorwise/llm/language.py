@@ -118,7 +118,9 @@ def fit_languages(
     return LanguageModel(languages, tables)
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, output: str = "language") -> DataFrame:
+def identify_languages(
+    docs: DataFrame, model: LanguageModel, output: str = "language"
+) -> DataFrame:
     """Add the struct `output` with the `lang` of each whole `text` and a `score` from 0 to 1.
 
     The score is the winner's share of the likelihood, damped because the words of a text are not

@@ -15,7 +15,9 @@ SCHEMA = "conv_id long, turn long, role string, text string"
 def test_segments_and_loss_flags(spark):
     turns = spark.createDataFrame([(7, 1, "assistant", "A & B"), (7, 0, "user", "Who?")], SCHEMA)
     (row,) = format_conversations(with_clashes(turns)).collect()
-    assert row.text == "<|im_start|>user\nWho?<|im_end|>\n<|im_start|>assistant\nA &amp; B<|im_end|>\n"
+    assert row.text == (
+        "<|im_start|>user\nWho?<|im_end|>\n<|im_start|>assistant\nA &amp; B<|im_end|>\n"
+    )
     assert [segment.text for segment in row.segments if segment.loss] == ["A &amp; B"]
     assert (row.conv_id, row.valid, row.rejected_turn, row.complete) == (7, True, None, True)
 
@@ -47,7 +49,7 @@ def test_any_text_or_role_is_read_back_as_it_went_in(spark):
     said = [("assistant" if n % 2 else tricky(), tricky()) for n in range(300)]
     said.append(("assistant", "very long " * 200_000))
     turns = spark.createDataFrame([(1, n, *turn) for n, turn in enumerate(said)], SCHEMA)
-    (row,) = format_conversations(turns).select(parse_turns("text"), loss_text("segments")).collect()
+    row = format_conversations(turns).select(parse_turns("text"), loss_text("segments")).first()
     assert row[0] == said
     assert row[1] == "".join(text for role, text in said if role == "assistant")
 
@@ -56,10 +58,11 @@ def test_any_text_or_role_is_read_back_as_it_went_in(spark):
 def test_the_machine_agrees_with_a_regular_expression(spark, turns_per_part):
     draw = random.Random(2)
     roles = {"s": "system", "u": "user", "a": "assistant", "x": None}
-    orders = ["".join(draw.choices(["ua"] * 5 + [*roles], k=draw.randint(1, 4))) for _ in range(150)]
+    pieces = ["ua"] * 5 + list(roles)
+    orders = ["".join(draw.choices(pieces, k=draw.randint(1, 4))) for _ in range(150)]
     rows = [(n, at, roles[r], "t") for n, order in enumerate(orders) for at, r in enumerate(order)]
-    formatted = format_conversations(spark.createDataFrame(rows, SCHEMA), ChatTemplate(), turns_per_part)
-    parts = formatted.collect()
+    turns = spark.createDataFrame(rows, SCHEMA)
+    parts = format_conversations(turns, turns_per_part=turns_per_part).collect()
     assert sum(len(row.segments) for row in parts) == 4 * len(rows)
     assert max(len(row.segments) for row in parts) <= 4 * turns_per_part
     for row in parts:
@@ -92,7 +95,11 @@ def test_an_empty_table(spark):
 
 @pytest.mark.parametrize(
     "fault",
-    [{"turn_end": "###"}, {"turn_start": ""}, {"transitions": (("start", "a", "x"), ("start", "a", "y"))}],
+    [
+        {"turn_end": "###"},
+        {"turn_start": ""},
+        {"transitions": (("start", "a", "x"), ("start", "a", "y"))},
+    ],
 )
 def test_ambiguous_templates_are_refused(fault):
     with pytest.raises(UsageError):

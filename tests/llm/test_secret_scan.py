@@ -12,8 +12,9 @@ from floorwise.llm.secret_scan import RULES, Rule, find_secrets, redact_secrets
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, with_clashes
 
 FRAGMENTS = [
-    *"password PassWd secret TOKEN token= api_key apikey: = : \" ' abc abcdef x_y.z é 🙂 ſecret".split(),
-    *"AKIA ABCDEFGH 01234567 0123456789ab deadbeefdead ghp_ xoxb- sk_live_ eyJa .eyJb. Bearer".split(),
+    *"password PassWd secret TOKEN token= api_key apikey: = : \" '".split(),
+    *"abc abcdef x_y.z é 🙂 ſecret AKIA ABCDEFGH 01234567 0123456789ab deadbeefdead".split(),
+    *"ghp_ xoxb- sk_live_ eyJa .eyJb. Bearer".split(),
     *[" ", " ", "  ", "\n", "Z" * 30, "-----BEGIN PRIVATE KEY-----", "\n-----END PRIVATE KEY-----"],
 ]
 

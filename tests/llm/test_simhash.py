@@ -29,7 +29,8 @@ def components(nodes, links) -> dict:
 
 
 def all_links(fingerprints, distance):
-    return [(a, b) for a, b in combinations(fingerprints, 2) if ((a ^ b) % 2**64).bit_count() <= distance]
+    pairs = combinations(fingerprints, 2)
+    return [(a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= distance]
 
 
 def test_fingerprints_are_the_majority_of_the_shingle_hashes(spark):
@@ -56,7 +57,7 @@ def test_the_code_is_perfect():
 @pytest.mark.parametrize("seed", range(4))
 def test_every_change_of_up_to_three_bits_keeps_a_home_key(seed):
     original = np.random.default_rng(seed).integers(0, 2**64 if seed else 1, 1, np.uint64)
-    flips = [sum(1 << bit for bit in bits) for n in (1, 2, 3) for bits in combinations(range(64), n)]
+    flips = [sum(1 << at for at in bits) for n in (1, 2, 3) for bits in combinations(range(64), n)]
     own = golay.fuzzy_keys(original.view(np.int64))
     changed = golay.fuzzy_keys((original ^ np.array(flips, np.uint64)).view(np.int64))
     assert len(set(changed.fingerprint[np.isin(changed.key, own.key[own.home])])) == len(flips)
