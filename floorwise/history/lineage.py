@@ -103,10 +103,10 @@ def element_lineage(
     return _described(reduce(DataFrame.union, traced, waiting.select(*STEP, *sides)))
 
 
-def _paired(waiting: DataFrame, traits: tuple[str, ...], band: str, large_groups: bool) -> DataFrame:
+def _paired(waiting: DataFrame, traits: tuple[str, ...], band: str, large: bool) -> DataFrame:
     likeness = f"struct({', '.join(f'item.{trait}' for trait in traits)}, {band} AS band)"
     alike = waiting.select(*STEP, "is_new", "item", *named(likeness=likeness))
-    pairs = pair_off(alike, [*STEP, "likeness"], SIZE_CLASS, large_groups=large_groups)
+    pairs = pair_off(alike, [*STEP, "likeness"], SIZE_CLASS, large_groups=large)
     return pairs.drop("likeness")
 
 

@@ -66,7 +66,7 @@ class Lookup:
         keys = [row[0] for row in rows.select(key).coalesce(1).take(LISTED_KEYS + 1)]
         if len(keys) <= LISTED_KEYS:
             return cls(rows, (key,), True, F.col(key).isin(keys))
-        log.info("more than %d values of %s are wanted, too many to ask storage for", LISTED_KEYS, key)
+        log.info("over %d values of %s are wanted, too many to list for storage", LISTED_KEYS, key)
         return cls(rows, (key,), fits_broadcast(rows))
 
     def attach(

@@ -62,6 +62,6 @@ def _filled_cells(table: DataFrame, sheet: str) -> DataFrame:
     ]
     return table.selectExpr(
         f"'{sheet}' AS sheet",
-        *(name if name in table.columns else f"{kind}(NULL) {name}" for name, kind in ROW_KEY.items()),
+        *(key if key in table.columns else f"{kind}(NULL) {key}" for key, kind in ROW_KEY.items()),
         f"stack({len(cells)}, {', '.join(cells)}) AS (column_name, cell_text, cell_number)",
     ).where("cell_text IS NOT NULL")

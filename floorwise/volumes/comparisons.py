@@ -19,6 +19,7 @@ SKETCH_ACCURACY = 2_000
 # Thickness is in millimetres, the other quantities in metres.
 EXPECTED_VOLUME = "area * thickness / 1000"
 LOG_RATIO = "log10(volume) - log10(area) - log10(thickness) + 3"
+POWER_OF_TEN = f"int(rint({LOG_RATIO}))"
 
 
 def stage_quantity_drift(extract: StructuralExtract) -> DataFrame:
@@ -90,6 +91,6 @@ def unit_errors(source: Warehouse, min_factor: int) -> DataFrame:
     return (
         named_elements(source, "thickness", "area", "volume")
         .where("thickness > 0 AND area > 0 AND volume > 0")
-        .select("*", *named(expected_volume=EXPECTED_VOLUME, power_of_ten=f"int(rint({LOG_RATIO}))"))
+        .select("*", *named(expected_volume=EXPECTED_VOLUME, power_of_ten=POWER_OF_TEN))
         .where(f"rint(pow(10, abs({LOG_RATIO}))) >= {min_factor:d}")
     )

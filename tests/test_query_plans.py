@@ -35,7 +35,9 @@ def test_the_result_scans_values_once_without_python_or_all_pairs(plan_of, name)
     assert not re.search("Python|Pandas|CartesianProduct|NestedLoop", plan)
 
 
-@pytest.mark.parametrize("name", ["tep_sheet_job", "nomenclature_export_job", "standards_export_job"])
+@pytest.mark.parametrize(
+    "name", ["tep_sheet_job", "nomenclature_export_job", "standards_export_job"]
+)
 def test_a_whole_job_scans_values_once_without_python_or_all_pairs(spark, messy, name):
     with recorded_plans() as plans:
         COMMANDS[name](spark, messy).collect()

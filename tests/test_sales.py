@@ -116,10 +116,11 @@ def test_a_place_with_a_third_of_all_lots_is_spread_and_gives_the_nearest_areas(
             "'Квартира' AS lot_kind",
             *(f"int(if(id < 1000, NULL, id DIV 2)) AS {name}" for name in PLACE[2:]),
             "id AS row_no",
+            "string(id) AS model_no",
             f"double({area}) AS total_area",
         )
 
-    model = lots("if(id % 2 = 0, 20 + id % 300 / 7, 200 + id % 90)").withColumn("model_no", F.lit(""))
+    model = lots("if(id % 2 = 0, 20 + id % 300 / 7, 200 + id % 90)")
     areas = defaultdict(list)
     for row in model.collect():
         areas[row.flat_index].append(row.total_area)
@@ -129,7 +130,7 @@ def test_a_place_with_a_third_of_all_lots_is_spread_and_gives_the_nearest_areas(
         temporary_setting(spark, "spark.sql.adaptive.enabled", "false"),
     ):
         nearest = NearestAreas.of(model)
-        sold = lots("if(id % 9 = 0, NULL, pow(id % 977, 2) / 200 - 5)")
+        sold = lots("if(id % 9 = 0, NULL, pow(id % 977, 2) / 200 - 5)").drop("model_no")
         found = nearest.attach(sold).withColumn("task", F.spark_partition_id()).collect()
     assert sorted(row.row_no for row in found) == list(range(3000))
     for row in found:

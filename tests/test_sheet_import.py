@@ -16,7 +16,8 @@ RUSSIAN = ["--encoding", "windows-1251", "--decimal", ","]
 def export(tmp_path) -> str:
     """One object's sales export with its headings in reverse order, a title row and a lot."""
     headings = list(HEADINGS["crm_export"])[::-1]
-    lot = {"Код": "№ 1", "Наименование": '" Ёлки; ""А""\n-1"', "Площадь общая": "41,5", "Этаж": "2,5"}
+    lot = {"Код": "№ 1", "Наименование": '" Ёлки; ""А""\n-1"'}
+    lot |= {"Площадь общая": "41,5", "Этаж": "2,5"}
     rows = ({heading: heading for heading in headings}, {"Наименование": "Дом"}, lot)
     lines = (";".join(row.get(heading, "") for heading in headings) for row in rows)
     (tmp_path / "o1.csv").write_bytes("\r\n".join(lines).encode("cp1251"))
@@ -57,7 +58,9 @@ def test_a_missing_column_is_refused_before_anything_is_stored(spark, export, tm
         current_output(spark, folder)
 
 
-@pytest.mark.parametrize("option", [{"encoding": "klingon"}, {"encoding": "utf-16"}, {"decimal": "'"}])
+@pytest.mark.parametrize(
+    "option", [{"encoding": "klingon"}, {"encoding": "utf-16"}, {"decimal": "'"}]
+)
 def test_unsupported_settings_are_refused(spark, export, option):
     with pytest.raises(UsageError):
         import_sheets(spark, {"crm_export": export}, **option)

@@ -209,4 +209,5 @@ def test_other_spellings_of_section_and_level_are_placed(spark, site):
     for section, label in [*spellings, ("Секция 1", "Этаж -01")]:
         site.element("o1", sk_name="Стена", section=section, floor_label=label)
     found = element_placement_job(spark, site.write()).collect()
-    assert {(row.section, row.floor_label): (row.floor_id, row.outcome) for row in found} == spellings
+    placed = {(row.section, row.floor_label): (row.floor_id, row.outcome) for row in found}
+    assert placed == spellings
