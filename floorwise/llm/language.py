@@ -88,8 +88,9 @@ def fit_languages(
 
     A language with more than `sample_bytes` of text is learnt from whole rows of about that total,
     chosen by a hash of the text. It keeps at most `max_features` words, and as many n-grams of
-    each length: the most frequent, with equally frequent ones kept or dropped together. Repeated
-    rows count each time. Without usable rows the model knows no language.
+    each length: the most frequent, with equally frequent ones kept or dropped together. Copies
+    of a text count once. Without usable rows the model knows no language, and more than
+    `MAX_LANGUAGES` labels are refused.
     """
     bound_batches(labelled.sparkSession)
     rows = labelled.select(F.col("lang").cast("string"), "text")
@@ -103,6 +104,7 @@ def fit_languages(
     draw = F.pmod(F.xxhash64("text"), F.lit(2**40)) / 2**40
     words = (
         rows.where(draw < share[F.col("lang")])
+        .distinct()
         .mapInArrow(
             partial(_word_counts, character_table(*CLASSES)), "lang string, word string, times long"
         )
