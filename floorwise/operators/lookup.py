@@ -63,7 +63,7 @@ class Lookup:
         are read whole, and `restrict` drops the unwanted ones by a join straight after the scan.
         """
         rows = materialize(rows)
-        keys = [row[0] for row in rows.select(key).coalesce(1).take(LISTED_KEYS + 1)]
+        keys = [row[0] for row in rows.select(key).take(LISTED_KEYS + 1)]
         if len(keys) <= LISTED_KEYS:
             return cls(rows, (key,), True, F.col(key).isin(keys))
         log.info("over %d values of %s are wanted, too many to list for storage", LISTED_KEYS, key)
