@@ -7,6 +7,7 @@ guess can be proved right pair by pair, and only wrong guesses need the merge lo
 
 import heapq
 import json
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -90,6 +91,10 @@ class BytePairVocabulary:
             right = np.where(undo_left, right, self.left[right])
         return fits
 
+    @cached_property
+    def _rank_of(self) -> dict[int, int]:
+        return {pair: rank for rank, pair in enumerate(self.pairs.tolist())}
+
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         ranks = self.pairs.get_indexer(left << 32 | right)
         return np.where(ranks < 0, NEVER, ranks)
@@ -142,7 +147,7 @@ class BytePairVocabulary:
 
         def rank_at(at: int) -> int:
             pair = tokens[at] << 32 | tokens[following[at]] if at >= 0 else NO_TOKEN
-            return self.pairs.get_loc(pair) if pair >= 0 and pair in self.pairs else NEVER
+            return self._rank_of.get(pair, NEVER)
 
         while due:
             rank, at = heapq.heappop(due)

@@ -30,8 +30,10 @@ LETTER = 1
 # The log frequency of a feature in a language that lacks it.
 ABSENT = math.log(1e-7)
 
-# With `max_features`, this bounds the model that the tasks are sent.
+# With `max_features`, these bound the model that the tasks are sent. A word of more bytes is known
+# by its n-grams alone.
 MAX_LANGUAGES = 1000
+LONGEST_WORD = 100
 
 
 @dataclass(frozen=True)
@@ -137,18 +139,23 @@ def identify_languages(
 
 def _feature_counts(words: DataFrame, longest_ngram: int) -> DataFrame:
     """How often each word (`size` 0) and each n-gram of the space-padded words occurs."""
-    return staged(
-        words.withColumn("size", F.explode(F.sequence(F.lit(0), F.lit(longest_ngram))))
-        .withColumn("letters", F.expr("split(concat(' ', word, ' '), '')"))
-        .withColumn("places", F.expr("if(size = 0, 1, length(word) + 3 - size)"))
-        .where("places > 0")
-        .withColumn("at", F.expr("explode(sequence(1, places))"))
-        .withColumn(
-            "feature", F.expr("if(size = 0, word, array_join(slice(letters, at, size), ''))")
-        )
-        .groupBy("lang", "size", "feature")
-        .agg(F.sum("times").alias("times"))
-    )
+    schema = "lang string, feature string, times long, size long"
+    features = words.mapInArrow(partial(_features, longest_ngram), schema)
+    return staged(features.groupBy("lang", "size", "feature").agg(F.sum("times").alias("times")))
+
+
+def _features(longest_ngram: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for words in batches:
+        for size in range(longest_ngram + 1):
+            if size:
+                grams, word = _ngrams(words["word"], size)
+            else:
+                word = np.flatnonzero(pc.binary_length(words["word"]).to_numpy() <= LONGEST_WORD)
+                grams = words["word"].take(word)
+            seen = pa.table(words.drop_columns("word").take(word)).append_column("feature", grams)
+            counted = seen.group_by(["lang", "feature"], use_threads=False)
+            counted = counted.aggregate([("times", "sum")]).rename_columns({"times_sum": "times"})
+            yield from counted.append_column("size", pa.repeat(size, len(counted))).to_batches()
 
 
 def _most_frequent(counts: DataFrame, max_features: int) -> DataFrame:

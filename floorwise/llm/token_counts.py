@@ -5,21 +5,21 @@ each position, the best score and the number of tokens on that best path, so not
 The counts equal those of the tokenizers library's Unigram model behind its Metaspace splitter.
 """
 
+import heapq
 import json
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import chain
+from operator import itemgetter
 from pathlib import Path
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 
 from floorwise.errors import UsageError
-from floorwise.llm.arrays import equal_runs, offsets_of, ranges
 from floorwise.llm.frames import text_function
 from floorwise.llm.texts import END, Texts
 
@@ -28,76 +28,54 @@ from floorwise.llm.texts import END, Texts
 WORD_MARK = "▁"
 UNKNOWN_PENALTY = 10.0
 
+# A task forgets the counts of the words that it has met once there are this many.
+REMEMBERED_WORDS = 500_000
+
 
 class UnigramVocabulary:
     """Scored pieces. Characters without a piece become one unknown token a run, or one a byte."""
 
     def __init__(self, pieces: Sequence[tuple[str, float]], unknown_id: int, byte_fallback: bool):
-        self.unknown_id, self.byte_fallback = unknown_id, byte_fallback
-        self.unknown_bytes = len(pieces[unknown_id][0].encode())
-        # One more entry than there are pieces stands for a character that has none.
-        scores = [score for _, score in pieces]
-        self.scores = np.array([*scores, min(scores) - UNKNOWN_PENALTY])
-        self.lengths = np.array([*(len(piece) for piece, _ in pieces), 1], np.int32)
-        self.automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for number, (piece, _) in enumerate(pieces):
-            if " " not in piece:
-                self.automaton.add_word(piece, number)
+        self.unknown_piece, self.byte_fallback = pieces[unknown_id][0], byte_fallback
+        self.alphabet = frozenset(piece for piece, _ in pieces if len(piece) == 1)
+        self.unknown_score = min(score for _, score in pieces) - UNKNOWN_PENALTY
+        self.automaton = ahocorasick.Automaton()
+        for number, (piece, score) in enumerate(pieces):
+            self.automaton.add_word(piece, (len(piece), score, number == unknown_id))
         self.automaton.make_automaton()
 
-    def count_words(self, words: pa.Array) -> np.ndarray:
-        """The number of tokens in each word. All words advance together, a character a step."""
-        lengths = pc.utf8_length(words).to_numpy()
-        offsets = offsets_of(lengths + 1)
-        line = " ".join(words.to_numpy(zero_copy_only=False)) + " "
-        points = np.frombuffer(line.encode("utf-32-le"), "<u4")
-        last, piece = self._matches(line, points)
-        matches = offsets_of(np.bincount(last, minlength=len(line)))
-
-        score = np.zeros(len(line))
-        count = np.zeros(len(line), np.int64)
-        # What the count would be if the unknown run that ends here went on; -1 after a known piece.
-        fused = np.full(len(line), -1)
-        place = offsets[:-1][lengths > 0]
-        while len(place):
-            sizes = matches[place + 1] - matches[place]
-            options = piece[ranges(matches[place], sizes)]
-            starts = np.repeat(place + 1, sizes) - self.lengths[options]
-            totals = score[starts] + self.scores[options]
-            borders = offsets_of(sizes)[:-1]
-            score[place + 1] = np.maximum.reduceat(totals, borders)
-            # Options come longest first, and of equal scores the tokenizer keeps the first.
-            ties = np.flatnonzero(totals == np.repeat(score[place + 1], sizes))
-            best = ties[np.searchsorted(ties, borders)]
-            count[place + 1] = count[starts[best]] + 1
-            self._count_unknown(points, place, starts[best], options[best], count, fused)
-            place = place[points[place + 1] != ord(" ")] + 1
-        return count[offsets[1:] - 1]
-
-    def _matches(self, line: str, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The last character and the piece of every match, in order of the former."""
-        found = np.fromiter(chain.from_iterable(self.automaton.iter(line)), np.int32)
-        last, piece = found[0::2], found[1::2]
-        uncovered = points != ord(" ")
-        uncovered[last[self.lengths[piece] == 1]] = False
-        strangers = np.flatnonzero(uncovered)
-        at = np.searchsorted(last, strangers, "right")
-        return np.insert(last, at, strangers), np.insert(piece, at, len(self.scores) - 1)
-
-    def _count_unknown(self, points, place, start, piece, count, fused) -> None:
-        """Correct the counts of paths that end in an unknown character or the unknown piece."""
-        unknown = np.flatnonzero((piece == len(self.scores) - 1) | (piece == self.unknown_id))
-        if not len(unknown):
-            return
-        place, start, spelt = place[unknown], start[unknown], piece[unknown] == self.unknown_id
-        opens = fused[start] < 0
+    def count(self, word: str) -> int:
+        """The number of tokens on the best path through `word`."""
+        best = [0.0] + [-math.inf] * len(word)
+        count = [0] * len(best)
+        # Where a path ends in unknown text, its count if that text were to go on.
+        fused: list[int | None] = [None] * len(best)
+        for last, (length, score, is_unknown) in self._matches(word):
+            end = last + 1
+            start = end - length
+            # Matches come longest first, and of equal scores the tokenizer keeps the first.
+            if (total := best[start] + score) > best[end]:
+                best[end], count[end], fused[end] = total, count[start] + 1, None
+                if is_unknown:
+                    text = word[start:end]
+                    fused[end] = self._count_with_unknown(text, count[start], fused[start])
+                    if fused[start] is not None or text != self.unknown_piece:
+                        count[end] = fused[end]
+        return count[-1]
+
+    def _matches(self, word: str) -> Iterator[tuple[int, tuple[int, float, bool]]]:
+        """Every piece in `word` by its last character, and each character that is no piece."""
+        pieces = self.automaton.iter(word)
+        if self.alphabet.issuperset(word):
+            return pieces
+        unknown = (1, self.unknown_score, True)
+        strangers = ((at, unknown) for at, letter in enumerate(word) if letter not in self.alphabet)
+        return heapq.merge(pieces, strangers, key=itemgetter(0))
+
+    def _count_with_unknown(self, text: str, count: int, fused: int | None) -> int:
         if self.byte_fallback:
-            width = 1 + np.searchsorted([0x80, 0x800, 0x10000], points[place], "right")
-            added = np.where(spelt, self.unknown_bytes, width)
-        else:
-            added = opens
-        fused[place + 1] = np.where(opens, count[start], fused[start]) + added
-        count[place + 1] = np.where(spelt & opens, count[start] + 1, fused[place + 1])
+            return (count if fused is None else fused) + len(text.encode())
+        return count + 1 if fused is None else fused
 
 
 def load_vocabulary(path: str | Path) -> UnigramVocabulary:
@@ -125,11 +103,11 @@ def count_tokens(
 
     A null or empty text has none. Rows are independent of each other, and nothing is shuffled.
     """
-    count = text_function(docs.sparkSession, partial(_count, vocabulary), "long")
+    count = text_function(docs.sparkSession, partial(_count, vocabulary, {}), "long")
     return docs.withColumn(output, count("text"))
 
 
-def _count(vocabulary: UnigramVocabulary, texts: Texts) -> pa.Array:
+def _count(vocabulary: UnigramVocabulary, remembered: dict[bytes, int], texts: Texts) -> pa.Array:
     data = texts.data
     begins = (data == ord(" ")) | (data == END)
     begins[texts.offsets[:-1]] = True
@@ -137,7 +115,12 @@ def _count(vocabulary: UnigramVocabulary, texts: Texts) -> pa.Array:
     begins[:-2] |= (data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third)
     words = texts.split(begins)
 
-    spelt = pc.replace_substring(words.distinct, bytes([END]), b"").view(pa.string())
-    marked = pc.binary_join_element_wise(WORD_MARK, pc.utf8_ltrim(spelt, " " + WORD_MARK), "")
-    counts = vocabulary.count_words(pc.if_else(pc.equal(spelt, ""), "", marked))
+    if len(remembered) > REMEMBERED_WORDS:
+        remembered.clear()
+    distinct = words.distinct.to_numpy(zero_copy_only=False)
+    for word in set(distinct).difference(remembered):
+        spelt = word.rstrip(bytes([END])).decode()
+        marked = WORD_MARK + spelt.lstrip(" " + WORD_MARK)
+        remembered[word] = vocabulary.count(marked) if spelt else 0
+    counts = np.fromiter(map(remembered.get, distinct), np.int64)
     return pa.array(np.add.reduceat(counts[words.code], words.offsets[:-1]))

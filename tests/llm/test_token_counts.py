@@ -26,7 +26,7 @@ def test_counts_under_a_real_vocabulary(spark, data_dir):
     model = sentencepiece.SentencePieceProcessor(model_file=str(tokenizer_file(PIECES_FILE)))
     pieces = [(model.id_to_piece(n), model.get_score(n)) for n in range(model.get_piece_size())]
     stored = spark.read.parquet(str(data_dir / "sf0.001" / "documents.parquet")).collect()
-    texts = [*ODD_TEXTS, "<0x41> <s>▁▁x ▁", "ab" * 3000, "long text " * 450_000]
+    texts = [*ODD_TEXTS, "<0x41> <s>▁▁x ▁", "ab語" * 100_000, "long text " * 450_000]
     texts += [row.text for row in stored]
     counted = count_tokens(documents(spark, texts), load_vocabulary(tokenizer_file(PIECES_FILE)))
     assert by_id(counted, "n_tokens") == library_counts(unigram_tokenizer(pieces, True), texts)
