@@ -1,7 +1,7 @@
 """Preparing text for language-model training: filters, deduplication and tokenization.
 
 Operators take a DataFrame of documents with a `text` column and, where documents are compared with
-each other, an integer `doc_id`. Other columns never influence a result, whatever their names.
+each other, an integer `doc_id`. Other columns may have any names.
 """
 
 import sys

@@ -20,7 +20,7 @@ from floorwise.llm.arrays import equal_runs, flat_bytes, owners, ranges
 NO_TOKEN = -1
 NEVER = 2**31 - 1
 
-# The array loops take a round for each token of their longest word, so longer words use a heap.
+# The array loops take a step for each token of their longest word, so longer words use a heap.
 SHORT_WORD = 64
 
 
@@ -115,7 +115,7 @@ class BytePairVocabulary:
             starts, ends = after[after < ends], ends[after < ends]
 
     def _merge_short(self, data, starts, lengths, starting) -> None:
-        """Run the merge loop on many words side by side, one merge for each in a round."""
+        """Run the merge loop on many words side by side, one merge for each in a step."""
         place, word = ranges(starts, lengths), owners(lengths)
         starting[place] = self.byte_ids[data[place]]
         rank = np.full(len(place), NEVER)

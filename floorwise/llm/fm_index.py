@@ -89,7 +89,7 @@ class FmIndex:
 def suffix_array(text: np.ndarray) -> np.ndarray:
     """Sort the suffixes of a text that ends in `SENTINEL`, by doubling the compared length.
 
-    Each round sorts only the suffixes that are still tied (Larsson and Sadakane, 2007).
+    Each pass sorts only the suffixes that are still tied (Larsson and Sadakane, 2007).
     """
     bits = max(int(text.max()).bit_length(), 1)
     compared = 63 // bits
