@@ -37,6 +37,11 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(*key_columns(), F.struct("*").alias("row"))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session's owner has chosen for shuffles."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def bound_batches(spark: SparkSession) -> None:
     """Limit Arrow batches by bytes, unless the session's owner has; documents can be long."""
     if spark.conf.get(BATCH_BYTES, None) is None:
@@ -99,11 +104,24 @@ def crowded_keys(rows: DataFrame, key: str, limit: int) -> DataFrame:
     Only the `MOST_CROWDED_KEYS` largest are named, so the result may be broadcast. Any other key
     has less than a millionth of the rows. Callers use the list to spread work, never to skip it.
     """
-    sizes = rows.groupBy(key).agg(F.count("*").alias("members"))
-    crowded = staged(sizes.where(F.col("members") > limit))
-    if crowded.count() <= MOST_CROWDED_KEYS:
-        return crowded
-    return staged(crowded.orderBy(F.desc("members"), key).limit(MOST_CROWDED_KEYS))
+    return _largest(staged(_frequent_keys(rows, key, limit)), key)
+
+
+def with_repeated_key(rows: DataFrame, key: str, *spread_by: str, crowd: int = 256) -> DataFrame:
+    """The rows whose integer `key` another row has too; `rows` is computed twice.
+
+    A key with more than `crowd` rows is known to repeat, so those rows need not meet it in the
+    join. They pass through under a hash of the `spread_by` columns instead.
+    """
+    repeated = staged(_frequent_keys(rows, key, 1))
+    crowded = _largest(repeated.where(F.col("members") > crowd), key)
+    probe = F.when(F.isnull("members"), F.col(key)).otherwise(F.xxhash64(*spread_by))
+    return (
+        rows.join(F.broadcast(crowded), key, "left")
+        .join(repeated.select(F.col(key).alias("found")), probe == F.col("found"), "left")
+        .where("coalesce(members, found) IS NOT NULL")
+        .select(*rows.columns)
+    )
 
 
 def salted_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: Column) -> DataFrame:
@@ -111,7 +129,17 @@ def salted_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: Column
 
     A table row is copied only for the salts that its key has, so rare keys cost nothing extra.
     """
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = shuffle_partitions(rows.sparkSession)
     salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
     copies = salted.select(key, "salt").distinct().join(table, key)
     return salted.join(copies, [key, "salt"], "left").drop("salt")
+
+
+def _frequent_keys(rows: DataFrame, key: str, limit: int) -> DataFrame:
+    return rows.groupBy(key).agg(F.count("*").alias("members")).where(F.col("members") > limit)
+
+
+def _largest(sizes: DataFrame, key: str) -> DataFrame:
+    if sizes.count() <= MOST_CROWDED_KEYS:
+        return sizes
+    return staged(sizes.orderBy(F.desc("members"), key).limit(MOST_CROWDED_KEYS))

@@ -1,8 +1,10 @@
 """Substring deduplication by counting the Rabin-Karp hash of every window of words.
 
 One row per window would make a shuffle several times the size of the corpus. The hashes therefore
-travel in runs that share an anchor (see `windows`) and are unpacked where they are counted. Two
-windows count as equal if their 64-bit anchors and their 64-bit hashes both are.
+travel in runs that share an anchor (see `windows`), and are counted from coarse to fine: anchors,
+then whole runs, then single windows. Every count combines on the map side, so a passage that a
+third of the corpus shares is unpacked once. Two windows count as equal if their 64-bit anchors and
+their 64-bit hashes both are.
 """
 
 from collections.abc import Iterator
@@ -11,7 +13,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floorwise.errors import UsageError
@@ -21,11 +23,11 @@ from floorwise.llm.frames import (
     KEY,
     SPANS,
     bound_batches,
-    crowded_keys,
     key_columns,
     keyed_rows,
     staged,
     text_function,
+    with_repeated_key,
 )
 from floorwise.llm.texts import END, Texts, Words, chunks
 from floorwise.llm.windows import anchor_runs, rolling_hashes
@@ -35,7 +37,7 @@ RESULT = f"struct<n_words: long, n_removed: long, spans: {SPANS}, text: string>"
 
 
 def remove_repeated_windows(
-    docs: DataFrame, window: int = 35, output: str = "deduplicated", crowd: int = 1024
+    docs: DataFrame, window: int = 35, output: str = "deduplicated"
 ) -> DataFrame:
     """Cut out every `window` consecutive words that also stand anywhere else in the corpus.
 
@@ -46,58 +48,39 @@ def remove_repeated_windows(
 
     A null text is an empty one, and a text shorter than a window stays whole. Every row is a
     document, even if its `doc_id` is null or repeated, so a repeated row repeats all its windows.
-    `crowd` is the number of runs beyond which an anchor's windows are counted in many tasks; it
-    does not change the result.
     """
     if window < 1:
         raise UsageError("a window holds at least one word")
     bound_batches(docs.sparkSession)
     runs = docs.select(*key_columns(), "text").mapInArrow(partial(_hashed_runs, window), RUNS)
-    marks = staged(
-        _repeated_windows(runs, crowd)
-        .groupBy(*KEY, F.expr("start div 64 AS block"))
-        .agg(F.expr("bit_or(shiftleft(1L, int(start % 64))) AS bits"))
-        .groupBy(*KEY)
-        .agg(F.collect_list(F.struct("block", "bits")).alias("marks"))
-    )
+    # A run that is alone under its anchor has no window in common with any other.
+    suspects = staged(with_repeated_key(runs, "anchor", *KEY, "start"))
+    marks = staged(_marks(suspects))
     cut = text_function(docs.sparkSession, partial(_cut, window), RESULT)
     marked = keyed_rows(docs).join(marks, KEY, "left")
-    row = F.col("row").withField(f"`{output}`", cut("row.text", "marks"))
+    row = F.col("row").withField(f"`{output}`", cut("row.text", "suspects", "unique"))
     return marked.select(row.alias("row")).select("row.*")
 
 
-def _repeated_windows(runs: DataFrame, crowd: int) -> DataFrame:
-    """The document and `start` of each window that is counted more than once."""
-    crowded = crowded_keys(runs, "anchor", crowd)
-    ordinary = runs.join(F.broadcast(crowded), "anchor", "left_anti")
-    # One shuffle by anchor serves both counts. A run alone under its anchor has no equal windows.
-    repeated = _more_than_once(_unpacked(_more_than_once(ordinary, "anchor")), "anchor", "hash")
-    if not crowded.isEmpty():
-        boilerplate = staged(runs.join(F.broadcast(crowded), "anchor", "left_semi"))
-        repeated = repeated.unionByName(_more_than_once_spread(boilerplate))
-    return repeated.select(*KEY, "start")
-
-
-def _more_than_once(rows: DataFrame, *keys: str) -> DataFrame:
-    counted = rows.withColumn("times", F.count("*").over(Window.partitionBy(*keys)))
-    return counted.where("times > 1").drop("times")
-
-
-def _more_than_once_spread(runs: DataFrame) -> DataFrame:
-    """The repeated windows of runs that may be too many for one task.
-
-    Nearly all of them repeat, so the few that don't are found by a map-side combined count and
-    taken away by their position, a key that is never frequent.
-    """
-    windows = _unpacked(runs)
-    places = [F.min(name).alias(name) for name in (*KEY, "start")]
-    counted = windows.groupBy("anchor", "hash").agg(F.count("*").alias("times"), *places)
-    return windows.join(counted.where("times = 1"), [*KEY, "start"], "left_anti")
+def _marks(runs: DataFrame) -> DataFrame:
+    """By document, the spans of window starts that are `suspects`, and those that are `unique`."""
+    span = "struct(start, start + size(hashes) AS end)"
+    suspects = runs.groupBy(*KEY).agg(F.expr(f"collect_set({span}) AS suspects"))
+    distinct = _counted(runs.withColumn("times", F.lit(1)), "hashes")
+    windows = distinct.select("*", F.posexplode("hashes").alias("step", "hash"))
+    unique = (
+        _counted(windows.withColumn("start", F.expr("start + step")), "hash")
+        .where("times = 1")
+        .groupBy(*KEY)
+        .agg(F.expr("collect_list(struct(start, start + 1 AS end)) AS unique"))
+    )
+    return suspects.join(unique, KEY, "left")
 
 
-def _unpacked(runs: DataFrame) -> DataFrame:
-    each = runs.select(*KEY, "anchor", "start", F.posexplode("hashes").alias("step", "hash"))
-    return each.selectExpr(*KEY, "anchor", "hash", "start + step AS start")
+def _counted(rows: DataFrame, content: str) -> DataFrame:
+    """How many `times` each content occurs, and a place, which is its own if it occurs once."""
+    place = (F.min(name).alias(name) for name in (*KEY, "start"))
+    return rows.groupBy("anchor", content).agg(F.sum("times").alias("times"), *place)
 
 
 def _words(texts: Texts) -> Words:
@@ -125,13 +108,11 @@ def _hashed_runs(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
             )
 
 
-def _cut(window: int, texts: Texts, marks: pa.ListArray) -> pa.StructArray:
-    """Merge the marked windows into maximal intervals and cut those out."""
+def _cut(window: int, texts: Texts, suspects: pa.ListArray, unique: pa.ListArray) -> pa.Array:
+    """Merge the suspect windows that are not unique into maximal intervals, and cut those out."""
     words = _words(texts)
-    block, bits = (field.to_numpy() for field in marks.flatten().flatten())
-    mark, step = np.divmod(np.flatnonzero(np.unpackbits(bits.view(np.uint8), bitorder="little")), 64)
-    start = 64 * block[mark] + step
-    spans = Spans(marks.value_parent_indices().to_numpy()[mark], start, start + window).merged()
+    repeated = Spans.from_arrow(suspects).without(Spans.from_arrow(unique), words.counts)
+    spans = repeated._replace(end=repeated.end + window - 1).merged()
 
     first_word, first_byte = words.offsets[spans.owner], texts.offsets[spans.owner]
     next_word = np.r_[words.start, len(texts.data)][first_word + spans.end]

@@ -1,5 +1,7 @@
 """The Spark building blocks that keep groups and broadcasts bounded."""
 
+from collections import Counter
+
 import pyarrow as pa
 from pyspark.sql import functions as F
 
@@ -25,6 +27,18 @@ def test_the_list_of_crowded_keys_is_bounded(spark, monkeypatch):
     assert sorted(frames.crowded_keys(rows, "key", 3).collect()) == [(3, 7), (4, 9)]
 
 
+def test_rows_of_repeated_keys_are_found_without_gathering_a_crowded_one(spark):
+    rows = spark.range(4000).selectExpr("id", "if(id < 3000, id DIV 2998, id) AS key")
+    with (
+        temporary_setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1),
+        temporary_setting(spark, "spark.sql.adaptive.enabled", "false"),
+    ):
+        repeated = frames.with_repeated_key(rows, "key", "id")
+        found = repeated.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row.id for row in found) == list(range(3000))
+    assert max(Counter(row.task for row in found).values()) < 500
+
+
 def test_a_salted_lookup_spreads_a_key_that_most_rows_have(spark):
     rows = spark.range(4000).selectExpr("id", "if(id < 3000, 0, id) AS key")
     table = spark.range(3500).selectExpr("id AS key", "id + 1 AS value")

@@ -12,7 +12,7 @@ from tests.llm.corpora import ODD_TEXTS, by_id, documents, maximal_runs, patchwo
 
 def brute_force(texts, window):
     split = [tuple((text or "").encode().split()) for text in texts]
-    windows = [[words[at : at + window] for at in range(len(words) - window + 1)] for words in split]
+    windows = [list(zip(*(words[step:] for step in range(window)))) for words in split]
     times = Counter(phrase for own in windows for phrase in own)
     for words, own in zip(split, windows):
         starts = [at for at, phrase in enumerate(own) if times[phrase] > 1]
@@ -21,11 +21,11 @@ def brute_force(texts, window):
         yield len(words), len(gone), maximal_runs(gone), kept
 
 
-@pytest.mark.parametrize("window, crowd", [(35, 1024), (8, 2), (1, 1024)])
-def test_equals_brute_force(spark, window, crowd):
+@pytest.mark.parametrize("window", [35, 8, 1])
+def test_equals_brute_force(spark, window):
     texts = [*patchwork(window, 150), *ODD_TEXTS, "la " * 36, "ha ho " * 400]
     texts += [f"start{n} {texts[20]}\n end{n}" for n in range(70)]
-    result = remove_repeated_windows(documents(spark, texts), window, crowd=crowd)
+    result = remove_repeated_windows(documents(spark, texts), window)
     found = [
         (row.n_words, row.n_removed, row.spans, row.text.encode().split())
         for row in by_id(result, "deduplicated")
@@ -60,8 +60,7 @@ def test_null_and_repeated_ids_and_other_columns(spark):
 def test_rolling_hashes_are_the_polynomial(width):
     symbols = np.random.default_rng(width).integers(0, 2**64, 40, np.uint64)
     expected = [
-        sum(int(symbol) * BASE**power for power, symbol in enumerate(symbols[at : at + width][::-1]))
-        % 2**64
+        sum(int(symbols[at + step]) * BASE ** (width - 1 - step) for step in range(width)) % 2**64
         for at in range(41 - width)
     ]
     assert rolling_hashes(symbols, width).tolist() == expected
