@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floorwise.errors import UsageError
-from floorwise.llm.arrays import Spans, equal_runs, lists, ranges, records, true_runs
+from floorwise.llm.arrays import Spans, equal_runs, lists, records
 from floorwise.llm.frames import (
     KEY,
     SPANS,
@@ -34,6 +34,7 @@ from floorwise.llm.frames import (
     map_groups,
     staged,
     text_function,
+    with_repeated_key,
 )
 from floorwise.llm.suffix_intervals import Occurrences, maximal_repeats
 from floorwise.llm.texts import Texts, chunks
@@ -111,9 +112,8 @@ def _suspect_runs(docs: DataFrame, min_length: int) -> DataFrame:
     runs = docs.select(*key_columns(), "text").mapInArrow(
         partial(_run_rows, min_length), f"doc long, variant long, {RUN}"
     )
-    repeated = runs.groupBy("anchor").count().where("count > 1")
     return staged(
-        runs.join(repeated, "anchor", "left_semi")
+        with_repeated_key(runs, "anchor", *PLACE)
         .groupBy(*KEY)
         .agg(F.collect_set(F.struct("anchor", "start", "windows")).alias("runs"))
     )
@@ -224,7 +224,7 @@ def _first_windows(min_length: int, shard: pa.RecordBatch) -> pa.RecordBatch:
 
     texts = Texts(shard["text"])
     windows = Spans(np.arange(len(texts)), np.zeros_like(start), texts.lengths - min_length + 1)
-    first = _difference(texts, windows, seen)
+    first = windows.without(seen, texts.lengths)
     return pa.record_batch(
         {
             "doc": doc[first.owner],
@@ -235,15 +235,6 @@ def _first_windows(min_length: int, shard: pa.RecordBatch) -> pa.RecordBatch:
     )
 
 
-def _difference(texts: Texts, spans: Spans, others: Spans) -> Spans:
-    inside = np.zeros(len(texts.data), bool)
-    for (owner, start, end), value in ((spans, True), (others, False)):
-        inside[ranges(texts.offsets[owner] + start, end - start)] = value
-    starts, ends = true_runs(inside)
-    owner = texts.owner(starts)
-    return Spans(owner, starts - texts.offsets[owner], ends - texts.offsets[owner])
-
-
 def _window_spans(runs: pa.ListArray) -> Spans:
     start, windows = (runs.flatten().field(name).to_numpy() for name in ("start", "windows"))
     return Spans(runs.value_parent_indices().to_numpy(), start, start + windows)
@@ -251,7 +242,7 @@ def _window_spans(runs: pa.ListArray) -> Spans:
 
 def _cut(min_length: int, texts: Texts, suspects: pa.ListArray, firsts: pa.ListArray) -> pa.Array:
     """Cut out the suspect windows that did not turn out to be the first of their kind."""
-    seen = _difference(texts, _window_spans(suspects), _window_spans(firsts))
+    seen = _window_spans(suspects).without(_window_spans(firsts), texts.lengths)
     spans = seen._replace(end=seen.end + min_length - 1).merged()
     return records(
         n_bytes=texts.lengths,
