@@ -128,9 +128,10 @@ def identify_languages(
     """Add the struct `output` with the `lang` of each whole `text` and a `score` from 0 to 1.
 
     The score is the winner's share of the likelihood, damped because the words of a text are not
-    independent. Ties go to the first language in alphabetical order. A text that is null or has
-    no letter, like any text under a model without languages, is `und` with score 0. Only `text` is
-    read, rows are independent of each other, and a column named `output` is replaced.
+    independent, times the share of words of which anything is known; a foreign script scores 0.
+    Ties go to the first language in alphabetical order. A text that is null or has no letter, like
+    any text under a model without languages, is `und` with score 0. Only `text` is read, rows are
+    independent of each other, and a column named `output` is replaced.
     """
     kernel = partial(_identify, model, character_table(*CLASSES))
     identify = text_function(docs.sparkSession, kernel, "struct<lang: string, score: double>")
@@ -194,8 +195,8 @@ def _lower_case_words(texts: Texts, classes: np.ndarray) -> Words:
 
 
 def _ngrams(words: pa.Array, size: int) -> tuple[pa.Array, np.ndarray]:
-    """All n-grams of the space-padded words, and the word that each comes from."""
-    padded = pc.binary_join_element_wise("", words, "", " ")
+    """All n-grams of the space-padded words but a lone space, and the word that each is from."""
+    padded = pc.binary_join_element_wise("", words, "", " ") if size > 1 else words
     data, _ = flat_bytes(padded)
     characters = np.r_[np.flatnonzero(data & 0xC0 != 0x80), len(data)]
     lengths = pc.utf8_length(padded).to_numpy()
@@ -228,9 +229,10 @@ def _identify(model: LanguageModel, table: np.ndarray, texts: Texts) -> pa.Struc
     evidence = model.word_evidence(words.distinct)
     totals = np.array([np.bincount(owner, row[words.code], len(texts)) for row in evidence])
     damped = (totals - totals.max(axis=0)) / np.sqrt(np.maximum(words.counts, 1))
+    recognised = np.bincount(owner, evidence.any(axis=0)[words.code], len(texts))
     has_letter = np.logical_or.reduceat(classes == LETTER, texts.offsets[:-1])
     winner = np.where(has_letter, totals.argmax(axis=0), len(model.languages))
     return records(
         lang=pa.array([*model.languages, UNDETERMINED]).take(winner),
-        score=has_letter / np.exp(damped).sum(axis=0),
+        score=has_letter * recognised / np.maximum(words.counts, 1) / np.exp(damped).sum(axis=0),
     )

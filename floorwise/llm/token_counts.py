@@ -83,7 +83,7 @@ def load_vocabulary(path: str | Path) -> UnigramVocabulary:
 
     Nothing else is taken from the file: normalise texts beforehand if its tokenizer would. The
     pieces of a SentencePiece BPE model can be used too, but are then segmented by their scores,
-    which is close to, and not the same as, merging them.
+    which gives somewhat more tokens than merging them does.
     """
     if Path(path).suffix == ".json":
         model = json.loads(Path(path).read_text(encoding="utf-8"))["model"]

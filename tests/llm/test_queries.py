@@ -116,6 +116,7 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path, library):
         (7, "12 34", "en"),
         (8, "", "en"),
         (9, None, None),
+        (10, "дом у реки " * 200, None),
     ]
     folder = write_corpus(tmp_path, docs, [(1, quiz), (None, None)])
     rows = corpus_pipeline.run(spark, folder).collect()
