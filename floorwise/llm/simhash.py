@@ -24,6 +24,7 @@ from floorwise.llm.frames import (
     keyed_rows,
     map_groups,
     salted_lookup,
+    shuffle_partitions,
     staged,
     text_function,
 )
@@ -92,9 +93,10 @@ def linked_fingerprints(fingerprints: DataFrame, max_distance: int, tile: int =
     """
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise UsageError(f"the keys find fingerprints at most {MAX_DISTANCE} bits apart")
-    keys = fingerprints.select("fingerprint").mapInArrow(
-        _key_rows, "key long, fingerprint long, home boolean"
-    )
+    # Each row turns into some forty, which Spark cannot foresee when it sizes partitions.
+    spread = fingerprints.repartition(shuffle_partitions(fingerprints.sparkSession), "fingerprint")
+    schema = "key long, fingerprint long, home boolean"
+    keys = spread.select("fingerprint").mapInArrow(_key_rows, schema)
     groups = (
         keys.join(F.broadcast(crowded_keys(keys, "key", tile)), "key", "left")
         .withColumn("tiles", F.expr(f"int(coalesce(ceil(members / {tile}), 1))"))
