@@ -15,10 +15,9 @@ from floorwise.llm.frames import KEY, key_columns
 
 WORD = r"[^\x20\x09-\x0D]+"
 
-# In a text of n words the winning score is exponential with rate n, so it is above this number
-# divided by n about once in ten million samples. Terms that provably score higher are not worked
-# out, which saves most of the logarithms.
-SCORE_BOUND = 16.0
+# So many of a text's heaviest terms are scored first. Terms that provably cannot beat the best of
+# them are not worked out, which saves most of the logarithms and changes no sample.
+FAVOURITES = 2
 
 
 def weighted_signatures(docs: DataFrame, samples: int = 64) -> DataFrame:
@@ -33,17 +32,21 @@ def weighted_signatures(docs: DataFrame, samples: int = 64) -> DataFrame:
         raise UsageError("a signature holds at least one sample")
     # This is the only shuffle: the later groups all lie within a document.
     texts = docs.select(*key_columns(), "doc_id", "text").dropDuplicates(KEY)
-    draws = _weighted_terms(texts).withColumn("sample", F.explode(F.lit(list(range(samples)))))
-    seed = F.xxhash64(F.col("term").bitwiseXOR(F.col("sample")))
-    u1, u2, u3, u4 = (_uniform(F.col("seed"), part) for part in range(4))
-    r, c = -F.log(u1 * u2), -F.log(u3 * u4)
-    beta = _uniform(F.xxhash64("seed"), 0)
-    # A generator is evaluated once, whereas a plain column would be copied into the filter.
-    hopeful = draws.withColumn("seed", F.explode(F.array(seed))).where(
-        (1 - u3 * u4) * u1 * u2 < F.col("reach")
+    favourites = (F.get("terms", place) for place in range(FAVOURITES))
+    to_beat = F.least(*(_score(_seed(term["term"]), term["weight"]) for term in favourites))
+    draws = (
+        _with_weighted_terms(texts)
+        .withColumn("sample", F.explode(F.lit(list(range(samples)))))
+        .withColumn("to_beat", to_beat)
+        .select(*KEY, "doc_id", "sample", "to_beat", F.inline_outer("terms"))
+        # A generator is evaluated once, whereas a plain column would be copied into the filter.
+        .withColumn("seed", F.explode(F.array(_seed(F.col("term")))))
     )
-    drawn = hopeful.withColumns({"r": r, "c": c, "beta": beta})
-    score = F.expr("c * exp(-r * (floor(log_weight / r + beta) - beta + 1))")
+    seed, weight = F.col("seed"), F.col("weight")
+    u1, u2, u3, u4 = (_uniform(seed, part) for part in range(4))
+    # A score is at least c * exp(-r) / weight, and c is more than 1 - u3 * u4.
+    drawn = draws.where((1 - u3 * u4) * u1 * u2 < F.col("to_beat") * weight)
+    score = _score(seed, weight)
     # The winning score is a function of (term, t), so its hash names the winner.
     winners = drawn.groupBy(*KEY, "doc_id", "sample").agg(F.hash(F.min(score)).alias("winner"))
     in_order = F.sort_array(F.collect_list(F.struct("sample", "winner")))
@@ -65,33 +68,31 @@ def _hex_digits(number: Column) -> Column:
     return F.lower(F.lpad(F.hex(number.cast("long").bitwiseAND(0xFFFFFFFF)), 8, "0"))
 
 
-def _weighted_terms(texts: DataFrame) -> DataFrame:
-    """A row for each distinct term of each text, counted as runs in the sorted word hashes.
-
-    A term scores at least c * exp(-r) / weight, so it can win only if c * exp(-r) is within its
-    `reach`.
-    """
+def _with_weighted_terms(texts: DataFrame) -> DataFrame:
+    """Add each text's distinct `terms`, heaviest first, counted as runs in its sorted hashes."""
     words = F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0)
+    ends = "filter(sequence(1, size(hashes)), i -> NOT get(hashes, i) <=> hashes[i - 1])"
+    term = "struct(end - coalesce(get(ends, run - 1), 0) AS weight, hashes[end - 1] AS term)"
     return (
         texts.withColumn("words", words)
         .withColumn("words", F.expr("if(size(words) > 0, words, array(''))"))
-        .withColumn("terms", F.expr("sort_array(transform(words, word -> xxhash64(word)))"))
-        .withColumn(
-            "ends",
-            F.expr("filter(sequence(1, size(terms)), i -> NOT get(terms, i) <=> terms[i - 1])"),
-        )
-        .select("*", F.posexplode_outer("ends").alias("run", "end"))
-        .withColumn("weight", F.expr("end - coalesce(get(ends, run - 1), 0)"))
-        .selectExpr(
-            *KEY,
-            "doc_id",
-            "terms[end - 1] AS term",
-            "if(weight = 1, 0, ln(weight)) AS log_weight",
-            f"{SCORE_BOUND}D * weight / size(terms) AS reach",
-        )
+        .withColumn("hashes", F.expr("sort_array(transform(words, word -> xxhash64(word)))"))
+        .withColumn("ends", F.expr(ends))
+        .withColumn("terms", F.expr(f"sort_array(transform(ends, (end, run) -> {term}), false)"))
     )
 
 
+def _seed(term: Column) -> Column:
+    return F.xxhash64(term.bitwiseXOR(F.col("sample")))
+
+
+def _score(seed: Column, weight: Column) -> Column:
+    u1, u2, u3, u4 = (_uniform(seed, part) for part in range(4))
+    r, c, beta = -F.log(u1 * u2), -F.log(u3 * u4), _uniform(F.xxhash64(seed), 0)
+    t = F.when(weight == 1, 0).otherwise(F.floor(F.log(weight) / r + beta))
+    return c * F.exp(-r * (t - beta + 1))
+
+
 def _uniform(bits: Column, part: int) -> Column:
     """One of the four 16-bit parts of a hash as a number strictly between 0 and 1."""
     return (F.shiftright(bits, 16 * part).bitwiseAND(0xFFFF) + 0.5) * 2.0**-16

@@ -34,6 +34,8 @@ def winning_term(weights: Counter, sample: int) -> tuple[str, int]:
 
 def test_samples_collide_exactly_where_the_direct_ones_do(spark):
     texts = [text for text in patchwork(1, 12, vocabulary=300, longest=900) if text]
+    once_each = " ".join(f"w{n}" for n in range(200))
+    texts += ["w0", "w0 " * 50, once_each, "w0 " * 5000 + once_each]
     found = by_id(weighted_signatures(documents(spark, texts), 32), "signature")
     direct = [[winning_term(Counter(text.split()), n) for n in range(32)] for text in texts]
 
