@@ -69,9 +69,9 @@ def format_conversations(
 
     A conversation gets a row for each `part`, a range of `turns_per_part` turn numbers, so that an
     endless one is spread over many tasks. The row has `segments` (`text` and `loss`) and their
-    concatenation `text`. It also says of the whole conversation whether its order is `valid`, the
-    `rejected_turn` if not, and whether it is `complete`, ending in a final state. Invalid
-    conversations are formatted too; the caller chooses what to drop.
+    concatenation `text`. Of the whole conversation it gives `n_parts`, whether its order is
+    `valid`, the `rejected_turn` if not, and whether it is `complete`, ending in a final state.
+    Invalid conversations are formatted too; the caller chooses what to drop.
 
     A null text or role is empty. Turns are ordered by number, null last, then by role and text.
     A repeated row is a turn of its own. Rows with a null `conv_id` form one conversation.
@@ -92,6 +92,7 @@ def format_conversations(
         .select(
             "conversation.conv_id",
             "part",
+            "n_parts",
             "segments",
             F.array_join("segments.text", "").alias("text"),
             (F.col("verdict.state") != REJECTED).alias("valid"),
@@ -151,8 +152,8 @@ def _verdicts(parts: DataFrame, template: ChatTemplate) -> DataFrame:
         lambda part: F.struct(F.map_from_arrays(F.lit(states), part["outcomes"]).alias("outcomes")),
     )
     verdict = F.aggregate(by_state, _outcome(F.lit(START)), read_part)
-    return chains.withColumn("verdict", verdict).select(
-        "conversation", F.explode("parts.part").alias("part"), "verdict"
+    return chains.withColumns({"verdict": verdict, "n_parts": F.size("parts")}).select(
+        "conversation", F.explode("parts.part").alias("part"), "n_parts", "verdict"
     )
 
 

@@ -68,6 +68,7 @@ def test_the_machine_agrees_with_a_regular_expression(spark, turns_per_part):
     for row in parts:
         order = orders[row.conv_id]
         accepted = re.match("s?(ua)*u?", order).end()
+        assert row.n_parts == len(range(0, len(order), turns_per_part))
         assert row.valid == (accepted == len(order))
         assert row.rejected_turn == (None if row.valid else accepted)
         assert row.complete == bool(re.fullmatch("s?(ua)+", order))
