@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from floorwise.operators.lookup import salted_join
 from floorwise.session import materialize
 
 
@@ -24,7 +25,8 @@ def component_roots(edges: DataFrame, scope: Sequence[str], left: str, right: st
         .distinct()
     )
     while not _only_stars(links, scope):
-        links = materialize(_small_star(_large_star(links, scope), scope))
+        links = materialize(_large_star(links, scope))
+        links = materialize(_small_star(links, scope))
     return links
 
 
@@ -37,8 +39,7 @@ def _only_stars(links: DataFrame, scope: Sequence[str]) -> bool:
 
 def _large_star(links: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Hand each node's larger neighbours over to its smallest neighbour."""
-    onward = _smallest_neighbours(links, scope).withColumnRenamed("node", "root")
-    return links.join(onward, [*scope, "root"], "left").selectExpr(
+    return _with_smallest_neighbour(links, scope, "root", "left").selectExpr(
         *scope, "node", "coalesce(smallest, root) AS root"
     )
 
@@ -46,11 +47,15 @@ def _large_star(links: DataFrame, scope: Sequence[str]) -> DataFrame:
 def _small_star(links: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
     return (
-        links.join(_smallest_neighbours(links, scope), [*scope, "node"])
+        _with_smallest_neighbour(links, scope, "node", "inner")
         .selectExpr(*scope, "if(root = smallest, node, root) AS node", "smallest AS root")
         .distinct()
     )
 
 
-def _smallest_neighbours(links: DataFrame, scope: Sequence[str]) -> DataFrame:
-    return links.groupBy(*scope, "node").agg(F.min("root").alias("smallest"))
+def _with_smallest_neighbour(
+    links: DataFrame, scope: Sequence[str], end: str, how: str
+) -> DataFrame:
+    """Add the `smallest` node that one `end` of each link points to; a hub's links stay spread."""
+    pointers = links.groupBy(*scope, "node").agg(F.min("root")).toDF(*scope, end, "smallest")
+    return salted_join(links, pointers, [*scope, end], F.struct("node", "root"), how)

@@ -1,6 +1,7 @@
 """Joining many fact rows to a table that describes their keys."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -96,6 +97,20 @@ class Lookup:
         return self.attach(facts, how="left_semi", spread_by=spread_by).select(*facts.columns)
 
 
+def salted_join(
+    rows: DataFrame, table: DataFrame, key: Sequence[str], spread_by: Column, how: str = "left"
+) -> DataFrame:
+    """Join a `table` of unique keys so that the rows of a frequent key meet it in many tasks.
+
+    Unlike a `Lookup`, the table may be as long as `rows`: its rows are copied only for the salts
+    that their keys really have. `how` is 'left' or 'inner'.
+    """
+    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
+    copies = salted.select(*key, "_salt").distinct().join(table, list(key))
+    return salted.join(copies, [*key, "_salt"], how).drop("_salt")
+
+
 def salt_count(spark: SparkSession) -> int:
     """A power of two so large that a key with a third of all rows overloads no core."""
     cores = spark.sparkContext.defaultParallelism

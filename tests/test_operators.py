@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from floorwise.operators.clipping import clipped_means
 from floorwise.operators.components import component_roots
-from floorwise.operators.lookup import Lookup, fits_broadcast, salt_count
+from floorwise.operators.lookup import Lookup, fits_broadcast, salt_count, salted_join
 from floorwise.operators.neighbours import nearest_neighbours
 from floorwise.operators.nulls import fill_blanks, null_counts
 from floorwise.operators.pairing import pair_off
@@ -131,6 +131,28 @@ def test_components_match_union_find(spark):
     assert rows_of(found) == sorted((*key, root(*key)) for key in parents)
 
 
+def test_a_hub_joins_its_neighbours_whether_they_are_smaller_or_larger(spark):
+    edges = spark.range(3000).selectExpr("1500L AS hub", "id AS neighbour")
+    found = component_roots(edges, [], "hub", "neighbour")
+    assert rows_of(found) == [(node, 0) for node in range(1, 3000)]
+
+
+def test_a_salted_join_spreads_a_key_with_a_third_of_the_rows(spark):
+    rows = spark.range(6000).selectExpr("if(id < 2000, 0, nullif(id, 5999)) AS key", "id")
+    table = spark.range(5000).selectExpr("id AS key", "id + 1 AS found")
+    with (
+        temporary_setting(spark, "spark.sql.adaptive.enabled", "false"),
+        temporary_setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1),
+        temporary_setting(spark, "spark.sql.shuffle.partitions", 32),
+    ):
+        joined = salted_join(rows, table, ["key"], F.col("id"))
+        joined = joined.withColumn("task", F.spark_partition_id()).collect()
+    assert [row.found for row in sorted(joined, key=lambda row: row.id)] == (
+        [1] * 2000 + list(range(2001, 5001)) + [None] * 1000
+    )
+    assert max(Counter(row.task for row in joined).values()) < 600
+
+
 def test_pairing_is_one_to_one_and_the_same_for_large_groups(spark):
     sizes = {"copies": (300, 280), "only old": (3, 0), None: (1, 2)}
     rows = [
