@@ -124,17 +124,6 @@ def with_repeated_key(rows: DataFrame, key: str, *spread_by: str, crowd: int = 2
     )
 
 
-def salted_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: Column) -> DataFrame:
-    """Left-join a `table` of unique keys so that the rows of a frequent key meet in many tasks.
-
-    A table row is copied only for the salts that its key has, so rare keys cost nothing extra.
-    """
-    salts = shuffle_partitions(rows.sparkSession)
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
-    copies = salted.select(key, "salt").distinct().join(table, key)
-    return salted.join(copies, [key, "salt"], "left").drop("salt")
-
-
 def _frequent_keys(rows: DataFrame, key: str, limit: int) -> DataFrame:
     return rows.groupBy(key).agg(F.count("*").alias("members")).where(F.col("members") > limit)
 

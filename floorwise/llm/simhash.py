@@ -23,7 +23,6 @@ from floorwise.llm.frames import (
     key_columns,
     keyed_rows,
     map_groups,
-    salted_lookup,
     shuffle_partitions,
     staged,
     text_function,
@@ -31,6 +30,7 @@ from floorwise.llm.frames import (
 from floorwise.llm.golay import MAX_DISTANCE, fuzzy_keys
 from floorwise.llm.texts import Texts
 from floorwise.operators.components import component_roots
+from floorwise.operators.lookup import salted_join
 
 SEED = 42
 COMPARED_AT_ONCE = 1 << 20
@@ -62,8 +62,8 @@ def near_duplicate_groups(
     distinct = members.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"))
     rooted = staged(_with_roots(distinct, max_distance))
     smallest = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    named = salted_lookup(rooted.drop("doc_id"), smallest, "root", F.col("fingerprint"))
-    return salted_lookup(members, named, "fingerprint", F.struct(*KEY)).select(
+    named = salted_join(rooted.drop("doc_id"), smallest, ["root"], F.col("fingerprint"))
+    return salted_join(members, named, ["fingerprint"], F.struct(*KEY)).select(
         "doc_id", "fingerprint", "component_id"
     )
 

@@ -37,16 +37,3 @@ def test_rows_of_repeated_keys_are_found_without_gathering_a_crowded_one(spark):
         found = repeated.withColumn("task", F.spark_partition_id()).collect()
     assert sorted(row.id for row in found) == list(range(3000))
     assert max(Counter(row.task for row in found).values()) < 500
-
-
-def test_a_salted_lookup_spreads_a_key_that_most_rows_have(spark):
-    rows = spark.range(4000).selectExpr("id", "if(id < 3000, 0, id) AS key")
-    table = spark.range(3500).selectExpr("id AS key", "id + 1 AS value")
-    with (
-        temporary_setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1),
-        temporary_setting(spark, "spark.sql.adaptive.enabled", "false"),
-    ):
-        joined = frames.salted_lookup(rows, table, "key", F.col("id"))
-        found = joined.withColumn("task", F.spark_partition_id()).collect()
-    assert sorted(row[:3] for row in found) == sorted(rows.join(table, "key", "left").collect())
-    assert len({row.task for row in found if row.key == 0}) > 3
