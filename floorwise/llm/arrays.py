@@ -3,7 +3,12 @@
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
+
+# An odd factor for each place in a string; longer strings use them over again.
+PLACE_FACTORS = np.random.default_rng(1).integers(0, 2**64, 256, np.uint64) | np.uint64(1)
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -66,6 +71,36 @@ def lists(values: pa.Array, owner: np.ndarray, rows: int) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets.astype(np.int32), values)
 
 
+class StringIndex:
+    """Finds strings among fixed, distinct ones without hashing those again for every search."""
+
+    def __init__(self, strings: pa.Array):
+        self.strings = strings
+        hashes, places = np.unique(self._hashes(strings), return_index=True)
+        self._by_hash, self._places = pd.Index(hashes), places.astype(np.int32)
+
+    def __len__(self) -> int:
+        return len(self.strings)
+
+    def find(self, wanted: pa.Array) -> np.ndarray:
+        """The place of each wanted string, or -1. An equal hash alone decides nothing."""
+        found = self._by_hash.get_indexer(self._hashes(wanted))
+        hit = np.flatnonzero(found >= 0)
+        found[hit] = self._places[found[hit]]
+        differs = pc.not_equal(self.strings.take(found[hit]), wanted.take(hit))
+        if len(unsure := hit[differs.to_numpy(zero_copy_only=False)]):
+            found[unsure] = pc.index_in(wanted.take(unsure), self.strings).fill_null(-1)
+        return found
+
+    @staticmethod
+    def _hashes(strings: pa.Array) -> np.ndarray:
+        data, offsets = flat_bytes(strings)
+        starts = np.repeat(offsets[:-1].astype(np.uint8), np.diff(offsets))
+        sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(PLACE_FACTORS[np.arange(len(data)).astype(np.uint8) - starts] * data, out=sums[1:])
+        return np.diff(sums[offsets])
+
+
 class Spans(NamedTuple):
     """Half-open intervals, each counted from the beginning of the text that owns it."""
 

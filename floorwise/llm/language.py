@@ -5,21 +5,33 @@ Language Identification" (2016). A word that any language knows is scored by its
 each. Any other word gets the mean score of its known n-grams, for the largest n that has some.
 """
 
+import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from floorwise.errors import UsageError
-from floorwise.llm.arrays import byte_strings, flat_bytes, offsets_of, owners, ranges, records
-from floorwise.llm.frames import CHUNK_BYTES, bound_batches, staged, text_function
+from floorwise.llm.arrays import (
+    StringIndex,
+    byte_strings,
+    flat_bytes,
+    offsets_of,
+    owners,
+    ranges,
+    records,
+)
+from floorwise.llm.frames import CHUNK_BYTES, bound_batches, text_function
 from floorwise.llm.texts import Texts, Words, character_table, chunks
+from floorwise.operators.lookup import Lookup
+
+log = logging.getLogger(__name__)
 
 UNDETERMINED = "und"
 
@@ -27,99 +39,84 @@ UNDETERMINED = "und"
 CLASSES = (r"\p{L}", r"\p{M}")
 LETTER = 1
 
+# Stands before a whole word, to keep it apart from the n-gram of the same letters.
+WORD_MARK = "="
+
 # The log frequency of a feature in a language that lacks it.
 ABSENT = math.log(1e-7)
 
-# With `max_features`, these bound the model that the tasks are sent. A word of more bytes is known
-# by its n-grams alone.
-MAX_LANGUAGES = 1000
-LONGEST_WORD = 100
-
-
-@dataclass(frozen=True)
-class FeatureTable:
-    """Features of one kind, and for each the languages that have it with its log frequency."""
-
-    features: pa.Array
-    offsets: np.ndarray
-    language: np.ndarray
-    log_frequency: np.ndarray
-
-    def add_evidence(self, seen: pa.Array, word: np.ndarray, evidence: np.ndarray) -> np.ndarray:
-        """Add to each word's row the mean by which its known features beat `ABSENT`.
-
-        Returns the number of known features of each word.
-        """
-        row = pc.index_in(seen, self.features).fill_null(-1).to_numpy()
-        word, row = word[row >= 0], row[row >= 0]
-        known = np.bincount(word, minlength=evidence.shape[1])
-        sizes = self.offsets[row + 1] - self.offsets[row]
-        entry, word = ranges(self.offsets[row], sizes), np.repeat(word, sizes)
-        gain = np.maximum(self.log_frequency[entry] - ABSENT, 0) / known[word]
-        cell = self.language[entry] * evidence.shape[1] + word
-        np.add.at(evidence.ravel(), cell, gain.astype(evidence.dtype))
-        return known
-
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The languages in alphabetical order; `tables[0]` holds words, `tables[n]` n-grams."""
+    """The words and n-grams of some languages, which are in alphabetical order.
 
-    languages: list[str]
-    tables: list[FeatureTable]
+    The entries of language n lie between `offsets[n]` and `offsets[n + 1]`. Each has the number of
+    a `feature` and the `gain` by which its log frequency there beats `ABSENT`.
+    """
 
-    def word_evidence(self, words: pa.Array) -> np.ndarray:
-        """A row for each language and a column for each lower-case word."""
-        evidence = np.zeros((len(self.languages), len(words)), np.float32)
-        known = self.tables[0].add_evidence(words, np.arange(len(words)), evidence)
-        unseen = np.flatnonzero(known == 0)
-        for size in range(len(self.tables) - 1, 0, -1):
-            grams, word = _ngrams(words.take(unseen), size)
-            known = self.tables[size].add_evidence(grams, unseen[word], evidence)
-            unseen = unseen[known[unseen] == 0]
-        return evidence
+    languages: list[str]
+    longest_ngram: int
+    features: StringIndex
+    offsets: np.ndarray
+    feature: np.ndarray
+    gain: np.ndarray
+
+    def word_evidence(self, words: pa.Array) -> Iterator[np.ndarray]:
+        """For one language after the other, the mean gain of each lower-case word's features."""
+        word, feature = self._deciding_features(words)
+        known = np.maximum(np.bincount(word, minlength=len(words)), 1)
+        gains = np.zeros(len(self.features), np.float32)
+        for first, last in pairwise(self.offsets):
+            gains[self.feature[first:last]] = self.gain[first:last]
+            yield np.bincount(word, gains[feature], len(words)) / known
+            gains[self.feature[first:last]] = 0
+
+    def _deciding_features(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a word and a feature: the word itself, or else its longest known n-grams."""
+        found, unseen = [], np.arange(len(words))
+        for size in (0, *range(self.longest_ngram, 0, -1)):
+            features, word = _features(words.take(unseen), size)
+            number = self.features.find(features)
+            found.append((unseen[word[number >= 0]], number[number >= 0]))
+            unseen = np.delete(unseen, word[number >= 0])
+        return tuple(map(np.concatenate, zip(*found)))
 
 
 def fit_languages(
-    labelled: DataFrame,
-    longest_ngram: int = 5,
-    max_features: int = 20_000,
-    sample_bytes: int = 8_000_000,
+    labelled: DataFrame, longest_ngram: int = 5, sample_bytes: int = 8_000_000
 ) -> LanguageModel:
     """Learn from `text` and `lang`; rows that lack either, or are labelled `und`, are left out.
 
-    A language with more than `sample_bytes` of text is learnt from whole rows of about that total,
-    chosen by a hash of the text. It keeps at most `max_features` words, and as many n-grams of
-    each length: the most frequent, with equally frequent ones kept or dropped together. Copies
-    of a text count once. Without usable rows the model knows no language, and more than
-    `MAX_LANGUAGES` labels are refused.
+    The model holds every word and n-gram of a sample of whole texts, chosen by their hashes, of
+    about `sample_bytes` in all. That is its only bound. Each label gives one text, and the labels
+    share the remaining bytes equally. Only if even one text of each is too much are some labels
+    passed over, with a warning. Copies of a text count once. Without usable rows, as from an empty
+    table, the model knows no language.
     """
     bound_batches(labelled.sparkSession)
     rows = labelled.select(F.col("lang").cast("string"), "text")
     rows = rows.where((F.col("lang") != UNDETERMINED) & (F.col("text") != ""))
-    sizes = rows.groupBy("lang").agg(F.sum(F.octet_length("text"))).take(MAX_LANGUAGES + 1)
-    if len(sizes) > MAX_LANGUAGES:
-        raise UsageError(f"lang has more than {MAX_LANGUAGES} values; it should name languages")
-    if not sizes:
-        return LanguageModel([], [])
-    share = F.create_map(*(F.lit(x) for lang, size in sizes for x in (lang, sample_bytes / size)))
-    draw = F.pmod(F.xxhash64("text"), F.lit(2**40)) / 2**40
-    words = (
-        rows.where(draw < share[F.col("lang")])
-        .distinct()
-        .mapInArrow(
-            partial(_word_counts, character_table(*CLASSES)), "lang string, word string, times long"
-        )
-        .groupBy("lang", "word")
+    count = partial(_feature_counts, character_table(*CLASSES), longest_ngram)
+    entries = (
+        _sample(rows, sample_bytes)
+        .mapInArrow(count, "feature string, times long, lang string, size long")
+        .groupBy("lang", "size", "feature")
         .agg(F.sum("times").alias("times"))
+        .toArrow()
+        .sort_by("lang")
+    )
+    lang, feature = (entries[n].combine_chunks().dictionary_encode() for n in ("lang", "feature"))
+    language, times = lang.indices.to_numpy(), entries["times"].to_numpy()
+    kind = language * (longest_ngram + 1) + entries["size"].to_numpy()
+    gain = np.log(times / np.bincount(kind, times)[kind]) - ABSENT
+    return LanguageModel(
+        lang.dictionary.to_pylist(),
+        longest_ngram,
+        StringIndex(feature.dictionary),
+        offsets_of(np.bincount(language)),
+        feature.indices.to_numpy(),
+        np.maximum(gain, 0).astype(np.float32),
     )
-    entries = _most_frequent(_feature_counts(words, longest_ngram), max_features).toArrow()
-    languages = sorted(entries["lang"].unique().to_pylist())
-    tables = [
-        _table(entries.filter(pc.field("size") == size), languages)
-        for size in range(longest_ngram + 1)
-    ]
-    return LanguageModel(languages, tables)
 
 
 def identify_languages(
@@ -131,62 +128,54 @@ def identify_languages(
     independent, times the share of words of which anything is known; a foreign script scores 0.
     Ties go to the first language in alphabetical order. A text that is null or has no letter, like
     any text under a model without languages, is `und` with score 0. Only `text` is read, rows are
-    independent of each other, and a column named `output` is replaced.
+    independent of each other, a column named `output` is replaced, and an empty table stays empty.
     """
     kernel = partial(_identify, model, character_table(*CLASSES))
     identify = text_function(docs.sparkSession, kernel, "struct<lang: string, score: double>")
     return docs.withColumn(output, identify("text"))
 
 
-def _feature_counts(words: DataFrame, longest_ngram: int) -> DataFrame:
-    """How often each word (`size` 0) and each n-gram of the space-padded words occurs."""
-    schema = "lang string, feature string, times long, size long"
-    features = words.mapInArrow(partial(_features, longest_ngram), schema)
-    return staged(features.groupBy("lang", "size", "feature").agg(F.sum("times").alias("times")))
-
-
-def _features(longest_ngram: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for words in batches:
+def _sample(rows: DataFrame, sample_bytes: int) -> DataFrame:
+    """Distinct rows whose texts are expected to have at most `sample_bytes` together."""
+    drawn = rows.withColumns({"draw": _draw("text"), "bytes": F.octet_length("text")})
+    sizes = F.sum("bytes").alias("all_bytes"), F.min(F.struct("draw", "bytes")).alias("first")
+    labels = Lookup.measured(drawn.groupBy("lang").agg(*sizes), ("lang",))
+    count, needed = labels.rows.agg(F.count("*"), F.sum("first.bytes")).first()
+    if not count:
+        return rows
+    if needed > sample_bytes:
+        log.warning("one text of each of %d labels exceeds sample_bytes; some are left out", count)
+    is_first = (F.col("draw") == F.col("first.draw")) & (_draw("lang") < sample_bytes / needed)
+    in_share = F.col("draw") * F.col("all_bytes") < (sample_bytes - needed) / count
+    chosen = labels.attach(drawn, spread_by="draw").where(is_first | in_share)
+    return chosen.select(*rows.columns).distinct()
+
+
+def _draw(column: str) -> Column:
+    """A number from 0 to 1 that depends on the column's value alone."""
+    return F.pmod(F.xxhash64(column), F.lit(2**52)) / 2**52
+
+
+def _feature_counts(
+    table: np.ndarray, longest_ngram: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """How often each word (`size` 0) and each n-gram occurs, chunk by chunk."""
+    for lang, texts in _chunks_by_language(batches):
+        words = _lower_case_words(texts, texts.classes(table))
+        times = np.bincount(words.code)
         for size in range(longest_ngram + 1):
-            if size:
-                grams, word = _ngrams(words["word"], size)
-            else:
-                word = np.flatnonzero(pc.binary_length(words["word"]).to_numpy() <= LONGEST_WORD)
-                grams = words["word"].take(word)
-            seen = pa.table(words.drop_columns("word").take(word)).append_column("feature", grams)
-            counted = seen.group_by(["lang", "feature"], use_threads=False)
-            counted = counted.aggregate([("times", "sum")]).rename_columns({"times_sum": "times"})
-            yield from counted.append_column("size", pa.repeat(size, len(counted))).to_batches()
-
-
-def _most_frequent(counts: DataFrame, max_features: int) -> DataFrame:
-    """The top features with their log frequency, cut off by a histogram instead of a sort."""
-    kind = Window.partitionBy("lang", "size")
-    histogram = counts.groupBy("lang", "size", "times").count()
-    cutoffs = (
-        histogram.withColumn("total", F.sum(F.col("times") * F.col("count")).over(kind))
-        .withColumn("rank", F.sum("count").over(kind.orderBy(F.desc("times"))))
-        .where(F.col("rank") <= max_features)
-        .groupBy("lang", "size", "total")
-        .agg(F.min("times").alias("least"))
-    )
-    return (
-        counts.join(F.broadcast(cutoffs), ["lang", "size"])
-        .where("times >= least")
-        .selectExpr("lang", "size", "feature", "ln(times / total) AS log_frequency")
-    )
+            features, word = _features(words.distinct, size)
+            coded = features.dictionary_encode()
+            totals = np.bincount(coded.indices.to_numpy(), times[word]).astype(np.int64)
+            kind = {"lang": pa.repeat(lang, len(totals)), "size": pa.repeat(size, len(totals))}
+            yield pa.record_batch({"feature": coded.dictionary, "times": totals, **kind})
 
 
-def _table(entries: pa.Table, languages: list[str]) -> FeatureTable:
-    entries = entries.sort_by("feature")
-    coded = entries["feature"].combine_chunks().dictionary_encode()
-    language = pc.index_in(entries["lang"], pa.array(languages, pa.string()))
-    return FeatureTable(
-        coded.dictionary,
-        offsets_of(np.bincount(coded.indices.to_numpy())),
-        language.to_numpy().astype(np.int64),
-        entries["log_frequency"].to_numpy(),
-    )
+def _chunks_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Scalar, Texts]]:
+    for batch in batches:
+        for lang in batch["lang"].unique():
+            own = batch["text"].filter(pc.equal(batch["lang"], lang))
+            yield from ((lang, Texts(own[rows])) for rows in chunks(own, CHUNK_BYTES))
 
 
 def _lower_case_words(texts: Texts, classes: np.ndarray) -> Words:
@@ -194,8 +183,13 @@ def _lower_case_words(texts: Texts, classes: np.ndarray) -> Words:
     return words._replace(distinct=pc.utf8_lower(words.distinct.view(pa.string())))
 
 
-def _ngrams(words: pa.Array, size: int) -> tuple[pa.Array, np.ndarray]:
-    """All n-grams of the space-padded words but a lone space, and the word that each is from."""
+def _features(words: pa.Array, size: int) -> tuple[pa.Array, np.ndarray]:
+    """The marked words (`size` 0) or all their n-grams, and the word that each is from.
+
+    Words are padded with a space on either side, but a lone space is no n-gram.
+    """
+    if size == 0:
+        return pc.binary_join_element_wise(WORD_MARK, words, ""), np.arange(len(words))
     padded = pc.binary_join_element_wise("", words, "", " ") if size > 1 else words
     data, _ = flat_bytes(padded)
     characters = np.r_[np.flatnonzero(data & 0xC0 != 0x80), len(data)]
@@ -207,32 +201,24 @@ def _ngrams(words: pa.Array, size: int) -> tuple[pa.Array, np.ndarray]:
     return grams.view(pa.string()), owners(counts)
 
 
-def _word_counts(table: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for lang in batch["lang"].unique():
-            own = batch["text"].filter(pc.equal(batch["lang"], lang))
-            for rows in chunks(own, CHUNK_BYTES):
-                texts = Texts(own[rows])
-                words = _lower_case_words(texts, texts.classes(table))
-                times = np.bincount(words.code)
-                yield pa.record_batch(
-                    {"lang": pa.repeat(lang, len(times)), "word": words.distinct, "times": times}
-                )
-
-
 def _identify(model: LanguageModel, table: np.ndarray, texts: Texts) -> pa.StructArray:
+    """Languages pass by one at a time, so memory does not grow with their number."""
     if not model.languages:
         return records(lang=pa.repeat(UNDETERMINED, len(texts)), score=np.zeros(len(texts)))
     classes = texts.classes(table)
     words = _lower_case_words(texts, classes)
-    owner = owners(words.counts)
-    evidence = model.word_evidence(words.distinct)
-    totals = np.array([np.bincount(owner, row[words.code], len(texts)) for row in evidence])
-    damped = (totals - totals.max(axis=0)) / np.sqrt(np.maximum(words.counts, 1))
-    recognised = np.bincount(owner, evidence.any(axis=0)[words.code], len(texts))
+    owner, length = owners(words.counts), np.maximum(words.counts, 1)
+    winner, known = np.zeros(len(texts), np.int64), np.zeros(len(words.distinct), bool)
+    best = together = np.full(len(texts), -np.inf)
+    for language, evidence in enumerate(model.word_evidence(words.distinct)):
+        damped = np.bincount(owner, evidence[words.code], len(texts)) / np.sqrt(length)
+        winner[damped > best] = language
+        best, together = np.maximum(best, damped), np.logaddexp(together, damped)
+        known |= evidence > 0
+    recognised = np.bincount(owner, known[words.code], len(texts)) / length
     has_letter = np.logical_or.reduceat(classes == LETTER, texts.offsets[:-1])
-    winner = np.where(has_letter, totals.argmax(axis=0), len(model.languages))
+    winner[~has_letter] = len(model.languages)
     return records(
         lang=pa.array([*model.languages, UNDETERMINED]).take(winner),
-        score=has_letter * recognised / np.maximum(words.counts, 1) / np.exp(damped).sum(axis=0),
+        score=has_letter * recognised * np.exp(best - together),
     )
