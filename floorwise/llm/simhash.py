@@ -30,7 +30,7 @@ from floorwise.llm.frames import (
 from floorwise.llm.golay import MAX_DISTANCE, fuzzy_keys
 from floorwise.llm.texts import Texts
 from floorwise.operators.components import component_roots
-from floorwise.operators.lookup import salted_join
+from floorwise.operators.lookup import fits_broadcast, salted_join
 
 SEED = 42
 COMPARED_AT_ONCE = 1 << 20
@@ -74,15 +74,16 @@ def drop_near_duplicates(
     """Keep exactly one row, unchanged, of each of the `near_duplicate_groups`.
 
     That is the row with the smallest id, null ids last. Under one id a hash of the text decides,
-    and then the other columns in their JSON form.
+    and then the other columns in their JSON form. An empty table stays empty.
+
+    The choice is made on narrow rows. Texts pass one shuffle, to meet it, and are never sorted.
     """
     first = F.min("first").alias("first")
     members = _members(docs, shingle_words).withColumn("first", F.struct(*KEY))
     rooted = _with_roots(members.groupBy("fingerprint").agg(first), max_distance)
     keepers = staged(rooted.groupBy("root").agg(first).select("first.*"))
-    rest = F.to_json(F.col("row").withField("text", F.isnull("row.text")))
-    rows = keyed_rows(docs).groupBy(*KEY).agg(F.min_by("row", rest).alias("row"))
-    return rows.join(keepers, KEY).select("row.*")
+    rows = _one_row_per_key(keyed_rows(docs), members)
+    return rows.join(keepers.hint("shuffle_hash"), KEY, "left_semi").select("row.*")
 
 
 def linked_fingerprints(fingerprints: DataFrame, max_distance: int, tile: int = 2048) -> DataFrame:
@@ -94,7 +95,9 @@ def linked_fingerprints(fingerprints: DataFrame, max_distance: int, tile: int =
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise UsageError(f"the keys find fingerprints at most {MAX_DISTANCE} bits apart")
     # Each row turns into some forty, which Spark cannot foresee when it sizes partitions.
-    spread = fingerprints.repartition(shuffle_partitions(fingerprints.sparkSession), "fingerprint")
+    # Asked for the partitioning that the rows already have, it would skip the step and coalesce.
+    tasks = shuffle_partitions(fingerprints.sparkSession)
+    spread = fingerprints.repartition(tasks, F.xxhash64("fingerprint"))
     schema = "key long, fingerprint long, home boolean"
     keys = spread.select("fingerprint").mapInArrow(_key_rows, schema)
     groups = (
@@ -117,6 +120,22 @@ def _members(docs: DataFrame, shingle_words: int) -> DataFrame:
     return staged(with_simhash(keyed, shingle_words).drop("text"))
 
 
+def _one_row_per_key(rows: DataFrame, members: DataFrame) -> DataFrame:
+    """`keyed_rows` with those of one id and text folded, before a shuffle could pile them up."""
+
+    def folded(copies: DataFrame) -> DataFrame:
+        rest = F.to_json(F.col("row").withField("text", F.isnull("row.text")))
+        return copies.groupBy(*KEY).agg(F.min_by("row", rest).alias("row"))
+
+    repeated = staged(members.groupBy(*KEY).count().where("count > 1").select(*KEY))
+    if repeated.isEmpty():
+        return rows
+    if not fits_broadcast(repeated):
+        return folded(rows)
+    single, copies = (rows.join(F.broadcast(repeated), KEY, how) for how in ("anti", "semi"))
+    return single.unionByName(folded(copies))
+
+
 def _with_roots(distinct: DataFrame, max_distance: int) -> DataFrame:
     """Add `root`, the smallest fingerprint of its group, to rows with distinct fingerprints."""
     edges = linked_fingerprints(distinct, max_distance)

@@ -5,10 +5,11 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from floorwise.errors import UsageError
-from floorwise.llm import golay
+from floorwise.llm import golay, simhash
 from floorwise.llm.simhash import (
     drop_near_duplicates,
     linked_fingerprints,
@@ -16,6 +17,7 @@ from floorwise.llm.simhash import (
     with_simhash,
 )
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, patchwork, with_clashes
+from tests.plans import plan_text
 
 
 def components(nodes, links) -> dict:
@@ -92,7 +94,9 @@ def test_groups_are_named_by_their_smallest_id_and_one_of_each_stays(spark):
     assert by_id(drop_near_duplicates(docs), "doc_id") == sorted({row.component_id for row in rows})
 
 
-def test_null_and_repeated_ids_and_other_columns(spark):
+@pytest.mark.parametrize("few_repeats", [True, False])
+def test_null_and_repeated_ids_and_other_columns(spark, monkeypatch, few_repeats):
+    monkeypatch.setattr(simhash, "fits_broadcast", lambda _: few_repeats)
     texts = ["a b c", "a b c", "A B C", "d e f", "g h i", "g h i"]
     docs = with_clashes(documents(spark, texts, [5, 5, None, 5, None, None]))
     groups = near_duplicate_groups(docs).select("doc_id", "component_id").fillna(-1)
@@ -106,3 +110,20 @@ def test_null_and_repeated_ids_and_other_columns(spark):
 def test_a_distance_that_the_keys_could_miss_is_refused(spark):
     with pytest.raises(UsageError):
         linked_fingerprints(spark.range(1).toDF("fingerprint"), 4)
+
+
+def test_grouped_fingerprints_are_expanded_into_keys_by_all_tasks(spark, monkeypatch, tmp_path):
+    expand = simhash._key_rows
+
+    def leaving_a_mark(batches):
+        (tmp_path / str(TaskContext.get().partitionId())).touch()
+        return expand(batches)
+
+    monkeypatch.setattr(simhash, "_key_rows", leaving_a_mark)
+    linked_fingerprints(spark.range(500).select(F.xxhash64("id").alias("fingerprint")).distinct(), 3)
+    assert len(list(tmp_path.iterdir())) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_unique_documents_are_neither_sorted_nor_aggregated(spark):
+    plan = plan_text(drop_near_duplicates(documents(spark, ["a b c", "a b c", "d"])))
+    assert "Join" in plan and "Sort" not in plan and "Aggregate" not in plan
