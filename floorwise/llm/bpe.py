@@ -21,7 +21,7 @@ from floorwise.llm.texts import END, Texts, character_table
 # The character classes and English endings by which byte-level tokenizers split words.
 CLASSES = (r"\p{L}", r"\p{N}", r"\s")
 CONTRACTIONS = (b"'s", b"'t", b"'re", b"'ve", b"'m", b"'ll", b"'d")
-WHITE_SPACE, BORDER = 3, 4
+NUMBER, WHITE_SPACE, BORDER = 2, 3, 4
 
 
 def encode(docs: DataFrame, vocabulary: BytePairVocabulary, output: str = "token_ids") -> DataFrame:
@@ -88,11 +88,15 @@ def _word_starts(texts: Texts, table: np.ndarray, added: list[bytes]) -> np.ndar
     for _ in range(3):
         wide -= data[wide] & 0xC0 == 0x80
     begins[wide] = True
+    cut_contractions(data, classes, begins)
+    return begins
+
 
+def cut_contractions(data: np.ndarray, classes: np.ndarray, begins: np.ndarray) -> None:
+    """Where a word `begins` with one of the `CONTRACTIONS`, make that a word of its own."""
     apostrophes = np.flatnonzero(begins & (data == ord("'")) & (classes != BORDER))
     for contraction in CONTRACTIONS:
         at = apostrophes
         for step, value in enumerate(contraction):
             at = at[(data[at + step] == value) & (classes[at + step] != BORDER)]
         begins[at + 1], begins[at + len(contraction)] = False, True
-    return begins

@@ -7,6 +7,7 @@ guess can be proved right pair by pair, and only wrong guesses need the merge lo
 
 import heapq
 import json
+from collections.abc import Sequence
 from functools import cached_property
 from pathlib import Path
 
@@ -168,18 +169,28 @@ def load_vocabulary(path: str | Path) -> BytePairVocabulary:
     spec = json.loads(Path(path).read_text(encoding="utf-8"))
     if not _is_plain_byte_level(spec):
         raise UsageError(f"{path} is not a plain byte-level BPE tokenizer")
-    ids = spec["model"]["vocab"]
     added = {token["content"].encode(): token["id"] for token in spec["added_tokens"]}
+    return build_vocabulary(spec["model"]["vocab"], merge_pairs(spec), added)
+
+
+def merge_pairs(spec: dict) -> list[Sequence[str]]:
+    """The names of the two tokens of each merge in a tokenizer file, by rank."""
+    return [pair.split(" ") if isinstance(pair, str) else pair for pair in spec["model"]["merges"]]
+
+
+def build_vocabulary(
+    ids: dict[str, int], pairs: list[Sequence[str]], added: dict[bytes, int]
+) -> BytePairVocabulary:
+    """A vocabulary from the ids of tokens and the merges, both by the tokens' names in a file."""
     to_bytes = _stand_ins()
     by_id = {number: name.translate(to_bytes).encode("latin-1") for name, number in ids.items()}
     by_id |= {number: content for content, number in added.items()}
-    pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in spec["model"]["merges"])
     merges = [(ids[left], ids[right], ids[left + right]) for left, right in pairs]
 
     made = {number for number, token in by_id.items() if len(token) == 1}
     for left, right, token in merges:
         if token in made or left not in made or right not in made:
-            raise UsageError(f"{path}: every merge must make a new token from earlier ones")
+            raise UsageError("every merge of a tokenizer must make a new token from earlier ones")
         made.add(token)
     tokens = [by_id.get(number, b"") for number in range(max(by_id) + 1)]
     return BytePairVocabulary(tokens, np.array(merges, np.int64).reshape(-1, 3), added)
