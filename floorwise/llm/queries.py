@@ -1,27 +1,40 @@
-"""The text operators applied to a folder of Parquet tables, with one audit row per document.
+"""The text operators applied to a folder of Parquet tables, with audit rows for results.
 
 Large results appear as SHA-256 digests, so two runs or two implementations are cheap to compare.
 """
 
+import hashlib
 import os
+from collections.abc import Iterator
+from itertools import batched, groupby
 from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floorwise.errors import UsageError
-from floorwise.llm import bpe, bpe_vocabulary, token_counts
+from floorwise.llm import bpe, bpe_vocabulary, token_counts, word_end_bpe
 from floorwise.llm.decontamination import find_contamination
+from floorwise.llm.frames import bound_batches, staged
 from floorwise.llm.language import fit_languages, identify_languages
+from floorwise.llm.packing import pack_pieces, token_pieces
+from floorwise.llm.prefix_trie import prefix_trie
 from floorwise.llm.repeats import remove_repeats
 from floorwise.llm.secret_scan import BASE_RULES, find_secrets
 from floorwise.llm.simhash import near_duplicate_groups
 from floorwise.llm.substrings import remove_repeated_windows
+from floorwise.llm.vector_codes import compress_vectors
+from floorwise.operators.lookup import salted_join
 
 BPE_FILE = "byte_bpe_50k.json"
 PIECES_FILE = "piece_bpe_32k.model"
+WORD_BPE_FILE = "word_bpe_49k.json"
 FOLDS = 5
 
+# A long list of ids is spelt out in stretches that each span so many numbers.
+ID_STRETCH = 4096
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table `name` of a corpus folder on any file system that Spark reads."""
@@ -132,6 +145,73 @@ def benchmark_contamination(spark: SparkSession, folder: str, window: int = 10)
     )
 
 
+def packed_pieces(
+    spark: SparkSession, folder: str, tokenizer: str | None = None, capacity: int = 2048
+) -> DataFrame:
+    """Where each piece of each document lies in the packed sequences, with a checksum of it."""
+    encoder = word_end_bpe.load_tokenizer(tokenizer or tokenizer_file(WORD_BPE_FILE))
+    pieces = token_pieces(_texts(spark, folder), encoder, capacity)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("tokens")).drop("tokens"), capacity)
+
+
+def trie_nodes(turns: DataFrame, forks: DataFrame | None = None) -> DataFrame:
+    """The figures of each node of the `prefix_trie`, and a digest of the ids that end there.
+
+    `saved_tokens` counts a token for each code point.
+    """
+    trie = prefix_trie(turns, forks)
+    key = F.to_json("node")
+    ends = _digests_of_ids(trie.ends.select(key.alias("key"), F.col("conv_id").alias("id")))
+    nodes = trie.nodes.withColumn("key", key).join(ends, "key", "left")
+    return nodes.select(
+        *("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves"),
+        F.col("saved_chars").alias("saved_tokens"),
+        F.coalesce("digest", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+    )
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's code and error, the error of its whole label, and the codebooks' digest."""
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", "embedding", "label")
+    rows, codebooks = compress_vectors(vectors)
+    coded = staged(rows).withColumn("label", F.struct("label"))
+    by_label = coded.groupBy("label").agg(F.try_sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel())).encode()).hexdigest()
+    return salted_join(coded, by_label, ["label"], F.col("vec_id")).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(digest).alias("codebooks_sha256"),
+    )
+
+
+def _digests_of_ids(rows: DataFrame) -> DataFrame:
+    """Per `key`, the `digest` of its distinct `id`s, ascending and joined by commas.
+
+    Many tasks sort and spell the ids. SHA-256 itself cannot be split, so a key's stretches then
+    stream through one task, which holds a batch of them at a time.
+    """
+    bound_batches(rows.sparkSession)
+    spelt = F.array_join(F.sort_array(F.collect_list("id")).cast("array<string>"), ",")
+    stretch = F.floor(F.col("id") / ID_STRETCH).alias("stretch")
+    stretches = rows.groupBy("key", stretch).agg(spelt.alias("ids"))
+    in_order = stretches.repartition("key").sortWithinPartitions("key", "stretch")
+    return in_order.mapInArrow(_running_digests, "key string, digest string")
+
+
+def _running_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def digested(key: str, stretches: Iterator[dict]) -> dict:
+        digest = hashlib.sha256(next(stretches)["ids"].encode())
+        for stretch in stretches:
+            digest.update(f",{stretch['ids']}".encode())
+        return {"key": key, "digest": digest.hexdigest()}
+
+    by_key = groupby((row for batch in batches for row in batch.to_pylist()), lambda row: row["key"])
+    for rows in batched((digested(*group) for group in by_key), ID_STRETCH):
+        yield pa.RecordBatch.from_pylist(list(rows))
+
+
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents").select("doc_id", "text")
 

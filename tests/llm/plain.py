@@ -1,5 +1,6 @@
 """Slow and obvious versions of the operators, in plain Python, to compare results with."""
 
+import hashlib
 import math
 from collections import Counter, defaultdict
 from collections.abc import Callable
@@ -8,6 +9,45 @@ from functools import cache
 import regex
 
 
+def sha256(text: str | bytes) -> str:
+    return hashlib.sha256(text.encode() if isinstance(text, str) else text).hexdigest()
+
+
+def trie_nodes(turns: list[tuple], forks: dict[int, tuple[int, int]]) -> list[tuple]:
+    """The audit rows of all nodes; `forks` maps a conversation to its base and head."""
+    stored = defaultdict(list)
+    for conv_id, turn, role, text in turns:
+        if conv_id is not None:
+            stored[conv_id].append((-math.inf if turn is None else turn, role or "", text or ""))
+    said = {conv_id: [row[1:] for row in sorted(rows)] for conv_id, rows in stored.items()}
+    members, ends, children = defaultdict(list), defaultdict(list), defaultdict(set)
+    for conv_id in sorted({*said, *forks}):
+        base, head = forks.get(conv_id, (None, 0))
+        path = (*said.get(base, [])[:head], *said.get(conv_id, [])[head:])
+        ends[path].append(conv_id)
+        for depth in range(len(path) + 1):
+            members[path[:depth]].append(conv_id)
+            if depth:
+                children[path[: depth - 1]].add(path[:depth])
+
+    def subtree(node: tuple) -> list[tuple]:
+        return [node, *(below for child in children[node] for below in subtree(child))]
+
+    return sorted(
+        (
+            ids[0],
+            len(node),
+            members[node[:-1]][0] if node else None,
+            len(ids),
+            len(children[node]),
+            sum(not children[below] for below in subtree(node)),
+            sum((len(members[below]) - 1) * len(below[-1][1]) for below in subtree(node) if below),
+            sha256(",".join(map(str, ends[node]))),
+        )
+        for node, ids in members.items()
+    )
+
+
 def language_identifier(labelled: list[tuple[str, str]]) -> Callable[[str], tuple[str, float]]:
     """From pairs of text and language, a function that gives a text's language and score."""
 

@@ -25,6 +25,7 @@ QUERIES = [
     queries.simhash_groups,
     queries.secret_findings,
     queries.benchmark_contamination,
+    queries.packed_pieces,
     corpus_pipeline.run,
 ]
 DOCUMENTS = pa.schema({"doc_id": "int64", "text": "string", "lang": "string", "n_chars": "int64"})
