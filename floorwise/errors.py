@@ -27,6 +27,10 @@ class IncompleteCopyError(FloorwiseError):
     """A copied table does not hold as many rows as its source."""
 
 
+class UnbalancedError(FloorwiseError):
+    """The parts of an account do not add up to its whole."""
+
+
 class NothingPublishedError(FloorwiseError):
     """An output folder holds no finished output."""
 

@@ -1,8 +1,8 @@
 """Joining many fact rows to a table that describes their keys."""
 
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 from floorwise.functions import quoted
 from floorwise.session import materialize
 
-log = logging.getLogger(__name__)
-
 MIN_SALTS = 16
 
 # Spark's optimizer can take time exponential in the number of columns that a join key is made of.
@@ -22,6 +20,7 @@ SALTED_COLUMNS = 3
 BROADCAST_BYTES = 16 * 1024 * 1024
 BROADCAST_ROWS = 400_000
 BROADCAST_TEXT_BYTES = 128 * 1024 * 1024
+SIZE = {"count": "count(*)", "text_bytes": "coalesce(sum(octet_length(to_json(struct(*)))), 0)"}
 
 # The most keys that are written out as a filter for storage to apply.
 LISTED_KEYS = 1_000
@@ -60,16 +59,23 @@ class Lookup:
     def pushed_down(cls, rows: DataFrame, key: str) -> "Lookup":
         """A `measured` lookup of narrow rows which, if it has few keys, lists them as `key_filter`.
 
-        A filter lets Parquet skip row groups and a database use its index. With more keys the facts
-        are read whole, and `restrict` drops the unwanted ones by a join straight after the scan.
+        A filter lets Parquet skip row groups. With more keys, `restrict` drops unwanted facts by a
+        join straight after the scan.
         """
         rows = materialize(rows)
-        keys = [row[0] for row in rows.select(key).take(LISTED_KEYS + 1)]
-        if len(keys) <= LISTED_KEYS:
+        if (keys := listed_keys(rows, key)) is not None:
             return cls(rows, (key,), True, F.col(key).isin(keys))
-        log.info("over %d values of %s are wanted, too many to list for storage", LISTED_KEYS, key)
         return cls(rows, (key,), fits_broadcast(rows))
 
+    @classmethod
+    def of_known_size(
+        cls, rows: DataFrame, key: str, keys: list[str] | None, count: int, text_bytes: int
+    ) -> Self:
+        """Like `pushed_down`, for stored rows whose `listed_keys` and `SIZE` were noted."""
+        if keys is not None and count <= LISTED_KEYS:
+            return cls(rows, (key,), True, F.col(key).isin(keys))
+        return cls(rows, (key,), _within_broadcast_limits(count, text_bytes))
+
     def attach(
         self, facts: DataFrame, *columns: str, how: str = "inner", spread_by: str | None = None
     ) -> DataFrame:
@@ -117,7 +123,16 @@ def salt_count(spark: SparkSession) -> int:
     return max(MIN_SALTS, 1 << (cores // 3).bit_length())
 
 
+def listed_keys(rows: DataFrame, key: str) -> list[str] | None:
+    """The values of `key` in `rows`, or None if there are more than `LISTED_KEYS`."""
+    keys = [row[0] for row in rows.select(key).take(LISTED_KEYS + 1)]
+    return keys if len(keys) <= LISTED_KEYS else None
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows are within `BROADCAST_ROWS` and `BROADCAST_TEXT_BYTES`."""
-    count, size = rows.selectExpr("count(*)", "sum(octet_length(to_json(struct(*))))").first()
-    return count <= BROADCAST_ROWS and (size or 0) <= BROADCAST_TEXT_BYTES
+    return _within_broadcast_limits(*rows.selectExpr(*SIZE.values()).first())
+
+
+def _within_broadcast_limits(count: int, text_bytes: int) -> bool:
+    return count <= BROADCAST_ROWS and text_bytes <= BROADCAST_TEXT_BYTES

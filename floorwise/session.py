@@ -8,9 +8,10 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from floorwise.errors import UsageError
+from floorwise.functions import named
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -107,6 +108,15 @@ def as_table(frame: DataFrame, path: str | None = None, split_by: Sequence[str]
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def observed(frame: DataFrame, **figures: str) -> tuple[DataFrame, Observation]:
+    """`frame`, and where to `get` aggregate `figures` of it once it is written, without a new job.
+
+    Write it with no shuffle in between: only a job's last stage counts a repeated task once.
+    """
+    observation = Observation()
+    return frame.observe(observation, *named(**figures)), observation
+
+
 def run_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

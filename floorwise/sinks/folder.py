@@ -1,5 +1,6 @@
 """Paths on any file system that Spark can write to."""
 
+import uuid
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -17,6 +18,10 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{str(self.path).rstrip('/')}/{name}")
 
+    def unused(self) -> "Folder":
+        """A subfolder that nothing else will name."""
+        return self / uuid.uuid4().hex
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -32,6 +37,18 @@ class Folder:
         entries = self._files.listStatus(self._path) if self.exists() else []
         return [entry.getPath().getName() for entry in entries]
 
+    def listing(self) -> list[tuple[str, int, int]]:
+        """Path, size and time of last change of every file at or below the path."""
+        found, waiting = [], [self._path]
+        while waiting:
+            for entry in self._files.listStatus(waiting.pop()):
+                path = entry.getPath()
+                if entry.isDirectory():
+                    waiting.append(path)
+                else:
+                    found.append((path.toString(), entry.getLen(), entry.getModificationTime()))
+        return sorted(found)
+
     def read_text(self, name: str) -> str:
         """The content of a small file in the folder."""
         stream = self._files.open((self / name)._path)

@@ -2,17 +2,18 @@
 
 import io
 import re
+import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager, redirect_stdout
 from threading import Lock
 from unittest.mock import patch
 
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrameWriter, SparkSession
 from pyspark.sql.classic.dataframe import DataFrame
 
 ACTIONS = {
     DataFrame: ("collect", "count", "isEmpty", "checkpoint", "toArrow"),
-    DataFrameWriter: ("parquet", "csv"),
+    DataFrameWriter: ("parquet", "csv", "text"),
 }
 
 _printing = Lock()
@@ -47,3 +48,34 @@ def value_scans(plans: list[str]) -> list[str]:
     """The descriptions of the scans that read parameter values."""
     nodes = (node for plan in plans for node in plan.split("\n\n"))
     return [node for node in nodes if re.search("ReadSchema: .*param_value", node)]
+
+
+def scanned_values(frame: DataFrame) -> tuple[int, int]:
+    """The files and the rows of parameter values that the frame's last action has read."""
+    files = rows = 0
+    waiting = [frame._jdf.queryExecution().executedPlan()]
+    while waiting:
+        node = waiting.pop()
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            waiting.append(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            waiting.append(node.plan())
+        elif kind == "FileSourceScanExec" and "param_value" in node.requiredSchema().toDDL():
+            files += node.metrics().apply("numFiles").value()
+            rows += node.metrics().apply("numOutputRows").value()
+        waiting += (node.children().apply(child) for child in range(node.children().size()))
+    return files, rows
+
+
+@contextmanager
+def counted_jobs(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that gets the ids of the Spark jobs that the block has started."""
+    context, group, jobs = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs += context.statusTracker().getJobIdsForGroup(group)

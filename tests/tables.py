@@ -1,5 +1,6 @@
 """Building small made-up source tables."""
 
+import csv
 from datetime import UTC, datetime
 from itertools import count
 from pathlib import Path
@@ -55,6 +56,12 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(found, key=lambda row: [(cell is not None, cell) for cell in row])
 
 
+def csv_rows(path: Path) -> list[dict]:
+    """The rows of all the semicolon CSV files that Spark has written at or below `path`."""
+    texts = (file.read_text(encoding="utf-8") for file in sorted(path.rglob("part-*")))
+    return [row for text in texts for row in csv.DictReader(text.splitlines(), delimiter=";")]
+
+
 def write_rows(table: str, rows: list[dict], path: Path) -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(SCHEMAS[table])), path)
