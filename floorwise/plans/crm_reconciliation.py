@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from floorwise.catalog.dictionary import DESIGN_STAGE
 from floorwise.sales.lots import MATCH_COLUMNS, crm_lots, model_lots
 from floorwise.sales.reconciliation import reconcile
-from floorwise.session import materialize
 from floorwise.sources.sheets import Sheet, with_sheets
 from floorwise.sources.warehouse import Source, open_source
 
@@ -23,5 +22,5 @@ def crm_reconciliation_job(
     `how` is 'inner', 'left' (all sales rows), 'right' (all model lots) or 'outer'.
     """
     source = with_sheets(open_source(spark, source), crm_export=crm_export)
-    model = materialize(model_lots(source, *MATCH_COLUMNS, stage=stage))
+    model = model_lots(source, *MATCH_COLUMNS, stage=stage)
     return reconcile(crm_lots(source.table("crm_export")), model, how)

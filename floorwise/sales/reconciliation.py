@@ -1,22 +1,15 @@
 """Matching sales lots with model lots by place, and comparing their areas."""
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from floorwise.errors import UsageError
 from floorwise.functions import named
 from floorwise.functions.numbers import difference, rounded, total
+from floorwise.operators.tiled_join import tiled_join
 from floorwise.sales.lots import PLACE
 
-# The statuses that each kind of join returns; the sales system is the left side.
-JOIN_KINDS = {
-    "inner": ("matched",),
-    "left": ("matched", "crm_only"),
-    "right": ("matched", "model_only"),
-    "outer": ("matched", "crm_only", "model_only"),
-}
+# The sales system is the left side.
+JOIN_KINDS = ("inner", "left", "right", "outer")
 
 DELTAS = {
     "total_area": "total_delta",
@@ -27,36 +20,21 @@ DELTAS = {
 }
 
 
-def same_place() -> Column:
-    """The join condition between frames aliased `crm` and `model`; null matches null."""
-    return F.expr(" AND ".join(f"crm.{name} <=> model.{name}" for name in PLACE))
-
-
 def reconcile(crm: DataFrame, model: DataFrame, how: str = "outer") -> DataFrame:
-    """Matching pairs and, as `how` asks, either side's unmatched lots, with the area difference.
-
-    Spark can neither broadcast a full outer join nor split its hot keys, so each status is a join
-    of its own and each input is read once per status.
-    """
+    """Matching pairs and, as `how` asks, either side's unmatched lots, with the area difference."""
     if how not in JOIN_KINDS:
         raise UsageError(f"unknown join kind {how!r}; choose from {', '.join(JOIN_KINDS)}")
-    crm = crm.selectExpr(*PLACE, "crm_no", "total_area AS crm_area").alias("crm")
-    model = model.selectExpr(*PLACE, "model_no", "total_area AS model_area").alias("model")
-    by_status = {
-        "matched": crm.join(model, same_place()).select("crm.*", "model_no", "model_area"),
-        "crm_only": crm.join(model.select(*PLACE).distinct(), same_place(), "left_anti"),
-        "model_only": model.join(crm.select(*PLACE).distinct(), same_place(), "left_anti"),
-    }
-    rows = reduce(
-        lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True),
-        (by_status[status].withColumn("status", F.lit(status)) for status in JOIN_KINDS[how]),
-    )
-    areas = named(
-        crm_area="coalesce(crm_area, 0)",
-        model_area="coalesce(model_area, 0)",
-        area_delta=difference("crm_area", "model_area"),
+    compared = named(
+        status="if(model IS NULL, 'crm_only', if(crm IS NULL, 'model_only', 'matched'))",
+        crm_no="crm.crm_no",
+        model_no="model.model_no",
+        crm_area="coalesce(crm.total_area, 0)",
+        model_area="coalesce(model.total_area, 0)",
+        area_delta=difference("crm.total_area", "model.total_area"),
     )
-    return rows.select(*PLACE, "status", "crm_no", "model_no", *areas)
+    sold = crm.select(*PLACE, "crm_no", "total_area")
+    modelled = model.select(*PLACE, "model_no", "total_area")
+    return _by_place(sold, modelled, how).select("place.*", *compared)
 
 
 def summarize(crm: DataFrame, model: DataFrame) -> DataFrame:
@@ -100,7 +78,12 @@ def summarize(crm: DataFrame, model: DataFrame) -> DataFrame:
 def area_deltas(crm: DataFrame, model: DataFrame) -> DataFrame:
     """For each matching pair, the sales figure minus the model's for all five areas."""
     deltas = {delta: difference(f"crm.{area}", f"model.{area}") for area, delta in DELTAS.items()}
-    pairs = crm.alias("crm").join(model.alias("model"), same_place())
-    return pairs.select(
-        "crm.construction_object_id", "code", "crm_no", "model_no", "crm.lot_kind", *named(**deltas)
-    )
+    sold = crm.select(*PLACE, "code", "crm_no", *DELTAS)
+    pairs = _by_place(sold, model.select(*PLACE, "model_no", *DELTAS), "inner")
+    lots = ("crm.code", "crm.crm_no", "model.model_no", "place.lot_kind")
+    return pairs.select("place.construction_object_id", *lots, *named(**deltas))
+
+
+def _by_place(crm: DataFrame, model: DataFrame, how: str) -> DataFrame:
+    """Null matches null, so all of a district's unnumbered lots can share one place."""
+    return tiled_join(crm, model, PLACE, how).toDF("place", "crm", "model")
