@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from floorwise.errors import UsageError
 from floorwise.functions import quoted
+from floorwise.sinks.folder import Folder
 
 # Quotes are doubled as spreadsheets expect, and white space is data.
 DIALECT = {
@@ -22,6 +23,14 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# An export up to this size is not worth examining to see whether its files could be split.
+SMALL_EXPORT_BYTES = 16 * 1024 * 1024
+
+# A line whose cells are each unquoted or closed by a quote. One of mere white space does not count,
+# because Spark would keep it in one way of reading and drop it in the other.
+CELL = r'''(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^;]*+)'''
+WHOLE_ROW = rf"\A(?![\x00-\x20]+\z){CELL}(?:;{CELL})*+\z"
+
 
 def read_own_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read back exactly what `write_csv` wrote, null and empty text kept apart."""
@@ -37,9 +46,11 @@ def read_export(spark: SparkSession, path: str, encoding: str = "utf-8") -> Data
     """One export (a file, or a folder of files with one header) as text; empty cells are null.
 
     `encoding` is UTF-8 or one with a byte for each character, such as Windows-1251. Spark knows
-    few of those, so the bytes are read as Latin-1 and translated.
+    few of those, so the bytes are read as Latin-1 and translated. A large file is read by many
+    tasks, unless a cell of the export holds a line break.
     """
-    reader = spark.read.options(**DIALECT, multiLine=True, enforceSchema=False)
+    by_file = not _is_worth_splitting(spark, path)
+    reader = spark.read.options(**DIALECT, multiLine=by_file, enforceSchema=False)
     if encoding.lower() in ("utf-8", "utf8"):
         return reader.csv(path)
     read, meant = upper_half("latin-1"), upper_half(encoding)
@@ -49,6 +60,33 @@ def read_export(spark: SparkSession, path: str, encoding: str = "utf-8") -> Data
     return cells.select(*map(Column.alias, recoded, headings))
 
 
+def with_row_numbers(export: DataFrame) -> DataFrame:
+    """The rows of `read_export` with the name of their `_file` and their `_row` in it, from 0.
+
+    Each split of a file numbers its own rows, and adds how many the splits before it have.
+    """
+    split = ["_path", "_split"]
+    rows = export.selectExpr(
+        "*",
+        "_metadata.file_name AS _file",
+        "_metadata.file_path AS _path",
+        "_metadata.file_block_start AS _split",
+        "monotonically_increasing_id() AS _row",
+    )
+    up_to = "sum(count) OVER (PARTITION BY _path ORDER BY _split)"
+    offsets = rows.groupBy(*split).count().selectExpr(*split, f"{up_to} - count AS _earlier")
+    number = F.expr("_earlier + row_number() OVER (PARTITION BY _path, _split ORDER BY _row) - 1")
+    return rows.join(offsets, split).withColumn("_row", number).drop(*split, "_earlier")
+
+
+def _is_worth_splitting(spark: SparkSession, path: str) -> bool:
+    """Whether the export is large and, as many tasks find out, each of its lines is a whole row."""
+    files = Folder(spark, path)
+    if files.exists() and files.size() <= SMALL_EXPORT_BYTES:
+        return False
+    return spark.read.text(path).where(~F.col("value").rlike(WHOLE_ROW)).count() == 0
+
+
 def upper_half(encoding: str) -> str:
     """The characters that the bytes from 128 up stand for in a one-byte extension of ASCII."""
     try:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from floorwise.errors import UsageError, reading
 from floorwise.functions import named, quoted
-from floorwise.sources.csv import read_export
+from floorwise.sources.csv import read_export, with_row_numbers
 from floorwise.sources.schemas import NUMERIC_CELLS, conform
 from floorwise.sources.warehouse import Warehouse
 
@@ -89,12 +89,9 @@ def with_sheets(source: Warehouse, locale: Locale = Locale(), **sheets: Sheet) -
 
 
 def _completed(cells: DataFrame, name: str) -> DataFrame:
-    # A file whose cells may hold line breaks is read by one task, so ids rise in its row order.
-    origin = named(_file="_metadata.file_name", _order="monotonically_increasing_id()")
-    sheet = cells.select("*", *origin).withColumnsRenamed(HEADINGS[name])
+    sheet = with_row_numbers(cells).withColumnsRenamed(HEADINGS[name])
     first = 0 if name == "crm_export" else 2
-    in_file = f"row_number() OVER (PARTITION BY _file ORDER BY _order) - 1 + {first}"
-    row_no = "row_no" if "row_no" in sheet.columns else in_file
+    row_no = "row_no" if "row_no" in sheet.columns else f"_row + {first}"
     derived = {"row_no": f"try_cast({row_no} AS bigint)"}
     if name == "crm_export" and "construction_object_id" not in sheet.columns:
         derived["construction_object_id"] = "substring_index(_file, '.', 1)"
