@@ -1,11 +1,13 @@
 """Choosing the calculations that describe the portfolio now.
 
-A choice is made once, before any values are read, so that the values of other calculations never
-reach a pivot. If the chosen version has no calculation, an older version never stands in: a missing
-report is better than a silently outdated one.
+A choice is made before any values are read, so that the values of other calculations never reach a
+pivot, and it is stored for later reports until the catalogue changes. If the chosen version has no
+calculation, an older version never stands in: a missing report is better than a silently outdated
+one.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +28,9 @@ LATEST = 999
 
 CHOSEN = ("model_id", "model_version_id", "version_index", "calc_id")
 
+# The tables that every choice depends on.
+CATALOGUE = ("dict_entries", "bim_models", "model_versions", "calcs")
+
 
 def premise_calcs(
     source: Warehouse,
@@ -34,12 +39,15 @@ def premise_calcs(
     version: int = LATEST,
 ) -> Lookup:
     """`premise_choice` as a lookup by `calc_id`."""
-    return source.choice(premise_choice(source, objects, stage, version))
+    request = (None if objects is None else sorted(set(objects)), stage, version)
+    choose = partial(premise_choice, source, *request)
+    return source.stored_choice(["premise", *request], CATALOGUE, choose)
 
 
 def volume_calcs(source: Warehouse) -> Lookup:
     """`volume_choice` as a lookup by `calc_id`."""
-    return source.choice(volume_choice(source))
+    choose = partial(volume_choice, source)
+    return source.stored_choice("volumes", (*CATALOGUE, "object_sheet"), choose)
 
 
 def premise_choice(
@@ -76,6 +84,16 @@ def volume_choice(source: Warehouse) -> DataFrame:
     return chosen.select(*described, *CHOSEN).where("calc_id IS NOT NULL")
 
 
+def newest_calcs(source: Warehouse) -> DataFrame:
+    """The `calc_id`s among which any choice of the highest versions falls."""
+    in_use = source.table("bim_models").where("is_archived IS NOT TRUE")
+    behind = F.expr("rank() OVER (PARTITION BY model_id ORDER BY version_index DESC)")
+    versions = source.table("model_versions").join(in_use, "model_id", "left_semi")
+    newest = versions.withColumn("place", behind).where("place = 1")
+    calcs = source.table("calcs").join(newest, "model_version_id", "left_semi")
+    return calcs.select("calc_id").distinct()
+
+
 def with_owners(calcs: Lookup, report: DataFrame) -> DataFrame:
     """The rows that a report has for the chosen `calcs`, led by their object and stage."""
     return calcs.attach(report, *OBJECT_STAGE).select(*OBJECT_STAGE, *map(quoted, report.columns))

@@ -1,12 +1,16 @@
 """The two hand-kept sheets that say what to report, and checks of what people typed into them."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from floorwise.catalog.dictionary import titles_of
 from floorwise.catalog.models import IS_ACTIVE_VOLUME_MODEL, OBJECT_STAGE, staged_models
 from floorwise.functions import named
 from floorwise.functions.text import trimmed_pieces
 from floorwise.operators.lookup import Lookup
+from floorwise.sinks.folder import Folder
 from floorwise.sources.schemas import STRUCTURAL_FAMILIES
 from floorwise.sources.warehouse import Warehouse
 
@@ -15,6 +19,9 @@ COUNT_TITLE = "Количество"
 MORPHOTYPE_TITLE = "Морфотип секции"
 FLOOR_TYPE_TITLE = "Тип этажа"
 
+# So many faulty rows of a sheet are named in the log.
+EXAMPLES = 20
+
 
 def structure_rows(source: Warehouse) -> DataFrame:
     """The structure sheet with its lists split into `sum_titles` and `group_titles`."""
@@ -38,28 +45,58 @@ def structure_measures(source: Warehouse) -> Lookup:
 
 def checked_structure_rows(source: Warehouse) -> DataFrame:
     """`structure_rows` with a `status`, any `unknown_titles`, and whether the type `is_repeat`."""
-    rows = structure_rows(source)
-    stored = source.table("dict_entries").where(F.col("kind").isin(*STRUCTURAL_FAMILIES))
-    unknown = (
-        rows.where("is_complete")
-        .selectExpr("row_no", "explode(concat(sum_titles, group_titles)) AS title")
-        .where(~F.col("title").isin(COUNT_TITLE, MORPHOTYPE_TITLE, FLOOR_TYPE_TITLE))
-        .join(stored, "title", "left_anti")
-        .groupBy("row_no")
-        .agg(*named(unknown_titles="array_join(sort_array(collect_set(title)), '|')"))
-    )
+    known = titles_of(source, *STRUCTURAL_FAMILIES)
+    known += [COUNT_TITLE, MORPHOTYPE_TITLE, FLOOR_TYPE_TITLE]
+    unknown = F.sort_array(F.array_except(F.concat("sum_titles", "group_titles"), F.lit(known)))
+    has_unknown = F.col("is_complete") & (F.size(unknown) > 0)
+    status = F.when(~F.col("is_complete"), "incomplete").when(has_unknown, "unknown_title")
     first_row_no = F.expr("min(if(is_complete, row_no, NULL))").over(Window.partitionBy("sk_name"))
-    status = """CASE WHEN NOT is_complete THEN 'incomplete'
-                     WHEN unknown_titles IS NOT NULL THEN 'unknown_title'
-                     ELSE 'ok' END"""
-    return rows.join(unknown, "row_no", "left").withColumns(
+    return structure_rows(source).withColumns(
         {
-            "status": F.expr(status),
+            "unknown_titles": F.when(has_unknown, F.array_join(unknown, "|")),
+            "status": status.otherwise("ok"),
             "is_repeat": F.coalesce(first_row_no < F.col("row_no"), F.lit(False)),
         }
     )
 
 
+class SheetOutline(NamedTuple):
+    """What of the structure sheet shapes a plan. The dictionary bounds it, not the sheet.
+
+    `measures` are the stored titles that complete rows sum first, `titles` all that sound rows use,
+    and `width` the most that one of them sums. Of the `skipped` rows, the first few are
+    `examples`: row number, status and unknown titles.
+    """
+
+    measures: list[str]
+    titles: list[str]
+    width: int
+    skipped: int
+    examples: list[list]
+
+
+def sheet_outline(source: Warehouse) -> SheetOutline:
+    """The outline, worked out once for each edition of the sheet and the dictionary."""
+
+    def outline(_: Folder) -> SheetOutline:
+        rows = checked_structure_rows(source)
+        is_stored = F.col("title").isin(titles_of(source, *STRUCTURAL_FAMILIES))
+        is_measure = "is_complete AND place = 0 AND stored"
+        figures = named(
+            measures=f"sort_array(collect_set(if({is_measure}, title, NULL)))",
+            titles="sort_array(collect_set(if(status = 'ok', title, NULL)))",
+            width="coalesce(max(if(status = 'ok', size(array_distinct(sum_titles)), 1)), 1)",
+            skipped="count_if(status != 'ok' AND coalesce(place, 0) = 0)",
+        )
+        by_title = "posexplode_outer(concat(sum_titles, group_titles)) AS (place, title)"
+        found = rows.selectExpr("*", by_title).withColumn("stored", is_stored).agg(*figures).first()
+        faulty = rows.where("status != 'ok'").select("row_no", "status", "unknown_titles")
+        return SheetOutline(*found, faulty.orderBy("row_no").take(EXAMPLES))
+
+    tables = ("structure_sheet", "dict_entries")
+    return SheetOutline(*source.remembered("sheet outline", tables, outline))
+
+
 def checked_object_rows(source: Warehouse) -> DataFrame:
     """Each distinct row of the object sheet with its `copies` and the first reason it fails."""
     sheet = source.table("object_sheet")

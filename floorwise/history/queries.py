@@ -40,5 +40,5 @@ def quantity_version_trend(spark: SparkSession, source: Source) -> DataFrame:
 def element_lineage(spark: SparkSession, source: Source) -> DataFrame:
     """Which structural elements each version kept, modified, added or removed."""
     source = open_source(spark, source)
-    elements = all_elements(source, source.table("volume_values"))
+    elements = all_elements(source)
     return lineage.element_lineage(snapshots(source, ["volumes"]), elements)

@@ -28,8 +28,7 @@ def floor_volume_estimator(spark: SparkSession, source: Source) -> DataFrame:
 def structure_type_classifier(spark: SparkSession, source: Source) -> DataFrame:
     """A proposed structure type for every element of the current volume calculations."""
     source = open_source(spark, source)
-    rows = volume_calcs(source).restrict(source.table("volume_values"), "element_id")
-    elements = all_elements(source, rows, "sk_name", *structure_types.INPUTS)
+    elements = all_elements(source, "sk_name", *structure_types.INPUTS, calcs=volume_calcs(source))
     proposals = materialize(structure_types.classify(materialize(elements)))
     scores = structure_types.held_out_accuracy(proposals)
     log.info("structure types on %s test rows: accuracy %s, commonest label %s", *scores)

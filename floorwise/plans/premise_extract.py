@@ -50,7 +50,7 @@ class PremiseExtract:
 
     def write(self, source: Warehouse, calcs: Lookup) -> None:
         write_csv(calcs.rows.select(*CALC_COLUMNS), (self.folder / "calcs").path)
-        chosen = calcs.attach(source.table("premise_values"), spread_by="element_id")
+        chosen = calcs.attach(source.narrowed("premise_values", calcs), spread_by="element_id")
         titles = entries(source, "param_id", "title")
         titled = titles.attach(chosen, how="left", spread_by="element_id")
         write_csv(titled.select(*VALUE_COLUMNS), (self.folder / "values").path)

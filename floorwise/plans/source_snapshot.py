@@ -2,28 +2,45 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from floorwise.catalog.current import newest_calcs
 from floorwise.errors import IncompleteCopyError
+from floorwise.functions import named
+from floorwise.premises.cells import parts_with_surplus
+from floorwise.premises.parameters import TYPES
+from floorwise.premises.parts import PremiseValues
 from floorwise.quality.audits import table_sizes
 from floorwise.session import run_concurrently, scratch_folder
+from floorwise.sinks.calc_store import CalcStore, tiered
 from floorwise.sinks.editions import Editions
 from floorwise.sinks.folder import Folder
-from floorwise.sources.schemas import DATABASE_TABLES, VALUE_TABLES
+from floorwise.sources.schemas import DATABASE_TABLES, PIVOTED, SCHEMAS
 from floorwise.sources.warehouse import ParquetWarehouse, Source, Warehouse, open_source
+from floorwise.volumes.elements import all_elements
+
+PIVOTS = {
+    "premise_values": lambda copy: parts_with_surplus(PremiseValues.of(copy), *TYPES),
+    "volume_values": all_elements,
+}
 
 
 def source_snapshot_job(
-    spark: SparkSession, source: Source, *, folder: str | None = None
+    spark: SparkSession, source: Source, *, folder: str | None = None, skip_pivots: bool = False
 ) -> DataFrame:
     """Copy the database tables whole into `folder`, and describe each as it was written.
 
     `source` is a Parquet folder or a `JdbcWarehouse` with the caller's connection settings. The
-    copy can serve as a source in turn. Tables already finished in `folder` are kept, so a stopped
-    run is continued by starting it again; a fresh snapshot needs a fresh folder.
+    copy can serve as a source in turn. Its values are laid out so that reports skip the files of
+    other calculations and, unless `skip_pivots`, are stored once more as typed elements, so that
+    reports need not pivot them. Tables already finished in `folder` are kept, so a stopped run is
+    continued by starting it again; a fresh snapshot needs a fresh folder.
     """
     source = open_source(spark, source)
     target = Folder(spark, folder or scratch_folder(spark, "snapshot"))
     run_concurrently(spark, lambda name: _copy(source, name, target), reversed(DATABASE_TABLES))
-    return table_sizes(ParquetWarehouse(spark, target.path))
+    copy = ParquetWarehouse(spark, target.path)
+    if not skip_pivots:
+        run_concurrently(spark, lambda name: _pivot(copy, name, target), PIVOTS)
+    return table_sizes(copy)
 
 
 def _copy(source: Warehouse, name: str, target: Folder) -> None:
@@ -32,18 +49,27 @@ def _copy(source: Warehouse, name: str, target: Folder) -> None:
         return
     table = source.verified_table(name)
     with editions.publish() as edition:
-        _clustered(table, name).write.parquet(edition.folder.path, mode="append")
-        written = source.spark.read.schema(table.schema).parquet(edition.folder.path).count()
-        expected = table.count()
+        store = CalcStore(edition.folder, SCHEMAS[name])
+        if name in PIVOTS:
+            newest = newest_calcs(source).select("calc_id", *named(tier="'newest'"))
+            store.write(table, tiered(table, newest, otherwise="earlier"))
+            expected = store.index().selectExpr("coalesce(sum(source_rows), 0)").first()[0]
+        else:
+            table.write.parquet(edition.folder.path, mode="append")
+            expected = table.count()
+        written = store.read().count()
         if written != expected:
             raise IncompleteCopyError(f"{name} has {expected} rows but its copy has {written}")
         edition.notes["rows"] = written
 
 
-def _clustered(table: DataFrame, name: str) -> DataFrame:
-    """Values sorted by calculation within each file, so that a report skips the pages of others.
-
-    Every task sorts what it has read, so nothing is shuffled and no task gets a whole calculation.
-    """
-    is_values = name in VALUE_TABLES.values()
-    return table.sortWithinPartitions("calc_id", "element_id") if is_values else table
+def _pivot(copy: ParquetWarehouse, name: str, target: Folder) -> None:
+    """Store the elements of the copied values `name` in the same tiers and buckets."""
+    if copy.pivoted(name) is not None:
+        return
+    values = CalcStore(Editions(target / name).current().folder, SCHEMAS[name])
+    elements = PIVOTS[name](copy)
+    notes = {"basis": copy.pivot_basis(name), "schema": elements.schema.jsonValue()}
+    with Editions(target / PIVOTED[name]).publish(**notes) as edition:
+        calcs = values.index().select("calc_id", "tier", "source_rows")
+        CalcStore(edition.folder, elements.schema).write(elements, calcs)

@@ -33,16 +33,19 @@ class PremiseValues:
 
     A report needs a handful of some fifty parameters. Spark could drop the unused columns of a
     full pivot but not the rows behind them, so each report gets a pivot of its own rows only.
+    Where the source has the parts `pivoted` already, as a snapshot does, it reads their columns.
     """
 
     source: Warehouse
     stored: DataFrame
     calcs: Lookup | None = None
+    pivoted: DataFrame | None = None
 
     @classmethod
     def of(cls, source: Warehouse, calcs: Lookup | None = None) -> "PremiseValues":
         """The values of the chosen `calcs`, or of all calculations."""
-        return cls(source, source.table("premise_values"), calcs)
+        table = "premise_values"
+        return cls(source, source.narrowed(table, calcs), calcs, source.pivoted(table, calcs))
 
     def rows(self) -> DataFrame:
         """The value rows of the chosen calculations."""
@@ -56,14 +59,23 @@ class PremiseValues:
         return self._pivot(self.stored, parameters or tuple(TYPES), "left")
 
     def calc_ids(self) -> DataFrame:
-        stored = self.stored.select("calc_id").distinct()
-        return stored if self.calcs is None else self.calcs.restrict(stored)
+        rows = self.stored if self.pivoted is None else self.pivoted
+        present = rows.select("calc_id").distinct()
+        return present if self.calcs is None else self.calcs.restrict(present)
+
+    def ready_made(self, *columns: str) -> DataFrame | None:
+        """Every part with these columns, if they are all among the `pivoted` ones."""
+        if self.pivoted is None or not set(columns) <= set(self.pivoted.columns):
+            return None
+        return self._chosen(self.pivoted.select(*ELEMENT, *columns))
 
     def _chosen(self, rows: DataFrame) -> DataFrame:
         return rows if self.calcs is None else self.calcs.restrict(rows, "element_id")
 
     def _pivot(self, rows: DataFrame, parameters: Sequence[str], how: str) -> DataFrame:
         types = parameter_types(self.source, parameters)
+        if (parts := self.ready_made(*types)) is not None:
+            return parts
         slot = slot_of("code", list(types)).alias("slot")
         slots = entries(self.source, "param_id", slot, where="slot > 0")
         slotted = self._chosen(slots.attach(rows, how=how, spread_by="element_id"))

@@ -104,6 +104,9 @@ SCHEMAS = DATABASE_TABLES | SHEETS
 # The table that holds the values of each type of model and calculation.
 VALUE_TABLES = {"premise": "premise_values", "volumes": "volume_values"}
 
+# Where a snapshot keeps the elements of each table of values.
+PIVOTED = {"premise_values": "premise_parts", "volume_values": "volume_elements"}
+
 # The families of structural parameters, in the order in which their values take precedence.
 STRUCTURAL_FAMILIES = ("recognition", "standard", "calculation", "location")
 

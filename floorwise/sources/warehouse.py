@@ -2,20 +2,32 @@
 
 import copy
 import logging
-from collections.abc import Iterable, Mapping
-from dataclasses import replace
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
+from typing import Any
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.types import StructType
 
-from floorwise.errors import SourceError, reading
-from floorwise.operators.lookup import BROADCAST_BYTES, Lookup, fits_broadcast
+from floorwise.errors import NothingPublishedError, SourceError, reading
+from floorwise.operators.lookup import BROADCAST_BYTES, SIZE, Lookup, fits_broadcast, listed_keys
+from floorwise.session import as_table, observed, shared_folder
+from floorwise.sinks.calc_store import CalcStore
 from floorwise.sinks.editions import Editions
 from floorwise.sinks.folder import Folder
-from floorwise.sources.schemas import SCHEMAS, conform
+from floorwise.sinks.memo import digest, recall
+from floorwise.sources.schemas import PIVOTED, SCHEMAS, VALUE_TABLES, conform
 
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class StoredChoice(Lookup):
+    """Chosen calculations whose rows lie at `path`, where they never change."""
+
+    path: str = ""
+
+
 class Warehouse:
     """Source tables by name, given as DataFrames; subclasses read them from storage.
 
@@ -32,27 +44,47 @@ class Warehouse:
         self.spark = spark
         self._broadcast = broadcast
         self._given = {name: conform(frame, name) for name, frame in (tables or {}).items()}
-        self._stored: dict[str, DataFrame] = {}
-        self._small: dict[str, bool] = {}
-        self._dictionary: list[Row] | None = None
+        self._value_stores: dict[str, CalcStore] = {}
+        self._forget()
 
     def table(self, name: str) -> DataFrame:
         """The table with its declared columns."""
         if name in self._given:
             return self._given[name]
-        if name not in self._stored:
-            self._stored[name] = self._read(name)
-        return self._stored[name]
+        opened = self._opened
+        if name not in opened:
+            store = self._store(name)
+            opened[name] = store.read() if store else self._read(name)
+        return opened[name]
 
     def verified_table(self, name: str) -> DataFrame:
         """The table, after checking that storage really has its declared columns and types."""
         return self.table(name)
 
+    def narrowed(
+        self, name: str, calcs: Lookup | None, types: DataFrame | None = None
+    ) -> DataFrame:
+        """A table of values, less what storage can skip if only these `calcs` are wanted.
+
+        With `types`, only elements recognised as one of those `sk_name`s are wanted. Other rows
+        may remain, so the caller still filters.
+        """
+        if calcs is None or name in self._given:
+            return self.table(name)
+        if store := self._store(name):
+            return self._pruned(store, calcs) if store.has_index() else self.table(name)
+        return self._read_chosen(name, calcs, types)
+
+    def pivoted(self, name: str, calcs: Lookup | None = None) -> DataFrame | None:
+        """The typed elements of a table of values, `narrowed`, if storage has them."""
+        return None
+
     def dictionary(self) -> list[Row]:
         """`kind`, `code` and `title` of the dictionary's entries, whose number is fixed."""
-        if self._dictionary is None:
-            self._dictionary = self.table("dict_entries").select("kind", "code", "title").collect()
-        return self._dictionary
+        if (entries := self._dictionary) is None:
+            listed = self.table("dict_entries").select("kind", "code", "title")
+            entries = self._dictionary = listed.collect()
+        return entries
 
     def expect_codes(self, codes: Iterable[str]) -> None:
         """Warn of parameters that a report reads but that no dictionary entry stands for."""
@@ -66,15 +98,46 @@ class Warehouse:
 
     def is_small(self, name: str) -> bool:
         """Whether a lookup with at most one row per row of this table may be broadcast."""
-        if name not in self._small:
-            self._small[name] = self._broadcast and self._fits_broadcast(name)
-        return self._small[name]
+        small = self._small
+        if name not in small:
+            small[name] = self._broadcast and self._fits_broadcast(name)
+        return small[name]
+
+    def refresh(self, tables: Sequence[str]) -> None:
+        """Open all tables anew if storage can tell that one of these has changed."""
+
+    def edition(self, tables: Sequence[str]) -> str | None:
+        """A name for the present content of some tables, or None if storage cannot tell."""
+        return None
+
+    def remembered(
+        self, request: Any, tables: Sequence[str], compute: Callable[[Folder], Any]
+    ) -> Any:
+        """A JSON value that follows from `request` and `tables`, computed once per `edition`."""
+        memo, edition = self._memo(), self.edition(tables)
+        return recall(memo if edition else memo.unused(), [request, edition], compute)
 
     def choice(self, calcs: DataFrame) -> Lookup:
         """Rows about chosen calculations, fixed and measured so that only their values are read."""
         chosen = Lookup.pushed_down(calcs, "calc_id")
         return chosen if self._broadcast else replace(chosen, is_small=False)
 
+    def stored_choice(
+        self, request: Any, tables: Sequence[str], choose: Callable[[], DataFrame]
+    ) -> Lookup:
+        """A `choice` that is `remembered`: later reports get it without running any Spark job."""
+
+        def store(folder: Folder) -> dict[str, Any]:
+            rows, size = observed(choose(), **SIZE)
+            path = (folder / "calcs").path
+            keys = listed_keys(as_table(rows, path), "calc_id")
+            return {"path": path, "schema": rows.schema.jsonValue(), "keys": keys, "size": size.get}
+
+        noted = self.remembered(request, tables, store)
+        rows = self.spark.read.schema(StructType.fromJson(noted["schema"])).parquet(noted["path"])
+        chosen = StoredChoice.of_known_size(rows, "calc_id", noted["keys"], **noted["size"])
+        return replace(chosen, is_small=chosen.is_small and self._broadcast, path=noted["path"])
+
     def replacing(self, **tables: DataFrame) -> "Warehouse":
         """The same source with some tables, such as the sheets, supplied by the caller."""
         other = copy.copy(self)
@@ -83,27 +146,106 @@ class Warehouse:
         other._dictionary = None if "dict_entries" in tables else self._dictionary
         return other
 
+    def with_values(self, folder: str) -> "Warehouse":
+        """The same source with the values that the archive or the repair job wrote to `folder`."""
+        published = Editions(Folder(self.spark, folder)).current()
+        if published is None:
+            raise NothingPublishedError(f"there are no finished values in {folder}")
+        if published.notes.get("calcs") != self.edition(["calcs"]):
+            log.warning("the catalogue has changed since %s was written; values may lack", folder)
+        other = copy.copy(self)
+        other._forget()
+        names = VALUE_TABLES.values()
+        stores = (CalcStore(published.folder / name, SCHEMAS[name]) for name in names)
+        other._value_stores = dict(zip(names, stores))
+        other._given = {name: table for name, table in self._given.items() if name not in names}
+        return other
+
+    def _forget(self) -> None:
+        """Drop all that is known of the stored tables."""
+        self._opened: dict[str, DataFrame] = {}
+        self._small: dict[str, bool] = {}
+        self._dictionary: list[Row] | None = None
+
+    def _memo(self) -> Folder:
+        return Folder(self.spark, shared_folder(self.spark)) / "choices"
+
+    def _store(self, name: str) -> CalcStore | None:
+        return self._value_stores.get(name)
+
+    def _pruned(self, store: CalcStore, calcs: Lookup) -> DataFrame:
+        if not isinstance(calcs, StoredChoice):
+            return store.read(store.buckets_of(calcs.rows))
+        key = [calcs.path, sorted(store.index().inputFiles())]
+        return store.read(recall(self._memo(), key, lambda _: store.buckets_of(calcs.rows)))
+
     def _read(self, name: str) -> DataFrame:
         raise SourceError(f"the source has no table {name}")
 
+    def _read_chosen(self, name: str, calcs: Lookup, types: DataFrame | None) -> DataFrame:
+        return self.table(name)
+
     def _fits_broadcast(self, name: str) -> bool:
         return fits_broadcast(self.table(name))
 
 
 class ParquetWarehouse(Warehouse):
-    """Tables in one folder: `<table>.parquet`, or `<table>/` as the snapshot job writes it."""
+    """Tables in one folder: `<table>.parquet`, or `<table>/` as the snapshot job writes it.
 
-    def __init__(self, spark: SparkSession, folder: str, *, broadcast: bool = True):
+    Choices of calculations are shared by all reports of the application until a file of the
+    catalogue changes. With a `choices` folder they are kept there, for later applications too.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        *,
+        broadcast: bool = True,
+        choices: str | None = None,
+    ):
         super().__init__(spark, broadcast=broadcast)
         self._folder = Folder(spark, folder)
+        self._choices = choices
+        self._stamps: dict[str, str] = {}
 
     def verified_table(self, name: str) -> DataFrame:
-        if name not in self._given:
-            path = self._location(name).path
-            with reading(name, path):
-                conform(self.spark.read.parquet(path), name)
+        if name not in self._given and not (store := self._store(name)).has_index():
+            with reading(name, store.folder.path):
+                conform(self.spark.read.parquet(store.folder.path), name)
         return self.table(name)
 
+    def pivoted(self, name: str, calcs: Lookup | None = None) -> DataFrame | None:
+        published = Editions(self._folder / PIVOTED[name]).current()
+        if published is None or published.notes["basis"] != self.pivot_basis(name):
+            return None
+        store = CalcStore(published.folder, StructType.fromJson(published.notes["schema"]))
+        return store.read() if calcs is None else self._pruned(store, calcs)
+
+    def pivot_basis(self, name: str) -> list[str]:
+        """Where in the folder the tables lie from which the values `name` are pivoted."""
+        own = (table for table in (name, "dict_entries") if table not in self._given)
+        root = (self._folder / "").path
+        return [self._store(table).folder.path.removeprefix(root) for table in own]
+
+    def refresh(self, tables: Sequence[str]) -> None:
+        stored = {name: self._store(name).folder for name in tables if name not in self._given}
+        stamps = self._stamps | {name: digest(files.listing()) for name, files in stored.items()}
+        if stamps != self._stamps:
+            self._forget()
+            self._stamps = stamps
+
+    def edition(self, tables: Sequence[str]) -> str:
+        self.refresh(tables)
+        given = {name: _content_hash(self._given[name]) for name in tables if name in self._given}
+        return digest([given.get(name) or self._stamps[name] for name in tables])
+
+    def _memo(self) -> Folder:
+        return Folder(self.spark, self._choices) if self._choices else super()._memo()
+
+    def _store(self, name: str) -> CalcStore:
+        return super()._store(name) or CalcStore(self._location(name), SCHEMAS[name])
+
     def _location(self, name: str) -> Folder:
         plain = self._folder / f"{name}.parquet"
         if plain.exists():
@@ -113,13 +255,10 @@ class ParquetWarehouse(Warehouse):
             raise SourceError(f"there is no table {name} in {self._folder.path}")
         return copied.folder
 
-    def _read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self._location(name).path)
-
     def _fits_broadcast(self, name: str) -> bool:
         if name in self._given:
             return super()._fits_broadcast(name)
-        return self._location(name).size() <= BROADCAST_BYTES
+        return self._store(name).folder.size() <= BROADCAST_BYTES
 
 
 Source = Warehouse | str
@@ -128,3 +267,10 @@ Source = Warehouse | str
 def open_source(spark: SparkSession, source: Source) -> Warehouse:
     """The warehouse that `source` is, or the Parquet folder that it names."""
     return source if isinstance(source, Warehouse) else ParquetWarehouse(spark, str(source))
+
+
+def _content_hash(table: DataFrame) -> str:
+    """A hash of a table's rows in any order, from one job."""
+    rows, seen = observed(table, total="sum(cast(xxhash64(to_json(struct(*))) AS decimal(20, 0)))")
+    rows.write.save(format="noop", mode="append")
+    return str(seen.get["total"])

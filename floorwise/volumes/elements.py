@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from floorwise.catalog.dictionary import entries
 from floorwise.functions import named
 from floorwise.functions.text import floor_title
-from floorwise.operators.pivot import first_cells, in_slots, slot_of, typed_cells
+from floorwise.operators.lookup import Lookup
+from floorwise.operators.pivot import ELEMENT, first_cells, in_slots, slot_of, typed_cells
 from floorwise.sources.schemas import STRUCTURAL_FAMILIES
 from floorwise.sources.warehouse import Warehouse
 
@@ -69,17 +70,26 @@ class ElementPivot:
         return [self.column_of(title) for title in self.titles]
 
 
-def all_elements(source: Warehouse, rows: DataFrame, *codes: str) -> DataFrame:
-    """Each element in `rows` that has any known value, with the `codes` (by default all)."""
+def all_elements(source: Warehouse, *codes: str, calcs: Lookup | None = None) -> DataFrame:
+    """Each element that has any known value, with the `codes`, of the `calcs`; by default all.
+
+    Where the source has the elements stored, as a snapshot does, nothing is pivoted.
+    """
     pivot = ElementPivot(codes or tuple(TYPES))
+    stored = source.pivoted("volume_values", calcs)
+    rows = source.narrowed("volume_values", calcs) if stored is None else stored
+    rows = rows if calcs is None else calcs.restrict(rows, "element_id")
+    if stored is not None:
+        return rows.select(*ELEMENT, *pivot.codes)
     return pivot.typed(pivot.cells(pivot.slotted(source, rows, every_element=True)))
 
 
 def named_elements(source: Warehouse, *codes: str) -> DataFrame:
     """The elements of all calculations that have a structure type, with it and the `codes`."""
     pivot = ElementPivot(("sk_name", *codes))
-    cells = pivot.cells(pivot.slotted(source, source.table("volume_values")))
-    return pivot.typed(cells).where("sk_name IS NOT NULL")
+    if (elements := source.pivoted("volume_values")) is None:
+        elements = pivot.typed(pivot.cells(pivot.slotted(source, source.table("volume_values"))))
+    return elements.select(*ELEMENT, *pivot.codes).where("sk_name IS NOT NULL")
 
 
 def floor_labels(source: Warehouse) -> DataFrame:

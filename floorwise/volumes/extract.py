@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -52,6 +53,7 @@ class StructuralExtract:
 
     @classmethod
     def of(cls, source: Warehouse) -> "StructuralExtract":
+        source.refresh(["structure_sheet"])
         return cls(source, volume_calcs(source), structure_measures(source))
 
     def where(self, condition: str) -> "StructuralExtract":
@@ -64,7 +66,7 @@ class StructuralExtract:
         Copies are dropped before the join, where those of one row would all meet in one task.
         """
         recognized = self._naming_rows().select(*ELEMENT).distinct()
-        rows = self._rows().distinct().join(recognized, list(ELEMENT), "left_semi")
+        rows = self._rows.distinct().join(recognized, list(ELEMENT), "left_semi")
         return (
             entries(self.source, "param_id", "code", "title")
             .attach(rows, how="left", spread_by="element_id")
@@ -81,7 +83,7 @@ class StructuralExtract:
         """
         others = (code for code in codes if code != "sk_name")
         pivot = ElementPivot(("sk_name", *others), tuple(dict.fromkeys(titles)))
-        slotted = pivot.slotted(self.source, self._rows())
+        slotted = pivot.slotted(self.source, self._rows)
         cells = pivot.cells(slotted.where(f"NOT {IS_RECOGNITION} OR code_slot = 1"))
         elements = pivot.typed(cells.where("sk_name.family_rank = 0"))
         texts = [pivot.column_of(title) for title in pivot.titles]
@@ -101,9 +103,11 @@ class StructuralExtract:
         """Whether the sheets lead to no element at all, found out without pivoting."""
         return self._naming_rows().isEmpty()
 
+    @cached_property
     def _rows(self) -> DataFrame:
         """The chosen calculations' rows, less the recognition rows that name no configured type."""
-        stored = self.source.table("volume_values").where(f"param_family IN {STRUCTURAL_FAMILIES}")
+        stored = self.source.narrowed("volume_values", self.calcs, self.measures.rows)
+        stored = stored.where(f"param_family IN {STRUCTURAL_FAMILIES}")
         named_type = F.expr(f"if({IS_RECOGNITION}, param_value, NULL)")
         rows = self.calcs.restrict(stored, "element_id").withColumn("sk_name", named_type)
         return (
@@ -114,4 +118,4 @@ class StructuralExtract:
 
     def _naming_rows(self) -> DataFrame:
         naming = entries(self.source, "param_id", "code", where="code = 'sk_name'")
-        return naming.restrict(self._rows().where(IS_RECOGNITION), "element_id")
+        return naming.restrict(self._rows.where(IS_RECOGNITION), "element_id")

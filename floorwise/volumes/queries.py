@@ -19,8 +19,7 @@ def _peer_totals(spark: SparkSession, source: Source) -> DataFrame:
 
 def volume_elements(spark: SparkSession, source: Source) -> DataFrame:
     """One typed row per structural element of every calculation."""
-    source = open_source(spark, source)
-    return elements.all_elements(source, source.table("volume_values"))
+    return elements.all_elements(open_source(spark, source))
 
 
 def floor_labels(spark: SparkSession, source: Source) -> DataFrame:

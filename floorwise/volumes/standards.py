@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from floorwise.catalog.dictionary import titles_of
 from floorwise.catalog.directory import locate
 from floorwise.catalog.models import object_names
-from floorwise.catalog.sheets import COUNT_TITLE
+from floorwise.catalog.sheets import COUNT_TITLE, sheet_outline
 from floorwise.errors import UsageError
 from floorwise.functions import named
 from floorwise.functions.numbers import as_double, percent_change, total
@@ -57,12 +57,11 @@ def floor_sums(
 
 def _measured_elements(extract: StructuralExtract, measure: str | None) -> DataFrame:
     """The elements with their place, their `measure`, and its stored text in `by_title`."""
-    known = [*titles_of(extract.source, *STRUCTURAL_FAMILIES), COUNT_TITLE]
     if measure is None:
-        used = extract.measures.rows.where(F.col("measure").isin(known)).select("measure")
-        titles = sorted(row.measure for row in used.distinct().collect())
+        titles = sheet_outline(extract.source).measures
         elements = extract.elements("section", "floor_label", titles=titles)
         return extract.measures.attach(elements, spread_by="element_id")
+    known = [*titles_of(extract.source, *STRUCTURAL_FAMILIES), COUNT_TITLE]
     if measure not in known:
         raise UsageError(f"unknown parameter title {measure!r}; choose from {', '.join(known)}")
     elements = extract.elements("section", "floor_label", titles=[measure])

@@ -115,7 +115,7 @@ def test_lineage_tells_modified_elements_from_added_and_removed_ones(spark, tabl
 
 def test_lineage_of_large_snapshots_accounts_for_every_element_once(spark, messy):
     source = ParquetWarehouse(spark, messy)
-    elements = all_elements(source, source.table("volume_values"))
+    elements = all_elements(source)
     traced = lineage.element_lineage(snapshots(source, ["volumes"]), elements, large_snapshot=1)
     sides = "stack(2, 'old', old_element_id, 'new', new_element_id) AS (side, element_id)"
     every_element = f"""
@@ -139,7 +139,7 @@ def test_a_removal_or_insertion_among_look_alikes_shifts_no_pair(spark, tables,
             for volume in sides[index]:
                 tables.element(calc, sk_name=name, volume=volume)
     source = ParquetWarehouse(spark, tables.write())
-    elements = all_elements(source, source.table("volume_values"))
+    elements = all_elements(source)
     traced = lineage.element_lineage(snapshots(source, ["volumes"]), elements, large_snapshot)
     assert rows_of(traced, "change", "old_volume", "new_volume") == [
         ("added", None, 8.5),
