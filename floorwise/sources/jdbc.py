@@ -1,18 +1,27 @@
 """Reading the tables straight from the building-information database."""
 
-from collections.abc import Mapping
-from itertools import pairwise
-from uuid import UUID
+import logging
+import math
+import re
+from collections.abc import Iterable, Mapping, Sequence
+from functools import partial
+from itertools import batched, pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from floorwise.errors import reading
-from floorwise.sources.normalized import ELEMENT_ID, SECTION_ID, assemble
-from floorwise.sources.schemas import conform
+from floorwise.operators.lookup import Lookup, listed_keys
+from floorwise.session import run_concurrently, scratch_folder
+from floorwise.sources.normalized import ELEMENT_ID, RECOGNITIONS, SECTION_ID, assemble
+from floorwise.sources.schemas import SCHEMAS, conform
 from floorwise.sources.warehouse import Warehouse
 
-# A table without a `value_id` is read in ranges of the first of these UUID columns that it has.
+log = logging.getLogger(__name__)
+
+# A table is read in ranges of the first of these columns that it has.
 SPLIT_BY = (
+    "value_id",
     ELEMENT_ID,
     "calc_id",
     "model_version_id",
@@ -22,6 +31,18 @@ SPLIT_BY = (
     SECTION_ID,
 )
 
+# Ids sampled for each range; its size is then right to within a few percent.
+SAMPLED_IDS = 1_000
+
+# The calculations named in one statement, and in all the statements that are planned at a time.
+IDS_PER_STATEMENT = 1_000
+IDS_PER_WAVE = 200_000
+
+# Databases differ in how they escape these, so a text that holds one is never put into a statement.
+UNQUOTABLE = r"['\\\x00]"
+
+EVERY_ROW = "1 = 1"
+
 
 class JdbcWarehouse(Warehouse):
     """Tables of a database reached through JDBC.
@@ -31,8 +52,9 @@ class JdbcWarehouse(Warehouse):
     an expected table name to the database's own table, view or parenthesised query, and `titles`
     maps its parameter titles to codes where they differ from those in `sources.titles`.
 
-    Tables of values, catalogue and directories are read over many `connections` at once, and Spark
-    pushes filters and column lists into the database.
+    The database is asked only for the chosen calculations, however many, and for the elements of
+    the wanted structure types. What it has of them is cut at quantiles into about `connections`
+    equal ranges. Spark pushes further filters and column lists into the statements.
     """
 
     def __init__(
@@ -54,43 +76,105 @@ class JdbcWarehouse(Warehouse):
         self._titles = dict(titles or {})
         self._connections = connections
 
-    def _read(self, name: str) -> DataFrame:
+    def _read(self, name: str, conditions: Sequence[str] = (EVERY_ROW,)) -> DataFrame:
+        read = partial(self._rows, conditions=conditions)
+        return assemble(name, read, self._titles) if self._normalized else conform(read(name), name)
+
+    def _read_chosen(self, name: str, calcs: Lookup, types: DataFrame | None) -> DataFrame:
+        ids = calcs.rows.select("calc_id").distinct()
+        count, unquotable = ids.agg(F.count("*"), F.count_if(ids.calc_id.rlike(UNQUOTABLE))).first()
+        if unquotable:
+            log.warning("%d calculation ids cannot be sent, so %s is read whole", unquotable, name)
+            return self.table(name)
+        names = None if types is None else listed_keys(types, "sk_name")
+        literals = _literals(names) if names and all(map(_is_quotable, names)) else None
+
+        def read(wave: Iterable[str]) -> DataFrame:
+            lists = map(_literals, batched(wave, IDS_PER_STATEMENT))
+            return self._read(name, [self._wanted(one, literals) for one in lists] or ["1 = 0"])
+
+        chosen = (row.calc_id for row in ids.toLocalIterator())
+        if count <= IDS_PER_WAVE:
+            return read(chosen)
+        # The statements for so many would crowd the driver, so each wave is fetched into files.
+        path = scratch_folder(self.spark, name)
+        for wave in batched(chosen, IDS_PER_WAVE):
+            read(wave).write.parquet(path, mode="append")
+        return self.spark.read.schema(SCHEMAS[name]).parquet(path)
+
+    def _wanted(self, calcs: str, types: str | None) -> str:
+        """The condition on a value row, from SQL lists of calculations and of structure types."""
+        chosen = f"calc_id IN {calcs}"
+        if types is None:
+            return chosen
         if self._normalized:
-            return assemble(name, self._relation, self._titles)
-        return conform(self._relation(name), name)
-
-    def _relation(self, name: str) -> DataFrame:
+            element, table, naming = ELEMENT_ID, RECOGNITIONS, f"value IN {types}"
+        else:
+            element, table = "element_id", "volume_values"
+            naming = f"param_family = 'recognition' AND param_value IN {types}"
+        recognized = f"SELECT {element} FROM {self._relation(table)} WHERE {chosen} AND {naming}"
+        return f"{chosen} AND {element} IN ({recognized})"
+
+    def _relation(self, name: str) -> str:
         relation = self._relations.get(name, name)
-        relation = f"{relation} relation" if relation.startswith("(") else relation
+        return f"{relation} relation" if relation.startswith("(") else relation
+
+    def _rows(self, name: str, conditions: Sequence[str]) -> DataFrame:
+        """The rows of a database table that meet one of some disjoint `conditions`."""
+        relation = self._relation(name)
         with reading(name, "the database"):
-            whole = self._load(relation)
-            if "value_id" in whole.columns:
-                return self._load(relation, _ranges("value_id", self._id_borders(relation)))
-            for column in SPLIT_BY:
-                if column in whole.columns:
-                    return self._load(relation, _ranges(column, self._uuid_borders()))
-            return whole
-
-    def _id_borders(self, relation: str) -> list[str]:
-        span = f"(SELECT min(value_id) AS lowest, max(value_id) AS highest FROM {relation}) span"
-        lowest, highest = self._load(span).first()
-        return [] if lowest is None else [str(cut) for cut in self._cuts(lowest, highest)]
-
-    def _uuid_borders(self) -> list[str]:
-        return [f"'{UUID(int=cut)}'" for cut in self._cuts(0, 2**128)]
-
-    def _cuts(self, lowest: int, highest: int) -> list[int]:
-        parts = self._connections
-        return [lowest + (highest - lowest) * part // parts for part in range(1, parts)]
+            present = self._load(relation).columns
+            column = next((column for column in SPLIT_BY if column in present), None)
+            if column is not None and self._connections > 1:
+                conditions = self._balanced(relation, column, conditions)
+            return self._load(relation, list(conditions)).coalesce(2 * self._connections)
+
+    def _balanced(self, relation: str, column: str, conditions: Sequence[str]) -> list[str]:
+        """The conditions, each cut into ranges of `column` if it exceeds a connection's share."""
+
+        def count(condition: str) -> int:
+            counted = f"(SELECT count(*) AS found FROM {relation} WHERE {condition}) counted"
+            return self._load(counted).first()[0]
+
+        def cut(condition: str) -> list[str]:
+            parts = math.ceil(sizes[condition] * self._connections / max(sum(sizes.values()), 1))
+            if parts < 2:
+                return [condition]
+            rows = f"{relation} WHERE {condition} AND {column} IS NOT NULL"
+            borders = self._quantiles(rows, column, parts, parts * SAMPLED_IDS / sizes[condition])
+            return [f"{condition} AND ({within})" for within in _ranges(column, borders)]
+
+        sizes = dict(zip(conditions, run_concurrently(self.spark, count, conditions)))
+        return [one for cuts in run_concurrently(self.spark, cut, conditions) for one in cuts]
+
+    def _quantiles(self, rows: str, column: str, parts: int, share: float) -> list[str]:
+        """Literals that cut a sample into equal `parts`, ascending as the database compares."""
+        place = f"row_number() OVER (ORDER BY {column}) AS place"
+        sampled = f"(SELECT {place}, {column} FROM {rows} AND random() < {share:.20f}) sampled"
+        ids = [value for _, value in sorted(self._load(sampled).collect()) if _is_quotable(value)]
+        borders = (ids[len(ids) * part // parts] for part in range(1, parts) if ids)
+        return [_literal(border) for border in dict.fromkeys(borders)]
 
     def _load(self, relation: str, predicates: list[str] | None = None) -> DataFrame:
         reader = self.spark.read
         return reader.jdbc(self._url, relation, predicates=predicates, properties=self._options)
 
 
-def _ranges(column: str, borders: list[str]) -> list[str] | None:
+def _is_quotable(value: int | str) -> bool:
+    return not re.search(UNQUOTABLE, str(value))
+
+
+def _literal(value: int | str) -> str:
+    return f"'{value}'" if isinstance(value, str) else str(value)
+
+
+def _literals(values: Iterable[str]) -> str:
+    return f"({', '.join(map(_literal, values))})"
+
+
+def _ranges(column: str, borders: list[str]) -> list[str]:
     """Conditions that between them select every row exactly once."""
     if not borders:
-        return None
+        return [EVERY_ROW]
     inner = [f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(borders)]
     return [f"{column} < {borders[0]} OR {column} IS NULL", *inner, f"{column} >= {borders[-1]}"]

@@ -18,6 +18,7 @@ Read = Callable[[str], DataFrame]
 
 ELEMENT_ID = "model_version_element_id"
 SECTION_ID = "construction_object_section_id"
+RECOGNITIONS = "calc.calcs_j_param_recognition"
 
 
 def assemble(table: str, read: Read, titles: Mapping[str, str]) -> DataFrame:

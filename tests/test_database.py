@@ -7,11 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floorwise import JdbcWarehouse, ParquetWarehouse
+from floorwise.catalog.current import volume_calcs
 from floorwise.errors import SourceError
 from floorwise.premises.parameters import TYPES as PREMISE_TYPES
 from floorwise.premises.parts import PremiseValues
+from floorwise.session import temporary_setting
+from floorwise.sources import jdbc
 from floorwise.sources.schemas import DATABASE_TABLES, STRUCTURAL_FAMILIES
 from floorwise.volumes.elements import TYPES as STRUCTURAL_TYPES
+from floorwise.volumes.queries import recognized_values
 from tests.comparison import assert_same_rows
 
 
@@ -71,10 +75,12 @@ def stored(spark, data_dir, monkeypatch):
 
     def load(self, relation: str, predicates: list[str] | None = None) -> DataFrame:
         queries = (f"SELECT * FROM {relation} WHERE {one}" for one in predicates or ["true"])
-        return reduce(DataFrame.union, map(spark.sql, queries))
+        return reduce(DataFrame.union, (spark.sql(query).coalesce(1) for query in queries))
 
     monkeypatch.setattr(JdbcWarehouse, "_load", load)
-    return source
+    # Each statement stays a task of its own, as with a real connection.
+    with temporary_setting(spark, "spark.sql.unionOutputPartitioning", "false"):
+        yield source
 
 
 @pytest.mark.parametrize("table", ["volume_values", "calcs", "model_versions", "section_floors"])
@@ -84,6 +90,62 @@ def test_rows_read_over_several_connections_arrive_exactly_once(spark, stored, t
     assert_same_rows(read, stored.table(table))
 
 
+def rows_by_connection(frame: DataFrame) -> list[int]:
+    tasks = frame.select(F.spark_partition_id().alias("task"))
+    return [row["count"] for row in tasks.groupBy("task").count().collect()]
+
+
+@pytest.mark.parametrize("ids", ["if(id = 0, 9000000000000000000, id)", "id * id * id"])
+def test_outlying_or_uneven_ids_still_give_even_ranges(spark, stored, ids):
+    cells = (f"'x' AS {name}" for name in DATABASE_TABLES["premise_values"].names[1:])
+    rows = spark.range(40_000).selectExpr(f"{ids} AS value_id", *cells)
+    rows.createOrReplaceTempView("premise_values")
+    read = JdbcWarehouse(spark, "jdbc:none", connections=4).table("premise_values")
+    sizes = rows_by_connection(read)
+    assert sum(sizes) == 40_000 and len(sizes) == 4 and max(sizes) < 12_000
+
+
+@pytest.mark.parametrize("wave", [1000, 3])
+def test_any_number_of_calculations_is_sent_to_the_database(spark, stored, monkeypatch, wave):
+    monkeypatch.setattr(jdbc, "IDS_PER_STATEMENT", 2)
+    monkeypatch.setattr(jdbc, "IDS_PER_WAVE", wave)
+    calcs, values = volume_calcs(stored), stored.table("volume_values")
+    assert calcs.rows.count() > 3 and calcs.restrict(values).count() < values.count()
+    fetched = JdbcWarehouse(spark, "jdbc:none", connections=2).narrowed("volume_values", calcs)
+    assert_same_rows(fetched, calcs.restrict(values))
+
+
+def test_one_chosen_calculation_is_fetched_over_all_connections(spark, stored):
+    source = JdbcWarehouse(spark, "jdbc:none", connections=4)
+    one = stored.choice(stored.table("premise_values").selectExpr("max(calc_id) AS calc_id"))
+    sizes = rows_by_connection(source.narrowed("premise_values", one))
+    assert len(sizes) == 4 and max(sizes) < 0.3 * sum(sizes)
+    assert source.narrowed("premise_values", stored.choice(one.rows.limit(0))).count() == 0
+
+
+@pytest.mark.parametrize("layout", [{}, {"normalized": True, "relations": NORMAL_FORM}])
+def test_only_elements_of_the_wanted_types_leave_the_database(spark, stored, layout):
+    calcs = volume_calcs(stored)
+    chosen = calcs.restrict(stored.table("volume_values")).drop("value_id")
+    names = chosen.where("param_family = 'recognition'").withColumnRenamed("param_value", "sk_name")
+    types = names.selectExpr("mode(sk_name, true) AS sk_name")
+    expected = chosen.join(names.join(types, "sk_name"), ["calc_id", "element_id"], "left_semi")
+    assert 0 < expected.count() < chosen.count() / 2
+    source = JdbcWarehouse(spark, "jdbc:none", connections=1, **layout)
+    assert_same_rows(source.narrowed("volume_values", calcs, types).drop("value_id"), expected)
+
+
+def test_a_type_with_a_quote_is_never_sent_and_loses_no_rows(spark, stored):
+    # A made-up attempt to smuggle SQL in through the sheet.
+    smuggled = spark.sql("VALUES (999L, :name, 'Объем', 'Этаж')", {"name": "x') OR (\\"})
+    sheets = {
+        "object_sheet": stored.table("object_sheet"),
+        "structure_sheet": stored.table("structure_sheet").union(smuggled),
+    }
+    source = JdbcWarehouse(spark, "jdbc:none", connections=1).replacing(**sheets)
+    assert_same_rows(recognized_values(spark, source), recognized_values(spark, stored))
+
+
 def test_the_tables_are_reassembled_from_normal_form(spark, stored):
     layout = {"normalized": True, "relations": NORMAL_FORM}
     source = JdbcWarehouse(spark, "jdbc:none", connections=3, **layout)
