@@ -6,19 +6,21 @@ own. Sheet rows with a blank cell are ignored; an unreadable sheet raises `Sourc
 
 import logging
 import re
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
-from floorwise.errors import UsageError
+from floorwise.errors import UnbalancedError, UsageError
 from floorwise.operators.nulls import fill_blanks
 from floorwise.quality.extract_log import DETAILS, extract_log
-from floorwise.session import as_table, materialize
-from floorwise.sinks.csv import publish_csv
+from floorwise.session import as_table, observed, run_concurrently
+from floorwise.sinks.csv import publish_csv, write_csv, write_csv_tables
 from floorwise.sinks.editions import output_editions
 from floorwise.sources.csv import read_own_csv
 from floorwise.sources.sheets import Sheet, with_sheets
 from floorwise.sources.warehouse import Source, open_source
-from floorwise.volumes import nomenclature
+from floorwise.volumes import completeness, nomenclature
+from floorwise.volumes.elements import QUANTITIES, all_elements
 from floorwise.volumes.estimates import standard_estimates
 from floorwise.volumes.extract import StructuralExtract
 from floorwise.volumes.placement import placements
@@ -59,22 +61,55 @@ def nomenclature_export_job(
 ) -> DataFrame:
     """Write the bill of quantities, one CSV table per sound row of the structure sheet.
 
-    The extract's null counts are written beside them, to show how complete the figures are.
-    Returns all tables in one long form, a row per group and summed title.
+    The tables lie under `tables`, and one write makes them all, however long the sheet is. The
+    extract's `null_counts` are written beside them, to show how complete the figures are. Returns
+    all tables in one long form, a row per group and summed title.
     """
     extract = _extract(spark, source, object_sheet, structure_sheet)
-    rules = nomenclature.usable_rules(extract.source)
-    elements = extract.wide(nomenclature.stored_titles(rules))
-    bill = nomenclature.bill_of_quantities(extract.source, elements, rules)
-    bill = as_table(bill, split_by=["row_no"])
-    if bill.isEmpty():
-        log.warning(NOTHING_FOUND)
-    tables = {"null_counts": nomenclature.extract_null_counts(bill)}
-    tables |= {rule.table_name: nomenclature.table_of(bill, rule) for rule in rules}
-    publish_csv(output_editions(spark, folder, "nomenclature"), tables)
+    bill, seen = observed(nomenclature.bill_of_quantities(extract), found="count(*)")
+    bill = as_table(bill)
+    _warn_if_nothing_found(seen)
+    writers = {
+        "tables": partial(write_csv_tables, *nomenclature.as_tables(extract.source, bill)),
+        "null_counts": partial(write_csv, nomenclature.extract_null_counts(bill)),
+    }
+    with output_editions(spark, folder, "nomenclature").publish() as edition:
+        run_concurrently(spark, lambda name: writers[name]((edition.folder / name).path), writers)
     return nomenclature.as_long_rows(bill)
 
 
+def bill_completeness_job(
+    spark: SparkSession,
+    source: Source,
+    *,
+    object_sheet: Sheet = None,
+    structure_sheet: Sheet = None,
+    folder: str | None = None,
+) -> DataFrame:
+    """Account for every stored structural element: billed, or left out for which reason.
+
+    Writes the `left_out` elements as CSV, each with its model and outcome, and publishes them only
+    if they and the billed ones add up to all. Returns totals by object, stage, type and outcome.
+    """
+    extract = _extract(spark, source, object_sheet, structure_sheet)
+
+    def store(frame: DataFrame) -> tuple[DataFrame, int]:
+        frame, seen = observed(frame, rows="count(*)")
+        return as_table(frame), seen.get["rows"]
+
+    every = all_elements(extract.source, "sk_name", *QUANTITIES)
+    sides = (every, completeness.billed_elements(extract))
+    (elements, stored), (billed, in_bill) = run_concurrently(spark, store, sides)
+    outcomes = as_table(completeness.element_outcomes(extract, elements, billed))
+    not_billed = outcomes.where(outcomes.outcome != completeness.BILLED)
+    left_out, seen = observed(not_billed, rows="count(*)")
+    with output_editions(spark, folder, "completeness").publish() as edition:
+        write_csv(left_out, (edition.folder / "left_out").path)
+        if in_bill + (left := seen.get["rows"]) != stored:
+            raise UnbalancedError(f"{in_bill} billed and {left} left-out elements are not {stored}")
+    return completeness.outcome_totals(outcomes)
+
+
 def standards_export_job(
     spark: SparkSession,
     source: Source,
@@ -88,9 +123,9 @@ def standards_export_job(
     Returns the deviations: every floor's total beside its standard.
     """
     extract = _extract(spark, source, object_sheet, structure_sheet)
-    sums = materialize(floor_sums(extract))
-    if sums.isEmpty():
-        log.warning(NOTHING_FOUND)
+    sums, seen = observed(floor_sums(extract), found="count(*)")
+    sums = as_table(sums)
+    _warn_if_nothing_found(seen)
     by_peers = standards_by_peers(sums)
     compared = deviations(extract.source, sums, by_peers)
     points = sums.select(*PEERS, "measure", "total")
@@ -141,11 +176,15 @@ def qa_log_job(
         raise UsageError(f"the log name {name!r} cannot be used as a folder name")
     entries = extract_log(_extract(spark, source, object_sheet, structure_sheet))
     editions = output_editions(spark, folder and f"{folder}/{name}", name)
-    published = publish_csv(editions, {"log": entries.orderBy("check_name", *DETAILS)})
-    written = read_own_csv(spark, (published / "log").path, entries.schema)
-    if written.where("elements > 0").isEmpty():
+    in_order, seen = observed(entries.orderBy("check_name", *DETAILS), found="sum(elements)")
+    published = publish_csv(editions, {"log": in_order})
+    _warn_if_nothing_found(seen)
+    return read_own_csv(spark, (published / "log").path, entries.schema)
+
+
+def _warn_if_nothing_found(written: Observation) -> None:
+    if not written.get["found"]:
         log.warning(NOTHING_FOUND)
-    return written
 
 
 def _extract(

@@ -2,12 +2,13 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from floorwise.functions import quoted
 from floorwise.functions.numbers import NOISELESS_DECIMALS
 from floorwise.functions.text import folder_name
+from floorwise.operators.lookup import Lookup
 from floorwise.session import run_concurrently
 from floorwise.sinks.editions import Editions
 from floorwise.sinks.folder import Folder
@@ -30,6 +31,38 @@ def write_csv(frame: DataFrame, path: str, split_by: Sequence[str] = ()) -> None
     writer.partitionBy(*folders).csv(path, lineSep="\n")
 
 
+def write_csv_tables(headings: Lookup, rows: DataFrame, path: str) -> None:
+    """Write any number of tables with different columns, in one pass, to `path`/table=NAME.
+
+    `headings`, by `table`, and `rows` both have a `table` name and an array of texts, `cells`.
+    Spark's CSV writer needs one schema, so the lines are put together here, in the same dialect,
+    and written as text. A long table is dealt over several tasks, each of which writes one file
+    that starts with the heading; a table without rows has just that. `rows` is read twice.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    files = F.expr(f"least(greatest(ceil(count / {ROWS_PER_FILE}), 1), {tasks})")
+    sized = headings.rows.join(rows.groupBy("table").count(), "table", "left")
+    tables = headings.with_rows(sized.withColumn("files", files))
+    tops = tables.rows.selectExpr(
+        "table", "false AS is_row", "cells", "explode(sequence(1L, files)) AS file"
+    )
+    bodies = tables.attach(rows, "files").selectExpr(
+        "table", "true", "cells", "1 + pmod(xxhash64(cells), files)"
+    )
+    lines = (
+        tops.union(bodies)
+        .repartitionById(tasks, F.expr(f"int(pmod(hash(table) + file, {tasks}))"))
+        .sortWithinPartitions("table", "is_row", "cells")
+        .select("table", F.array_join(F.transform("cells", _csv_cell), DIALECT["sep"], ""))
+    )
+    lines.write.option("maxRecordsPerFile", 0).partitionBy("table").text(path)
+
+
+def _csv_cell(text: Column) -> Column:
+    in_quotes = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(text.rlike(r'\A\z|[;"\r\n]'), in_quotes).otherwise(text)
+
+
 def publish_csv(
     editions: Editions,
     tables: Mapping[str, DataFrame],

@@ -1,9 +1,8 @@
 """The bill of quantities, grouped and summed as each row of the structure sheet asks."""
 
 import logging
-from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floorwise.catalog.directory import releases_by_name
@@ -11,15 +10,16 @@ from floorwise.catalog.sheets import (
     COUNT_TITLE,
     FLOOR_TYPE_TITLE,
     MORPHOTYPE_TITLE,
+    SheetOutline,
     checked_structure_rows,
-    structure_rows,
+    sheet_outline,
 )
 from floorwise.functions import named
-from floorwise.functions.numbers import as_double, total
+from floorwise.functions.numbers import NOISELESS_DECIMALS, as_double, total
 from floorwise.functions.text import folder_name, or_not_filled
 from floorwise.operators.lookup import Lookup
 from floorwise.sources.warehouse import Warehouse
-from floorwise.volumes.extract import EXTRACT_COLUMNS
+from floorwise.volumes.extract import EXTRACT_COLUMNS, StructuralExtract
 
 log = logging.getLogger(__name__)
 
@@ -33,48 +33,25 @@ DERIVED_TITLES = {
 
 BILL_KEY = ("row_no", "sk_name", "object_name", "stage")
 
+# Every table starts with these columns.
+LEADING = ("object_name", "stage", "sk_name")
 
-def usable_rules(source: Warehouse) -> list[Row]:
-    """The sound rows of the structure sheet, each with a `table_name`; the others are logged.
 
-    They are fetched because each one decides the columns of a table of its own.
-    """
-    table_name = f"concat({folder_name('sk_name')}, '-row', row_no)"
-    checked = checked_structure_rows(source).withColumn("table_name", F.expr(table_name))
-    rules = sorted(checked.collect(), key=lambda rule: rule.row_no)
-    for rule in rules:
-        if rule.status == "incomplete":
-            log.warning("skipping structure sheet row %d: a cell is blank", rule.row_no)
-        elif rule.status == "unknown_title":
-            unknown = rule.unknown_titles
-            log.warning("skipping structure sheet row %d: unknown title %r", rule.row_no, unknown)
-    return [rule for rule in rules if rule.status == "ok"]
-
-
-def stored_titles(rules: Sequence[Row]) -> list[str]:
-    """The titles in `rules` that have to be read from the elements' parameters."""
-    used = {title for rule in rules for title in (*rule.group_titles, *rule.sum_titles)}
-    return sorted(used - set(DERIVED_TITLES))
-
-
-def bill_of_quantities(source: Warehouse, elements: DataFrame, rules: Sequence[Row]) -> DataFrame:
+def bill_of_quantities(extract: StructuralExtract) -> DataFrame:
     """One row per rule and group, with arrays of `group_values`, `measures` and their `totals`.
 
-    `elements` is the wide extract with the `stored_titles` of the rules. The rules are joined to
-    it as data, so one aggregation serves them all however different their columns are. Each group
-    also counts its `elements` and their `nulls` by column. Types without a rule have groups with a
-    null `row_no` for that purpose alone.
+    The rules are the sound rows of the structure sheet; the others are logged. They are joined to
+    the elements as data, so one aggregation serves them all however different their columns are.
+    Each group also counts its `elements` and their `nulls` by column. Types without a rule have
+    groups with a null `row_no` for that purpose alone.
     """
-    wanted = structure_rows(source).where(F.col("row_no").isin([rule.row_no for rule in rules]))
-    by_type = Lookup(
-        wanted.withColumn("measures", F.array_distinct("sum_titles")),
-        ("sk_name",),
-        source.is_small("structure_sheet"),
-    )
+    source, outline = extract.source, sheet_outline(extract.source)
+    _log_skipped_rows(outline)
+    elements = extract.wide([title for title in outline.titles if title not in DERIVED_TITLES])
+    by_type = _rules(source, "sk_name")
     derived = ", ".join(f"'{title}', {column}" for title, column in DERIVED_TITLES.items())
     group_values = f"transform(group_titles, title -> {or_not_filled('by_title[title]')})"
-    width = max((len(set(rule.sum_titles)) for rule in rules), default=1)
-    totals = (total(as_double(f"by_title[get(measures, {place})]")) for place in range(width))
+    totals = (total(as_double(f"by_title[get(measures, {n})]")) for n in range(outline.width))
     figures = named(
         totals=f"slice(array({', '.join(totals)}), 1, size(measures))",
         elements="count(*)",
@@ -121,12 +98,33 @@ def as_long_rows(bill: DataFrame) -> DataFrame:
     )
 
 
-def table_of(bill: DataFrame, rule: Row) -> DataFrame:
-    """The part of the bill that one rule asked for, with a column per title of the rule."""
-    columns = {name: name for name in ("object_name", "stage", "sk_name")}
-    columns |= {title: f"group_values[{place}]" for place, title in enumerate(rule.group_titles)}
-    for place, title in enumerate(dict.fromkeys(rule.sum_titles)):
-        heading = f"{title} (sum)" if title in columns else title
-        columns[heading] = f"{'bigint' if title == COUNT_TITLE else 'double'}(totals[{place}])"
-    columns["release_name"] = "release_name"
-    return bill.where(f"row_no = {rule.row_no:d}").selectExpr(*columns.values()).toDF(*columns)
+def as_tables(source: Warehouse, bill: DataFrame) -> tuple[Lookup, DataFrame]:
+    """The headings and the rows of each rule's own table, as `write_csv_tables` takes them."""
+    rules = _rules(source, "row_no")
+    groups = "array_distinct(group_titles)"
+    sums = "transform(measures, sum -> if(array_contains(group_titles, sum), sum || ' (sum)', sum))"
+    heading = f"concat(array{LEADING}, {groups}, {sums}, array('release_name')) AS cells"
+    values = f"transform({groups}, title -> group_values[array_position(group_titles, title) - 1])"
+    shown = f"string(bigint(sum)), string(round(sum, {NOISELESS_DECIMALS}))"
+    figures = f"zip_with(measures, totals, (title, sum) -> if(title = '{COUNT_TITLE}', {shown}))"
+    row = f"concat(array({', '.join(LEADING)}), {values}, {figures}, array(release_name)) AS cells"
+    rows = rules.attach(bill, "table", "group_titles").selectExpr("table", row)
+    return Lookup(rules.rows.selectExpr("table", heading), ("table",), rules.is_small), rows
+
+
+def _rules(source: Warehouse, key: str) -> Lookup:
+    described = named(
+        measures="array_distinct(sum_titles)",
+        table=f"concat({folder_name('sk_name')}, '-row', row_no)",
+    )
+    sound = checked_structure_rows(source).where("status = 'ok'")
+    rows = sound.select("row_no", "sk_name", "group_titles", *described)
+    return Lookup(rows, (key,), source.is_small("structure_sheet"))
+
+
+def _log_skipped_rows(outline: SheetOutline) -> None:
+    for row_no, status, unknown in outline.examples:
+        reason = "a cell is blank" if status == "incomplete" else f"unknown title {unknown!r}"
+        log.warning("skipping structure sheet row %d: %s", row_no, reason)
+    if more := outline.skipped - len(outline.examples):
+        log.warning("skipping %d more rows; structure_sheet_check lists them all", more)

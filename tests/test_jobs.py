@@ -1,6 +1,5 @@
 """What the end-to-end jobs write, refuse, and do after a stop."""
 
-import csv
 from pathlib import Path
 
 import pyarrow as pa
@@ -20,7 +19,7 @@ from floorwise.sources.schemas import DATABASE_TABLES
 from floorwise.statements import statement
 from tests.comparison import assert_matches_sql
 from tests.interruptions import stopped_before_finishing
-from tests.tables import rows_of
+from tests.tables import csv_rows, rows_of
 
 
 @pytest.fixture
@@ -41,14 +40,9 @@ def house(tables):
     return tables
 
 
-def csv_rows(path: Path) -> list[dict]:
-    texts = (file.read_text(encoding="utf-8") for file in sorted(path.rglob("*.csv")))
-    return [row for text in texts for row in csv.DictReader(text.splitlines(), delimiter=";")]
-
-
 def test_only_a_finished_extract_of_the_same_request_is_reused(spark, house, folder):
     source = house.write()
-    with stopped_before_finishing():
+    with stopped_before_finishing(folder):
         premise_extract_job(spark, source, folder=folder)
     with pytest.raises(SourceError):
         premise_extract_job(spark, Warehouse(spark), folder=folder)
@@ -134,7 +128,7 @@ def test_nomenclature_has_a_table_per_sound_row_and_a_rerun_replaces_them(
 ):
     source = house.write()
     structural.nomenclature_export_job(spark, source, folder=folder)
-    (table,) = Path(current_output(spark, folder)).glob("*Стяжка_пол*-row1")
+    (table,) = Path(current_output(spark, folder)).glob("tables/*Стяжка_пол*-row1")
     fixed = {"object_name": "Object o1", "stage": "Стадия П", "sk_name": "Стяжка/пол"}
     fixed["release_name"] = ""
     configured = {"Тип этажа": "Типовой", "Площадь": "25.0", "Количество": "2"}
@@ -146,7 +140,7 @@ def test_nomenclature_has_a_table_per_sound_row_and_a_rerun_replaces_them(
     sheet.write_text("\n".join([header, *rules]), encoding="utf-8")
     structural.nomenclature_export_job(spark, source, structure_sheet=str(sheet), folder=folder)
     output = Path(current_output(spark, folder))
-    (table,) = output.glob("*-row*")
+    (table,) = output.glob("tables/*-row*")
     assert csv_rows(table) == [fixed | {"Марка": "Не заполнено", "Объем": "0.0"}]
     gaps = {row["column_name"]: row["null_count"] for row in csv_rows(output / "null_counts")}
     assert (gaps["volume"], gaps["area"]) == ("2", "0")
@@ -205,7 +199,9 @@ def test_a_snapshot_continues_after_a_stop_and_serves_as_a_source(spark, messy,
     copy = ParquetWarehouse(spark, folder)
     for name in DATABASE_TABLES:
         assert_matches_sql(copy.verified_table(name), messy, f"SELECT * FROM {name}")
-    for file in Path(current_output(spark, f"{folder}/volume_values")).glob("*.parquet"):
+    files = list(Path(current_output(spark, f"{folder}/volume_values")).glob("tier=*/*/*.parquet"))
+    assert files
+    for file in files:
         calcs = pq.read_table(file)["calc_id"].to_pylist()
         assert calcs == sorted(calcs)
 

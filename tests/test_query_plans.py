@@ -45,12 +45,11 @@ def test_a_whole_job_scans_values_once_without_python_or_all_pairs(spark, messy,
     assert not re.search("Python|Pandas|CartesianProduct|NestedLoop", "".join(plans))
 
 
-def test_each_nomenclature_table_reads_only_its_part_of_the_bill(spark, messy):
+def test_one_action_writes_all_nomenclature_tables(spark, messy):
     with recorded_plans() as plans:
         rules = COMMANDS["nomenclature_export_job"](spark, messy).select("row_no").distinct()
-    parts_read = re.findall(r"PartitionFilters: .*row_no#\d+L = (\d+)", "".join(plans))
-    assert {str(row.row_no) for row in rules.collect()} <= set(parts_read)
-    assert len(parts_read) == len(set(parts_read)) > 1
+    assert rules.count() > 1
+    assert sum(bool(re.search("ReadSchema: .*totals", plan)) for plan in plans) == 1
 
 
 def test_a_report_on_parts_shuffles_elements_once_and_filters_in_the_scan(plan_of):
