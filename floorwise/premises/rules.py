@@ -3,6 +3,7 @@
 Text is compared exactly, as stored, unless a condition says otherwise.
 """
 
+from floorwise.functions.numbers import as_int
 from floorwise.functions.text import mentions
 
 
@@ -36,6 +37,9 @@ IS_SALEABLE = f"({' OR '.join(IN_SALE_GROUP.values())})"
 # A saleable part without a premise number adds to areas but belongs to no lot.
 HAS_NUMBER = "(premise_no IS NOT NULL)"
 
+# A number such as 'Ж3.5.2' names the lot's floor in its second piece.
+FLOOR_OF_NUMBER = as_int("split_part(premise_no, '.', 2)")
+
 IS_COMMON_ROOM = "(room_kind = 'МОП')"
 IS_TECHNICAL_KIND = "(room_kind = 'Технические помещения')"
 IS_TECHNICAL_ROOM = "(destination = 'Техническое')"

@@ -5,11 +5,12 @@ from pyspark.sql import DataFrame
 from floorwise.catalog.current import premise_calcs
 from floorwise.catalog.dictionary import DESIGN_STAGE
 from floorwise.functions import named
-from floorwise.functions.numbers import as_int, read_as
+from floorwise.functions.numbers import read_as
 from floorwise.operators.picks import first_per_group
 from floorwise.premises.parts import Premises, PremiseValues
 from floorwise.premises.rules import (
     FLATS,
+    FLOOR_OF_NUMBER,
     IS_PARKING_SPACE,
     IS_SALEABLE,
     PARKING,
@@ -32,7 +33,7 @@ _KINDS = " ".join(f"WHEN '{ours}' THEN '{theirs}'" for ours, theirs in LOT_KINDS
 MODEL_COLUMNS = {
     "lot_kind": (f"CASE destination {_KINDS} ELSE room_kind END", ()),
     "section_int": ("section_int", ("section_int",)),
-    "floor_no": (as_int("split_part(premise_no, '.', 2)"), ("premise_no",)),
+    "floor_no": (FLOOR_OF_NUMBER, ("premise_no",)),
     "flat_index": (f"if({IS_PARKING_SPACE}, position, flat_index)", ("position", "flat_index")),
     "rooms": ("rooms", ("rooms",)),
     "total_area": (f"if({IS_PARKING_SPACE}, part_area, full_area)", ("part_area",)),
