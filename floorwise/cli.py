@@ -17,6 +17,8 @@ from floorwise.history import queries as history
 from floorwise.learning import queries as learning
 from floorwise.plans import structural
 from floorwise.plans.crm_reconciliation import crm_reconciliation_job
+from floorwise.plans.lot_acceptance import lot_acceptance_job
+from floorwise.plans.number_repair import number_repair_job
 from floorwise.plans.premise_extract import premise_extract_job, special_flats_job
 from floorwise.plans.premise_lookup import premise_lookup_job
 from floorwise.plans.premise_report import premise_report_job
@@ -25,6 +27,7 @@ from floorwise.plans.sheet_import import import_sheets
 from floorwise.plans.source_snapshot import source_snapshot_job
 from floorwise.plans.stores import refresh_standards, update_lot_register
 from floorwise.plans.tep_sheet import object_tep_sheet, tep_sheet_job
+from floorwise.plans.value_archive import value_archive_job
 from floorwise.portfolio import queries as portfolio
 from floorwise.premises import queries as premises
 from floorwise.quality import queries as quality
@@ -47,6 +50,9 @@ from floorwise.volumes import queries as volumes
 
 JOBS = (
     source_snapshot_job,
+    value_archive_job,
+    number_repair_job,
+    lot_acceptance_job,
     premise_extract_job,
     special_flats_job,
     premise_lookup_job,
@@ -57,6 +63,7 @@ JOBS = (
     crm_reconciliation_job,
     structural.volumes_extract_job,
     structural.nomenclature_export_job,
+    structural.bill_completeness_job,
     structural.standards_export_job,
     structural.standard_estimate_job,
     structural.element_placement_job,
@@ -128,6 +135,8 @@ def _parser() -> argparse.ArgumentParser:
 def _add_source_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--source", required=True, help="Parquet folder or jdbc: URL")
     command.add_argument("--connection", type=_json_file, default={}, help="JDBC settings as JSON")
+    command.add_argument("--values", help="read values from this archive or repair folder instead")
+    command.add_argument("--choices", help="folder in which runs share their chosen calculations")
     _add_sheet_options(command)
 
 
@@ -179,7 +188,9 @@ def _source(spark: SparkSession, arguments: argparse.Namespace) -> Warehouse:
     if arguments.source.startswith("jdbc:"):
         source = JdbcWarehouse(spark, arguments.source, **arguments.connection)
     else:
-        source = ParquetWarehouse(spark, arguments.source)
+        source = ParquetWarehouse(spark, arguments.source, choices=arguments.choices)
+    if arguments.values:
+        source = source.with_values(arguments.values)
     return with_sheets(source, Locale(arguments.encoding, arguments.decimal), **_sheets(arguments))
 
 
