@@ -97,7 +97,8 @@ class StringIndex:
         data, offsets = flat_bytes(strings)
         starts = np.repeat(offsets[:-1].astype(np.uint8), np.diff(offsets))
         sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(PLACE_FACTORS[np.arange(len(data)).astype(np.uint8) - starts] * data, out=sums[1:])
+        places = np.arange(len(data)).astype(np.uint8) - starts
+        np.cumsum(PLACE_FACTORS[places] * data, out=sums[1:])
         return np.diff(sums[offsets])
 
 

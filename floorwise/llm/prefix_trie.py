@@ -162,8 +162,9 @@ def _has_collision(members: DataFrame, stored: DataFrame) -> bool:
     ways = members.select(F.xxhash64("node").alias("key"), "node", "parent", "turn_ref").distinct()
     suspects = staged(with_repeated_key(ways, "key", "parent", "turn_ref"))
     step = F.struct("parent", "role", "text")
-    compared = suspects.join(stored, "turn_ref").groupBy("node")
-    return not compared.agg((F.min(step) != F.max(step)).alias("differs")).where("differs").isEmpty()
+    differs = (F.min(step) != F.max(step)).alias("differs")
+    compared = suspects.join(stored, "turn_ref").groupBy("node").agg(differs)
+    return not compared.where("differs").isEmpty()
 
 
 def _nodes_and_ends(members: DataFrame) -> tuple[DataFrame, DataFrame]:

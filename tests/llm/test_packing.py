@@ -88,7 +88,8 @@ def test_the_plan_fills_sequences_as_placing_one_by_one_does(capacity):
         ranks, places = defaultdict(list), []
         for length, rank, pieces, first, each, offset in plan_packing(Counter(lengths), capacity):
             ranks[length] += range(rank, rank + pieces)
-            places += [(first + n // each, offset + n % each * length, length) for n in range(pieces)]
+            for n in range(pieces):
+                places.append((first + n // each, offset + n % each * length, length))
         assert ranks == {length: list(range(count)) for length, count in Counter(lengths).items()}
         assert loads_of(places) == one_by_one(lengths, capacity)
 

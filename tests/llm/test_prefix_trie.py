@@ -21,7 +21,7 @@ def chatter(seed: int, conversations: int) -> list[tuple]:
     draw = random.Random(seed)
     texts = ("hi", "hi", "hi", "é🙂", "", None)
     return [
-        (conv_id, draw.choice((turn, turn, 1, None)), draw.choice(("user", None)), draw.choice(texts))
+        (conv_id, *map(draw.choice, [(turn, turn, 1, None), ("user", None), texts]))
         for conv_id in draw.sample(range(-50, 1000), conversations)
         for turn in range(draw.randint(1, 5))
     ]
@@ -36,7 +36,8 @@ def test_forked_conversations_give_the_nodes_of_their_rebuilt_texts(spark, monke
     turns += [(2001, 0, "user", "x" * 500_000 + end) for end in "ba"]
     turns += [(2002, 0, "user", "x" * 500_000 + "a"), (None, 0, "user", "nobody's")]
     turns += [(2003, 0, "ab", "c"), (2004, 0, "a", "bc")]
-    forks = {own: (draw.choice([*ids[:4], 2000, 7777, None]), draw.randrange(7)) for own in ids[:80]}
+    bases = [*ids[:4], 2000, 7777, None]
+    forks = {own: (draw.choice(bases), draw.randrange(7)) for own in ids[:80]}
     forks |= {3000: (2000, 10**12), 3001: (2000, 150), 2000: (ids[0], 2)}
     listed = [(own, *fork) for own, fork in forks.items()]
     listed += [(3001, 2000, 151), (2001, 2000, None), (2002, 2000, -1), (None, 2000, 1)]
@@ -47,7 +48,7 @@ def test_forked_conversations_give_the_nodes_of_their_rebuilt_texts(spark, monke
 
 
 def test_colliding_fingerprints_are_noticed_and_nodes_lead_to_their_turns(spark, caplog):
-    turns = [(n, turn, "user", f"{turn}: {n // (3 - turn)}") for n in range(40) for turn in range(3)]
+    turns = [(n, at, "user", f"{at}: {n // (3 - at)}") for n in range(40) for at in range(3)]
     trie = prefix_trie(spark.createDataFrame(turns, TURNS), monoid=HashMonoid(lanes=1, prime=251))
     assert "share a fingerprint" in caplog.text
     rows = trie.nodes.join(trie.turns, "turn_ref", "left").drop("node", "turn_ref").collect()
