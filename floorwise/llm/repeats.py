@@ -62,6 +62,7 @@ def remove_repeats(
     A null text is an empty one. Null ids come last, different texts under one id are ordered by a
     hash of the text, and rows with the same id and text are one document and get the same result.
     `crowd` bounds the segments that share a suffix array by force; it does not change the result.
+    An empty table stays empty.
     """
     suspects = _suspect_runs(docs, min_length)
     segments = _bounded(_segments(docs, suspects, min_length), min_length, crowd, _folded)
@@ -78,12 +79,10 @@ def remove_repeats(
     return marked.select(row.alias("row")).select("row.*")
 
 
-def repeat_groups(docs: DataFrame, min_length: int = 100, crowd: int = 2048) -> DataFrame:
-    """One row for every occurrence of a repeat: `repeat` (its bytes), `doc_id` and byte `start`.
+def segment_repeats(docs: DataFrame, min_length: int, crowd: int) -> DataFrame:
+    """`KEY`, `start` and `end` of every occurrence of the repeats that are maximal within segments.
 
-    A group lists all occurrences in the corpus. Repeats are maximal within segments, so a passage
-    longer than a segment appears as a chain of overlapping groups that together cover it. Null
-    texts have no repeats, repeated rows count once, and a null id is listed as the largest long.
+    A longer passage appears as a chain of them; `repeat_groups` gives it whole.
     """
     placed = _segments(docs, _suspect_runs(docs, min_length), min_length).distinct()
     placed = _bounded(placed, min_length, crowd, lambda segments: segments)
@@ -94,9 +93,7 @@ def repeat_groups(docs: DataFrame, min_length: int = 100, crowd: int = 2048) ->
         "anchor long, text binary, offset long, length long",
     )
     return placed.join(found, ["anchor", "text"]).selectExpr(
-        "substring(text, int(offset) + 1, int(length)) AS repeat",
-        "doc AS doc_id",
-        "start + offset AS start",
+        *KEY, "start + offset AS start", "start + offset + length AS end"
     )
 
 

@@ -29,17 +29,26 @@ def maximal_repeats(texts: Texts, min_length: int) -> Occurrences:
     The beginning and the end of a text differ from everything.
     """
     places, common = _enhanced_suffix_array(texts, min_length)
+    group, lengths, members = left_diverse_intervals(common, texts.data[places - 1], min_length)
+    owner = texts.owner(places)[members]
+    return Occurrences(group, lengths, owner, places[members] - texts.offsets[owner])
+
+
+def left_diverse_intervals(
+    common: np.ndarray, before: np.ndarray, min_length: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Group, length and suffix number of each occurrence of each maximal repeat.
+
+    Of the sorted suffixes it takes each one's `common` prefix with the next, and the byte `before`
+    it, which is `END` at the beginning of a text.
+    """
     lengths, firsts, lasts = _intervals(np.where(common >= min_length, common, 0))
-    before = texts.data[places - 1]
     changes = offsets_of((before[1:] != before[:-1]) | (before[1:] == END))
     left_diverse = changes[lasts] > changes[firsts]
     lengths, firsts, lasts = lengths[left_diverse], firsts[left_diverse], lasts[left_diverse]
-
     sizes = lasts - firsts + 1
-    members = ranges(firsts, sizes)
-    owner = texts.owner(places)[members]
     group = owners(sizes)
-    return Occurrences(group, lengths[group], owner, places[members] - texts.offsets[owner])
+    return group, lengths[group], ranges(firsts, sizes)
 
 
 def _enhanced_suffix_array(texts: Texts, min_length: int) -> tuple[np.ndarray, np.ndarray]:

@@ -6,10 +6,21 @@ from collections import defaultdict
 import pyarrow as pa
 import pytest
 
-from floorwise.llm.repeats import remove_repeats, repeat_groups
+from floorwise.llm import queries
+from floorwise.llm.repeat_groups import repeat_groups
+from floorwise.llm.repeats import remove_repeats
 from floorwise.llm.suffix_intervals import maximal_repeats
 from floorwise.llm.texts import Texts
-from tests.llm.corpora import ODD_TEXTS, by_id, documents, maximal_runs, patchwork, with_clashes
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    by_id,
+    documents,
+    maximal_runs,
+    patchwork,
+    with_clashes,
+    write_corpus,
+)
+from tests.llm.plain import sha256
 
 
 def brute_force(texts, length):
@@ -24,13 +35,26 @@ def brute_force(texts, length):
         yield len(data), len(gone), maximal_runs(gone), kept
 
 
-def occurrences(texts: list[bytes], shortest: int, longest: int) -> dict[bytes, list]:
+def maximal_by_definition(texts: list[bytes], shortest: int) -> dict[bytes, list]:
+    """The places of each string that repeats and has different neighbours on both sides."""
     places = defaultdict(list)
     for owner, data in enumerate(texts):
         for start in range(len(data)):
-            for end in range(start + shortest, min(len(data), start + longest) + 1):
+            for end in range(start + shortest, len(data) + 1):
                 places[data[start:end]].append((owner, start))
-    return places
+
+    def diverse(found, shift):
+        beside = [texts[owner][max(at + shift, 0) : at + shift + 1] for owner, at in found]
+        return len(found) > 1 and (b"" in beside or len(set(beside)) > 1)
+
+    return {text: at for text, at in places.items() if diverse(at, -1) and diverse(at, len(text))}
+
+
+def groups_of(spark, texts, *options) -> dict[bytes, list]:
+    groups = defaultdict(list)
+    for repeat, *place in sorted(repeat_groups(documents(spark, texts), *options).collect()):
+        groups[bytes(repeat)].append(tuple(place))
+    return groups
 
 
 @pytest.mark.parametrize("length, crowd", [(100, 2048), (24, 2), (1, 2048)])
@@ -62,16 +86,7 @@ def test_null_and_repeated_ids_and_other_columns(spark):
 def test_the_interval_tree_gives_exactly_the_maximal_repeats(seed):
     draw = random.Random(seed)
     texts = ["".join(draw.choices("ab\0", k=draw.randrange(25))).encode() for _ in range(6)]
-
-    def diverse(places, shift):
-        beside = [texts[owner][max(at + shift, 0) : at + shift + 1] for owner, at in places]
-        return len(places) > 1 and (b"" in beside or len(set(beside)) > 1)
-
-    expected = [
-        (len(repeat), places)
-        for repeat, places in occurrences(texts, 3, 25).items()
-        if diverse(places, -1) and diverse(places, len(repeat))
-    ]
+    expected = [(len(repeat), at) for repeat, at in maximal_by_definition(texts, 3).items()]
     groups = defaultdict(list)
     for group, length, owner, offset in zip(*maximal_repeats(Texts(pa.array(texts)), 3)):
         groups[group, length].append((owner, offset))
@@ -79,14 +94,24 @@ def test_the_interval_tree_gives_exactly_the_maximal_repeats(seed):
     assert sorted(found) == sorted(expected)
 
 
-def test_groups_list_all_occurrences_and_cover_all_repeats(spark):
-    texts = [*patchwork(5, 40, longest=30), None, "ha " * 20]
+@pytest.mark.parametrize("crowd", [3, 2048])
+def test_the_groups_are_exactly_the_maximal_repeats(spark, crowd):
+    texts = [*patchwork(5, 40, longest=30), None, "ha " * 20, "a" * 50]
     texts += texts[:5]
-    encoded = [(text or "").encode() for text in texts]
-    groups = defaultdict(list)
-    for row in repeat_groups(documents(spark, texts), 20, crowd=3).collect():
-        groups[bytes(row.repeat)].append((row.doc_id, row.start))
-    everywhere = occurrences(encoded, 20, 40)
-    assert all(sorted(places) == everywhere[repeat] for repeat, places in groups.items())
-    windows = {repeat[at : at + 20] for repeat in groups for at in range(len(repeat) - 19)}
-    assert windows == {text for text, at in everywhere.items() if len(text) == 20 and len(at) > 1}
+    expected = maximal_by_definition([(text or "").encode() for text in texts], 20)
+    assert groups_of(spark, texts, 20, crowd) == expected
+
+
+def test_a_long_passage_is_one_group(spark):
+    passage = random.Random(1).randbytes(500).hex()
+    texts = [f"x{passage}", f"yy{passage}y", f"{passage}z"]
+    assert groups_of(spark, texts, 100, 1) == {passage.encode(): [(0, 1), (1, 2), (2, 0)]}
+
+
+def test_the_audit_rows_equal_brute_force(spark, tmp_path):
+    texts = [*patchwork(7, 40), *ODD_TEXTS]
+    found = queries.suffix_array_dedup(spark, write_corpus(tmp_path, list(enumerate(texts)), []))
+    assert sorted(found.collect()) == [
+        (doc_id, size, removed, len(spans), sha256(kept))
+        for doc_id, (size, removed, spans, kept) in enumerate(brute_force(texts, 100))
+    ]
