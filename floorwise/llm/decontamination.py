@@ -1,17 +1,19 @@
 """Finding benchmark passages in training text with an FM-index for each shard.
 
 A task indexes a few megabytes of documents at a time and searches the index for all windows of the
-benchmark. The corpus is never shuffled. Words are compared as strings, so there are no false hits.
+benchmark. Words are compared as strings, so there are no false hits. The corpus is shuffled only if
+the benchmark takes several blocks and their hits are too many to broadcast.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from floorwise.errors import UsageError
@@ -19,6 +21,7 @@ from floorwise.llm.arrays import Spans, lists, offsets_of, owners, ranges, recor
 from floorwise.llm.fm_index import SENTINEL, FmIndex
 from floorwise.llm.frames import SPANS, staged, text_function
 from floorwise.llm.texts import END, Texts, Words
+from floorwise.operators.lookup import Lookup
 
 RESULT = f"struct<n_words: long, n_hit: long, spans: {SPANS}, item_ids: array<string>>"
 
@@ -43,22 +46,27 @@ def find_contamination(
 
     Null texts have no words, and an item without words finds nothing. An item with a null `item_id`
     marks words but is not listed. Rows are independent of each other. The benchmark is sent to the
-    tasks in blocks of about `block_bytes`, with a pass over the corpus for each.
+    tasks in blocks of about `block_bytes`, with a pass over the corpus for each that stores only
+    its hits. An empty table stays empty.
     """
     if window < 1:
         raise UsageError("a window holds at least one word")
     items = benchmark.select(F.col("item_id").cast("string"), "text").where("text != ''").distinct()
     size = items.agg(F.sum(F.octet_length(F.concat_ws("", "item_id", "text")))).first()[0]
     blocks = math.ceil((size or 1) / block_bytes)
-    for block in range(blocks):
+
+    def search(block: int) -> Callable[..., Column]:
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
         kernel = partial(_search, _phrases(own.toArrow(), window))
-        search = text_function(docs.sparkSession, kernel, RESULT)
-        if block == 0:
-            docs = docs.withColumn(output, search("text"))
-        else:
-            docs = staged(docs).withColumn(output, search("text", output))
-    return docs
+        return text_function(docs.sparkSession, kernel, RESULT)
+
+    if blocks == 1:
+        return docs.withColumn(output, search(0)("text"))
+    rows = docs.select(F.sha2("text", 256).alias("digest"), F.struct("*").alias("row"))
+    searched = (rows.select("digest", search(n)("row.text").alias("hit")) for n in range(1, blocks))
+    hits = reduce(DataFrame.union, (staged(found.where("hit.n_hit > 0")) for found in searched))
+    marked = F.col("row").withField(f"`{output}`", search(0)("row.text", "hits"))
+    return _with_hits(rows, hits).select(marked.alias("row")).select("row.*")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
@@ -77,6 +85,15 @@ def cut_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10) -
     return marked.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
+def _with_hits(rows: DataFrame, hits: DataFrame) -> DataFrame:
+    """Add all the `hits` of each row's text. The other columns spread a text's many copies."""
+    lists = (F.flatten(F.collect_list(f"hit.{name}")).alias(name) for name in ("spans", "item_ids"))
+    by_text = hits.distinct().groupBy("digest").agg(F.struct(*lists).alias("hits"))
+    rest = F.xxhash64(F.to_json(F.col("row").withField("text", F.lit(0))))
+    lookup = Lookup.measured(by_text, ("digest",))
+    return lookup.attach(rows.withColumn("rest", rest), how="left", spread_by="rest")
+
+
 @dataclass(frozen=True)
 class _Phrases:
     """The distinct windows of a block of items, as rows of symbols, and the items of each."""

@@ -1,13 +1,25 @@
 """Benchmark decontamination against comparing every window directly."""
 
 import re
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
+from floorwise.llm import decontamination, queries
 from floorwise.llm.decontamination import cut_contamination, drop_contaminated, find_contamination
 from floorwise.llm.fm_index import FmIndex, suffix_array
-from tests.llm.corpora import ODD_TEXTS, by_id, documents, maximal_runs, patchwork, with_clashes
+from floorwise.operators import lookup
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    by_id,
+    documents,
+    maximal_runs,
+    patchwork,
+    with_clashes,
+    write_corpus,
+)
+from tests.llm.plain import sha256
 
 ITEMS = "item_id long, text string"
 
@@ -40,6 +52,28 @@ def test_equals_brute_force(spark, window, block_bytes):
     assert by_id(result, "contamination") == [brute_force(text, items, window) for text in texts]
 
 
+def test_several_blocks_store_hits_but_no_text(spark, monkeypatch):
+    monkeypatch.setattr(lookup, "BROADCAST_ROWS", 0)
+    items = [(number, f"item {number}") for number in range(9)]
+    texts = [" ".join(text for _, text in items), None, "clean", "item 4", "item 4"]
+    benchmark, docs = spark.createDataFrame(items, ITEMS), with_clashes(documents(spark, texts))
+    with patch.object(decontamination, "staged", wraps=decontamination.staged) as staged:
+        result = find_contamination(docs, benchmark, block_bytes=21)
+    assert [call.args[0].columns for call in staged.call_args_list] == [["digest", "hit"]] * 2
+    assert result.columns == docs.columns
+    assert by_id(result, "contamination") == [brute_force(text, items, 10) for text in texts]
+
+
+def test_the_audit_rows_equal_brute_force(spark, tmp_path):
+    docs = list(enumerate([*patchwork(3, 60), *ODD_TEXTS]))
+    expected = []
+    for doc_id, text in docs:
+        words, hit, _, items = brute_force(text, docs[:12], 10)
+        expected.append((doc_id, words, hit, len(items), sha256(",".join(items)), hit > 0))
+    found = queries.benchmark_contamination(spark, write_corpus(tmp_path, docs, docs[:12]))
+    assert sorted(found.collect()) == expected
+
+
 def test_cutting_and_dropping(spark):
     long = "the quick fox " * 400_000
     texts = ["So: The quick, brown fox!", "quick brown", None, long + "the quick brown fox", "", ""]
