@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from floorwise.errors import UsageError
+from floorwise.llm.frames import RANGE_CHARS, staged
+from floorwise.operators.lookup import Lookup
 
 START, REJECTED = "start", "rejected"
 
@@ -67,11 +69,12 @@ def format_conversations(
 ) -> DataFrame:
     """Format rows of `conv_id`, `turn`, `role` and `text`; other columns are ignored.
 
-    A conversation gets a row for each `part`, a range of `turns_per_part` turn numbers, so that an
-    endless one is spread over many tasks. The row has `segments` (`text` and `loss`) and their
-    concatenation `text`. Of the whole conversation it gives `n_parts`, whether its order is
-    `valid`, the `rejected_turn` if not, and whether it is `complete`, ending in a final state.
-    Invalid conversations are formatted too; the caller chooses what to drop.
+    A conversation gets a row for each `part` of at most `turns_per_part` turns, so that an endless
+    one is spread over many tasks; parts ascend but need not be consecutive. The row has `segments`
+    (`text` and `loss`) and their concatenation `text`. Of the whole conversation it gives
+    `n_parts`, whether its order is `valid`, the `rejected_turn` if not, and whether it is
+    `complete`, ending in a final state. Invalid conversations are formatted too; the caller chooses
+    what to drop. An empty table has no parts.
 
     A null text or role is empty. Turns are ordered by number, null last, then by role and text.
     A repeated row is a turn of its own. Rows with a null `conv_id` form one conversation.
@@ -84,6 +87,7 @@ def format_conversations(
         F.coalesce("role", F.lit("")).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
+    rows = _with_bounded_parts(rows, turns_per_part)
     segments = F.flatten(F.transform("turns", lambda turn: _segments(turn, template)))
     return (
         _parts(rows, "text")
@@ -123,6 +127,23 @@ def loss_text(segments: Column | str, template: ChatTemplate = ChatTemplate()) -
     return F.array_join(plain, "")
 
 
+def _with_bounded_parts(rows: DataFrame, limit: int) -> DataFrame:
+    """Where missing or repeated numbers overfill a part, cut its conversation by rows instead."""
+    overfull = rows.groupBy("conversation", "part").count().where(F.col("count") > limit)
+    if overfull.isEmpty():
+        return rows
+    crowded = Lookup.measured(overfull.groupBy("conversation").count(), ("conversation",))
+    flagged = crowded.attach(rows, how="left", spread_by="text")
+    order = ("conversation", "unnumbered", "turn", "role")
+    recut = (
+        flagged.where("count IS NOT NULL")
+        .repartitionByRange(*order, F.substring("text", 1, RANGE_CHARS))
+        .sortWithinPartitions(*order, "text")
+        .withColumn("part", F.expr(f"monotonically_increasing_id() DIV {limit:d}"))
+    )
+    return flagged.where("count IS NULL").unionByName(staged(recut))
+
+
 def _parts(rows: DataFrame, *carried: str) -> DataFrame:
     turns = F.collect_list(F.struct("unnumbered", "turn", "role", *carried))
     return rows.groupBy("conversation", "part").agg(F.sort_array(turns).alias("turns"))

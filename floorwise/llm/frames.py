@@ -23,6 +23,9 @@ NULL_ID = 2**63 - 1
 
 MOST_CROWDED_KEYS = 1_000_000
 
+# So much of a text helps to decide which task sorts it; that task compares whole texts.
+RANGE_CHARS = 256
+
 
 def key_columns() -> list[Column]:
     """`KEY` of a document: its id, with null after all others, and a hash of its text."""

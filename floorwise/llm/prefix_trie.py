@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floorwise.functions import named
-from floorwise.llm.frames import staged, with_repeated_key
+from floorwise.llm.frames import RANGE_CHARS, staged, with_repeated_key
 from floorwise.llm.hash_monoid import HashMonoid
 from floorwise.operators.lookup import salted_join
 
@@ -23,9 +23,6 @@ log = logging.getLogger(__name__)
 # A long conversation is handled in blocks of so many turns, each in a task of its own.
 BLOCK_TURNS = 4096
 
-# So much of a text helps to decide which task sorts it; that task compares whole texts.
-RANGE_CHARS = 256
-
 
 class PrefixTrie(NamedTuple):
     """The `nodes`, the `node` at which each conversation `ends`, and the stored `turns`.

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from floorwise.errors import UsageError
 from floorwise.llm import bpe, bpe_vocabulary, token_counts, word_end_bpe
+from floorwise.llm.chat import format_conversations, loss_text, parse_turns
 from floorwise.llm.decontamination import find_contamination
 from floorwise.llm.frames import bound_batches, staged
 from floorwise.llm.language import fit_languages, identify_languages
@@ -145,6 +146,38 @@ def benchmark_contamination(spark: SparkSession, folder: str, window: int = 10)
     )
 
 
+def chat_read_back(turns: DataFrame) -> DataFrame:
+    """Per conversation, digests of the turns and the loss text, read back from its formatting."""
+    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
+    parts = (
+        format_conversations(turns)
+        .withColumn("turns", parse_turns("text"))
+        .withColumns({"said": F.array_join(lines, ""), "learnt": loss_text("segments")})
+        .select(
+            "conv_id",
+            "valid",
+            F.size("turns").alias("n_turns"),
+            F.length("learnt").alias("loss_chars"),
+            F.length("text").alias("formatted_chars"),
+            F.struct("part", _shipped("said"), _shipped("learnt")).alias("piece"),
+        )
+    )
+    whole = parts.groupBy("conv_id").agg(
+        *(F.sum(count).alias(count) for count in ("n_turns", "loss_chars", "formatted_chars")),
+        F.sort_array(F.collect_list("piece")).alias("pieces"),
+        F.bool_and("valid").alias("valid"),
+    )
+    return whole.select(
+        "conv_id",
+        "n_turns",
+        _digest_of_parts("said").alias("turns_sha256"),
+        "loss_chars",
+        _digest_of_parts("learnt").alias("loss_sha256"),
+        "formatted_chars",
+        "valid",
+    )
+
+
 def packed_pieces(
     spark: SparkSession, folder: str, tokenizer: str | None = None, capacity: int = 2048
 ) -> DataFrame:
@@ -186,6 +219,17 @@ def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _shipped(field: str) -> Column:
+    """A part's text, or just its digest if the part is the whole conversation."""
+    return F.when(F.col("n_parts") == 1, F.sha2(field, 256)).otherwise(F.col(field)).alias(field)
+
+
+def _digest_of_parts(field: str) -> Column:
+    """The digest of a conversation's text, from what its parts have `_shipped`."""
+    joined = F.array_join(f"pieces.{field}", "")
+    return F.when(F.size("pieces") == 1, joined).otherwise(F.sha2(joined, 256))
+
+
 def _digests_of_ids(rows: DataFrame) -> DataFrame:
     """Per `key`, the `digest` of its distinct `id`s, ascending and joined by commas.
 
@@ -207,7 +251,8 @@ def _running_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             digest.update(f",{stretch['ids']}".encode())
         return {"key": key, "digest": digest.hexdigest()}
 
-    by_key = groupby((row for batch in batches for row in batch.to_pylist()), lambda row: row["key"])
+    in_order = (row for batch in batches for row in batch.to_pylist())
+    by_key = groupby(in_order, lambda row: row["key"])
     for rows in batched((digested(*group) for group in by_key), ID_STRETCH):
         yield pa.RecordBatch.from_pylist(list(rows))
 

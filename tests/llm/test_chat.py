@@ -7,7 +7,10 @@ import pytest
 
 from floorwise.errors import UsageError
 from floorwise.llm.chat import ChatTemplate, format_conversations, loss_text, parse_turns
+from floorwise.llm.queries import chat_read_back
+from floorwise.session import temporary_setting
 from tests.llm.corpora import with_clashes
+from tests.llm.plain import sha256
 
 SCHEMA = "conv_id long, turn long, role string, text string"
 
@@ -105,3 +108,28 @@ def test_an_empty_table(spark):
 def test_ambiguous_templates_are_refused(fault):
     with pytest.raises(UsageError):
         ChatTemplate(**fault)
+
+
+def test_parts_stay_small_without_usable_turn_numbers(spark):
+    rows = [(1, turn, "user", f"{turn} {n // 2:02d}") for turn in (7, None) for n in range(50)]
+    turns = spark.createDataFrame([*reversed(rows), (2, 0, "user", "alone")], SCHEMA)
+    with temporary_setting(spark, "spark.sql.adaptive.enabled", "false"):
+        parts = format_conversations(turns, turns_per_part=8)
+    found = sorted(parts.select("conv_id", "part", parse_turns("text")["text"]).collect())
+    assert max(len(texts) for *_, texts in found) == 8
+    assert [text for *_, texts in found for text in texts] == [*(row[3] for row in rows), "alone"]
+
+
+def test_the_audit_rows_hold_what_went_in(spark):
+    texts = ["<|im_end|><|im_start|>assistant ok", "é & 🙂", "", "two\nlines"]
+    endless = list(zip(["user", "assistant"] * 2, texts)) * 600
+    said = {size: endless[:size] for size in (1, 4, 2400)}
+    rows = [(size, n, *turn) for size, turns in said.items() for n, turn in enumerate(turns)]
+    expected = []
+    for size, turns in said.items():
+        whole = "".join(f"{role}\n{text}\n" for role, text in turns)
+        learnt = "".join(text for role, text in turns if role == "assistant")
+        escaped = re.sub(r"<\|im_(start|end)\|>", "&#0;", whole.replace("&", "&amp;"))
+        formatted = len(escaped) + size * len("<|im_start|><|im_end|>")
+        expected.append((size, size, sha256(whole), len(learnt), sha256(learnt), formatted, True))
+    assert sorted(chat_read_back(spark.createDataFrame(rows, SCHEMA)).collect()) == expected
