@@ -5,7 +5,8 @@ the bit distance is verified and only a spanning forest of the links is passed o
 near copies yields rows in proportion to its size. No link within the distance is missed.
 """
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import repeat
 
@@ -35,6 +36,10 @@ from floorwise.operators.lookup import fits_broadcast, salted_join
 SEED = 42
 COMPARED_AT_ONCE = 1 << 20
 
+# A long text is split into words about so many bytes at a time.
+SHINGLED_BYTES = 256 << 10
+WHITE_SPACE = re.compile(rb"\s")
+
 
 def with_simhash(docs: DataFrame, shingle_words: int = 3, output: str = "fingerprint") -> DataFrame:
     """Add the SimHash of each whole `text` as the long `output`, replacing a column of that name.
@@ -148,15 +153,29 @@ def _simhashes(shingle_words: int, texts: Texts) -> pa.Array:
     lowered = texts.data.tobytes().lower()
     bits = np.zeros((len(texts), 64), bool)
     for row, (start, length) in enumerate(zip(texts.offsets.tolist(), texts.lengths.tolist())):
-        words = lowered[start : start + length].split()
-        shifted = (words[step:] for step in range(min(shingle_words, len(words))))
-        shingles = map(b" ".join, zip(*shifted))
-        hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(SEED)), np.uint64)
-        votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
-        bits[row] = votes > len(hashes) // 2
+        votes = shingles = 0
+        for block in _shingles(lowered[start : start + length], shingle_words):
+            hashes = np.fromiter(map(xxhash.xxh64_intdigest, block, repeat(SEED)), np.uint64)
+            votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(0, dtype=np.uint32)
+            shingles += len(hashes)
+        bits[row] = votes > shingles // 2
     return pa.array(np.packbits(bits).view(np.int64))
 
 
+def _shingles(text: bytes, size: int) -> Iterator[Iterable[bytes]]:
+    """All shingles of a text, in blocks that each take up the last words of the one before."""
+    words, start, is_short = [], 0, True
+    while start < len(text):
+        gap = WHITE_SPACE.search(text, start + SHINGLED_BYTES)
+        end = gap.end() if gap else len(text)
+        words, start = words + text[start:end].split(), end
+        if len(words) >= size:
+            yield map(b" ".join, zip(*(words[step:] for step in range(size))))
+            words, is_short = words[len(words) - size + 1 :], False
+    if is_short and words:
+        yield [b" ".join(words)]
+
+
 def _key_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         yield pa.record_batch(fuzzy_keys(batch["fingerprint"].to_numpy())._asdict())

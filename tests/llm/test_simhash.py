@@ -5,18 +5,19 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from floorwise.errors import UsageError
-from floorwise.llm import golay, simhash
+from floorwise.llm import golay, queries, simhash
 from floorwise.llm.simhash import (
     drop_near_duplicates,
     linked_fingerprints,
     near_duplicate_groups,
     with_simhash,
 )
-from tests.llm.corpora import ODD_TEXTS, by_id, documents, patchwork, with_clashes
+from tests.llm.corpora import ODD_TEXTS, by_id, documents, patchwork, with_clashes, write_corpus
 from tests.plans import plan_text
 
 
@@ -35,7 +36,9 @@ def all_links(fingerprints, distance):
     return [(a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= distance]
 
 
-def test_fingerprints_are_the_majority_of_the_shingle_hashes(spark):
+@pytest.mark.parametrize("block", [1, 9, simhash.SHINGLED_BYTES])
+def test_fingerprints_are_the_majority_of_the_shingle_hashes(spark, monkeypatch, block):
+    monkeypatch.setattr(simhash, "SHINGLED_BYTES", block)
     texts = [*ODD_TEXTS, "Two  WORDS", "É a\tb a b a b", *patchwork(1, 10)]
     shingles = []
     for words in ((text or "").encode().lower().split() for text in texts):
@@ -120,10 +123,28 @@ def test_grouped_fingerprints_are_expanded_into_keys_by_all_tasks(spark, monkeyp
         return expand(batches)
 
     monkeypatch.setattr(simhash, "_key_rows", leaving_a_mark)
-    linked_fingerprints(spark.range(500).select(F.xxhash64("id").alias("fingerprint")).distinct(), 3)
+    linked_fingerprints(spark.range(500).selectExpr("xxhash64(id) AS fingerprint").distinct(), 3)
     assert len(list(tmp_path.iterdir())) == int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def test_unique_documents_are_neither_sorted_nor_aggregated(spark):
     plan = plan_text(drop_near_duplicates(documents(spark, ["a b c", "a b c", "d"])))
     assert "Join" in plan and "Sort" not in plan and "Aggregate" not in plan
+
+
+def test_the_audit_rows_equal_brute_force(spark, tmp_path):
+    def fingerprint(text: str | None) -> int:
+        words = (text or "").encode().lower().split()
+        starts = range(max(len(words) - 2, 1) if words else 0)
+        hashes = [xxhash.xxh64_intdigest(b" ".join(words[at : at + 3]), 42) for at in starts]
+        votes = (sum(one >> bit & 1 for one in hashes) for bit in range(64))
+        return sum(1 << bit for bit, count in enumerate(votes) if 2 * count > len(hashes))
+
+    texts = [*ODD_TEXTS, *(" ".join(map(str, range(n, n + 300))) for n in range(30))]
+    prints = list(map(fingerprint, texts))
+    group = components(prints, all_links(prints, 3))
+    found = queries.simhash_groups(spark, write_corpus(tmp_path, list(enumerate(texts)), []))
+    assert sorted(found.collect()) == [
+        (doc_id, f"{own:016x}", min(map(prints.index, group[own])))
+        for doc_id, own in enumerate(prints)
+    ]
