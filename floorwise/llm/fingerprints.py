@@ -26,7 +26,8 @@ def weighted_signatures(docs: DataFrame, samples: int = 64) -> DataFrame:
     Terms are the lower-cased words between ASCII white space, weighted by how often they occur. A
     signature has `samples` integers and depends on the text alone. Null texts and those without
     words share one signature, that of a single empty term. Rows with the same id and text give one
-    row; null ids and different texts under one id are told apart by the key columns.
+    row; null ids and different texts under one id are told apart by the key columns. An empty table
+    has no signatures.
     """
     if samples < 1:
         raise UsageError("a signature holds at least one sample")

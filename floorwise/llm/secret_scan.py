@@ -74,7 +74,7 @@ def find_secrets(
     A finding has its rule's `kind` and, in code points, the `start` of the match, the
     `secret_start` after its lead, and the exclusive `end`. Findings are ordered by start and then
     as the rules are; those of different rules may overlap. A null or empty text has none. Rows are
-    independent of each other, and nothing is shuffled.
+    independent of each other, and nothing is shuffled. An empty table stays empty.
     """
     find = text_function(docs.sparkSession, _scanner(tuple(rules)).findings, FINDINGS)
     return docs.withColumn(output, find("text"))

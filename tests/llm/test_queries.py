@@ -1,20 +1,18 @@
 """The queries and the pipeline on whole folders of tables."""
 
-import hashlib
-import random
+import zlib
 
 import duckdb
-import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from tokenizers import Tokenizer
 
 import corpus_pipeline
 from floorwise.llm import queries
 from floorwise.llm.chat import format_conversations
 from floorwise.llm.fingerprints import weighted_signatures
 from floorwise.statements import statement
-from tests.llm.corpora import CLASHING
+from tests.llm.corpora import write_corpus
+from tests.llm.plain import language_identifier, sha256
 
 QUERIES = [
     queries.bpe_round_trip,
@@ -28,26 +26,6 @@ QUERIES = [
     queries.packed_pieces,
     corpus_pipeline.run,
 ]
-DOCUMENTS = pa.schema({"doc_id": "int64", "text": "string", "lang": "string", "n_chars": "int64"})
-BENCHMARK = pa.schema({"item_id": "int64", "text": "string"})
-
-
-def sha256(text: str) -> str:
-    return hashlib.sha256(text.encode()).hexdigest()
-
-
-def write_corpus(folder, docs: list[tuple], items: list[tuple]) -> str:
-    for name, rows, schema in (("documents", docs, DOCUMENTS), ("benchmark", items, BENCHMARK)):
-        table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
-        for extra in CLASHING:
-            table = table.append_column(extra, pa.repeat("extra", len(rows)))
-        pq.write_table(table, folder / f"{name}.parquet")
-    return str(folder)
-
-
-@pytest.fixture(scope="module")
-def library():
-    return Tokenizer.from_file(str(queries.tokenizer_file(queries.BPE_FILE)))
 
 
 @pytest.mark.parametrize("query", [queries.substring_dedup, queries.benchmark_contamination])
@@ -76,6 +54,16 @@ def test_held_out_languages_are_recognised(compiling_spark, sample):
     assert 150 < len(right) < 250 and sum(right) / len(right) > 0.97
 
 
+def test_language_rows_equal_a_plain_scorer_that_never_saw_the_held_out(spark, sample, tmp_path):
+    stored = pq.read_table(f"{sample}/documents.parquet").to_pylist()[:40]
+    docs = [*((doc["doc_id"], doc["text"], doc["lang"]) for doc in stored), (-1, "12", None)]
+    held_out = {doc_id: zlib.crc32(str(doc_id).encode()) % 5 == 0 for doc_id, *_ in docs}
+    identify = language_identifier([doc[1:] for doc in docs if doc[2] and not held_out[doc[0]]])
+    found = queries.language_id(spark, write_corpus(tmp_path, docs, []))
+    expected = sorted((doc_id, held_out[doc_id], *identify(text)) for doc_id, text, _ in docs)
+    assert sorted(map(tuple, found.collect())) == [pytest.approx(row, abs=1e-4) for row in expected]
+
+
 def test_secret_counts_and_digest(spark, tmp_path):
     # Made-up credentials.
     text = f"é token={'a' * 24} ghp_{'X' * 36}"
@@ -98,35 +86,3 @@ def test_native_operators_run_no_python(spark, sample, capsys, operator, table):
     plan = capsys.readouterr().out
     assert "Exchange" in plan and not any(word in plan for word in ("Python", "Arrow", "Pandas"))
     assert operator(rows.limit(0)).collect() == []
-
-
-def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path, library):
-    draw = random.Random(1)
-    vocabulary = "the of and house river green walks under light stone bread seven".split()
-    one, two, three, four, quiz = (" ".join(draw.choices(vocabulary, k=400)) for _ in range(5))
-    docs = [
-        (1, one, "en"),
-        (1, one, "en"),
-        (2, one.upper(), "en"),
-        (3, f"{one} stone", "en"),
-        (4, f"{two} {quiz[:200]}", "en"),
-        # A made-up password.
-        (5, f"{three} password=hunter22", None),
-        (None, four, "en"),
-        (6, "das haus am fluss ist grün", "de"),
-        (7, "12 34", "en"),
-        (8, "", "en"),
-        (9, None, None),
-        (10, "дом у реки " * 200, None),
-    ]
-    folder = write_corpus(tmp_path, docs, [(1, quiz), (None, None)])
-    rows = corpus_pipeline.run(spark, folder).collect()
-    redacted = f"{three} password=[REDACTED]"
-    assert {row.doc_id: (row.lang, library.decode(row.token_ids)) for row in rows} == {
-        1: ("en", one),
-        5: ("en", redacted),
-        None: ("en", four),
-        6: ("de", "das haus am fluss ist grün"),
-    }
-    assert len(rows) == 4 and all(row.round_trip and row.row == "extra" for row in rows)
-    assert [row.n_chars for row in rows if row.doc_id == 5] == [len(redacted)]

@@ -7,9 +7,11 @@ import numpy as np
 import pytest
 
 from floorwise.errors import UsageError
+from floorwise.llm import queries
 from floorwise.llm.automata import anchored, start_finder
 from floorwise.llm.secret_scan import RULES, Rule, find_secrets, redact_secrets
-from tests.llm.corpora import ODD_TEXTS, by_id, documents, with_clashes
+from tests.llm.corpora import ODD_TEXTS, by_id, documents, with_clashes, write_corpus
+from tests.llm.plain import sha256
 
 FRAGMENTS = [
     *"password PassWd secret TOKEN token= api_key apikey: = : \" '".split(),
@@ -80,3 +82,16 @@ def test_lanes_give_the_states_of_a_plain_walk_even_if_guesses_stay_wrong():
 def test_unsupported_rules_are_refused(spark, pattern):
     with pytest.raises(UsageError):
         find_secrets(documents(spark, []), [Rule("own", pattern)])
+
+
+def test_the_audit_rows_equal_brute_force(spark, tmp_path):
+    draw, kinds = random.Random(2), ("assign", "access", "hex")
+    texts = [*ODD_TEXTS, *("".join(draw.choices(FRAGMENTS, k=40)) for _ in range(300))]
+    expected = []
+    for doc_id, text in enumerate(texts):
+        spans = [f"{kind}:{start}:{end}" for kind, start, _, end in brute_force(text)]
+        counts = (sum(span.startswith(kind) for span in spans) for kind in kinds)
+        base = ",".join(span for span in spans if span.startswith(kinds))
+        expected.append((doc_id, *counts, sha256(base), ",".join(spans)))
+    found = queries.secret_findings(spark, write_corpus(tmp_path, list(enumerate(texts)), []))
+    assert sorted(found.collect()) == expected

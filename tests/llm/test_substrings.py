@@ -5,9 +5,19 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from floorwise.llm import queries
 from floorwise.llm.substrings import remove_repeated_windows
 from floorwise.llm.windows import BASE, anchor_runs, rolling_hashes
-from tests.llm.corpora import ODD_TEXTS, by_id, documents, maximal_runs, patchwork, with_clashes
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    by_id,
+    documents,
+    maximal_runs,
+    patchwork,
+    with_clashes,
+    write_corpus,
+)
+from tests.llm.plain import sha256
 
 
 def brute_force(texts, window):
@@ -72,3 +82,12 @@ def test_runs_hold_every_window_once_in_few_rows():
     assert runs.place[0] == 20 and runs.count.sum() == 10_000 - 34
     assert (runs.place[1:] == (runs.place + runs.count)[:-1]).all()
     assert len(runs.place) < 1000
+
+
+def test_the_audit_rows_equal_brute_force(spark, tmp_path):
+    texts = [*patchwork(4, 60), *ODD_TEXTS]
+    found = queries.substring_dedup(spark, write_corpus(tmp_path, list(enumerate(texts)), []))
+    assert sorted(found.collect()) == [
+        (doc_id, words, removed, sha256(b" ".join(kept)))
+        for doc_id, (words, removed, _, kept) in enumerate(brute_force(texts, 35))
+    ]

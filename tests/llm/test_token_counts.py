@@ -7,9 +7,9 @@ import sentencepiece
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from floorwise.errors import UsageError
-from floorwise.llm.queries import BPE_FILE, PIECES_FILE, tokenizer_file
+from floorwise.llm.queries import BPE_FILE, PIECES_FILE, tokenizer_file, unigram_token_counts
 from floorwise.llm.token_counts import UnigramVocabulary, count_tokens, load_vocabulary
-from tests.llm.corpora import ODD_TEXTS, by_id, documents, with_clashes
+from tests.llm.corpora import ODD_TEXTS, by_id, documents, with_clashes, write_corpus
 
 
 def unigram_tokenizer(pieces, byte_fallback: bool) -> Tokenizer:
@@ -22,14 +22,16 @@ def library_counts(tokenizer: Tokenizer, texts) -> list[int]:
     return [len(encoded) for encoded in tokenizer.encode_batch_fast([text or "" for text in texts])]
 
 
-def test_counts_under_a_real_vocabulary(spark, data_dir):
+def test_counts_under_a_real_vocabulary(spark, data_dir, tmp_path):
     model = sentencepiece.SentencePieceProcessor(model_file=str(tokenizer_file(PIECES_FILE)))
     pieces = [(model.id_to_piece(n), model.get_score(n)) for n in range(model.get_piece_size())]
     stored = spark.read.parquet(str(data_dir / "sf0.001" / "documents.parquet")).collect()
     texts = [*ODD_TEXTS, "<0x41> <s>▁▁x ▁", "ab語" * 100_000, "long text " * 450_000]
     texts += [row.text for row in stored]
-    counted = count_tokens(documents(spark, texts), load_vocabulary(tokenizer_file(PIECES_FILE)))
-    assert by_id(counted, "n_tokens") == library_counts(unigram_tokenizer(pieces, True), texts)
+    counts = library_counts(unigram_tokenizer(pieces, True), texts)
+    sizes = (len((text or "").encode()) for text in texts)
+    found = unigram_token_counts(spark, write_corpus(tmp_path, list(enumerate(texts)), []))
+    assert sorted(found.collect()) == list(zip(range(len(texts)), counts, sizes))
 
 
 @pytest.mark.parametrize("byte_fallback", [False, True])
