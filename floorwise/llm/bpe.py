@@ -13,9 +13,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from floorwise.llm.arrays import byte_strings, flat_bytes, offsets_of
+from floorwise.llm.arrays import byte_strings, flat_bytes, offsets_of, records
 from floorwise.llm.bpe_vocabulary import BytePairVocabulary
-from floorwise.llm.frames import bound_batches, text_function
+from floorwise.llm.frames import CHUNK_BYTES, bound_batches, text_function
 from floorwise.llm.texts import END, Texts, character_table
 
 # The character classes and English endings by which byte-level tokenizers split words.
@@ -28,7 +28,8 @@ def encode(docs: DataFrame, vocabulary: BytePairVocabulary, output: str = "token
     """Add the token ids of each whole `text` as `output`, replacing a column of that name.
 
     A null or empty text has no tokens. Nothing is truncated, padded or put around a text, but the
-    string of an added token within it gets that token's id. Rows are independent of each other.
+    string of an added token within it gets that token's id. Rows are independent of each other,
+    and an empty table stays empty.
     """
     kernel = partial(_encode, vocabulary, character_table(*CLASSES))
     return docs.withColumn(output, text_function(docs.sparkSession, kernel, "array<int>")("text"))
@@ -43,19 +44,40 @@ def decode(
     and bytes that are not UTF-8 become U+FFFD.
     """
     bound_batches(rows.sparkSession)
-    tokens = pa.concat_arrays([vocabulary.tokens, pa.array([b""])])
+    tokens = vocabulary.tokens
 
     @F.arrow_udf("string")
     def text_of(id_lists: pa.Array) -> pa.Array:
-        flat = id_lists.flatten().fill_null(-1).to_numpy()
-        data, offsets = flat_bytes(tokens.take(np.minimum(flat.astype(np.uint64), len(tokens) - 1)))
-        borders = offsets_of(id_lists.value_lengths().fill_null(0).to_numpy())
-        texts = byte_strings(data, offsets[borders]).to_pylist()
-        return pa.array([text.decode(errors="replace") for text in texts], pa.string())
+        return _decode(tokens, id_lists)
 
     return rows.withColumn(output, text_of(ids))
 
 
+def round_trip(docs: DataFrame, vocabulary: BytePairVocabulary, output: str = "coded") -> DataFrame:
+    """Add the struct `output` with what `encode` gives, `token_ids`, and `decode` of that, `text`.
+
+    One Python worker does both, where the two calls in a row would each keep one busy.
+    """
+    kernel = partial(_round_trip, vocabulary, character_table(*CLASSES))
+    result = "struct<token_ids: array<int>, text: string>"
+    both = text_function(docs.sparkSession, kernel, result, CHUNK_BYTES // 2)
+    return docs.withColumn(output, both("text"))
+
+
+def _round_trip(vocabulary: BytePairVocabulary, table: np.ndarray, texts: Texts) -> pa.Array:
+    token_ids = _encode(vocabulary, table, texts)
+    return records(token_ids=token_ids, text=_decode(vocabulary.tokens, token_ids))
+
+
+def _decode(tokens: pa.Array, id_lists: pa.Array) -> pa.Array:
+    flat = id_lists.flatten().fill_null(-1).to_numpy()
+    known = pa.array(flat, mask=(flat < 0) | (flat >= len(tokens)))
+    data, offsets = flat_bytes(tokens.take(known).fill_null(b""))
+    borders = offsets_of(id_lists.value_lengths().fill_null(0).to_numpy())
+    texts = byte_strings(data, offsets[borders]).to_pylist()
+    return pa.array([text.decode(errors="replace") for text in texts], pa.string())
+
+
 def _encode(vocabulary: BytePairVocabulary, table: np.ndarray, texts: Texts) -> pa.ListArray:
     words = texts.split(_word_starts(texts, table, list(vocabulary.added)))
     closing = np.zeros(len(words.code), bool)

@@ -52,7 +52,10 @@ def bound_batches(spark: SparkSession) -> None:
 
 
 def text_function(
-    spark: SparkSession, kernel: Callable[..., pa.Array], result_type: str
+    spark: SparkSession,
+    kernel: Callable[..., pa.Array],
+    result_type: str,
+    chunk_bytes: int = CHUNK_BYTES,
 ) -> Callable[..., Column]:
     """A column function that calls `kernel(Texts, *other_arrays)` on bounded chunks of rows."""
     bound_batches(spark)
@@ -60,8 +63,10 @@ def text_function(
     def on_chunks(batches: Iterator[Tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         for batch in batches:
             texts, *others = batch if isinstance(batch, tuple) else (batch,)
-            for rows in chunks(texts, CHUNK_BYTES):
+            for rows in chunks(texts, chunk_bytes):
                 yield kernel(Texts(texts[rows]), *(other[rows] for other in others))
+        # The worker outlives the task, and Arrow would hold on to its peak.
+        pa.default_memory_pool().release_unused()
 
     # The flag keeps Catalyst from copying the call into a filter on its result.
     return F.arrow_udf(on_chunks, result_type).asNondeterministic()

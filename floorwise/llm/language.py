@@ -27,7 +27,7 @@ from floorwise.llm.arrays import (
     ranges,
     records,
 )
-from floorwise.llm.frames import CHUNK_BYTES, bound_batches, text_function
+from floorwise.llm.frames import bound_batches, text_function
 from floorwise.llm.texts import Texts, Words, character_table, chunks
 from floorwise.operators.lookup import Lookup
 
@@ -42,6 +42,9 @@ LETTER = 1
 # Stands before a whole word, to keep it apart from the n-gram of the same letters.
 WORD_MARK = "="
 
+# N-grams take some twenty bytes of memory for a byte of text, so chunks are kept small.
+CHUNK_BYTES = 1 << 20
+
 # The log frequency of a feature in a language that lacks it.
 ABSENT = math.log(1e-7)
 
@@ -131,7 +134,8 @@ def identify_languages(
     independent of each other, a column named `output` is replaced, and an empty table stays empty.
     """
     kernel = partial(_identify, model, character_table(*CLASSES))
-    identify = text_function(docs.sparkSession, kernel, "struct<lang: string, score: double>")
+    result = "struct<lang: string, score: double>"
+    identify = text_function(docs.sparkSession, kernel, result, CHUNK_BYTES)
     return docs.withColumn(output, identify("text"))
 
 

@@ -52,8 +52,8 @@ def tokenizer_file(name: str) -> Path:
 def bpe_round_trip(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
     """Encode each document and decode it again: its token count and digests of both results."""
     vocabulary = bpe_vocabulary.load_vocabulary(tokenizer or tokenizer_file(BPE_FILE))
-    encoded = bpe.encode(_texts(spark, folder), vocabulary)
-    return bpe.decode(encoded, vocabulary).select(
+    coded = bpe.round_trip(_texts(spark, folder), vocabulary).select("doc_id", "coded.*")
+    return coded.select(
         "doc_id",
         _count("token_ids").alias("n_tokens"),
         _digest_of_list(F.col("token_ids").cast("array<string>")).alias("ids_sha256"),
