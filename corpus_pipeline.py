@@ -2,11 +2,14 @@
 
 Every stage takes the session, what the stage before it kept, and the corpus folder. Its result is
 written as Parquet and read again, so a lost executor costs at most the running stage's tasks.
+All stages read texts whole, carry other columns along and leave an empty table empty. Those that
+read characters rather than bytes turn bytes that are not UTF-8 into U+FFFD.
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py CORPUS OUTPUT
 """
 
 import argparse
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,26 +18,36 @@ from floorwise.llm import bpe
 from floorwise.llm.bpe_vocabulary import load_vocabulary
 from floorwise.llm.decontamination import drop_contaminated
 from floorwise.llm.frames import staged
-from floorwise.llm.language import UNDETERMINED, fit_languages, identify_languages
+from floorwise.llm.language import UNDETERMINED, LanguageModel, fit_languages, identify_languages
 from floorwise.llm.queries import BPE_FILE, read_table, tokenizer_file
 from floorwise.llm.secret_scan import redact_secrets
 from floorwise.llm.simhash import drop_near_duplicates
 from floorwise.session import build_session
 
+log = logging.getLogger(__name__)
+
 # A language must be at least as likely as all the others together.
 MIN_LANGUAGE_SCORE = 0.5
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def keep_known_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, model: LanguageModel | None = None
+) -> DataFrame:
     """Drop the documents in no recognisable language, and fill in `lang` where it is null.
 
-    The model is learnt from the labelled documents. Null texts and texts without letters go; if
-    no document has a label, no language is recognisable and all go.
+    Null texts and texts without letters go, and each row is judged on its own. Without a `model`,
+    one is learnt from the labelled documents. If there are none, or there is no column `lang`, no
+    language can be ruled out: that is logged, and every text that has a letter stays.
     """
+    docs = _readable(docs if "lang" in docs.columns else docs.withColumn("lang", F.lit(None)))
+    model = model or fit_languages(docs)
+    if not model.languages:
+        log.warning("no document has a language label, so only texts without letters are dropped")
+        return docs.withColumn("lang", docs.lang.cast("string")).where(docs.text.rlike(r"\p{L}"))
     rows = docs.select(F.struct("*").alias("row"), "text")
     lang, score = F.col("language.lang"), F.col("language.score")
     return (
-        identify_languages(rows, fit_languages(docs))
+        identify_languages(rows, model)
         .where((lang != UNDETERMINED) & (score >= MIN_LANGUAGE_SCORE))
         .select(F.col("row").withField("lang", F.coalesce("row.lang", lang)).alias("row"))
         .select("row.*")
@@ -42,36 +55,47 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of copies and near copies, keep the one row with the smallest id."""
+    """Of each group of copies and near copies, keep the one row with the smallest id.
+
+    Null ids come last. Null, empty and blank texts are copies of each other.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote the benchmark; what surrounds a question may answer it."""
+    """Drop the documents that quote the benchmark; what surrounds a question may answer it.
+
+    Null and empty texts quote nothing and stay. Each row is judged on its own.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"), window=10)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace secrets by a placeholder and count `n_chars` anew. No row goes; null stays null."""
-    return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
+    return redact_secrets(_readable(docs)).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace `text` by its `token_ids` and `n_tokens`; a null text has no tokens.
+    """Replace `text` by its `token_ids` and `n_tokens`; a null text has no tokens. No row goes.
 
     `round_trip` tells whether the ids decode to the text again. Columns with these three names are
     replaced.
     """
     vocabulary = load_vocabulary(tokenizer_file(BPE_FILE))
-    decoded = bpe.decode(bpe.encode(docs, vocabulary), vocabulary, output="round_trip")
-    return decoded.withColumns(
+    coded = bpe.round_trip(_readable(docs), vocabulary, output="round_trip")
+    return coded.withColumns(
         {
-            "round_trip": F.col("round_trip") == F.coalesce("text", F.lit("")),
-            "n_tokens": F.size("token_ids").cast("long"),
+            "token_ids": F.col("round_trip.token_ids"),
+            "n_tokens": F.size("round_trip.token_ids").cast("long"),
+            "round_trip": F.col("round_trip.text") == F.coalesce("text", F.lit("")),
         }
     ).drop("text")
 
 
+def _readable(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("text", F.make_valid_utf8("text"))
+
+
 STAGES = [
     ("language_id", keep_known_languages),
     ("simhash_near_dedup", keep_one_of_each_group),
