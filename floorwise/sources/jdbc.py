@@ -6,6 +6,7 @@ import re
 from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 from itertools import batched, pairwise
+from random import Random
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -127,7 +128,9 @@ class JdbcWarehouse(Warehouse):
             column = next((column for column in SPLIT_BY if column in present), None)
             if column is not None and self._connections > 1:
                 conditions = self._balanced(relation, column, conditions)
-            return self._load(relation, list(conditions)).coalesce(2 * self._connections)
+            # Where statements must share connections, mixing keeps a large calculation's apart.
+            mixed = Random(0).sample(conditions, len(conditions))
+            return self._load(relation, mixed).coalesce(2 * self._connections)
 
     def _balanced(self, relation: str, column: str, conditions: Sequence[str]) -> list[str]:
         """The conditions, each cut into ranges of `column` if it exceeds a connection's share."""
