@@ -15,11 +15,11 @@ from floorwise.sinks.editions import Editions
 from floorwise.sinks.folder import Folder
 from floorwise.sources.schemas import DATABASE_TABLES, PIVOTED, SCHEMAS
 from floorwise.sources.warehouse import ParquetWarehouse, Source, Warehouse, open_source
-from floorwise.volumes.elements import all_elements
+from floorwise.volumes.stored import storable_elements
 
 PIVOTS = {
     "premise_values": lambda copy: parts_with_surplus(PremiseValues.of(copy), *TYPES),
-    "volume_values": all_elements,
+    "volume_values": storable_elements,
 }
 
 

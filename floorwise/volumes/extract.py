@@ -12,11 +12,12 @@ from floorwise.catalog.dictionary import entries
 from floorwise.catalog.directory import locate
 from floorwise.catalog.sheets import structure_measures
 from floorwise.functions.text import floor_title
-from floorwise.operators.lookup import Lookup
+from floorwise.operators.lookup import Lookup, listed_keys
 from floorwise.operators.pivot import ELEMENT
 from floorwise.sources.schemas import STRUCTURAL_FAMILIES
 from floorwise.sources.warehouse import Warehouse
 from floorwise.volumes.elements import QUANTITIES, TYPES, ElementPivot
+from floorwise.volumes.stored import can_serve, recognized_as
 
 MODEL_COLUMNS = ("construction_object_id", "object_name", "stage", "model_name", "version_index")
 
@@ -78,14 +79,13 @@ class StructuralExtract:
         """One row per element with the `MODEL_COLUMNS`, `sk_name` and the `codes`.
 
         `floor_label` brings `floor_title` along. The map `by_title` gives the stored text of the
-        parameters named in `titles`. Unrecognised elements fall away after the pivot, which spares
-        joining the largest table to itself.
+        parameters named in `titles`. Where the source has the elements stored, as a snapshot does,
+        nothing is pivoted.
         """
         others = (code for code in codes if code != "sk_name")
         pivot = ElementPivot(("sk_name", *others), tuple(dict.fromkeys(titles)))
-        slotted = pivot.slotted(self.source, self._rows)
-        cells = pivot.cells(slotted.where(f"NOT {IS_RECOGNITION} OR code_slot = 1"))
-        elements = pivot.typed(cells.where("sk_name.family_rank = 0"))
+        if (elements := self._ready_made(pivot)) is None:
+            elements = self._pivoted(pivot)
         texts = [pivot.column_of(title) for title in pivot.titles]
         by_title = F.map_from_arrays(F.lit(list(pivot.titles)), F.array(*texts))
         derived = {"by_title": by_title.cast("map<string, string>")}
@@ -103,6 +103,24 @@ class StructuralExtract:
         """Whether the sheets lead to no element at all, found out without pivoting."""
         return self._naming_rows().isEmpty()
 
+    def _pivoted(self, pivot: ElementPivot) -> DataFrame:
+        """Unrecognised elements fall away after the pivot, which spares the values a self-join."""
+        slotted = pivot.slotted(self.source, self._rows)
+        cells = pivot.cells(slotted.where(f"NOT {IS_RECOGNITION} OR code_slot = 1"))
+        return pivot.typed(cells.where("sk_name.family_rank = 0"))
+
+    def _ready_made(self, pivot: ElementPivot) -> DataFrame | None:
+        """The same rows from stored elements, if those suffice and the types can be listed."""
+        stored = self.source.pivoted("volume_values", self.calcs)
+        if stored is None or not can_serve(self.source, stored, pivot) or self._types is None:
+            return None
+        chosen = self.calcs.restrict(stored, "element_id")
+        return recognized_as(self.source, chosen, self._types, pivot)
+
+    @cached_property
+    def _types(self) -> list[str] | None:
+        return listed_keys(self.measures.rows.where("measure IS NOT NULL"), "sk_name")
+
     @cached_property
     def _rows(self) -> DataFrame:
         """The chosen calculations' rows, less the recognition rows that name no configured type."""

@@ -7,7 +7,7 @@ import pytest
 
 from floorwise.session import build_session
 from tests.messy import messy_tables
-from tests.tables import Tables
+from tests.tables import Tables, snapshot_with_sheets
 
 SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
@@ -58,6 +58,12 @@ def messy(tmp_path_factory) -> str:
     return messy_tables(tmp_path_factory.mktemp("messy"), seed=1).write()
 
 
+@pytest.fixture(scope="session")
+def messy_snapshot(spark, messy, tmp_path_factory) -> str:
+    """A snapshot of the `messy` tables, with their sheets beside it."""
+    return snapshot_with_sheets(spark, messy, tmp_path_factory.mktemp("snapshot"))
+
+
 @pytest.fixture
 def tables(tmp_path) -> Tables:
     """Empty source tables, but for the dictionary, for a test to fill."""

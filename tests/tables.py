@@ -1,6 +1,7 @@
 """Building small made-up source tables."""
 
 import csv
+import shutil
 from datetime import UTC, datetime
 from itertools import count
 from pathlib import Path
@@ -10,8 +11,9 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from floorwise.plans.source_snapshot import source_snapshot_job
 from floorwise.premises.parameters import TYPES
-from floorwise.sources.schemas import SCHEMAS
+from floorwise.sources.schemas import SCHEMAS, SHEETS
 
 # Structural parameters: code, family and title.
 STRUCTURAL = {
@@ -67,6 +69,13 @@ def write_rows(table: str, rows: list[dict], path: Path) -> None:
     pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(SCHEMAS[table])), path)
 
 
+def snapshot_with_sheets(spark, source: str, folder, **options) -> str:
+    source_snapshot_job(spark, source, folder=str(folder), **options)
+    for sheet in SHEETS:
+        shutil.copy(f"{source}/{sheet}.parquet", folder)
+    return str(folder)
+
+
 class Tables:
     """All source tables as lists of rows; cells that a test doesn't name are null or plain."""
 

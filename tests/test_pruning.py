@@ -1,7 +1,6 @@
 """Reading only what a report needs: skipped files, stored choices and stored pivots."""
 
 import re
-import shutil
 
 import pytest
 
@@ -9,25 +8,16 @@ from floorwise import ParquetWarehouse, current_output
 from floorwise.catalog.current import premise_calcs
 from floorwise.cli import COMMANDS
 from floorwise.operators.lookup import LISTED_KEYS
-from floorwise.plans.source_snapshot import source_snapshot_job
 from floorwise.sinks import calc_store
-from floorwise.sources.schemas import SHEETS
 from floorwise.statements import statement
 from tests.comparison import assert_matches_sql, assert_same_tables, run_sql
 from tests.interruptions import stopped_before_finishing
 from tests.plans import counted_jobs, plan_text, recorded_plans, scanned_values, value_scans
-from tests.tables import Tables, rows_of, write_rows
+from tests.tables import Tables, rows_of, snapshot_with_sheets, write_rows
 
 CURRENT = LISTED_KEYS + 1
 
 
-def snapshot_with_sheets(spark, source: str, folder, **options) -> str:
-    source_snapshot_job(spark, source, folder=str(folder), **options)
-    for sheet in SHEETS:
-        shutil.copy(f"{source}/{sheet}.parquet", folder)
-    return str(folder)
-
-
 @pytest.fixture(scope="module")
 def portfolio(spark, tmp_path_factory) -> tuple[str, str]:
     """A source with more current calculations than a filter lists, and its snapshot."""
@@ -51,11 +41,6 @@ def portfolio(spark, tmp_path_factory) -> tuple[str, str]:
         return source, snapshot_with_sheets(spark, source, folder, skip_pivots=True)
 
 
-@pytest.fixture(scope="module")
-def messy_snapshot(spark, messy, tmp_path_factory) -> str:
-    return snapshot_with_sheets(spark, messy, tmp_path_factory.mktemp("snapshot"))
-
-
 @pytest.fixture
 def wall(tables):
     tables.current("v1", "volumes")
