@@ -16,6 +16,7 @@ from floorwise.sinks.calc_store import CalcStore
 from floorwise.sinks.editions import Editions
 from floorwise.sinks.folder import Folder
 from floorwise.sinks.memo import digest, recall
+from floorwise.sources.file_index import FileIndex
 from floorwise.sources.schemas import PIVOTED, SCHEMAS, VALUE_TABLES, conform
 
 log = logging.getLogger(__name__)
@@ -71,9 +72,13 @@ class Warehouse:
         """
         if calcs is None or name in self._given:
             return self.table(name)
-        if store := self._store(name):
-            return self._pruned(store, calcs) if store.has_index() else self.table(name)
-        return self._read_chosen(name, calcs, types)
+        if (store := self._store(name)) is None:
+            return self._read_chosen(name, calcs, types)
+        if store.has_index():
+            return self._pruned(store, calcs)
+        if calcs.key_filter is not None:
+            return self.table(name)
+        return self._pruned_by_file(store, calcs)
 
     def pivoted(self, name: str, calcs: Lookup | None = None) -> DataFrame | None:
         """The typed elements of a table of values, `narrowed`, if storage has them."""
@@ -179,6 +184,15 @@ class Warehouse:
         key = [calcs.path, sorted(store.index().inputFiles())]
         return store.read(recall(self._memo(), key, lambda _: store.buckets_of(calcs.rows)))
 
+    def _pruned_by_file(self, plain: CalcStore, calcs: Lookup) -> DataFrame:
+        index = FileIndex(plain, self._memo() / f"files-{digest(plain.folder.path)}")
+        if len(index.stamps) < 2:
+            return plain.read()
+        if not isinstance(calcs, StoredChoice):
+            return index.read(index.files_of(calcs.rows))
+        key = [calcs.path, index.stamps]
+        return index.read(recall(self._memo(), key, lambda _: index.files_of(calcs.rows)))
+
     def _read(self, name: str) -> DataFrame:
         raise SourceError(f"the source has no table {name}")
 
