@@ -175,4 +175,4 @@ def tep_by_section(spark: SparkSession, source: Source) -> DataFrame:
 
 def retail_levels(spark: SparkSession, source: Source) -> DataFrame:
     """Retail units classed by how much of them lies below or above the ground floor."""
-    return retail.retail_levels(_values(spark, source))
+    return retail.retail_levels(*retail.all_rooms(open_source(spark, source)))

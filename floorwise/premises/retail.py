@@ -1,11 +1,14 @@
 """How retail units are spread over levels, which decides what a square metre of them is worth."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 
 from floorwise.functions import named
 from floorwise.functions.numbers import rounded, total
-from floorwise.premises.parts import Premises
+from floorwise.premises.parts import Premises, PremiseValues
 from floorwise.premises.rules import HAS_NUMBER, IS_RETAIL
+from floorwise.sources.warehouse import Warehouse
 
 # Above these shares of its area off the ground floor, a unit on several levels changes class.
 BASEMENT_LIMIT = 0.3
@@ -20,11 +23,21 @@ LEVEL_CLASS = f"""CASE WHEN highest_floor < 0 THEN 'basement'
                        ELSE 'ground' END"""
 
 
-def retail_levels(premises: Premises) -> DataFrame:
+def all_rooms(source: Warehouse) -> list[Premises]:
+    """The rooms of the models and, if the source has them, those of retail delivered apart."""
+    rooms = [PremiseValues.of(source)]
+    if source.has_delivery("retail_values"):
+        rooms.append(PremiseValues(source, source.verified_table("retail_values")))
+    return rooms
+
+
+def retail_levels(*deliveries: Premises) -> DataFrame:
     """Each retail unit's floors, its shares of area below and above the ground floor, its class.
 
-    Parts without a floor are left out.
+    Each delivery numbers its own values and elements, so each is pivoted alone, and a unit gathers
+    its parts from all of them. Parts without a floor are left out.
     """
+    parameters = ("destination", "sale_type", "premise_no", "floor", "part_area")
     area = total("part_area")
     figures = named(
         lowest_floor="min(floor)",
@@ -34,7 +47,7 @@ def retail_levels(premises: Premises) -> DataFrame:
         upper_share=rounded(f"try_divide({total('part_area', 'floor > 1')}, {area})"),
     )
     return (
-        premises.parts("destination", "sale_type", "premise_no", "floor", "part_area")
+        reduce(DataFrame.unionByName, (premises.parts(*parameters) for premises in deliveries))
         .where(f"{IS_RETAIL} AND {HAS_NUMBER} AND floor IS NOT NULL")
         .groupBy("calc_id", "premise_no")
         .agg(*figures)

@@ -99,7 +99,10 @@ NUMERIC_CELLS = {
     },
 }
 
-SCHEMAS = DATABASE_TABLES | SHEETS
+# Tables that are delivered apart from the database and that a source need not have.
+DELIVERIES = {"retail_values": DATABASE_TABLES["premise_values"]}
+
+SCHEMAS = DATABASE_TABLES | SHEETS | DELIVERIES
 
 # The table that holds the values of each type of model and calculation.
 VALUE_TABLES = {"premise": "premise_values", "volumes": "volume_values"}

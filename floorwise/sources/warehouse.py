@@ -58,6 +58,10 @@ class Warehouse:
             opened[name] = store.read() if store else self._read(name)
         return opened[name]
 
+    def has_delivery(self, name: str) -> bool:
+        """Whether the source has one of the optional `DELIVERIES`."""
+        return name in self._given
+
     def verified_table(self, name: str) -> DataFrame:
         """The table, after checking that storage really has its declared columns and types."""
         return self.table(name)
@@ -223,6 +227,9 @@ class ParquetWarehouse(Warehouse):
         self._choices = choices
         self._stamps: dict[str, str] = {}
 
+    def has_delivery(self, name: str) -> bool:
+        return super().has_delivery(name) or (self._folder / f"{name}.parquet").exists()
+
     def verified_table(self, name: str) -> DataFrame:
         if name not in self._given and not (store := self._store(name)).has_index():
             with reading(name, store.folder.path):

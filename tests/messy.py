@@ -105,6 +105,7 @@ def messy_tables(folder: Path, seed: int) -> Tables:
         tables.rows[name] += dice.sample(tables.rows[name], len(tables.rows[name]) // 4)
     for rows in tables.rows.values():
         dice.shuffle(rows)
+    _add_retail_delivery(tables, dice)
     return tables
 
 
@@ -184,6 +185,18 @@ def _add_values(tables: Tables, dice: Dice) -> None:
             add(calc, "blank", unknown_parameter="1", **dict.fromkeys(list(texts)[:1]))
 
 
+def _add_retail_delivery(tables: Tables, dice: Dice) -> None:
+    """Rooms whose value ids, element ids and lot numbers recur among the other premise values."""
+    texts = {"destination": ("Ритейл",), "sale_type": ("Р", "Р", "МОП"), "premise_no": LOT_NUMBERS}
+    numbers = {name: PART_NUMBERS[name] for name in ("floor", "part_area")}
+    calcs = sorted({row["calc_id"] for row in tables.rows["premise_values"]})[:4]
+    for _ in range(160):
+        room = dice.choice(calcs), f"e{dice.randrange(30)}"
+        for code, value in dice.cells(texts, numbers, 0.9).items():
+            text = None if value is None else str(value)
+            tables.add("retail_values", len(tables.rows["retail_values"]), *room, code, text)
+
+
 def _add_regular_tower(tables: Tables) -> None:
     """Enough floors that agree for the one without a wall to stand out."""
     tables.current("tower", "volumes", "regular")

@@ -4,7 +4,7 @@ import pytest
 
 from floorwise.errors import RepeatedCellsError
 from floorwise.premises import queries
-from tests.tables import rows_of
+from tests.tables import rows_of, write_rows
 
 
 def test_the_first_filled_value_wins_even_if_unreadable(spark, tables):
@@ -143,3 +143,18 @@ def test_retail_units_are_classed_by_their_share_off_the_ground_floor(spark, tab
             tables.part(destination="Ритейл", premise_no=number, floor=floor, part_area=area)
     found = queries.retail_levels(spark, tables.write())
     assert rows_of(found, "premise_no", "level_class") == [(name, name) for name in sorted(units)]
+
+
+def test_retail_rooms_delivered_apart_count_where_the_source_has_them(spark, tables, tmp_path):
+    tables.part(element="e1", destination="Ритейл", premise_no="Р1.1.1", floor=1, part_area=60)
+    for name in ("dict_entries", "premise_values"):
+        write_rows(name, tables.rows[name], tmp_path / "without" / f"{name}.parquet")
+    cellar = {"destination": "Ритейл", "premise_no": "Р1.1.1", "floor": "-1", "part_area": "40"}
+    for value_id, cell in enumerate(cellar.items()):
+        tables.add("retail_values", value_id, "c1", "e1", *cell)
+    without, together = (
+        rows_of(queries.retail_levels(spark, source), "area", "level_class")
+        for source in (str(tmp_path / "without"), tables.write())
+    )
+    assert without == [(60, "ground")]
+    assert together == [(100, "large_basement_part")]
