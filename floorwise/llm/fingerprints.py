@@ -19,6 +19,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 # them are not worked out, which saves most of the logarithms and changes no sample.
 FAVOURITES = 2
 
+# So many samples are aggregated side by side in one row, few enough for Spark to generate its code.
+LANES = 64
+
 
 def weighted_signatures(docs: DataFrame, samples: int = 64) -> DataFrame:
     """`doc_id`, the key columns `doc` and `variant`, and the `signature` of each whole `text`.
@@ -31,8 +34,7 @@ def weighted_signatures(docs: DataFrame, samples: int = 64) -> DataFrame:
     """
     if samples < 1:
         raise UsageError("a signature holds at least one sample")
-    # This is the only shuffle: the later groups all lie within a document.
-    texts = docs.select(*key_columns(), "doc_id", "text").dropDuplicates(KEY)
+    texts = docs.select(*key_columns(), "doc_id", "text")
     favourites = (F.get("terms", place) for place in range(FAVOURITES))
     to_beat = F.least(*(_score(_seed(term["term"]), term["weight"]) for term in favourites))
     draws = (
@@ -47,11 +49,7 @@ def weighted_signatures(docs: DataFrame, samples: int = 64) -> DataFrame:
     u1, u2, u3, u4 = (_uniform(seed, part) for part in range(4))
     # A score is at least c * exp(-r) / weight, and c is more than 1 - u3 * u4.
     drawn = draws.where((1 - u3 * u4) * u1 * u2 < F.col("to_beat") * weight)
-    score = _score(seed, weight)
-    # The winning score is a function of (term, t), so its hash names the winner.
-    winners = drawn.groupBy(*KEY, "doc_id", "sample").agg(F.hash(F.min(score)).alias("winner"))
-    in_order = F.sort_array(F.collect_list(F.struct("sample", "winner")))
-    return winners.groupBy("doc_id", *KEY).agg(in_order["winner"].alias("signature"))
+    return _signatures(drawn.withColumn("score", _score(seed, weight)), samples)
 
 
 def likeness(left: Column | str, right: Column | str) -> Column:
@@ -65,6 +63,24 @@ def as_hex(signature: Column | str) -> Column:
     return F.array_join(F.transform(signature, lambda winner: _hex_digits(winner)), "")
 
 
+def _signatures(scores: DataFrame, samples: int) -> DataFrame:
+    """The winner of each sample. A score is a function of (term, t), so its hash names the winner.
+
+    A task reduces each text to its lowest scores before any shuffle; repeated rows fall together.
+    """
+    lanes = min(samples, LANES)
+    winners = (f"hash(min(score) FILTER (WHERE lane = {lane}))" for lane in range(lanes))
+    blocks = (
+        scores.selectExpr("*", f"sample DIV {lanes} AS block", f"sample % {lanes} AS lane")
+        .groupBy("doc_id", *KEY, "block")
+        .agg(F.array(*map(F.expr, winners)).alias("signature"))
+    )
+    if samples == lanes:
+        return blocks.drop("block")
+    in_order = F.flatten(F.sort_array(F.collect_list(F.struct("block", "signature")))["signature"])
+    return blocks.groupBy("doc_id", *KEY).agg(F.slice(in_order, 1, samples).alias("signature"))
+
+
 def _hex_digits(number: Column) -> Column:
     return F.lower(F.lpad(F.hex(number.cast("long").bitwiseAND(0xFFFFFFFF)), 8, "0"))
 

@@ -11,6 +11,7 @@ import xxhash
 
 from floorwise.llm.fingerprints import as_hex, likeness, weighted_signatures
 from tests.llm.corpora import by_id, documents, patchwork, with_clashes
+from tests.plans import plan_text
 
 
 def winning_term(weights: Counter, sample: int) -> tuple[str, int]:
@@ -66,3 +67,17 @@ def test_odd_rows_and_the_end_of_a_long_text(spark):
     null, empty, blank, mixed, repeated, start, whole = by_id(result, "hex")
     assert null == empty == blank != mixed == repeated
     assert start != whole and len(whole) == 64 * 8
+
+
+def test_a_longer_signature_starts_with_the_shorter_one(spark):
+    docs = documents(spark, ["a b b c", "d e a a a", None])
+    few, usual, many = (by_id(weighted_signatures(docs, n), "signature") for n in (1, 64, 150))
+    assert [len(signature) for signature in many] == [150] * 3
+    assert [signature[:64] for signature in many] == usual
+    assert [signature[:1] for signature in many] == few
+
+
+def test_only_scores_are_shuffled(spark):
+    plan = plan_text(weighted_signatures(documents(spark, ["a b"])), "formatted")
+    (shuffle,) = (node for node in plan.split("\n\n") if "hashpartitioning" in node)
+    assert "text#" not in shuffle and "term" not in shuffle
