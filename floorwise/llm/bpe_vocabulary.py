@@ -21,9 +21,13 @@ from floorwise.llm.arrays import equal_runs, flat_bytes, owners, ranges
 NO_TOKEN = -1
 NEVER = 2**31 - 1
 
-# The array loops take a step for each token of their longest word, so longer words use a heap.
+# Loops over many words take a step for each token of the longest. Longer words go through the same
+# guess and check, but their guess is followed, and if it fails they are merged, one by one.
 SHORT_WORD = 64
 
+# So many bytes of long words are matched at a time, which bounds the memory that it takes.
+MATCH_BLOCK = 1 << 15
+
 
 class BytePairVocabulary:
     """Tokens by id, merges by rank, and the added tokens that are matched before anything else."""
@@ -51,18 +55,20 @@ class BytePairVocabulary:
     def encode_words(self, words: pa.Array) -> pa.ListArray:
         """The token ids of each word, a non-empty byte string."""
         data, offsets = flat_bytes(words)
-        starts, lengths = offsets[:-1], np.diff(offsets)
-        short = lengths <= max(SHORT_WORD, *map(len, self.added), 0)
+        starts, ends, lengths = offsets[:-1], offsets[1:], np.diff(offsets)
+        short = lengths <= SHORT_WORD
         starting = np.full(len(data), NO_TOKEN)
-        self._propose(data, starts[short], offsets[1:][short], starting)
+        self._propose_short(data, starts[short], ends[short], starting)
+        self._propose_long(data, starts[~short], ends[~short], starting)
 
         places = np.flatnonzero(starting != NO_TOKEN)
         word = owners(lengths)[places]
         pairs = np.flatnonzero(word[1:] == word[:-1])
         fits = self.compatible(starting[places[pairs]], starting[places[pairs + 1]])
-        failed = np.unique(word[pairs[~fits]])
-        self._merge_short(data, starts[failed], lengths[failed], starting)
-        for start, end in zip(starts[~short], offsets[1:][~short]):
+        failed = np.zeros(len(lengths), bool)
+        failed[word[pairs[~fits]]] = True
+        self._merge_short(data, starts[failed & short], lengths[failed & short], starting)
+        for start, end in zip(starts[failed & ~short], ends[failed & ~short]):
             starting[start:end] = self._merge_long(data[start:end])
 
         places = np.flatnonzero(starting != NO_TOKEN)
@@ -100,21 +106,38 @@ class BytePairVocabulary:
         ranks = self.pairs.get_indexer(left << 32 | right)
         return np.where(ranks < 0, NEVER, ranks)
 
-    def _propose(self, data, starts, ends, starting) -> None:
+    def _longest_matches(self, data, starts, ends) -> tuple[np.ndarray, np.ndarray]:
+        """The longest token at each of the `starts` that its end allows, and the place after it."""
+        tokens, after = np.full(len(starts), NO_TOKEN), starts.copy()
+        match, node, place = np.arange(len(starts)), np.zeros_like(starts), starts
+        while len(match):
+            node = self.edges.get_indexer(node << 8 | data[place]) + 1
+            place = place + 1
+            whole = np.flatnonzero(self.token_at[node] != NO_TOKEN)
+            tokens[match[whole]], after[match[whole]] = self.token_at[node[whole]], place[whole]
+            go_on = np.flatnonzero((node > 0) & (place < ends[match]))
+            match, node, place = match[go_on], node[go_on], place[go_on]
+        return tokens, after
+
+    def _propose_short(self, data, starts, ends, starting) -> None:
         """Write greedy longest matches into `starting`, each at the place of its first byte."""
         while len(starts):
-            after = starts.copy()
-            word, node, place = np.arange(len(starts)), np.zeros_like(starts), starts
-            while len(word):
-                node = self.edges.get_indexer(node << 8 | data[place]) + 1
-                place = place + 1
-                whole = np.flatnonzero(self.token_at[node] != NO_TOKEN)
-                starting[starts[word[whole]]] = self.token_at[node[whole]]
-                after[word[whole]] = place[whole]
-                go_on = np.flatnonzero((node > 0) & (place < ends[word]))
-                word, node, place = word[go_on], node[go_on], place[go_on]
+            starting[starts], after = self._longest_matches(data, starts, ends)
             starts, ends = after[after < ends], ends[after < ends]
 
+    def _propose_long(self, data, starts, ends, starting) -> None:
+        """The same guess from the matches at every byte, hopping from each to the next."""
+        places = ranges(starts, ends - starts)
+        while len(block := places[:MATCH_BLOCK]):
+            word_ends = ends[np.searchsorted(ends, block, "right")]
+            tokens, after = self._longest_matches(data, block, word_ends)
+            sizes, taken, at = (after - block).tolist(), [], 0
+            while at < len(sizes):
+                taken.append(at)
+                at += sizes[at]
+            starting[block[taken]] = tokens[taken]
+            places = places[at:]
+
     def _merge_short(self, data, starts, lengths, starting) -> None:
         """Run the merge loop on many words side by side, one merge for each in a step."""
         place, word = ranges(starts, lengths), owners(lengths)

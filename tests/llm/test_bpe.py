@@ -10,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from floorwise.errors import UsageError
-from floorwise.llm import bpe
+from floorwise.llm import bpe, bpe_vocabulary
 from floorwise.llm.bpe_vocabulary import load_vocabulary
 from floorwise.llm.queries import BPE_FILE, tokenizer_file
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, with_clashes
@@ -65,20 +65,39 @@ def test_a_pair_is_compatible_exactly_if_merging_its_bytes_gives_it(vocabulary,
     assert 0.5 < np.mean(expected) < 0.99
 
 
-def test_only_words_whose_guess_fails_are_merged(vocabulary, library):
-    def greedy(word: str) -> list[str]:
-        size = max(n for n in range(len(word) + 1) if not n or word[:n] in known)
-        return [word[:size], *greedy(word[size:])] if word else []
+def greedy(word: str, known: dict[str, int]) -> list[str]:
+    size = max(n for n in range(len(word) + 1) if not n or word[:n] in known)
+    return [word[:size], *greedy(word[size:], known)] if word else []
+
 
+def test_only_words_whose_guess_fails_are_merged(vocabulary, library):
     known, draw = library.get_vocab(), random.Random(3)
     words = ["".join(draw.choices("aeinst", k=7)) for _ in range(200)]
     with patch.object(vocabulary, "_merge_short", wraps=vocabulary._merge_short) as merge:
         vocabulary.encode_words(pa.array(words))
     merged = [words[start // 7] for start in merge.call_args.args[1]]
-    assert merged == [word for word in words if greedy(word) != library.encode(word).tokens]
+    assert merged == [word for word in words if greedy(word, known) != library.encode(word).tokens]
     assert 20 < len(merged) < 180
 
 
+@pytest.mark.parametrize("block", [50, bpe_vocabulary.MATCH_BLOCK])
+def test_only_long_words_whose_guess_fails_are_merged(vocabulary, library, monkeypatch, block):
+    monkeypatch.setattr(bpe_vocabulary, "MATCH_BLOCK", block)
+    known, draw = library.get_vocab(), random.Random(4)
+    pieces = ["The", "Window", "Wall", "Room", "Table"]
+    words = ["".join(draw.choices(pieces, k=draw.randrange(25, 200))) for _ in range(20)]
+    words += ["".join(draw.choices("aeinst", k=draw.randrange(65, 300))) for _ in range(20)]
+    words += ["-" * 128, "a" * 65, "=" * 1000]
+    draw.shuffle(words)
+    mixed = [one for word in words for one in (word, "short")]
+    with patch.object(vocabulary, "_merge_long", wraps=vocabulary._merge_long) as merge:
+        found = vocabulary.encode_words(pa.array(mixed))
+    assert found.to_pylist() == [library.encode(word).ids for word in mixed]
+    merged = [call.args[0].tobytes().decode() for call in merge.call_args_list]
+    assert merged == [word for word in words if greedy(word, known) != library.encode(word).tokens]
+    assert 10 < len(merged) < 30
+
+
 def test_decoding_broken_and_unknown_ids(spark, vocabulary, library):
     broken = library.encode("a🙂").ids[:-1] + [50256, 64]
     rows = [(0, broken), (1, None), (2, [64, None, -5, 10**6, 65])]
