@@ -49,6 +49,14 @@ class Folder:
                     found.append((path.toString(), entry.getLen(), entry.getModificationTime()))
         return sorted(found)
 
+    def head(self, size: int) -> bytes:
+        """The first `size` bytes of the file at the path."""
+        stream = self._files.open(self._path)
+        try:
+            return bytes(stream.readNBytes(size))
+        finally:
+            stream.close()
+
     def read_text(self, name: str) -> str:
         """The content of a small file in the folder."""
         stream = self._files.open((self / name)._path)

@@ -1,16 +1,19 @@
 """Semicolon CSV, the exchange format of extracts, sheets and reports."""
 
+import re
 import uuid
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from floorwise.errors import UsageError
-from floorwise.functions import quoted
+from floorwise.functions import named, quoted
 from floorwise.sinks.folder import Folder
+from floorwise.sources.csv_rows import CLOSED_ROW, PLACE, joined_rows
 
 # Quotes are doubled as spreadsheets expect, and white space is data.
 DIALECT = {
@@ -26,10 +29,15 @@ DIALECT = {
 # An export up to this size is not worth examining to see whether its files could be split.
 SMALL_EXPORT_BYTES = 16 * 1024 * 1024
 
+# Joining lines into rows shuffles them once, which pays only if a file would fill many splits.
+LONG_FILE_BYTES = 512 * 1024 * 1024
+
+# So much of a file's start is searched for the way its lines end.
+HEADING_BYTES = 64 * 1024
+
 # A line whose cells are each unquoted or closed by a quote. One of mere white space does not count,
 # because Spark would keep it in one way of reading and drop it in the other.
-CELL = r'''(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^;]*+)'''
-WHOLE_ROW = rf"\A(?![\x00-\x20]+\z){CELL}(?:;{CELL})*+\z"
+WHOLE_ROW = rf"\A(?![\x00-\x20]+\z){CLOSED_ROW}"
 
 
 def read_own_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -47,44 +55,58 @@ def read_export(spark: SparkSession, path: str, encoding: str = "utf-8") -> Data
 
     `encoding` is UTF-8 or one with a byte for each character, such as Windows-1251. Spark knows
     few of those, so the bytes are read as Latin-1 and translated. A large file is read by many
-    tasks, unless a cell of the export holds a line break.
+    tasks, also if its cells hold line breaks; `csv_rows` names the faults that prevent it.
     """
-    by_file = not _is_worth_splitting(spark, path)
-    reader = spark.read.options(**DIALECT, multiLine=by_file, enforceSchema=False)
-    if encoding.lower() in ("utf-8", "utf8"):
-        return reader.csv(path)
-    read, meant = upper_half("latin-1"), upper_half(encoding)
-    cells = reader.csv(path, encoding="ISO-8859-1")
-    recoded = (F.translate(quoted(name), read, meant) for name in cells.columns)
-    headings = (name.translate(str.maketrans(read, meant)) for name in cells.columns)
-    return cells.select(*map(Column.alias, recoded, headings))
+    return _placed_cells(spark, path, encoding).drop(*PLACE)
 
 
-def with_row_numbers(export: DataFrame) -> DataFrame:
+def read_numbered_export(spark: SparkSession, path: str, encoding: str = "utf-8") -> DataFrame:
     """The rows of `read_export` with the name of their `_file` and their `_row` in it, from 0.
 
     Each split of a file numbers its own rows, and adds how many the splits before it have.
     """
     split = ["_path", "_split"]
-    rows = export.selectExpr(
-        "*",
-        "_metadata.file_name AS _file",
-        "_metadata.file_path AS _path",
-        "_metadata.file_block_start AS _split",
-        "monotonically_increasing_id() AS _row",
-    )
+    rows = _placed_cells(spark, path, encoding)
     up_to = "sum(count) OVER (PARTITION BY _path ORDER BY _split)"
     offsets = rows.groupBy(*split).count().selectExpr(*split, f"{up_to} - count AS _earlier")
     number = F.expr("_earlier + row_number() OVER (PARTITION BY _path, _split ORDER BY _row) - 1")
     return rows.join(offsets, split).withColumn("_row", number).drop(*split, "_earlier")
 
 
-def _is_worth_splitting(spark: SparkSession, path: str) -> bool:
-    """Whether the export is large and, as many tasks find out, each of its lines is a whole row."""
+def _placed_cells(spark: SparkSession, path: str, encoding: str) -> DataFrame:
+    """The cells under their headings, and the `PLACE` of each row."""
+    if encoding.lower() in ("utf-8", "utf8"):
+        return _read_in_splits(spark, path, "UTF-8")
+    read, meant = upper_half("latin-1"), upper_half(encoding)
+    cells = _read_in_splits(spark, path, "ISO-8859-1")
+    names = cells.drop(*PLACE).columns
+    recoded = (F.translate(quoted(name), read, meant) for name in names)
+    headings = (name.translate(str.maketrans(read, meant)) for name in names)
+    return cells.select(*map(Column.alias, recoded, headings), *PLACE)
+
+
+def _read_in_splits(spark: SparkSession, path: str, charset: str) -> DataFrame:
+    """Read line by line if each line is a row, else by joining lines, else file by file."""
+    reader = spark.read.options(**DIALECT, enforceSchema=False)
     files = Folder(spark, path)
-    if files.exists() and files.size() <= SMALL_EXPORT_BYTES:
-        return False
-    return spark.read.text(path).where(~F.col("value").rlike(WHOLE_ROW)).count() == 0
+    is_large = not files.exists() or files.size() > SMALL_EXPORT_BYTES
+    if is_large and spark.read.text(path).where(~F.col("value").rlike(WHOLE_ROW)).isEmpty():
+        return reader.csv(path, encoding=charset).select("*", *named(**PLACE))
+    by_file = reader.csv(path, encoding=charset, multiLine=True)
+    rows = joined_rows(spark, path, charset) if is_large and _is_worth_joining(by_file) else None
+    if rows is None:
+        return by_file.select("*", *named(**PLACE))
+    fields = [f"cell_{number}" for number in range(len(by_file.columns))]
+    cells = F.from_csv("text", ", ".join(f"{field} string" for field in fields), DIALECT)
+    headed = (F.col("cells")[field].alias(name) for field, name in zip(fields, by_file.columns))
+    return rows.withColumn("cells", cells).select(*headed, *PLACE)
+
+
+def _is_worth_joining(export: DataFrame) -> bool:
+    """Whether some file is too long for one task, and none of those ends its lines in CR alone."""
+    files = (Folder(export.sparkSession, unquote(address)) for address in export.inputFiles())
+    tops = [file.head(HEADING_BYTES) for file in files if file.size() > LONG_FILE_BYTES]
+    return bool(tops) and all(re.match(rb"[^\r\n]+\r?\n", top) for top in tops)
 
 
 def upper_half(encoding: str) -> str:

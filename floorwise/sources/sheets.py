@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from floorwise.errors import UsageError, reading
 from floorwise.functions import named, quoted
-from floorwise.sources.csv import read_export, with_row_numbers
+from floorwise.sources.csv import read_numbered_export
 from floorwise.sources.schemas import NUMERIC_CELLS, conform
 from floorwise.sources.warehouse import Warehouse
 
@@ -67,7 +67,7 @@ def read_sheet(spark: SparkSession, name: str, path: str, encoding: str = "utf-8
     with reading(name, path):
         if path.endswith(".parquet"):
             return conform(spark.read.parquet(path), name)
-        return conform(_completed(read_export(spark, path, encoding), name), name)
+        return conform(_completed(read_numbered_export(spark, path, encoding), name), name)
 
 
 def with_sheets(source: Warehouse, locale: Locale = Locale(), **sheets: Sheet) -> Warehouse:
@@ -89,7 +89,7 @@ def with_sheets(source: Warehouse, locale: Locale = Locale(), **sheets: Sheet) -
 
 
 def _completed(cells: DataFrame, name: str) -> DataFrame:
-    sheet = with_row_numbers(cells).withColumnsRenamed(HEADINGS[name])
+    sheet = cells.withColumnsRenamed(HEADINGS[name])
     first = 0 if name == "crm_export" else 2
     row_no = "row_no" if "row_no" in sheet.columns else f"_row + {first}"
     derived = {"row_no": f"try_cast({row_no} AS bigint)"}
