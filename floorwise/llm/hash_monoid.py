@@ -13,6 +13,9 @@ from random import Random
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Few conversations have more turns than this, so nearly every power of a base is looked up.
+LISTED_POWERS = 32
+
 
 @dataclass(frozen=True)
 class HashMonoid:
@@ -74,9 +77,11 @@ class HashMonoid:
         return [Random(lane).randrange(2, self.prime - 1) for lane in range(self.lanes)]
 
     def _shifted(self, value: str, base: int, past: str) -> str:
-        """`value` times `base` for each turn of `past`, by repeated squaring."""
+        """`value` times `base` for each turn of `past`, from a list or by repeated squaring."""
+        listed = ", ".join(f"{pow(base, turns, self.prime)}L" for turns in range(LISTED_POWERS))
         step = f"power * power % {self.prime} * if(bit = '1', {base}, 1) % {self.prime}"
-        power = f"aggregate(split(bin({past}.turns), ''), 1L, (power, bit) -> {step})"
+        squared = f"aggregate(split(bin({past}.turns), ''), 1L, (power, bit) -> {step})"
+        power = f"if({past}.turns < {LISTED_POWERS}, array({listed})[{past}.turns], {squared})"
         return f"{value} * {power} % {self.prime}"
 
 

@@ -6,7 +6,7 @@ import pytest
 
 from floorwise.llm import prefix_trie as trie_module
 from floorwise.llm import queries
-from floorwise.llm.hash_monoid import HashMonoid
+from floorwise.llm.hash_monoid import LISTED_POWERS, HashMonoid
 from floorwise.llm.prefix_trie import prefix_trie
 from floorwise.session import temporary_setting
 from tests.llm import plain
@@ -77,3 +77,15 @@ def test_products_are_associative_ordered_and_can_be_undone(spark, left, right,
         frame = frame.selectExpr("*", f"{expression} AS {name}")
     row = frame.first()
     assert (row[left] == row[right]) == equal
+
+
+def test_listed_and_computed_powers_agree_with_plain_arithmetic(spark):
+    monoid = HashMonoid(lanes=1)
+    lengths = [*range(2 * LISTED_POWERS), 10**12]
+    sides = spark.createDataFrame([(length,) for length in lengths], "turns long").selectExpr(
+        "struct(turns, 0L AS chars, array(0L) AS sums) AS head",
+        "struct(0L AS turns, 0L AS chars, array(1L) AS sums) AS one",
+    )
+    products = sides.selectExpr(monoid.product("head", "one")).collect()
+    powers = {product.turns: product.sums[0] for (product,) in products}
+    assert powers == {length: pow(powers[1], length, monoid.prime) for length in lengths}
