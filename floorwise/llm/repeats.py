@@ -4,10 +4,10 @@ No task could hold a suffix array of the corpus, so its suffixes are dealt out b
 
 1. Texts are cut into overlapping segments, each holding the windows that share an anchor (see
    `windows`). All occurrences of a string within a segment lie in segments with the same anchor.
-2. Segments whose anchor occurs once hold no repeat. Only the others have their bytes fetched, and
-   equal ones are folded into one that remembers its earliest place and its number of copies.
-3. Where an anchor still has too many segments, they are cut again by longer anchors, at last into
-   single windows. That bounds every group without losing a window.
+2. Segments whose anchor occurs once hold no repeat. Only the others have their bytes fetched.
+3. Where an anchor has too many segments, equal ones are folded into one that remembers its earliest
+   place. If they are still too many, they are cut again by longer anchors, at last into single
+   windows. That bounds every group without losing a window.
 4. Each shard of whole groups gets an enhanced suffix array, whose interval tree gives the maximal
    repeats with all their occurrences (see `suffix_intervals`).
 
@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floorwise.errors import UsageError
+from floorwise.functions.numbers import total
 from floorwise.llm.arrays import Spans, equal_runs, lists, records
 from floorwise.llm.frames import (
     KEY,
@@ -38,12 +39,18 @@ from floorwise.llm.frames import (
 )
 from floorwise.llm.suffix_intervals import Occurrences, maximal_repeats
 from floorwise.llm.texts import Texts, chunks
-from floorwise.llm.windows import anchor_runs
+from floorwise.llm.windows import AnchorRuns, anchor_runs
+from floorwise.session import observed
 
 # Hashing takes some fifty bytes of memory for a byte of text; this much stays in a core's cache.
 HASHED_BYTES = 64 << 10
 BYTE_SYMBOLS = np.random.default_rng(0).integers(0, 2**64, 256, np.uint64)
 
+# Segments overlap, so those of a repetitive corpus are four times its size. They are shuffled in
+# several passes, each freeing its files for the next, unless they are as small as this.
+PASS_BYTES = 256 << 20
+MOST_PASSES = 8
+
 PLACE = [*KEY, "start"]
 RUN = "anchor long, start long, windows long"
 RESULT = f"struct<n_bytes: long, n_removed: long, spans: {SPANS}, kept: binary>"
@@ -65,13 +72,7 @@ def remove_repeats(
     An empty table stays empty.
     """
     suspects = _suspect_runs(docs, min_length)
-    segments = _bounded(_segments(docs, suspects, min_length), min_length, crowd, _folded)
-    firsts = map_groups(
-        segments,
-        "anchor",
-        partial(_first_windows, min_length),
-        "doc long, variant long, start long, windows long",
-    )
+    firsts = _first_runs(docs, suspects, min_length, crowd)
     firsts = firsts.groupBy(*KEY).agg(F.expr("collect_list(struct(start, windows)) AS firsts"))
     marked = keyed_rows(docs).join(suspects, KEY, "left").join(staged(firsts), KEY, "left")
     cut = text_function(docs.sparkSession, partial(_cut, min_length), RESULT)
@@ -84,7 +85,8 @@ def segment_repeats(docs: DataFrame, min_length: int, crowd: int) -> DataFrame:
 
     A longer passage appears as a chain of them; `repeat_groups` gives it whole.
     """
-    placed = _segments(docs, _suspect_runs(docs, min_length), min_length).distinct()
+    texts = _suspect_texts(docs, _suspect_runs(docs, min_length))
+    placed = _cut_along_runs(texts, min_length).distinct()
     placed = _bounded(placed, min_length, crowd, lambda segments: segments)
     found = map_groups(
         _folded(placed),
@@ -116,10 +118,33 @@ def _suspect_runs(docs: DataFrame, min_length: int) -> DataFrame:
     )
 
 
-def _segments(docs: DataFrame, suspects: DataFrame, min_length: int) -> DataFrame:
+def _suspect_texts(docs: DataFrame, suspects: DataFrame) -> DataFrame:
     texts = docs.select(*key_columns(), F.col("text").cast("binary").alias("text"))
-    whole = texts.join(suspects, KEY).withColumns({"start": F.lit(0), "copies": F.lit(1)})
-    return _cut_along_runs(whole, min_length)
+    once = texts.join(suspects, KEY).dropDuplicates(KEY)
+    return once.withColumns({"start": F.lit(0), "copies": F.lit(1)})
+
+
+def _first_runs(docs: DataFrame, suspects: DataFrame, min_length: int, crowd: int) -> DataFrame:
+    """`PLACE` and `windows` of the runs of suspect windows that are the first of their kind."""
+    texts, sizes = observed(
+        _suspect_texts(docs, suspects),
+        texts=total("length(text)"),
+        overlaps=total(f"size(runs) * {min_length}L"),
+    )
+    segments = _cut_along_runs(staged(texts), min_length)
+    crowded = crowded_keys(suspects.selectExpr("explode(runs.anchor) AS anchor"), "anchor", crowd)
+    if not crowded.isEmpty():
+        crowds = segments.join(F.broadcast(crowded), "anchor", "left_semi")
+        others = segments.join(F.broadcast(crowded), "anchor", "left_anti")
+        segments = others.unionByName(_bounded(crowds, min_length, crowd, _folded))
+
+    pass_bytes = max(PASS_BYTES, sizes.get["texts"] // 2)
+    passes = min(MOST_PASSES, 1 + sizes.get["overlaps"] // pass_bytes)
+    kernel = partial(_first_windows, min_length)
+    schema = "doc long, variant long, start long, windows long"
+    shares = (segments.where(f"pmod(anchor, {passes}) = {number}") for number in range(passes))
+    found = [staged(map_groups(share.drop("copies"), "anchor", kernel, schema)) for share in shares]
+    return reduce(DataFrame.union, found)
 
 
 def _cut_along_runs(texts: DataFrame, min_length: int) -> DataFrame:
@@ -164,11 +189,26 @@ def _bounded(
 def _runs(min_length: int, anchor: int, texts: Texts) -> tuple[np.ndarray, pa.StructArray]:
     symbols = BYTE_SYMBOLS.take(texts.data)
     runs = anchor_runs(symbols, texts.offsets[:-1], texts.lengths, min_length, anchor)
+    runs = _joined_streaks(runs, min_length - anchor + 1)
     owner = texts.owner(runs.place)
     start = runs.place - texts.offsets[owner]
     return owner, records(anchor=runs.anchor, start=start, windows=runs.count)
 
 
+def _joined_streaks(runs: AnchorRuns, windows: int) -> AnchorRuns:
+    """Adjoining runs with one anchor, as in 'aaaa...', joined into runs of about so many windows.
+
+    A joined run may hold a repeat in itself. The first of a streak therefore stays apart, which
+    still shows the anchor to occur more than once.
+    """
+    anchor, place, count = runs
+    follows = (anchor[1:] == anchor[:-1]) & (place[1:] == place[:-1] + count[:-1])
+    begins = np.ones(len(anchor), bool)
+    begins[2:] = ~(follows[1:] & follows[:-1] & (place[2:] // windows == place[1:-1] // windows))
+    firsts = np.flatnonzero(begins)
+    return AnchorRuns(anchor[firsts], place[firsts], np.add.reduceat(count, firsts))
+
+
 def _run_lists(min_length: int, anchor: int, texts: Texts) -> pa.ListArray:
     owner, runs = _runs(min_length, anchor, texts)
     return lists(runs, owner, len(texts))
@@ -208,18 +248,25 @@ def _listed_occurrences(min_length: int, shard: pa.RecordBatch) -> pa.RecordBatc
     )
 
 
+def _earliest_copies(shard: pa.RecordBatch) -> pa.RecordBatch:
+    """The segments in the order of their places, without those that equal an earlier one."""
+    shard = shard.take(np.lexsort([shard[name].to_numpy() for name in reversed(PLACE)]))
+    kinds = shard["text"].dictionary_encode().indices.to_numpy()
+    return shard.take(np.sort(np.unique(kinds, return_index=True)[1]))
+
+
 def _first_windows(min_length: int, shard: pa.RecordBatch) -> pa.RecordBatch:
     """The runs of windows that lie in no later occurrence of any repeat group."""
+    shard = _earliest_copies(shard)
     doc, variant, start = (shard[name].to_numpy() for name in PLACE)
-    _, doc_rank = np.unique(np.c_[doc, variant], axis=0, return_inverse=True)
-    found = _occurrences(min_length, shard)
-    when = (doc_rank[found.owner] << 32) + start[found.owner] + found.offset
+    texts = Texts(shard["text"])
+    found = maximal_repeats(texts, min_length)
+    when = texts.offsets[found.owner] + found.offset
     groups, sizes = equal_runs(found.group)
     later = when > np.repeat(np.minimum.reduceat(when, groups), sizes)
     ends = found.offset + found.length - min_length + 1
     seen = Spans(found.owner[later], found.offset[later], ends[later]).merged()
 
-    texts = Texts(shard["text"])
     windows = Spans(np.arange(len(texts)), np.zeros_like(start), texts.lengths - min_length + 1)
     first = windows.without(seen, texts.lengths)
     return pa.record_batch(

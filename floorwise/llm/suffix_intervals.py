@@ -12,6 +12,10 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from floorwise.llm.arrays import offsets_of, owners, ranges
 from floorwise.llm.texts import END, Texts
+from floorwise.llm.windows import BASE, LOW_HALF
+
+# So many 8-byte words of a suffix's beginning are hashed to tell it from most others.
+HASHED_WORDS = 5
 
 
 class Occurrences(NamedTuple):
@@ -51,11 +55,37 @@ def left_diverse_intervals(
     return group, lengths[group], ranges(firsts, sizes)
 
 
+def _branching_suffixes(texts: Texts, min_length: int) -> np.ndarray:
+    """The places of all suffixes that begin a maximal repeat, and of a few others.
+
+    Suffixes are classed by a hash of bytes among their first `min_length`, so an interval lies in
+    one class. A class whose suffixes all follow the same byte has no maximal repeat. That holds for
+    the inside of any copied passage, which is most of a repetitive corpus.
+    """
+    places = ranges(texts.offsets[:-1], np.maximum(texts.lengths - min_length + 1, 0))
+    if not len(places):
+        return places
+    padded = np.r_[texts.data, np.zeros(7, np.uint8)]
+    words = np.ndarray(len(texts.data), "<u8", padded, strides=(1,))
+    hashes = np.zeros(len(places), np.uint64)
+    for offset in np.linspace(0, max(min_length - 8, 0), HASHED_WORDS, dtype=int):
+        hashes ^= hashes >> np.uint64(32)
+        hashes += words[offset:][places] << np.uint64(8 * max(8 - min_length, 0))
+        hashes *= np.uint64(BASE)
+    classed = np.sort(hashes & ~LOW_HALF | places.view(np.uint64))
+    places = (classed & LOW_HALF).view(np.int64)
+    before = texts.data[places - 1]
+    alike = classed[1:] ^ classed[:-1] <= LOW_HALF
+    classes = offsets_of(~alike)
+    branches = np.zeros(len(places), bool)
+    branches[classes[1:][alike & ((before[1:] != before[:-1]) | (before[1:] == END))]] = True
+    return np.sort(places[branches[classes]])
+
+
 def _enhanced_suffix_array(texts: Texts, min_length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted suffixes of `min_length` or more, and each one's common prefix with the next."""
-    counts = np.maximum(texts.lengths - min_length + 1, 0)
-    places = ranges(texts.offsets[:-1], counts)
-    lengths = (np.repeat(texts.offsets[1:] - 1, counts) - places).astype(np.int32)
+    """The `_branching_suffixes` in sorted order, and each one's common prefix with the next."""
+    places = _branching_suffixes(texts, min_length)
+    lengths = (texts.offsets[texts.owner(places) + 1] - 1 - places).astype(np.int32)
     width = int(texts.lengths.max(initial=0)) + 1
     # Shifted up by one, no byte of a text is zero, so zeros can pad the suffixes to one width.
     shifted = np.r_[texts.data + np.uint8(1), np.zeros(width, np.uint8)]

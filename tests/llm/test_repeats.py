@@ -6,7 +6,7 @@ from collections import defaultdict
 import pyarrow as pa
 import pytest
 
-from floorwise.llm import queries
+from floorwise.llm import queries, repeats, suffix_intervals
 from floorwise.llm.repeat_groups import repeat_groups
 from floorwise.llm.repeats import remove_repeats
 from floorwise.llm.suffix_intervals import maximal_repeats
@@ -115,3 +115,25 @@ def test_the_audit_rows_equal_brute_force(spark, tmp_path):
         (doc_id, size, removed, len(spans), sha256(kept))
         for doc_id, (size, removed, spans, kept) in enumerate(brute_force(texts, 100))
     ]
+
+
+def test_the_inside_of_a_copied_passage_enters_no_suffix_array():
+    passage = random.Random(2).randbytes(80).hex()
+    texts = Texts(pa.array([f"{n:03}{passage}{n:03}" for n in range(200)]))
+    places, _ = suffix_intervals._enhanced_suffix_array(texts, 100)
+    assert len(places) <= 4 * len(texts)
+
+
+def test_periodic_text_travels_in_long_runs(spark):
+    texts = ["0" * 5000, "x" + "0, " * 2000, "-" * 102]
+    docs = documents(spark, texts)
+    runs = repeats._suspect_runs(docs, 100).selectExpr("sum(size(runs))").first()[0]
+    assert runs < sum(map(len, texts)) / 30
+    assert by_id(remove_repeats(docs), "deduplicated") == list(brute_force(texts, 100))
+
+
+def test_several_passes_lose_no_window(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "PASS_BYTES", 1)
+    texts = [*patchwork(3, 30) * 2, "ab" * 300]
+    result = remove_repeats(documents(spark, texts), 24, crowd=8)
+    assert by_id(result, "deduplicated") == list(brute_force(texts, 24))
