@@ -8,14 +8,16 @@ import pyarrow.parquet as pq
 import pytest
 
 from floorwise import ParquetWarehouse
+from floorwise.session import temporary_setting
 from floorwise.statements import statement
 from floorwise.streaming.calcs import CalcActivity, CalcDelays, LatestCalcs
 from floorwise.streaming.crm_check import CrmCheck
 from floorwise.streaming.element_totals import MAX_FRAGMENTS, ElementTotals
 from floorwise.streaming.monitor import Monitor, arrivals
-from floorwise.streaming.validation import ValueValidation
+from floorwise.streaming.validation import ValueValidation, with_verdict
 from tests.comparison import assert_matches_sql
 from tests.interruptions import stopped_before_finishing
+from tests.plans import plan_text
 from tests.tables import rows_of, write_rows
 
 STATEMENTS = {
@@ -126,3 +128,9 @@ def test_rows_reach_either_table_unchanged(spark, tables, tmp_path):
         ("unknown_calc", "x"),
         ("unknown_parameter", None),
     ]
+
+
+def test_a_catalogue_found_too_large_is_not_broadcast_on_sparks_estimate(spark, messy):
+    source = ParquetWarehouse(spark, messy, broadcast=False)
+    with temporary_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "10m"):
+        assert "Broadcast" not in plan_text(with_verdict(source.table("premise_values"), source))
