@@ -71,5 +71,5 @@ def _pivot(copy: ParquetWarehouse, name: str, target: Folder) -> None:
     elements = PIVOTS[name](copy)
     notes = {"basis": copy.pivot_basis(name), "schema": elements.schema.jsonValue()}
     with Editions(target / PIVOTED[name]).publish(**notes) as edition:
-        calcs = values.index().select("calc_id", "tier", "source_rows")
+        calcs = tiered(elements, values.index().select("calc_id", "tier"), otherwise="earlier")
         CalcStore(edition.folder, elements.schema).write(elements, calcs)

@@ -10,6 +10,7 @@ from floorwise.catalog.snapshots import snapshots
 from floorwise.errors import IncompleteCopyError
 from floorwise.functions import named
 from floorwise.functions.numbers import total
+from floorwise.operators.sieve import split_copies
 from floorwise.session import as_table, materialize, observed, run_concurrently
 from floorwise.sinks.calc_store import CalcStore, tiered
 from floorwise.sinks.editions import output_editions
@@ -55,8 +56,9 @@ def _first_tiers(*members: DataFrame) -> DataFrame:
 
 def _archived(source: Warehouse, table: str, tiers: DataFrame, target: Folder) -> DataFrame:
     rows, store = source.verified_table(table), CalcStore(target / table, SCHEMAS[table])
-    once = rows.groupBy(*rows.columns).agg(*named(copies="count(*)"))
-    dropped = store.write(once, tiered(rows, tiers, ORPHAN), copies=total("copies - 1"))["copies"]
+    single, merged = split_copies(rows, "value_id")
+    calcs = tiered(rows, tiers, ORPHAN)
+    dropped = store.write(single, calcs, moved=merged, copies=total("copies - 1"))["copies"]
     described = _described(store).selectExpr(f"'{table}' AS table_name", "*")
     described, seen = observed(described, stored=total("row_count"))
     described = as_table(described, (target / f"summary/{table}").path)
