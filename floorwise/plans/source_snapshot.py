@@ -68,8 +68,7 @@ def _pivot(copy: ParquetWarehouse, name: str, target: Folder) -> None:
     if copy.pivoted(name) is not None:
         return
     values = CalcStore(Editions(target / name).current().folder, SCHEMAS[name])
-    elements = PIVOTS[name](copy)
+    elements = PIVOTS[name](copy.in_shards(name))
     notes = {"basis": copy.pivot_basis(name), "schema": elements.schema.jsonValue()}
     with Editions(target / PIVOTED[name]).publish(**notes) as edition:
-        calcs = tiered(elements, values.index().select("calc_id", "tier"), otherwise="earlier")
-        CalcStore(edition.folder, elements.schema).write(elements, calcs)
+        CalcStore(edition.folder, elements.schema).write_like(values, elements)

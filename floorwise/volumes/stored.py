@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from floorwise.catalog.dictionary import titles_of
 from floorwise.functions import named
-from floorwise.operators.pivot import ELEMENT, first_cells, in_slots, typed_cells
+from floorwise.operators.pivot import ELEMENT, element_key, first_cells, in_slots, typed_cells
 from floorwise.sources.schemas import STRUCTURAL_FAMILIES
 from floorwise.sources.warehouse import Warehouse
 from floorwise.volumes.elements import PRECEDENCE, TYPES, ElementPivot
@@ -36,12 +36,9 @@ def storable_elements(source: Warehouse) -> DataFrame:
     described = {column: by_code[code] for code, column in DESCRIBED.items()} | by_title
     cells = by_code | {name: f"{slot} AND {IS_DESCRIPTION}" for name, slot in described.items()}
     types = TYPES | {column: TYPES[code] for code, column in DESCRIBED.items()}
-    elements = typed_cells(
-        first_cells(slotted, cells, PRECEDENCE), types | dict.fromkeys(by_title, "string")
-    )
-    return elements.join(_namings(slotted), list(reversed(ELEMENT)), "left").select(
-        *elements.columns, "namings"
-    )
+    elements = first_cells(slotted, cells, PRECEDENCE)
+    elements = elements.join(_namings(slotted), element_key(slotted), "left")
+    return typed_cells(elements, types | dict.fromkeys(by_title, "string"), "namings")
 
 
 def can_serve(source: Warehouse, stored: DataFrame, pivot: ElementPivot) -> bool:
@@ -93,8 +90,8 @@ def _namings(slotted: DataFrame) -> DataFrame:
     in_order = "sort_array(collect_list(struct(value_id, param_value AS sk_name, title_slot)))"
     return (
         slotted.where(IS_NAMING)
-        .groupBy(*ELEMENT, "param_value", "title_slot")
+        .groupBy(*element_key(slotted), "param_value", "title_slot")
         .agg(*named(value_id="min(value_id)"))
-        .groupBy(*reversed(ELEMENT))
+        .groupBy(*element_key(slotted))
         .agg(*named(namings=in_order))
     )

@@ -61,3 +61,12 @@ def test_the_archive_moves_only_the_copies(spark, walls, tmp_path):
     archive = ParquetWarehouse(spark, source).with_values(folder)
     name = "recognized_values"
     assert_matches_sql(COMMANDS[name](spark, archive), source, statement(name))
+
+
+@pytest.mark.usefixtures("small_files")
+def test_a_snapshot_moves_each_value_once(spark, walls, tmp_path):
+    source, folder = walls.write(), str(tmp_path / "snapshot")
+    moved = shuffled_rows(spark, "source_snapshot_job", source, folder=folder)
+    assert moved < VALUES + 1.5 * ELEMENTS
+    name = "volume_elements"
+    assert_matches_sql(COMMANDS[name](spark, folder), source, statement(name))
