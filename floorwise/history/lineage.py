@@ -10,7 +10,7 @@ from floorwise.functions.text import floor_title
 from floorwise.history.steps import STEP, on_both_sides
 from floorwise.operators.lookup import Lookup
 from floorwise.operators.pairing import pair_off
-from floorwise.session import materialize
+from floorwise.splits import as_compact_table
 from floorwise.volumes.elements import QUANTITIES
 
 PRODUCT = ("sk_name", "material", "mark")
@@ -86,13 +86,13 @@ def element_lineage(
     """
     described = elements.select("*", *named(floor_title=floor_title("floor_label")))
     item = f"struct(element_id, {', '.join(TRAITS)}) AS item"
-    items = materialize(described.selectExpr("calc_id", item))
+    items = as_compact_table(described.selectExpr("calc_id", item))
     large = not items.groupBy("calc_id").count().where(f"count > {large_snapshot:d}").isEmpty()
 
     waiting = on_both_sides(snapshots, items, "item.element_id").where("seq > 1")
     traced = []
     for traits, condition, band in LIKENESSES:
-        pairs = materialize(_paired(waiting, traits, band, large))
+        pairs = as_compact_table(_paired(waiting, traits, band, large))
         traced.append(pairs.where(condition))
         waiting = (
             pairs.where(f"({condition}) IS NOT TRUE")
@@ -105,9 +105,7 @@ def element_lineage(
 
 def _paired(waiting: DataFrame, traits: tuple[str, ...], band: str, large: bool) -> DataFrame:
     likeness = f"struct({', '.join(f'item.{trait}' for trait in traits)}, {band} AS band)"
-    alike = waiting.select(*STEP, "is_new", "item", *named(likeness=likeness))
-    pairs = pair_off(alike, [*STEP, "likeness"], SIZE_CLASS, large_groups=large)
-    return pairs.drop("likeness")
+    return pair_off(waiting, STEP, SIZE_CLASS, large_groups=large, likeness=likeness)
 
 
 def _described(pairs: DataFrame) -> DataFrame:

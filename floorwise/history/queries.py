@@ -7,6 +7,7 @@ from floorwise.history import lineage
 from floorwise.history.lots import area_periods, lot_changes
 from floorwise.history.quantities import quantity_trend
 from floorwise.history.rooms import change_log
+from floorwise.history.steps import IS_IN_A_STEP, STEP
 from floorwise.premises.parts import PremiseValues
 from floorwise.sources.warehouse import Source, open_source
 from floorwise.volumes.elements import all_elements, named_elements
@@ -40,5 +41,8 @@ def quantity_version_trend(spark: SparkSession, source: Source) -> DataFrame:
 def element_lineage(spark: SparkSession, source: Source) -> DataFrame:
     """Which structural elements each version kept, modified, added or removed."""
     source = open_source(spark, source)
-    elements = all_elements(source)
-    return lineage.element_lineage(snapshots(source, ["volumes"]), elements)
+    in_a_step = snapshots(source, ["volumes"]).rows.where(IS_IN_A_STEP)
+    compared = source.choice(in_a_step.select("calc_id", *STEP, "next_version_index"))
+    # A choice too large to broadcast is better joined to the elements than to their many values.
+    elements = all_elements(source, calcs=compared if compared.is_small else None)
+    return lineage.element_lineage(compared, elements)

@@ -7,6 +7,9 @@ from floorwise.operators.lookup import Lookup
 # A step is named after the snapshot that it leads to.
 STEP = ("model_id", "seq", "version_index")
 
+# A model's only snapshot is compared with nothing.
+IS_IN_A_STEP = "seq > 1 OR next_version_index IS NOT NULL"
+
 
 def on_both_sides(snapshots: Lookup, facts: DataFrame, spread_by: str | None = None) -> DataFrame:
     """Each fact as the new side (`is_new`) of its own step and as the old side of the next one.

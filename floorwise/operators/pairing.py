@@ -10,26 +10,33 @@ from floorwise.functions import named
 CHUNKS = 1024
 
 
-def pair_off(rows: DataFrame, alike: Sequence[str], size: str, *, large_groups: bool) -> DataFrame:
+def pair_off(
+    rows: DataFrame, alike: Sequence[str], size: str, *, large_groups: bool, likeness: str = "true"
+) -> DataFrame:
     """Pair each old `item` with at most one new `item` that is equal in the columns `alike`.
 
     `rows` has the columns `is_new` and `item`, a struct that is distinct within a side. Both sides
     of a group are lined up by the whole number `size` and paired place by place, so the work is
     linear where a join would form all pairs. The result has `alike`, `old` and `new`, with null
-    for a missing partner.
+    for a missing partner. Partners are also equal in the expression `likeness`, which unlike a
+    column need not cross the shuffle beside the item that it is made of.
 
     `large_groups` spreads the lining up of each group over many tasks, at the price of three more
     shuffles. The pairs are the same either way.
     """
-    side = [*alike, "is_new"]
-    chunked = rows.withColumn("_chunk", F.expr(f"struct({size}, pmod(hash(item), {CHUNKS}))"))
+    # Spark rewrites keys that hold doubles, and would shuffle again by those. It leaves a hash be.
+    hashed = rows.withColumn("_hash", F.hash(*alike, F.expr(likeness)))
+    group = ["_hash", *alike, "_likeness"]
+    side = [*group, "is_new"]
+    derived = named(_likeness=likeness, _chunk=f"struct({size}, pmod(hash(item), {CHUNKS}))")
+    chunked = (hashed if large_groups else hashed.repartition("_hash")).select("*", *derived)
     if large_groups:
         lined_up = _places_by_chunk(chunked, side)
     else:
         in_side = Window.partitionBy(*side).orderBy("_chunk", "item")
-        lined_up = chunked.repartition(*alike).withColumn("_place", F.row_number().over(in_side))
+        lined_up = chunked.withColumn("_place", F.row_number().over(in_side))
     partners = named(old="max(if(is_new, NULL, item))", new="max(if(is_new, item, NULL))")
-    return lined_up.groupBy(*alike, "_place").agg(*partners).drop("_place")
+    return lined_up.groupBy(*group, "_place").agg(*partners).select(*alike, "old", "new")
 
 
 def _places_by_chunk(chunked: DataFrame, side: Sequence[str]) -> DataFrame:

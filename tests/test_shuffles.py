@@ -70,3 +70,15 @@ def test_a_snapshot_moves_each_value_once(spark, walls, tmp_path):
     assert moved < VALUES + 1.5 * ELEMENTS
     name = "volume_elements"
     assert_matches_sql(COMMANDS[name](spark, folder), source, statement(name))
+
+
+def test_lineage_moves_an_unchanged_element_to_pivot_it_and_to_pair_it(spark, walls):
+    walls.model("m", "volumes")
+    for index, calc in enumerate(("old", "new"), 1):
+        walls.upload(calc, "m", index)
+        for size in range(100):
+            walls.element(calc, sk_name="Стена", volume=size, area="0" if index == 1 else "-0")
+    with measured_work(spark) as work:
+        traced = COMMANDS["element_lineage"](spark, walls.write()).collect()
+    assert Counter(row.change for row in traced) == {"unchanged": 100}
+    assert work.shuffled_rows < 2.5 * 200
