@@ -8,6 +8,7 @@ from floorwise.quality.repair import NUMBERS, changed_values, cleaned_values, re
 from floorwise.session import as_table, run_concurrently
 from floorwise.sinks.editions import output_editions
 from floorwise.sources.warehouse import Source, open_source
+from floorwise.splits import as_compact_table
 
 
 def number_repair_job(
@@ -24,7 +25,7 @@ def number_repair_job(
     with editions.publish(calcs=source.edition(["calcs"])) as edition:
 
         def repair(table: str) -> DataFrame:
-            cleaned = as_table(cleaned_values(source, table), (edition.folder / table).path)
+            cleaned = as_compact_table(cleaned_values(source, table), (edition.folder / table).path)
             logged = edition.folder / f"changes/{table}"
             changes = as_table(changed_values(source, table), logged.path)
             return regained_totals(changes, source, source.replacing(**{table: cleaned}), table)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from floorwise.catalog.dictionary import entries
 from floorwise.functions import named
 from floorwise.functions.numbers import as_double, as_int, total
+from floorwise.operators.sieve import sieved
 from floorwise.premises import parameters
 from floorwise.premises.parts import PremiseValues
 from floorwise.sources.schemas import SCHEMAS
@@ -53,7 +54,8 @@ def regained_totals(
     totals = {"total_before": source, "total_after": cleaned}
     compared = counted
     for name, values in totals.items():
-        compared = compared.join(_totals(values, table, name), key, "left")
+        touched = _touched_by(changes, values, table)
+        compared = compared.join(_totals(touched, table, name), key, "left")
     return compared.select(*counted.columns, *totals).fillna(0, list(totals))
 
 
@@ -79,6 +81,16 @@ def _judged(source: Warehouse, table: str) -> DataFrame:
     return rows.select("*", *verdicts)
 
 
+def _touched_by(changes: DataFrame, source: Warehouse, table: str) -> Warehouse:
+    """The source with little more to pivot than the calculations' parameters that have changes."""
+    if source.pivoted(table) is not None:
+        return source
+    codes = entries(source, "param_id", "code", where=f"code IN {tuple(NUMBERS[table])}")
+    rows = codes.attach(source.table(table), spread_by="value_id")
+    touched = sieved(rows, changes, ["calc_id", "code"]).where("is_caught")
+    return source.replacing(**{table: touched})
+
+
 def _totals(source: Warehouse, table: str, name: str) -> DataFrame:
     codes = NUMBERS[table]
     if table == "premise_values":

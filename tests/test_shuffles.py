@@ -82,3 +82,10 @@ def test_lineage_moves_an_unchanged_element_to_pivot_it_and_to_pair_it(spark, wa
         traced = COMMANDS["element_lineage"](spark, walls.write()).collect()
     assert Counter(row.change for row in traced) == {"unchanged": 100}
     assert work.shuffled_rows < 2.5 * 200
+
+
+def test_the_repair_pivots_only_what_it_has_changed(spark, walls):
+    # The mistyped number is made up for the test.
+    walls.element("v2", volume="2,5")
+    walls.element("v2", volume=4)
+    assert shuffled_rows(spark, "number_repair_job", walls.write()) < ELEMENTS / 10
