@@ -60,3 +60,7 @@ def test_files_chosen_by_the_index_are_read_in_small_splits(spark, source, tmp_p
     path = f"{source}/premise_values.parquet"
     table = CalcStore(Folder(spark, source), SCHEMAS["premise_values"])
     assert value_tasks(FileIndex(table, Folder(spark, str(tmp_path))).read([path])) == 3
+
+
+def test_inferred_parts_are_pivoted_from_small_splits(spark, source):
+    assert value_tasks(COMMANDS["premise_parts_inferred"](spark, source)) == 3
