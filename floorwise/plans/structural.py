@@ -19,6 +19,7 @@ from floorwise.sinks.editions import output_editions
 from floorwise.sources.csv import read_own_csv
 from floorwise.sources.sheets import Sheet, with_sheets
 from floorwise.sources.warehouse import Source, open_source
+from floorwise.splits import as_compact_table
 from floorwise.volumes import completeness, nomenclature
 from floorwise.volumes.elements import QUANTITIES, all_elements
 from floorwise.volumes.estimates import standard_estimates
@@ -92,15 +93,11 @@ def bill_completeness_job(
     if they and the billed ones add up to all. Returns totals by object, stage, type and outcome.
     """
     extract = _extract(spark, source, object_sheet, structure_sheet)
-
-    def store(frame: DataFrame) -> tuple[DataFrame, int]:
-        frame, seen = observed(frame, rows="count(*)")
-        return as_table(frame), seen.get["rows"]
-
-    every = all_elements(extract.source, "sk_name", *QUANTITIES)
-    sides = (every, completeness.billed_elements(extract))
-    (elements, stored), (billed, in_bill) = run_concurrently(spark, store, sides)
-    outcomes = as_table(completeness.element_outcomes(extract, elements, billed))
+    billed, of_bill = observed(completeness.billed_elements(extract), rows="count(*)")
+    every, of_all = observed(all_elements(extract.source, "sk_name", *QUANTITIES), rows="count(*)")
+    elements = as_compact_table(completeness.marked_as_billed(every, as_compact_table(billed)))
+    in_bill, stored = of_bill.get["rows"], of_all.get["rows"]
+    outcomes = as_compact_table(completeness.element_outcomes(extract, elements))
     not_billed = outcomes.where(outcomes.outcome != completeness.BILLED)
     left_out, seen = observed(not_billed, rows="count(*)")
     with output_editions(spark, folder, "completeness").publish() as edition:

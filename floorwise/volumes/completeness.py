@@ -8,7 +8,7 @@ from floorwise.catalog.sheets import checked_structure_rows
 from floorwise.functions import named
 from floorwise.functions.numbers import total
 from floorwise.operators.lookup import Lookup
-from floorwise.operators.pivot import ELEMENT
+from floorwise.operators.pivot import ELEMENT, element_key
 from floorwise.volumes.elements import QUANTITIES
 from floorwise.volumes.extract import StructuralExtract
 
@@ -33,16 +33,22 @@ def billed_elements(extract: StructuralExtract) -> DataFrame:
     return types.restrict(extract.elements(), "element_id").select(*ELEMENT)
 
 
-def element_outcomes(
-    extract: StructuralExtract, elements: DataFrame, billed: DataFrame
-) -> DataFrame:
-    """All stored `elements`, which are read several times, with their `MODEL` and `outcome`."""
+def marked_as_billed(elements: DataFrame, billed: DataFrame) -> DataFrame:
+    """The `elements`, with an `outcome` for the `billed` ones.
+
+    The join has the key of the pivot, so elements that come straight from it don't move again.
+    """
+    marks = billed.withColumn("outcome", F.lit(BILLED)).hint("merge")
+    return elements.join(marks, element_key(elements), "left").select(*elements.columns, "outcome")
+
+
+def element_outcomes(extract: StructuralExtract, marked: DataFrame) -> DataFrame:
+    """All stored elements, `marked_as_billed` and read twice, with their `MODEL` and `outcome`."""
     outcome = "coalesce(outcome, reason, if(sk_name IS NULL, 'unrecognised', 'type_not_billed'))"
-    marked = elements.join(billed.withColumn("outcome", F.lit(BILLED)), list(ELEMENT), "left")
     return (
-        _calc_reasons(extract, elements.select("calc_id").distinct())
+        _calc_reasons(extract, marked.select("calc_id").distinct())
         .attach(marked, spread_by="element_id")
-        .select(*MODEL, *elements.columns, *named(outcome=outcome))
+        .select(*MODEL, *marked.drop("outcome").columns, *named(outcome=outcome))
     )
 
 

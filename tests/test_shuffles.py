@@ -89,3 +89,7 @@ def test_the_repair_pivots_only_what_it_has_changed(spark, walls):
     walls.element("v2", volume="2,5")
     walls.element("v2", volume=4)
     assert shuffled_rows(spark, "number_repair_job", walls.write()) < ELEMENTS / 10
+
+
+def test_elements_do_not_move_again_to_meet_the_bill(spark, walls):
+    assert shuffled_rows(spark, "bill_completeness_job", walls.write()) < 3.5 * ELEMENTS
