@@ -15,6 +15,7 @@ from floorwise.operators.pivot import ELEMENT
 from floorwise.sinks.editions import Editions
 from floorwise.sinks.keyed_table import KeyedTable
 from floorwise.sources.warehouse import Warehouse
+from floorwise.splits import COMPACT, in_small_splits
 from floorwise.streaming.monitor import Monitor
 from floorwise.volumes.elements import ElementPivot
 
@@ -83,12 +84,13 @@ class ElementTotals(Monitor):
     def _store(self, cells: DataFrame) -> int:
         """Write a fragment, sorted so that a batch can skip the calculations it doesn't touch."""
         with self._fragments.publish() as fragment:
-            cells.sortWithinPartitions("calc_id").write.parquet(fragment.folder.path, mode="append")
+            writer = cells.sortWithinPartitions("calc_id").write.options(**COMPACT)
+            writer.parquet(fragment.folder.path, mode="append")
         return fragment.number
 
     def _read(self, numbers: list[int], schema: StructType) -> DataFrame:
         paths = (self._fragments.folder_of(number).path for number in numbers)
-        return self.spark.read.schema(schema).parquet(*paths)
+        return in_small_splits(self.spark, lambda twin: twin.read.schema(schema).parquet(*paths))
 
     @cached_property
     def _fragments(self) -> Editions:

@@ -7,16 +7,22 @@ from floorwise.session import temporary_setting
 from floorwise.sinks.folder import Folder
 from floorwise.sinks.keyed_table import KeyedTable
 from floorwise.sources.schemas import SCHEMAS
+from floorwise.splits import in_small_splits
 
 
 def arrivals(
     spark: SparkSession, table: str, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files that land in `folder`, as a stream with the declared columns of `table`."""
-    reader = spark.readStream.schema(SCHEMAS[table])
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+
+    def opened(session: SparkSession) -> DataFrame:
+        reader = session.readStream.schema(SCHEMAS[table])
+        if files_per_batch is not None:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        return reader.parquet(folder)
+
+    holds_values = "param_value" in SCHEMAS[table].names
+    return in_small_splits(spark, opened) if holds_values else opened(spark)
 
 
 class Monitor:

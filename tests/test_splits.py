@@ -64,3 +64,11 @@ def test_files_chosen_by_the_index_are_read_in_small_splits(spark, source, tmp_p
 
 def test_inferred_parts_are_pivoted_from_small_splits(spark, source):
     assert value_tasks(COMMANDS["premise_parts_inferred"](spark, source)) == 3
+
+
+def test_a_batch_of_arrivals_is_read_in_small_splits(spark, source, tmp_path):
+    tasks = []
+    rows = arrivals(spark, "volume_values", f"{source}/volume_values.*")
+    writer = rows.writeStream.foreachBatch(lambda new, _: tasks.append(new.rdd.getNumPartitions()))
+    writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path)).awaitTermination()
+    assert tasks == [3]
