@@ -72,3 +72,7 @@ def test_a_batch_of_arrivals_is_read_in_small_splits(spark, source, tmp_path):
     writer = rows.writeStream.foreachBatch(lambda new, _: tasks.append(new.rdd.getNumPartitions()))
     writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path)).awaitTermination()
     assert tasks == [3]
+
+
+def test_numeric_parameters_are_judged_in_small_splits(spark, source):
+    assert value_tasks(COMMANDS["numeric_parameters"](spark, source)) == 3
