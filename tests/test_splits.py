@@ -76,3 +76,7 @@ def test_a_batch_of_arrivals_is_read_in_small_splits(spark, source, tmp_path):
 
 def test_numeric_parameters_are_judged_in_small_splits(spark, source):
     assert value_tasks(COMMANDS["numeric_parameters"](spark, source)) == 3
+
+
+def test_structural_elements_are_pivoted_from_small_splits(spark, source):
+    assert value_tasks(COMMANDS["volume_elements"](spark, source)) == 3
