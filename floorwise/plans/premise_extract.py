@@ -18,6 +18,7 @@ from floorwise.sinks.editions import output_editions
 from floorwise.sinks.folder import Folder
 from floorwise.sources.csv import read_own_csv
 from floorwise.sources.warehouse import Source, Warehouse, open_source
+from floorwise.splits import in_small_splits
 
 CALC_COLUMNS = {
     "construction_object_id": "string",
@@ -37,7 +38,10 @@ VALUE_COLUMNS = {
 
 @dataclass(frozen=True)
 class PremiseExtract:
-    """A saved extract: the chosen calculations in `calcs`, their titled values in `values`."""
+    """A saved extract: the chosen calculations in `calcs`, their titled values in `values`.
+
+    The files of `values` are gzipped, since nine tenths of a line repeat the ids of nearby lines.
+    """
 
     folder: Folder
 
@@ -53,11 +57,12 @@ class PremiseExtract:
         chosen = calcs.attach(source.narrowed("premise_values", calcs), spread_by="element_id")
         titles = entries(source, "param_id", "title")
         titled = titles.attach(chosen, how="left", spread_by="element_id")
-        write_csv(titled.select(*VALUE_COLUMNS), (self.folder / "values").path)
+        write_csv(titled.select(*VALUE_COLUMNS), (self.folder / "values").path, gzipped=True)
 
     def _read(self, name: str, columns: dict[str, str]) -> DataFrame:
         schema = ", ".join(f"{column} {kind}" for column, kind in columns.items())
-        return read_own_csv(self.folder.spark, (self.folder / name).path, schema)
+        path = (self.folder / name).path
+        return in_small_splits(self.folder.spark, lambda twin: read_own_csv(twin, path, schema))
 
 
 def saved_extract(

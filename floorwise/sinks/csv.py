@@ -17,8 +17,12 @@ from floorwise.sources.csv import DIALECT
 # Cells may hold line breaks, so a reader cannot split a file; this bounds what one task reads.
 ROWS_PER_FILE = 1_000_000
 
+GZIP = {"compression": "gzip", "zlib.compress.level": "THREE"}
 
-def write_csv(frame: DataFrame, path: str, split_by: Sequence[str] = ()) -> None:
+
+def write_csv(
+    frame: DataFrame, path: str, split_by: Sequence[str] = (), *, gzipped: bool = False
+) -> None:
     """Write `frame` to a new folder, with a subfolder per value of the `split_by` columns.
 
     Null is an empty cell and empty text is `""`. The files keep the `split_by` columns, because
@@ -28,7 +32,7 @@ def write_csv(frame: DataFrame, path: str, split_by: Sequence[str] = ()) -> None
     if folders:
         frame = frame.withColumns(folders).hint("rebalance", *folders)
     writer = frame.write.options(**DIALECT, maxRecordsPerFile=ROWS_PER_FILE)
-    writer.partitionBy(*folders).csv(path, lineSep="\n")
+    writer.options(**GZIP if gzipped else {}).partitionBy(*folders).csv(path, lineSep="\n")
 
 
 def write_csv_tables(headings: Lookup, rows: DataFrame, path: str) -> None:

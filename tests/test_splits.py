@@ -80,3 +80,7 @@ def test_numeric_parameters_are_judged_in_small_splits(spark, source):
 
 def test_structural_elements_are_pivoted_from_small_splits(spark, source):
     assert value_tasks(COMMANDS["volume_elements"](spark, source)) == 3
+
+
+def test_a_saved_extract_is_read_back_in_small_splits(spark, source):
+    assert value_tasks(premise_extract_job(spark, source)) > 1
