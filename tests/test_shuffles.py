@@ -93,3 +93,15 @@ def test_the_repair_pivots_only_what_it_has_changed(spark, walls):
 
 def test_elements_do_not_move_again_to_meet_the_bill(spark, walls):
     assert shuffled_rows(spark, "bill_completeness_job", walls.write()) < 3.5 * ELEMENTS
+
+
+def test_the_extract_is_a_fraction_of_its_text(spark, tables, tmp_path):
+    tables.current("c1", "premise")
+    for size in range(ELEMENTS):
+        tables.part(name="Кухня", part_area=size)
+    folder = str(tmp_path / "extract")
+    assert COMMANDS["premise_extract_job"](spark, tables.write(), folder=folder).count() == 2000
+    (file,) = Path(current_output(spark, folder)).glob("values/part-*")
+    text = gzip.decompress(file.read_bytes())
+    assert text.startswith(b"value_id;construction_object_id;") and text.count(b"\n") == 2001
+    assert file.stat().st_size < len(text) / 5
