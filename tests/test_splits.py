@@ -84,3 +84,9 @@ def test_structural_elements_are_pivoted_from_small_splits(spark, source):
 
 def test_a_saved_extract_is_read_back_in_small_splits(spark, source):
     assert value_tasks(premise_extract_job(spark, source)) > 1
+
+
+def test_the_wide_table_takes_the_smaller_of_both_split_sizes(spark, source):
+    assert value_tasks(COMMANDS["premise_parts"](spark, source)) == 3
+    with temporary_setting(spark, SPLIT, "2m"):
+        assert value_tasks(COMMANDS["premise_parts"](spark, source)) == 5
