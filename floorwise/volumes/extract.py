@@ -14,6 +14,7 @@ from floorwise.catalog.sheets import structure_measures
 from floorwise.functions.text import floor_title
 from floorwise.operators.lookup import Lookup, listed_keys
 from floorwise.operators.pivot import ELEMENT
+from floorwise.operators.sieve import split_copies
 from floorwise.sources.schemas import STRUCTURAL_FAMILIES
 from floorwise.sources.warehouse import Warehouse
 from floorwise.volumes.elements import QUANTITIES, TYPES, ElementPivot
@@ -67,7 +68,8 @@ class StructuralExtract:
         Copies are dropped before the join, where those of one row would all meet in one task.
         """
         recognized = self._naming_rows().select(*ELEMENT).distinct()
-        rows = self._rows.distinct().join(recognized, list(ELEMENT), "left_semi")
+        single, merged = split_copies(self._rows, "value_id")
+        rows = single.union(merged).join(recognized, list(ELEMENT), "left_semi")
         return (
             entries(self.source, "param_id", "code", "title")
             .attach(rows, how="left", spread_by="element_id")

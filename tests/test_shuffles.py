@@ -105,3 +105,7 @@ def test_the_extract_is_a_fraction_of_its_text(spark, tables, tmp_path):
     text = gzip.decompress(file.read_bytes())
     assert text.startswith(b"value_id;construction_object_id;") and text.count(b"\n") == 2001
     assert file.stat().st_size < len(text) / 5
+
+
+def test_recognized_values_move_once(spark, walls):
+    assert shuffled_rows(spark, "recognized_values", walls.write()) < VALUES + 2.5 * ELEMENTS
