@@ -1,11 +1,12 @@
 """No task gets more than a few megabytes of parameter rows, whatever the session's split size."""
 
+import re
 from random import Random
 
 import pyarrow.parquet as pq
 import pytest
 
-from floorwise import ParquetWarehouse
+from floorwise import ParquetWarehouse, splits
 from floorwise.cli import COMMANDS
 from floorwise.plans.premise_extract import premise_extract_job
 from floorwise.premises.parts import PremiseValues
@@ -15,9 +16,12 @@ from floorwise.sinks.folder import Folder
 from floorwise.sources.file_index import FileIndex
 from floorwise.sources.schemas import SCHEMAS, VALUE_TABLES
 from floorwise.streaming.monitor import arrivals
+from tests.comparison import assert_same_tables
+from tests.plans import plan_text
 from tests.tables import Tables
 
 SPLIT = "spark.sql.files.maxPartitionBytes"
+INITIAL = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 
 @pytest.fixture(scope="module")
@@ -90,3 +94,38 @@ def test_the_wide_table_takes_the_smaller_of_both_split_sizes(spark, source):
     assert value_tasks(COMMANDS["premise_parts"](spark, source)) == 3
     with temporary_setting(spark, SPLIT, "2m"):
         assert value_tasks(COMMANDS["premise_parts"](spark, source)) == 5
+
+
+@pytest.fixture
+def few_partitions(spark, monkeypatch):
+    """A session with fewer shuffle partitions than the `source` needs."""
+    monkeypatch.setattr(splits, "SPLIT_BYTES", 1 << 20)
+    with temporary_setting(spark, "spark.sql.shuffle.partitions", 2):
+        yield
+    spark.conf.unset(INITIAL)
+
+
+def element_partitions(frame) -> int:
+    """The number of partitions that the frame's elements are shuffled into."""
+    (count,) = re.findall(r"hashpartitioning\(element_id#\d+, calc_id#\d+, (\d+)", plan_text(frame))
+    return int(count)
+
+
+def test_the_partitions_of_a_pivot_grow_with_its_values(spark, source, request):
+    expected = COMMANDS["premise_parts_inferred"](spark, source).toArrow()
+    assert spark.conf.get(INITIAL, None) is None
+    request.getfixturevalue("few_partitions")
+    parts = COMMANDS["premise_parts_inferred"](spark, source)
+    assert element_partitions(parts) == 3
+    assert_same_tables(parts.toArrow(), expected)
+
+    stored = ParquetWarehouse(spark, source)
+    values = stored.table("premise_values")
+    doubled = stored.replacing(premise_values=values.union(values))
+    assert element_partitions(COMMANDS["premise_parts_inferred"](spark, doubled)) == 5
+
+
+@pytest.mark.usefixtures("few_partitions")
+def test_a_pivot_keeps_the_initial_partitions_that_the_owner_chose(spark, source):
+    spark.conf.set(INITIAL, 2)
+    assert element_partitions(COMMANDS["premise_parts_inferred"](spark, source)) == 2
