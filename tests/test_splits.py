@@ -15,9 +15,10 @@ from floorwise.sinks.calc_store import CalcStore
 from floorwise.sinks.folder import Folder
 from floorwise.sources.file_index import FileIndex
 from floorwise.sources.schemas import SCHEMAS, VALUE_TABLES
+from floorwise.statements import statement
 from floorwise.streaming.monitor import arrivals
-from tests.comparison import assert_same_tables
-from tests.plans import plan_text
+from tests.comparison import assert_matches_sql, assert_same_tables
+from tests.plans import plan_text, value_scans
 from tests.tables import Tables
 
 SPLIT = "spark.sql.files.maxPartitionBytes"
@@ -129,3 +130,26 @@ def test_the_partitions_of_a_pivot_grow_with_its_values(spark, source, request):
 def test_a_pivot_keeps_the_initial_partitions_that_the_owner_chose(spark, source):
     spark.conf.set(INITIAL, 2)
     assert element_partitions(COMMANDS["premise_parts_inferred"](spark, source)) == 2
+
+
+@pytest.fixture
+def short_sorts(monkeypatch):
+    monkeypatch.setattr(splits, "SORTED_ROWS", 100, raising=False)
+    monkeypatch.setattr(splits, "SORTED_BYTES", 0, raising=False)
+
+
+def shares_of(frame) -> int:
+    """The number of tasks among which each split of the frame's parameter values is shared."""
+    return len(value_scans([plan_text(frame, "formatted")]))
+
+
+@pytest.mark.usefixtures("short_sorts")
+@pytest.mark.parametrize(("parts", "shares"), [(0, 1), (49, 1), (125, 3)])
+def test_numeric_parameters_share_a_large_row_group_among_tasks(spark, tables, parts, shares):
+    for size in range(parts):
+        tables.part(name=f"Кухня {size}", part_area=size)
+    tables.add("premise_values", None, "c1", None, "name", "Балкон")
+    source = tables.write()
+    judged = COMMANDS["numeric_parameters"](spark, source)
+    assert shares_of(judged) == shares
+    assert_matches_sql(judged, source, statement("numeric_parameters"))
