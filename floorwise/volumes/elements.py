@@ -8,7 +8,14 @@ from floorwise.catalog.dictionary import entries
 from floorwise.functions import named
 from floorwise.functions.text import floor_title
 from floorwise.operators.lookup import Lookup
-from floorwise.operators.pivot import ELEMENT, first_cells, in_slots, slot_of, typed_cells
+from floorwise.operators.pivot import (
+    ELEMENT,
+    first_cells,
+    first_values,
+    in_slots,
+    slot_of,
+    typed_cells,
+)
 from floorwise.sources.schemas import STRUCTURAL_FAMILIES
 from floorwise.sources.warehouse import Warehouse
 
@@ -26,7 +33,8 @@ TYPES = {
 }
 
 _RANKS = " ".join(f"WHEN '{name}' THEN {rank}" for rank, name in enumerate(STRUCTURAL_FAMILIES))
-PRECEDENCE = f"CASE param_family {_RANKS} ELSE {len(STRUCTURAL_FAMILIES)} END family_rank, value_id"
+FAMILY_RANK = f"CASE param_family {_RANKS} ELSE {len(STRUCTURAL_FAMILIES)} END"
+PRECEDENCE = f"{FAMILY_RANK} family_rank, value_id"
 
 
 @dataclass(frozen=True)
@@ -57,13 +65,24 @@ class ElementPivot:
 
     def cells(self, slotted: DataFrame) -> DataFrame:
         """The winning cell of each column; see `first_cells`."""
-        conditions = in_slots("code_slot", self.codes) | in_slots("title_slot", self._title_columns)
-        return first_cells(slotted, conditions, PRECEDENCE)
+        return first_cells(slotted, self._conditions, PRECEDENCE)
 
     def typed(self, cells: DataFrame) -> DataFrame:
         """The cells' values, each read as its column's type."""
+        return typed_cells(cells, self._types)
+
+    def elements(self, slotted: DataFrame) -> DataFrame:
+        """The `typed` values of the winning `cells`, from a smaller shuffle; see `first_values`."""
+        return first_values(slotted, self._conditions, self._types, FAMILY_RANK)
+
+    @property
+    def _conditions(self) -> dict[str, str]:
+        return in_slots("code_slot", self.codes) | in_slots("title_slot", self._title_columns)
+
+    @property
+    def _types(self) -> dict[str, str]:
         by_code = {code: TYPES[code] for code in self.codes}
-        return typed_cells(cells, by_code | dict.fromkeys(self._title_columns, "string"))
+        return by_code | dict.fromkeys(self._title_columns, "string")
 
     @property
     def _title_columns(self) -> list[str]:
@@ -81,7 +100,7 @@ def all_elements(source: Warehouse, *codes: str, calcs: Lookup | None = None) ->
     rows = rows if calcs is None else calcs.restrict(rows, "element_id")
     if stored is not None:
         return rows.select(*ELEMENT, *pivot.codes)
-    return pivot.typed(pivot.cells(pivot.slotted(source, rows, every_element=True)))
+    return pivot.elements(pivot.slotted(source, rows, every_element=True))
 
 
 def named_elements(source: Warehouse, *codes: str) -> DataFrame:

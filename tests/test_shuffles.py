@@ -2,6 +2,7 @@
 
 import gzip
 from collections import Counter
+from itertools import combinations, product
 from pathlib import Path
 
 import pytest
@@ -11,6 +12,7 @@ from floorwise.cli import COMMANDS
 from floorwise.operators import sieve
 from floorwise.sinks import calc_store
 from floorwise.statements import statement
+from floorwise.volumes.elements import ElementPivot
 from tests.comparison import assert_matches_sql, assert_same_tables, run_sql
 from tests.work import measured_work
 
@@ -109,3 +111,27 @@ def test_the_extract_is_a_fraction_of_its_text(spark, tables, tmp_path):
 
 def test_recognized_values_move_once(spark, walls):
     assert shuffled_rows(spark, "recognized_values", walls.write()) < VALUES + 2.5 * ELEMENTS
+
+
+def test_elements_move_in_fewer_bytes_than_their_cells(spark, walls):
+    source, pivot = ParquetWarehouse(spark, walls.write()), ElementPivot()
+    cells = pivot.cells(pivot.slotted(source, source.table("volume_values")))
+    with measured_work(spark) as as_structs:
+        expected = pivot.typed(cells).toArrow()
+    with measured_work(spark) as packed:
+        found = COMMANDS["volume_elements"](spark, source).toArrow()
+    assert_same_tables(found, expected)
+    assert packed.shuffled_bytes < 0.95 * as_structs.shuffled_bytes
+
+
+def test_packed_cells_keep_the_order_of_families_and_ids(spark, tables):
+    families = ("recognition", "standard", "calculation", "location", None)
+    ids = (None, -(2**63), -1, 0, 127, 128, 256, 2**63 - 1)
+    expected = {}
+    for number, pair in enumerate(combinations(product(families, ids), 2)):
+        element = f"e{number}"
+        expected[element] = ("", " Стена\n", "\0я")[number % 3]
+        for (family, value_id), text in zip(reversed(pair), ("\0", expected[element])):
+            tables.add("volume_values", value_id, "v1", element, family, "mark", text)
+    found = COMMANDS["volume_elements"](spark, tables.write())
+    assert dict(found.select("element_id", "mark").collect()) == expected

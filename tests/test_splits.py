@@ -153,3 +153,8 @@ def test_numeric_parameters_share_a_large_row_group_among_tasks(spark, tables, p
     judged = COMMANDS["numeric_parameters"](spark, source)
     assert shares_of(judged) == shares
     assert_matches_sql(judged, source, statement("numeric_parameters"))
+
+
+@pytest.mark.usefixtures("few_partitions")
+def test_structural_elements_get_the_partitions_that_their_values_need(spark, source):
+    assert element_partitions(COMMANDS["volume_elements"](spark, source)) == 3

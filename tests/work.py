@@ -13,6 +13,7 @@ from tests.plans import counted_jobs
 @dataclass
 class Work:
     shuffled_rows: int = 0
+    shuffled_bytes: int = 0
 
 
 @contextmanager
@@ -28,5 +29,6 @@ def measured_work(spark: SparkSession) -> Iterator[Work]:
     stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
     # In a long session Spark forgets skipped stages at once; they have moved no rows.
     known = filter(tracker.getStageInfo, stages)
-    attempts = map(context._jsc.sc().statusStore().lastStageAttempt, known)
+    attempts = list(map(context._jsc.sc().statusStore().lastStageAttempt, known))
     work.shuffled_rows = sum(attempt.shuffleWriteRecords() for attempt in attempts)
+    work.shuffled_bytes = sum(attempt.shuffleWriteBytes() for attempt in attempts)
