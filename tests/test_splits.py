@@ -158,3 +158,34 @@ def test_numeric_parameters_share_a_large_row_group_among_tasks(spark, tables, p
 @pytest.mark.usefixtures("few_partitions")
 def test_structural_elements_get_the_partitions_that_their_values_need(spark, source):
     assert element_partitions(COMMANDS["volume_elements"](spark, source)) == 3
+
+
+@pytest.mark.usefixtures("few_partitions")
+def test_the_wide_table_gets_the_partitions_that_its_values_need(spark, source):
+    assert element_partitions(COMMANDS["premise_parts"](spark, source)) == 3
+
+
+@pytest.mark.usefixtures("short_sorts")
+@pytest.mark.parametrize("name", ["premise_parts", "volume_elements"])
+def test_pivots_share_a_large_row_group_among_tasks(spark, tables, name):
+    for size in range(125):
+        tables.part(name="Кухня", part_area=size)
+        tables.element(sk_name="Стена", volume=size)
+    source = tables.write()
+    elements = COMMANDS[name](spark, source)
+    assert shares_of(elements) == 3
+    assert_matches_sql(elements, source, statement(name))
+
+
+@pytest.mark.usefixtures("short_sorts")
+def test_a_pivot_of_few_rows_reads_a_large_row_group_once(spark, tables):
+    for size in range(80):
+        tables.part(name="Кухня", part_area=size, floor=1)
+    assert shares_of(PremiseValues.of(ParquetWarehouse(spark, tables.write())).parts("floor")) == 1
+
+
+@pytest.mark.usefixtures("short_sorts")
+@pytest.mark.parametrize("name", ["tep_sheet_job", "volumes_extract_job", "bill_completeness_job"])
+def test_jobs_give_the_same_rows_from_shared_row_groups(spark, messy, monkeypatch, name):
+    monkeypatch.setattr(splits, "SORTED_ROWS", 1000)
+    assert_matches_sql(COMMANDS[name](spark, messy), messy, statement(name))
