number_repair_job: take both totals from one pivot

Symptom: The job passed over each value table six times and pivoted the same elements twice, although few of them change.
Evidence: At ten times sf0.1 it read 133,506,450 rows for 22,246,394 values in 51 stages; the totals before and after each had their own row count, scan and shuffle.
Fix: One scan and one pivot give both totals, and only elements that may have changed enter it twice. The mended text that this pivot shares with the cleaned tables is a column, no longer an expression repeated seven times.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2474 -> 1374 s, shuffle 1.68 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 5.06 -> 3.98 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 12820 -> 6191 s, shuffle 11.08 -> 6.05 GB, spill 0.00 -> 0.00 GB, read 30.37 -> 23.86 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 320 -> 321 MB; with hot keys, at 1 GB of input CPU 3338 -> 2210 s, shuffle 6.63 -> 5.66 GB, spill 0.00 -> 0.00 GB, read 5.57 -> 4.80 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -25,9 +25,9 @@ def number_repair_job(
     with editions.publish(calcs=source.edition(["calcs"])) as edition:
 
         def repair(table: str) -> DataFrame:
-            cleaned = as_compact_table(cleaned_values(source, table), (edition.folder / table).path)
+            as_compact_table(cleaned_values(source, table), (edition.folder / table).path)
             logged = edition.folder / f"changes/{table}"
             changes = as_table(changed_values(source, table), logged.path)
-            return regained_totals(changes, source, source.replacing(**{table: cleaned}), table)
+            return regained_totals(changes, source, table)
 
         return reduce(DataFrame.union, run_concurrently(spark, repair, NUMBERS))

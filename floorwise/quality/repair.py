@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from floorwise.catalog.dictionary import entries
 from floorwise.functions import named
 from floorwise.functions.numbers import as_double, as_int, total
+from floorwise.operators.pivot import ELEMENT
 from floorwise.operators.sieve import sieved
 from floorwise.premises import parameters
 from floorwise.premises.parts import PremiseValues
@@ -30,41 +31,54 @@ def _numeric(types: Mapping[str, str]) -> dict[str, str]:
 # For each table of values, the parameters that reports read as numbers, and as which type.
 NUMBERS = {"premise_values": _numeric(parameters.TYPES), "volume_values": _numeric(elements.TYPES)}
 
+# One-letter marks for an element as it was, as it is once cleaned, or as it is either way.
+OLD, NEW, UNCHANGED = "o", "n", "u"
+
+CLEAN_TEXT = "if(is_faulty, new_text, param_value)"
+
 
 def cleaned_values(source: Warehouse, table: str) -> DataFrame:
     """The whole table, with each unreadable number mended or else null. It needs no shuffle."""
-    kept = F.expr("if(is_faulty, new_text, param_value)")
-    return _judged(source, table).withColumn("param_value", kept).select(SCHEMAS[table].names)
+    rows = _judged(_coded(source, table))
+    return rows.withColumn("param_value", F.expr(CLEAN_TEXT)).select(SCHEMAS[table].names)
 
 
 def changed_values(source: Warehouse, table: str) -> DataFrame:
     """Each row that `cleaned_values` changes, once, with its `old_text` and its `new_text`."""
     row = ("value_id", "calc_id", "element_id", "code", "param_value AS old_text", "new_text")
-    faulty = _judged(source, table).where("is_faulty")
+    faulty = _judged(_coded(source, table)).where("is_faulty")
     return faulty.selectExpr(f"'{table}' AS table_name", *row).distinct()
 
 
-def regained_totals(
-    changes: DataFrame, source: Warehouse, cleaned: Warehouse, table: str
-) -> DataFrame:
+def regained_totals(changes: DataFrame, source: Warehouse, table: str) -> DataFrame:
     """Per calculation and parameter, the numbers of `changes` and the total before and after."""
-    counts = named(repaired="count(new_text)", cleared="count_if(new_text IS NULL)")
-    key = ["calc_id", "code"]
-    counted = changes.groupBy("table_name", *key).agg(*counts)
-    totals = {"total_before": source, "total_after": cleaned}
-    compared = counted
-    for name, values in totals.items():
-        touched = _touched_by(changes, values, table)
-        compared = compared.join(_totals(touched, table, name), key, "left")
-    return compared.select(*counted.columns, *totals).fillna(0, list(totals))
-
-
-def _judged(source: Warehouse, table: str) -> DataFrame:
-    """All rows, with whether each `is_faulty` and what its `new_text` would then be."""
+    figures = {
+        "repaired": "count(new_text)",
+        "cleared": "count(old_text) - count(new_text)",
+        "total_before": f"sum(subtotal) FILTER (WHERE state != '{NEW}')",
+        "total_after": f"sum(subtotal) FILTER (WHERE state != '{OLD}')",
+    }
+    subtotals = _totals(_touched_by(changes, source, table), table)
+    return (
+        changes.unionByName(subtotals, allowMissingColumns=True)
+        .groupBy("calc_id", "code")
+        .agg(*named(**figures))
+        .where("repaired + cleared > 0")
+        .selectExpr(f"'{table}' AS table_name", "calc_id", "code", *figures)
+        .fillna(0, ["total_before", "total_after"])
+    )
+
+
+def _coded(source: Warehouse, table: str) -> DataFrame:
+    """All rows, those of numbers with their `code` and whether they must be `whole`."""
     types = NUMBERS[table]
     whole = F.col("code").isin([code for code in types if types[code] == "int"]).alias("whole")
     codes = entries(source, "param_id", "code", whole, where=f"code IN {tuple(types)}")
-    rows = codes.attach(source.table(table), how="left", spread_by="value_id")
+    return codes.attach(source.table(table), how="left", spread_by="value_id")
+
+
+def _judged(rows: DataFrame, where: str = "true") -> DataFrame:
+    """The `_coded` rows, with whether each that meets `where` `is_faulty`, and its `new_text`."""
 
     def number(text: str) -> str:
         return f"if(whole, {as_int(text)}, {as_double(text)})"
@@ -74,28 +88,39 @@ def _judged(source: Warehouse, table: str) -> DataFrame:
     compact = f"regexp_replace(param_value, r'{SPACES}', '')"
     mended = f"replace(regexp_replace({compact}, {unit}, ''), ',', '.')"
     is_numeric = "code IS NOT NULL AND param_value IS NOT NULL"
-    verdicts = named(
-        is_faulty=f"{is_numeric} AND {number('param_value')} IS NULL",
-        new_text=f"if({number(mended)} IS NULL, NULL, {mended})",
+    is_faulty = f"{where} AND {is_numeric} AND {number('param_value')} IS NULL"
+    # As a column, the mended text is worked out once however often `number` refers to it.
+    return (
+        rows.withColumn("is_faulty", F.expr(is_faulty))
+        .withColumn("mended", F.expr(f"if(is_faulty, {mended}, NULL)"))
+        .withColumn("new_text", F.expr(f"if({number('mended')} IS NULL, NULL, mended)"))
     )
-    return rows.select("*", *verdicts)
 
 
 def _touched_by(changes: DataFrame, source: Warehouse, table: str) -> Warehouse:
-    """The source with little more to pivot than the calculations' parameters that have changes."""
-    if source.pivoted(table) is not None:
-        return source
-    codes = entries(source, "param_id", "code", where=f"code IN {tuple(NUMBERS[table])}")
-    rows = codes.attach(source.table(table), spread_by="value_id")
-    touched = sieved(rows, changes, ["calc_id", "code"]).where("is_caught")
-    return source.replacing(**{table: touched})
+    """The source with little more to pivot than the calculations' parameters that have changes.
+
+    An element that may have a change comes twice, `OLD` and `NEW`, and any other once, so one scan
+    and one pivot give both totals. The mark leads the `calc_id`, which keeps the two apart.
+    """
+    numbers = _coded(source, table).where("code IS NOT NULL")
+    touched = sieved(numbers, changes, ["calc_id", "code"]).where("is_caught").drop("is_caught")
+    rows = _judged(sieved(touched, changes, ELEMENT), where="is_caught")
+    twice = f"map('{OLD}', param_value, '{NEW}', {CLEAN_TEXT})"
+    texts = f"explode(if(is_caught, {twice}, map('{UNCHANGED}', param_value))) AS (state, text)"
+    marked = rows.selectExpr("*", texts).withColumns(
+        {"calc_id": F.concat("state", "calc_id"), "param_value": F.col("text")}
+    )
+    return source.replacing(**{table: marked})
 
 
-def _totals(source: Warehouse, table: str, name: str) -> DataFrame:
+def _totals(touched: Warehouse, table: str) -> DataFrame:
+    """The `subtotal` per calculation, parameter and `state` of the elements of `_touched_by`."""
     codes = NUMBERS[table]
     if table == "premise_values":
-        typed = PremiseValues.of(source).parts(*codes)
+        typed = PremiseValues.of(touched).parts(*codes)
     else:
-        typed = elements.all_elements(source, *codes)
+        typed = elements.all_elements(touched, *codes)
+    key = named(state="left(calc_id, 1)", calc_id="substr(calc_id, 2)")
     sums = named(**{code: total(f"double({code})") for code in codes})
-    return typed.groupBy("calc_id").agg(*sums).unpivot("calc_id", None, "code", name)
+    return typed.groupBy(*key).agg(*sums).unpivot(["state", "calc_id"], None, "code", "subtotal")

@@ -93,6 +93,17 @@ def test_the_repair_pivots_only_what_it_has_changed(spark, walls):
     assert shuffled_rows(spark, "number_repair_job", walls.write()) < ELEMENTS / 10
 
 
+def test_the_repair_takes_both_totals_from_one_scan_and_moves_sound_elements_once(spark, walls):
+    # The mistyped number is made up for the test.
+    walls.element(volume="2,5")
+    source = walls.write()
+    with measured_work(spark) as work:
+        found = COMMANDS["number_repair_job"](spark, source).toArrow()
+    assert_same_tables(found, run_sql(source, statement("number_repair_job")))
+    assert work.read_rows < 3.5 * VALUES
+    assert work.shuffled_rows < 1.5 * ELEMENTS
+
+
 def test_elements_do_not_move_again_to_meet_the_bill(spark, walls):
     assert shuffled_rows(spark, "bill_completeness_job", walls.write()) < 3.5 * ELEMENTS
 

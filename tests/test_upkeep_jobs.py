@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from floorwise import ParquetWarehouse, current_output
 from floorwise.cli import COMMANDS, main
 from floorwise.errors import IncompleteCopyError, NothingPublishedError, UnbalancedError
-from floorwise.operators import lookup
+from floorwise.operators import lookup, sieve
 from floorwise.plans.lot_acceptance import lot_acceptance_job
 from floorwise.plans.number_repair import number_repair_job
 from floorwise.plans.structural import bill_completeness_job
@@ -113,6 +113,38 @@ def test_numbers_are_mended_logged_and_then_left_alone(spark, tables, folder, ca
     assert "200.0" in capsys.readouterr().out
 
 
+def test_regained_totals_with_null_keys_and_repeated_ids(spark, tables):
+    # The mistyped numbers and the broken keys are made up for the test.
+    for value_id, calc, element, text in [
+        (1, None, "a", "1,5"),
+        (2, "no element", None, "2,5"),
+        (3, "no element", None, "4"),
+        (4, "no element", "a", "8"),
+        (5, "same id", "a", "5"),
+        (5, "same id", "a", "\xa01,5"),
+        (6, "no id", "a", None),
+        (7, "no id", "a", "3"),
+        (None, "no id", "a", ""),
+    ]:
+        tables.add("volume_values", value_id, calc, element, "calculation", "volume", text)
+    found = number_repair_job(spark, tables.write()).drop("table_name", "code")
+    assert rows_of(found) == [
+        (None, 1, 0, 0, 0),
+        ("no element", 1, 0, 8, 10.5),
+        ("no id", 0, 1, 0, 3),
+        ("same id", 1, 0, 5, 1.5),
+    ]
+
+
+def test_sound_elements_count_once_however_full_the_sieve(spark, tables, monkeypatch):
+    monkeypatch.setattr(sieve, "WORDS", 1)
+    # The mistyped numbers are made up for the test.
+    for volume in ["0,5"] * 30 + ["2"] * 100:
+        tables.element(volume=volume)
+    found = number_repair_job(spark, tables.write())
+    assert rows_of(found, "repaired", "total_before", "total_after") == [(30, 200, 215)]
+
+
 def test_each_rule_finds_its_lot_and_sound_models_count_zero(spark, tables, folder):
     def flat(number: str, calc="c1", **changed) -> None:
         sound = {"section_int": 1, "floor": 2, "flat_index": number[-1], "part_no": f"{number}.1"}

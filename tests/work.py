@@ -12,6 +12,7 @@ from tests.plans import counted_jobs
 
 @dataclass
 class Work:
+    read_rows: int = 0
     shuffled_rows: int = 0
     shuffled_bytes: int = 0
 
@@ -30,5 +31,6 @@ def measured_work(spark: SparkSession) -> Iterator[Work]:
     # In a long session Spark forgets skipped stages at once; they have moved no rows.
     known = filter(tracker.getStageInfo, stages)
     attempts = list(map(context._jsc.sc().statusStore().lastStageAttempt, known))
+    work.read_rows = sum(attempt.inputRecords() for attempt in attempts)
     work.shuffled_rows = sum(attempt.shuffleWriteRecords() for attempt in attempts)
     work.shuffled_bytes = sum(attempt.shuffleWriteBytes() for attempt in attempts)
