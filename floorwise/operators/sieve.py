@@ -21,18 +21,20 @@ def sieved(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
     bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {by}) & 63))" for by in (32, 40, 48))
     mesh = wanted.groupBy(*named(_word=word)).agg(*named(_bits=f"bit_or({bits})"))
     probed = rows.join(F.broadcast(mesh), F.expr(f"{word} = _word"), "left")
-    is_caught = f"if(_bits IS NULL, false, (~_bits & ({bits})) = 0)"
+    # A filter on this makes the join an inner one, so an empty sieve spares the scan of `rows`.
+    is_caught = f"_bits IS NOT NULL AND (~_bits & ({bits})) = 0"
     return probed.select(*rows.columns, *named(is_caught=is_caught))
 
 
 def split_copies(rows: DataFrame, own_id: str) -> tuple[DataFrame, DataFrame]:
-    """The distinct rows with their number of `copies`, in two parts; `rows` is read three times.
+    """The distinct rows with their number of `copies`, in two parts.
 
     The first part holds rows whose whole number `own_id` occurs once, and is not shuffled. The rest
-    are compared in all their columns.
+    are compared in all their columns. `rows` is read for its ids and for each part, but if no id
+    repeats, adaptive execution finds the sieve empty and skips the second part.
     """
     marked = sieved(rows, _repeated_ids(rows, own_id), [own_id])
-    may_repeat = F.col("is_caught") | F.isnull(own_id)
+    may_repeat = F.col("is_caught")
     return (
         marked.where(~may_repeat).select(*rows.columns, *named(copies="1L")),
         marked.where(may_repeat).groupBy(*rows.columns).agg(*named(copies="count(*)")),
@@ -43,7 +45,8 @@ def _repeated_ids(rows: DataFrame, own_id: str) -> DataFrame:
     """All ids that occur more than once, and the neighbours of those that occur more than twice.
 
     Ids cross the shuffle as bits of a block of 64. If the ids that come an even number of times
-    account for a block's surplus rows, no other id of the block repeats.
+    account for a block's surplus rows, no other id of the block repeats. A null id, which has no
+    bit, always counts as repeated.
     """
     bit = f"shiftleft(1L, int({own_id} & 63))"
     masks = named(size="count(*)", seen=f"bit_or({bit})", even=f"bit_or({bit}) ^ bit_xor({bit})")
@@ -51,8 +54,8 @@ def _repeated_ids(rows: DataFrame, own_id: str) -> DataFrame:
     return (
         rows.groupBy(*named(block=f"shiftright(bigint({own_id}), 6)"))
         .agg(*masks)
-        .where("size > bit_count(seen)")
+        .where("block IS NULL OR size > bit_count(seen)")
         .withColumn("place", F.expr("explode(sequence(0, 63))"))
-        .where(f"bit_get({suspects}, place) = 1")
+        .where(f"block IS NULL OR bit_get({suspects}, place) = 1")
         .selectExpr(f"shiftleft(block, 6) + place AS {own_id}")
     )

@@ -10,7 +10,7 @@ from floorwise.premises.parameters import TYPES
 from floorwise.premises.parts import PremiseValues
 from floorwise.quality.audits import table_sizes
 from floorwise.session import run_concurrently, scratch_folder
-from floorwise.sinks.calc_store import CalcStore, tiered
+from floorwise.sinks.calc_store import CalcStore, calc_sizes, tiered
 from floorwise.sinks.editions import Editions
 from floorwise.sinks.folder import Folder
 from floorwise.sources.schemas import DATABASE_TABLES, PIVOTED, SCHEMAS
@@ -52,7 +52,7 @@ def _copy(source: Warehouse, name: str, target: Folder) -> None:
         store = CalcStore(edition.folder, SCHEMAS[name])
         if name in PIVOTS:
             newest = newest_calcs(source).select("calc_id", *named(tier="'newest'"))
-            store.write(table, tiered(table, newest, otherwise="earlier"))
+            store.write(table, tiered(calc_sizes(table), newest, otherwise="earlier"))
             expected = store.index().selectExpr("coalesce(sum(source_rows), 0)").first()[0]
         else:
             table.write.parquet(edition.folder.path, mode="append")

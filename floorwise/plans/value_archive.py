@@ -1,6 +1,7 @@
 """Splitting the stored values into a working set, archives and a quarantine."""
 
-from functools import reduce
+from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +13,7 @@ from floorwise.functions import named
 from floorwise.functions.numbers import total
 from floorwise.operators.sieve import split_copies
 from floorwise.session import as_table, materialize, observed, run_concurrently
-from floorwise.sinks.calc_store import CalcStore, tiered
+from floorwise.sinks.calc_store import CalcStore, calc_sizes, tiered
 from floorwise.sinks.editions import output_editions
 from floorwise.sinks.folder import Folder
 from floorwise.sources.schemas import SCHEMAS
@@ -25,6 +26,16 @@ TIERS = ("current", "history", "unused")
 ORPHAN = "orphan"
 
 
+@dataclass(frozen=True)
+class _Counted:
+    """A table of values with its stored `calc_sizes` and the `count` of all its rows."""
+
+    table: str
+    rows: DataFrame
+    sizes: DataFrame
+    count: int
+
+
 def value_archive_job(
     spark: SparkSession, source: Source, *, object_sheet: Sheet = None, folder: str | None = None
 ) -> DataFrame:
@@ -36,15 +47,31 @@ def value_archive_job(
     """
     source = with_sheets(open_source(spark, source), object_sheet=object_sheet)
     current = {"premise_values": premise_calcs(source), "volume_values": volume_calcs(source)}
-    history = materialize(snapshots(source).rows.select("calc_id"))
+    counted = run_concurrently(spark, partial(_counted, source), current)
+    history = materialize(_history(source, counted))
+    catalogued = materialize(catalog_chain(source).select("calc_id"))
     editions = output_editions(spark, folder, "archive")
     with editions.publish(calcs=source.edition(["calcs"])) as edition:
 
-        def archive(table: str) -> DataFrame:
-            tiers = _first_tiers(current[table].rows, history, catalog_chain(source))
-            return _archived(source, table, tiers, edition.folder)
+        def archive(values: _Counted) -> DataFrame:
+            tiers = _first_tiers(current[values.table].rows, history, catalogued)
+            return _archived(values, tiers, edition.folder)
+
+        return reduce(DataFrame.union, run_concurrently(spark, archive, counted))
+
+
+def _counted(source: Warehouse, table: str) -> _Counted:
+    """Count a table once, for the history, the store's layout and the check of what was stored."""
+    rows = source.verified_table(table)
+    sizes, seen = observed(calc_sizes(rows), count=total("source_rows"))
+    sizes = as_table(sizes)
+    return _Counted(table, rows, sizes, seen.get["count"])
+
 
-        return reduce(DataFrame.union, run_concurrently(spark, archive, current))
+def _history(source: Warehouse, counted: list[_Counted]) -> DataFrame:
+    """The `calc_id` of each snapshot. One row per calculation tells which of them have values."""
+    filled = {one.table: one.sizes.select("calc_id").to(SCHEMAS[one.table]) for one in counted}
+    return snapshots(source.replacing(**filled)).rows.select("calc_id")
 
 
 def _first_tiers(*members: DataFrame) -> DataFrame:
@@ -54,15 +81,16 @@ def _first_tiers(*members: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, ranked).groupBy("calc_id").agg(*first)
 
 
-def _archived(source: Warehouse, table: str, tiers: DataFrame, target: Folder) -> DataFrame:
-    rows, store = source.verified_table(table), CalcStore(target / table, SCHEMAS[table])
-    single, merged = split_copies(rows, "value_id")
-    calcs = tiered(rows, tiers, ORPHAN)
+def _archived(values: _Counted, tiers: DataFrame, target: Folder) -> DataFrame:
+    table = values.table
+    store = CalcStore(target / table, SCHEMAS[table])
+    single, merged = split_copies(values.rows, "value_id")
+    calcs = tiered(values.sizes, tiers, ORPHAN)
     dropped = store.write(single, calcs, moved=merged, copies=total("copies - 1"))["copies"]
     described = _described(store).selectExpr(f"'{table}' AS table_name", "*")
     described, seen = observed(described, stored=total("row_count"))
     described = as_table(described, (target / f"summary/{table}").path)
-    stored, expected = seen.get["stored"], rows.count()
+    stored, expected = seen.get["stored"], values.count
     if stored + dropped != expected:
         raise IncompleteCopyError(
             f"{table} has {expected} rows, but {stored} were stored and {dropped} dropped as copies"

@@ -65,6 +65,16 @@ def test_the_archive_moves_only_the_copies(spark, walls, tmp_path):
     assert_matches_sql(COMMANDS[name](spark, archive), source, statement(name))
 
 
+@pytest.mark.parametrize(("copies", "passes"), [(2, 5), (0, 4)])
+def test_the_archive_counts_once_and_fetches_copies_only_if_any(spark, walls, copies, passes):
+    del walls.rows["volume_values"][VALUES + copies :]
+    source = walls.write()
+    with measured_work(spark) as work:
+        found = COMMANDS["value_archive_job"](spark, source).toArrow()
+    assert_same_tables(found, run_sql(source, statement("value_archive_job")))
+    assert work.read_rows < (passes + 0.5) * VALUES
+
+
 @pytest.mark.usefixtures("small_files")
 def test_a_snapshot_moves_each_value_once(spark, walls, tmp_path):
     source, folder = walls.write(), str(tmp_path / "snapshot")

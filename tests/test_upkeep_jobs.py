@@ -85,6 +85,20 @@ def test_an_archive_that_lost_rows_is_not_published(spark, tables, folder, monke
         current_output(spark, folder)
 
 
+def test_the_archive_drops_only_whole_copies_and_refuses_rows_without_a_calculation(spark, tables):
+    # The broken keys are made up for the test.
+    for value_id, text in [(1, "a"), (1, "a"), (1, "bc"), (None, None), (None, None), (None, "")]:
+        tables.add("volume_values", value_id, "v1", None, "standard", "mark", text)
+    tables.add("premise_values", None, "c1", "a", "name", "a")
+    assert rows_of(value_archive_job(spark, tables.write())) == [
+        ("premise_values", "c1", "orphan", 1, 1, 0, 1, 0),
+        ("volume_values", "v1", "orphan", 4, 0, 1, 3, 2),
+    ]
+    tables.add("premise_values", 2, None, "a", "name", "a")
+    with pytest.raises(IncompleteCopyError, match="has 2 rows, but 1 were stored"):
+        value_archive_job(spark, tables.write())
+
+
 def test_numbers_are_mended_logged_and_then_left_alone(spark, tables, folder, capsys):
     # The mistyped numbers are made up for the test.
     tables.part("c1", "a", part_area="1 250,5 м²", floor="2,5", name="1,5 м", rooms=" 3 ")
