@@ -10,8 +10,8 @@ from pyspark.sql.types import StructType
 from floorwise.functions import named
 from floorwise.functions.numbers import NOISELESS_DECIMALS, as_double, total
 from floorwise.functions.text import or_not_filled
-from floorwise.operators.lookup import Lookup
-from floorwise.operators.pivot import ELEMENT
+from floorwise.operators.lookup import BROADCAST_BYTES, Lookup
+from floorwise.operators.pivot import ELEMENT, element_key
 from floorwise.sinks.editions import Editions
 from floorwise.sinks.keyed_table import KeyedTable
 from floorwise.sources.warehouse import Warehouse
@@ -59,10 +59,15 @@ class ElementTotals(Monitor):
         included = self._table.notes().get("fragments", [])
         added = self._store(cells)
         arrived = self._read([added], cells.schema)
-        touched = Lookup.pushed_down(arrived.select("calc_id").distinct(), "calc_id")
-        stored = self._read(included, cells.schema) if included else arrived.limit(0)
-        changes = _changes(arrived, touched.restrict(stored, "element_id"))
-        totals = _added_up(touched.restrict(self._table.read()), changes)
+        earlier, totals = arrived.limit(0), self._table.read()
+        if included:
+            touched = Lookup.pushed_down(arrived.select("calc_id").distinct(), "calc_id")
+            earlier = touched.restrict(self._read(included, cells.schema), "element_id")
+            totals = touched.restrict(totals)
+            # Reading the batch's ids once more spares a shuffle only if Spark can broadcast them.
+            if self._fragments.folder_of(added).size() <= BROADCAST_BYTES:
+                earlier = earlier.join(arrived, element_key(arrived), "left_semi")
+        totals = _added_up(totals, _changes(arrived, earlier))
         self._table.upsert(totals, fragments=self._compacted([*included, added], cells.schema))
 
     def _compacted(self, numbers: list[int], schema: StructType) -> list[int]:
@@ -103,17 +108,14 @@ class ElementTotals(Monitor):
 
 def _changes(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
     """Each arrived element as it is now and, negated, as it was in the `earlier` fragments."""
-    reopened = earlier.join(arrived, list(ELEMENT), "left_semi").withColumn("is_old", F.lit(True))
-    now, before = (
-        f"struct({', '.join(f'min({code}) FILTER (WHERE {seen}) {code}' for code in PIVOT.codes)})"
-        for seen in ("true", "is_old")
-    )
+    key = element_key(arrived)
+    before = ", ".join(f"min({code}) {code}" for code in PIVOT.codes)
+    now = ", ".join(f"least({code}, before.{code}) {code}" for code in PIVOT.codes)
+    known = earlier.groupBy(*key).agg(*named(before=f"struct({before})"))
     signed = {name: f"sign * {as_double(f'cells.{name}.param_value')}" for name in SUMMED}
     return (
-        arrived.unionByName(reopened, allowMissingColumns=True)
-        .groupBy(*reversed(ELEMENT))
-        .agg(*named(now=now, before=f"if(bool_or(is_old), {before}, NULL)"))
-        .selectExpr("calc_id", "stack(2, 1, now, -1, before) AS (sign, cells)")
+        arrived.join(known, key, "left")
+        .selectExpr("calc_id", f"stack(2, 1, struct({now}), -1, before) AS (sign, cells)")
         .where("cells IS NOT NULL")
         .select(
             "calc_id",

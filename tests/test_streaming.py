@@ -10,6 +10,7 @@ import pytest
 from floorwise import ParquetWarehouse
 from floorwise.session import temporary_setting
 from floorwise.statements import statement
+from floorwise.streaming import element_totals
 from floorwise.streaming.calcs import CalcActivity, CalcDelays, LatestCalcs
 from floorwise.streaming.crm_check import CrmCheck
 from floorwise.streaming.element_totals import MAX_FRAGMENTS, ElementTotals
@@ -19,6 +20,7 @@ from tests.comparison import assert_matches_sql
 from tests.interruptions import stopped_before_finishing
 from tests.plans import plan_text
 from tests.tables import rows_of, write_rows
+from tests.work import measured_work
 
 STATEMENTS = {
     LatestCalcs: "latest_calcs",
@@ -113,6 +115,60 @@ def test_a_long_running_total_reads_a_bounded_number_of_fragments(spark, tables,
     assert rows_of(monitor.result()) == [("v1", "Не заполнено", 10, 45, 0)]
 
 
+def absorb(monitor: ElementTotals, tables, broadcast_up_to: str = "-1"):
+    """Give the monitor the values added since the last call as a batch, and measure its work."""
+    source = ParquetWarehouse(monitor.spark, tables.write())
+    batch = element_totals.PIVOT.slotted(source, source.table("volume_values"), every_element=True)
+    with (
+        measured_work(monitor.spark) as work,
+        temporary_setting(monitor.spark, "spark.sql.autoBroadcastJoinThreshold", broadcast_up_to),
+    ):
+        monitor._absorb(batch)
+    tables.rows["volume_values"].clear()
+    return work
+
+
+def test_a_batch_is_read_and_moved_no_more_than_its_size_calls_for(spark, tables, tmp_path):
+    monitor, size = ElementTotals(spark, str(tmp_path / "monitor")), 1000
+
+    def work_for(walls: int, **values):
+        for number in range(walls):
+            tables.element("v1", f"wall {number}", **values)
+        return absorb(monitor, tables)
+
+    first = work_for(size, volume=2)
+    with patch.object(element_totals, "BROADCAST_BYTES", 0, create=True):
+        large = work_for(size, sk_name="Стена")
+    tables.element("v1", "wall 0", area=3)
+    small = absorb(monitor, tables, broadcast_up_to="10m")
+    assert rows_of(monitor.result()) == [("v1", "Стена", size, 2 * size, 3)]
+    assert first.read_rows < 2.5 * size and first.shuffled_rows < 1.5 * size
+    assert large.read_rows < 4.5 * size and large.shuffled_rows < 3.5 * size
+    assert small.shuffled_rows < size / 10
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
+def test_totals_with_null_keys_repeated_ids_and_an_empty_batch(
+    spark, tables, tmp_path, monkeypatch, broadcast_bytes
+):
+    monkeypatch.setattr(element_totals, "BROADCAST_BYTES", broadcast_bytes, raising=False)
+    monitor = ElementTotals(spark, str(tmp_path / "monitor"))
+    # The broken keys are made up for the test.
+    for batch in (
+        [(1, "same id", "a", "5"), (2, "no id", "a", "1"), (3, "no element", None, "2")],
+        [(1, "same id", "a", "4"), (None, "no id", "a", "8"), (4, "no element", None, "3")],
+        [(5, "no text", "a", None)],
+    ):
+        for value_id, calc, element, text in batch * 2:
+            tables.add("volume_values", value_id, calc, element, "calculation", "volume", text)
+        absorb(monitor, tables)
+    assert rows_of(monitor.result(), "calc_id", "elements", "volume") == [
+        ("no element", 2, 5),
+        ("no id", 1, 8),
+        ("same id", 1, 4),
+    ]
+
+
 def test_rows_reach_either_table_unchanged(spark, tables, tmp_path):
     tables.calc("c1", None, "premise")
     tables.part("c1", floor="2.5", part_area=" 2.5 ", name="", unknown_parameter=None)
